@@ -53,14 +53,15 @@ def feed_records(pages: DataFrame, feed: str) -> DataFrame:
     return found.where(F.isnotnull("record"))
 
 
-def crawl(requests: DataFrame, fetch: Fetcher, store: TableStore) -> None:
-    """Request every URL, and append the responses, unparsed, to the store's `feed_pages`."""
+def crawl(requests: DataFrame, fetch: Fetcher, store: TableStore) -> DataFrame:
+    """Request every URL, append the unparsed responses to `feed_pages`, and return those pages."""
     last_id = 0
     if FEED_PAGES.name in store:
         last_id = store.read(FEED_PAGES.name).agg(F.max("page_id")).first()[0] or 0
     page_id = F.monotonically_increasing_id() + last_id + 1
     responses = fetch_all(requests, fetch).withColumn("page_id", page_id)
     store.publish(append={FEED_PAGES.name: responses.select(*FEED_PAGES.columns)})
+    return store.read(FEED_PAGES.name).where(F.col("page_id") > last_id)
 
 
 def response_summary(pages: DataFrame) -> DataFrame:

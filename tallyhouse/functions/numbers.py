@@ -3,9 +3,9 @@
 A number is an optional sign, ASCII digits with an optional decimal point, an optional exponent,
 and perhaps white space around: `7.0`, `007`, ` 7`, `1.5e2`. Anything else is unreadable.
 
-A double would merge neighbouring 64-bit ids, and a decimal of fixed scale would round before it
-compares. So these functions work on the digits: any number is `sign 0.digits * 10^point`. Each
-first tries the plain spelling that nearly every row has, which costs a single pattern match.
+No value passes through a double, which would merge neighbouring 64-bit ids. Numbers are exact at
+any length, except that one with an exponent is read to 20 whole and 18 fractional digits. Each
+function first tries the plain spelling that nearly every row has.
 """
 
 from __future__ import annotations
@@ -16,39 +16,43 @@ from pyspark.sql import functions as F
 from tallyhouse.schemas import MONEY
 
 NUMBER_PATTERN = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+_WITHOUT_EXPONENT = r"^\s*[+-]?\d+(?:\.\d*)?\s*\z"
+
+# These capture what tells values apart: a minus, unless the value is zero; the whole digits without
+# leading zeros; and, unless the number is being cut, the fraction without trailing zeros.
+_VALUE_PARTS = r"^\s*(?:(-)(?=[0.]*[1-9])|[+-]?)0*+(\d*+)(?:(\.\d*[1-9])|\.?)0*\s*\z"
+_WHOLE_PARTS = r"^\s*(?:(-)(?=0*[1-9])|[+-]?)0*+(\d*+)()\.?\d*\s*\z"
 
 
 def is_number(column: str) -> Column:
     """Whether the text is a number. Null for null."""
-    return F.expr(_readable(column))
+    return F.expr(_matches(column, NUMBER_PATTERN))
 
 
 def is_negative(column: str) -> Column:
     """Whether the text is a number below zero, however small: `-0.001` is and `-0.0` is not."""
-    return F.expr(
-        rf"contains(`{column}`, '-') AND `{column}` RLIKE r'^\s*-[0.]*[1-9]'"
-        f" AND {_readable(column)}"
-    )
+    return F.expr(_matches(column, rf"^(?=\s*-[0.]*[1-9]){NUMBER_PATTERN}"))
 
 
 def to_integer(column: str, sql_type: str = "bigint") -> Column:
     """The number cut toward zero. Null if it is unreadable or does not fit `sql_type`."""
-    # Twenty digits overflow any integer type, so longer numbers need not be written out.
-    whole_digits = f"rpad({_digits(column)}, greatest(0, least({_point(column)}, 20)), '0')"
     return F.expr(
-        rf"""try_cast(
-            CASE WHEN `{column}` RLIKE r'^\d+(?:\.\d*)?\z' THEN substring_index(`{column}`, '.', 1)
-                 WHEN {_readable(column)} THEN concat({_sign(column)}, '0', {whole_digits})
-            END AS {sql_type})"""
+        f"""CASE
+            WHEN {_matches(column, _WITHOUT_EXPONENT)}
+                THEN try_cast(substring_index(`{column}`, '.', 1) AS {sql_type})
+            WHEN {_matches(column, NUMBER_PATTERN)}
+                THEN try_cast({_decimal(column)} AS {sql_type})
+        END"""
     )
 
 
 def to_money(column: str) -> Column:
     """The number rounded to cents, half away from zero. Null if it is unreadable or too large."""
-    # Values far below a cent skip the cast, which would expand an exponent like `1e-999999999`.
     return F.expr(
-        f"""CASE WHEN {_readable(column)} THEN try_cast(
-            IF(abs(try_cast(`{column}` AS double)) < 1e-3, '0', `{column}`) AS {MONEY}) END"""
+        f"""CASE
+            WHEN {_matches(column, _WITHOUT_EXPONENT)} THEN try_cast(`{column}` AS {MONEY})
+            WHEN {_matches(column, NUMBER_PATTERN)} THEN {_decimal(column, MONEY)}
+        END"""
     )
 
 
@@ -58,32 +62,22 @@ def number_key(column: str, *, whole: bool = False) -> Column:
     `7`, `007` and `0.7e1` share a key. With `whole` the number is first cut toward zero, so that
     `7.5` shares it too.
     """
-    digits = f"left({_digits(column)}, {_point(column)})" if whole else _digits(column)
-    key = f"concat({_sign(column)}, trim(TRAILING '0' FROM {digits}), 'e', {_point(column)})"
+    written_out = f"IF({_matches(column, '[eE]')}, try_cast({_decimal(column)} AS string), NULL)"
+    parts = _WHOLE_PARTS if whole else _VALUE_PARTS
     return F.expr(
         rf"""CASE
-            WHEN `{column}` RLIKE r'^[1-9]\d*\z'
-                THEN concat(trim(TRAILING '0' FROM `{column}`), 'e', length(`{column}`))
-            WHEN {_readable(column)} THEN regexp_replace({key}, '^-?e.*', '0')
+            WHEN `{column}` RLIKE r'^[1-9]\d*\z' THEN `{column}`
+            WHEN {_matches(column, NUMBER_PATTERN)}
+                THEN regexp_replace(coalesce({written_out}, `{column}`), r'{parts}', '$1$2$3')
         END"""
     )
 
 
-def _readable(column: str) -> str:
-    return f"`{column}` RLIKE r'{NUMBER_PATTERN}'"
-
-
-def _sign(column: str) -> str:
-    return rf"IF(`{column}` RLIKE r'^\s*-', '-', '')"
-
-
-def _digits(column: str) -> str:
-    """The digits from the first that is not 0, without the decimal point. Empty for zero."""
-    return rf"regexp_replace(`{column}`, r'^[\s+0.-]+|[eE].*|[.\s]', '')"
+def _matches(column: str, pattern: str) -> str:
+    return f"`{column}` RLIKE r'{pattern}'"
 
 
-def _point(column: str) -> str:
-    """How many of those digits stand before the decimal point, once the exponent is applied."""
-    decimals = rf"length(regexp_extract(`{column}`, r'\.(\d*)', 1))"
-    exponent = rf"try_cast(regexp_extract(concat(`{column}`, 'e0'), r'[eE]([+-]?\d+)', 1) AS int)"
-    return f"try_add(length({_digits(column)}) - {decimals}, {exponent})"
+def _decimal(column: str, sql_type: str = "decimal(38,18)") -> str:
+    """Vanishingly small values skip the cast, which would write out `1e-99999999` in full."""
+    negligible = f"abs(try_cast(`{column}` AS double)) < 1e-30"
+    return f"try_cast(IF({negligible}, '0', `{column}`) AS {sql_type})"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +43,12 @@ def normalize_label(text: Column | str) -> Column:
     return F.lower(strip(text))
 
 
+def is_label(column: str, labels: Sequence[str]) -> Column:
+    """Whether the text is one of these ASCII words, in any case and perhaps padded."""
+    padding = f"[{WHITE_SPACE}]*"
+    return F.col(column).rlike(rf"^{padding}(?i:{'|'.join(map(re.escape, labels))}){padding}\z")
+
+
 def is_email(column: str) -> Column:
     """Whether the untrimmed text looks like an email address. One final line feed is tolerated."""
     return F.col(column).rlike(EMAIL_PATTERN)

@@ -9,6 +9,9 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES = 25_000
 SAMPLED_ROWS_PER_SLICE = 40
 
+# By default, adaptive execution merges shuffle partitions until they have this size.
+SMALLEST_TASK_BYTES = 2**20
+
 
 def slice_sample(rows: DataFrame) -> DataFrame:
     """A random sample in which every `SAMPLED_ROWS_PER_SLICE` rows stand for one slice.
@@ -27,11 +30,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     This bounds any frame that is no larger than its inputs. Spark's own estimate for a derived
     frame multiplies sizes at each join, so it would never call a validated key set small.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    return input_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether `rows` reads so little that adaptive execution would shuffle it to one task anyway."""
+    settings = _sql_settings(rows)
+    if not (settings.adaptiveExecutionEnabled() and settings.coalesceShufflePartitionsEnabled()):
+        return False
+    return input_bytes(rows) <= min(SMALLEST_TASK_BYTES, settings.autoBroadcastJoinThreshold())
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the tables that `rows` reads. Sources of unknown size count as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
+def _sql_settings(rows: DataFrame):
+    """The session's settings as typed values. Its public `conf` gives sizes as text like '10MB'."""
+    return rows.sparkSession._jconf

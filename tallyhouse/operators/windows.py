@@ -18,14 +18,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import null_safe_join
-from tallyhouse.operators.sizing import SAMPLED_ROWS_PER_SLICE, slice_sample
+from tallyhouse.operators.sizing import SAMPLED_ROWS_PER_SLICE, fits_one_task, slice_sample
 from tallyhouse.scratch import materialize
 
-# Both rise with the sort order, are unique across groups, and are null in groups that are not cut.
-# Even bands lie between two cuts and odd bands hold the rows that tie with a cut, so ties always
-# share a band. A band is one slice, unless its ties are so many that they need several.
+# Both rise with the sort order and are unique across the groups that are cut. Even bands lie between
+# two cuts and odd bands hold the rows that tie with a cut, so ties always share a band. A band is
+# one slice, unless its ties are so many that they need several.
 BAND = "_band"
 SLICE = "_slice"
+# Where a group's bands start. Null in a group that is not cut, whose band and slice are negative.
+FIRST_BAND = "_first_band"
 
 
 def descending(column: str, *, nulls_first: bool = False) -> list[Column]:
@@ -54,8 +56,7 @@ def ordered_groups(
         group = ["_whole_table"]
     group, order = list(group), list(sort_keys)
 
-    cuts = _find_cuts(rows, group, order)
-    if cuts.num_rows == 0:
+    if fits_one_task(rows) or (cuts := _find_cuts(rows, group, order)).num_rows == 0:
         return OrderedGroups(rows, group, order, is_cut=False)
     return OrderedGroups(_assign_slices(rows, group, order, cuts), group, order, is_cut=True)
 
@@ -137,7 +138,7 @@ class OrderedGroups:
         """
         if self.is_cut:
             carry = (
-                self.rows.where(F.col(SLICE).isNotNull())
+                self.rows.where(F.isnotnull(FIRST_BAND))
                 .groupBy(*self.group, unit)
                 .agg(*(value.alias(name) for name, value in carried.items()))
                 .drop(*self.group)
@@ -148,7 +149,7 @@ class OrderedGroups:
         return replace(self, rows=rows.withColumns(columns).drop(*carried))
 
     def _within(self) -> WindowSpec:
-        partition = [*self.group, SLICE] if self.is_cut else self.group
+        partition = [*self.group, FIRST_BAND, SLICE] if self.is_cut else self.group
         return Window.partitionBy(*partition).orderBy(*self.order)
 
     def _across(self, unit: str) -> WindowSpec:
@@ -177,34 +178,32 @@ def _find_cuts(rows: DataFrame, group: list[str], order: list[str]) -> pa.Table:
 
 
 def _assign_slices(rows: DataFrame, group: list[str], order: list[str], cuts: pa.Table) -> DataFrame:
-    """Add `BAND` and `SLICE`, by a binary search among the cuts of each row's group."""
+    """Add `FIRST_BAND`, `BAND` and `SLICE`, by a binary search among the cuts of a row's group."""
     most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
     has_repeats = pc.any(cuts["_has_repeats"]).as_py()
     first_bands = [2 * (most_cuts + 1) * index for index in range(cuts.num_rows)]
-    cuts = cuts.drop_columns("_has_repeats").append_column("_first_band", [first_bands])
+    cuts = cuts.drop_columns("_has_repeats").append_column(FIRST_BAND, [first_bands])
+    columns = [*rows.columns, FIRST_BAND, BAND]
+    rows = rows.withColumn("_position", F.struct(*order))
     rows = null_safe_join(rows, F.broadcast(rows.sparkSession.createDataFrame(cuts)), group, "left")
 
-    rows = _count_cuts(rows, "_below", "<", order, most_cuts)
-    tied = f"IF(get(_cuts, _below) = struct({', '.join(order)}), 1, 0)"
-    rows = rows.withColumn(BAND, F.expr(f"_first_band + 2 * _below + {tied}"))
+    # The band is never null. If it could be, joins would add a null test that repeats the search.
+    band = f"coalesce({FIRST_BAND} + 2 * _below + int(get(_cuts, _below) <=> _position), -2)"
+    rows = _count_cuts(rows, "_below", "<", most_cuts).withColumn(BAND, F.expr(band))
     if not has_repeats:
-        return rows.withColumn(SLICE, F.col(BAND)).drop("_cuts", "_first_band", "_below")
+        return rows.select(*columns, F.col(BAND).alias(SLICE))
 
     # Ties may be exact copies, which only their arrival order can tell apart. The slices that they
     # are dealt into are therefore written down, and every reader sees the same ones.
-    rows = _count_cuts(rows, "_through", "<=", order, most_cuts)
     turn = F.expr("monotonically_increasing_id() % greatest(_through - _below, 1)")
-    rows = rows.withColumn(SLICE, F.col(BAND) + 2 * turn)
-    return materialize(rows.drop("_cuts", "_first_band", "_below", "_through"), "slices")
+    rows = _count_cuts(rows, "_through", "<=", most_cuts)
+    return materialize(rows.select(*columns, (F.col(BAND) + 2 * turn).alias(SLICE)), "slices")
 
 
-def _count_cuts(
-    rows: DataFrame, name: str, comparison: str, order: list[str], most_cuts: int
-) -> DataFrame:
+def _count_cuts(rows: DataFrame, name: str, comparison: str, most_cuts: int) -> DataFrame:
     """Count the cuts before each row. One projection per step keeps the search in generated code."""
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
-        further = f"{name} + {2**bit}"
-        passed = f"get(_cuts, {further} - 1) {comparison} struct({', '.join(order)})"
-        rows = rows.withColumn(name, F.expr(f"IF({passed}, {further}, {name})"))
+        passed = f"get(_cuts, {name} | {2**bit - 1}) {comparison} _position"
+        rows = rows.withColumn(name, F.expr(f"{name} | IF({passed}, {2**bit}, 0)"))
     return rows

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import is_negative
-from tallyhouse.functions.text import is_blank, is_email, normalize_label
+from tallyhouse.functions.text import is_blank, is_email, is_label
 
 # The statuses that an order may have.
 ORDER_STATUSES = ("completed", "pending", "cancelled", "shipped")
@@ -52,7 +52,7 @@ def is_malformed_email(column: str) -> Column:
 
 def is_invalid_status(column: str) -> Column:
     """Case and padding are forgiven here, though the status is stored as it came."""
-    return F.isnull(column) | ~normalize_label(column).isin(*ORDER_STATUSES)
+    return F.isnull(column) | ~is_label(column, ORDER_STATUSES)
 
 
 ORPHAN_RULES = (

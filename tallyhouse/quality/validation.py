@@ -16,6 +16,7 @@ from tallyhouse.functions.numbers import number_key, to_integer, to_money
 from tallyhouse.functions.text import null_if_missing
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.selection import first_per_key
+from tallyhouse.operators.windows import ordered_groups
 from tallyhouse.quality.rules import RULES, first_failure, parent_marker, repeat_marker
 from tallyhouse.schemas import MONEY, ORDERS, WAREHOUSE, TableSpec
 from tallyhouse.session import run_together
@@ -104,15 +105,9 @@ def validate_table(
 ) -> Verdicts:
     """Apply a table's rules. `parent_keys` holds the key set of each table that it refers to."""
     fields = clean_fields(raw, spec)
-    keyed = fields.withColumn(KEY, id_key(spec.key))
-    # Counting collapses the copies of an id inside each task, and only repeated ids are joined
-    # back. A window would gather all copies of an id in one task.
-    first_lines = (
-        keyed.groupBy(KEY)
-        .agg(F.min("line_no").alias("first_line"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    marked = mark_repeats(keyed, spec, first_lines)
+    copies = ordered_groups(fields.withColumn(KEY, id_key(spec.key)), [KEY], ["line_no"])
+    repeated = (F.col("copy_no") > 1).alias(repeat_marker(spec.key))
+    marked = copies.row_number("copy_no").select(*fields.columns, repeated)
     return judge(mark_parents(marked, spec, parent_keys or {}, keys_from=fields), spec)
 
 
@@ -122,8 +117,12 @@ def clean_fields(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def id_key(column: str) -> Column:
-    """What makes two raw ids the same: their number, or else their exact text. Never null."""
-    return F.coalesce(number_key(column), F.concat_ws(":", F.lit("text"), column))
+    """What makes two raw ids the same: their number, or else their exact text.
+
+    A missing id is like no other, which also keeps such rows from piling up under one key.
+    """
+    otherwise = F.expr(f"coalesce(concat('text ', `{column}`), concat('line ', line_no), '?')")
+    return F.coalesce(number_key(column), otherwise)
 
 
 def key_set(rows: DataFrame, column: str) -> DataFrame:
@@ -132,13 +131,6 @@ def key_set(rows: DataFrame, column: str) -> DataFrame:
     return text.select(number_key(column, whole=True).alias(KEY)).distinct()
 
 
-def mark_repeats(keyed: DataFrame, spec: TableSpec, first_lines: DataFrame) -> DataFrame:
-    """Mark the rows that are not the `first_line` of their `KEY`. Unlisted keys have no repeats."""
-    joined = lookup_join(keyed, first_lines.select(KEY, "first_line"), KEY, "left")
-    repeated = F.col("line_no") != F.col("first_line")
-    return joined.withColumn(repeat_marker(spec.key), repeated).drop(KEY, "first_line")
-
-
 def mark_parents(
     rows: DataFrame, spec: TableSpec, parent_keys: Mapping[str, DataFrame], *, keys_from: DataFrame
 ) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.merge import stack
 from tallyhouse.quality.dead_letters import DEAD_LETTERS, dead_letters
+from tallyhouse.quality.rules import repeat_marker
 from tallyhouse.quality.validation import (
     KEY,
     Verdicts,
@@ -19,7 +21,6 @@ from tallyhouse.quality.validation import (
     id_key,
     judge,
     mark_parents,
-    mark_repeats,
 )
 from tallyhouse.schemas import ORDERS
 from tallyhouse.scratch import materialize
@@ -54,7 +55,7 @@ def follow_order_validation(
             if batch_id <= store.last_batch():
                 return
             orders = batch.where(F.isnull("first_line")).drop("first_line")
-            marked = mark_repeats(orders, ORDERS, batch.where("copies > 1"))
+            marked = _mark_repeats(orders, batch.where("copies > 1").select(KEY, "first_line"))
             verdicts = judge(mark_parents(marked, ORDERS, parent_keys, keys_from=orders), ORDERS)
             with _cached(verdicts.rows):
                 store.publish(append=_outputs(verdicts), batch_id=batch_id)
@@ -81,6 +82,11 @@ def _first_lines(keyed: DataFrame) -> DataFrame:
     )
 
 
+def _mark_repeats(orders: DataFrame, first_lines: DataFrame) -> DataFrame:
+    joined = lookup_join(orders, first_lines, KEY, "left")
+    return joined.withColumn(repeat_marker(ORDERS.key), F.col("line_no") != F.col("first_line"))
+
+
 def _outputs(verdicts: Verdicts) -> dict[str, DataFrame]:
     clean = conform(verdicts.accepted(), ORDERS, F.col(ORDERS.key).alias("raw_order_id"))
     return {CLEAN_ORDERS: clean, DEAD_LETTERS.name: dead_letters([verdicts])}

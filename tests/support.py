@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import DATA_FOLDER
+from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import literal_table
 
 
@@ -66,3 +67,19 @@ def _plain(value):
     if isinstance(value, datetime.datetime) and value.tzinfo:
         return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return value
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+def stopping_at(table_name: str, store: TableStore) -> TableStore:
+    """The same store, except that a job stops when it comes to write this table."""
+
+    class StoppingStore(TableStore):
+        def stage(self, name: str, rows: DataFrame) -> str:
+            if name == table_name:
+                raise Stopped
+            return super().stage(name, rows)
+
+    return StoppingStore(store.spark, store.root)
