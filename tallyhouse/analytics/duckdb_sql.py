@@ -110,6 +110,12 @@ ORDER_PAYMENT_RECONCILIATION = """
             ELSE 'overpaid' END AS outcome
     FROM shop_orders FULL JOIN shop_payments USING (order_id) GROUP BY 1, 2"""
 
+DUPLICATE_CHARGES = """
+    SELECT order_id, payment_date, method, amount, min(payment_id) AS first_payment_id,
+        count(*) AS charges, (sum(amount) - amount)::BIGINT AS overcharged
+    FROM shop_payments WHERE amount > 0 AND order_id IS NOT NULL AND payment_date IS NOT NULL
+    GROUP BY order_id, payment_date, method, amount HAVING count(*) > 1"""
+
 CUSTOMER_ORDER_SUMMARY = f"""
     WITH favourites AS (
         SELECT customer_id, category AS top_category

@@ -95,6 +95,18 @@ def order_payment_reconciliation(orders: DataFrame, payments: DataFrame) -> Data
     )
 
 
+def duplicate_charges(payments: DataFrame) -> DataFrame:
+    """Orders charged the same amount more than once, by one method on one day: refunds to look into."""
+    charge = ["order_id", "payment_date", "method", "amount"]
+    return (
+        payments.where("amount > 0 AND order_id IS NOT NULL AND payment_date IS NOT NULL")
+        .groupBy(charge)
+        .agg(F.min("payment_id").alias("first_payment_id"), F.count("*").alias("charges"))
+        .where("charges > 1")
+        .withColumn("overcharged", (F.col("charges") - 1) * F.col("amount"))
+    )
+
+
 def customer_order_summary(
     customers: DataFrame, products: DataFrame, orders: DataFrame, payments: DataFrame
 ) -> DataFrame:

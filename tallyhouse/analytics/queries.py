@@ -45,7 +45,7 @@ def completed_orders_sorted(
     ordered = sales.completed_orders_sorted(read_table(spark, data_dir, "shop_orders"))
     path = output_path(spark, output_dir, "completed_orders")
     write_csv(ordered, path)
-    return read_csv(spark, path, ordered.schema.toDDL(), multi_line=False)
+    return read_csv(spark, path, ordered.schema.toDDL())
 
 
 def weekly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +108,11 @@ def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return orders.order_payment_reconciliation(*read_tables(spark, data_dir, *_ORDERS_AND_PAYMENTS))
 
 
+def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely double charges, with the amount to refund."""
+    return orders.duplicate_charges(read_table(spark, data_dir, "shop_payments"))
+
+
 def customer_order_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

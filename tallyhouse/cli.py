@@ -60,13 +60,16 @@ def load(spark: SparkSession, args: Namespace) -> int:
     """Validate a CSV delivery and replace the warehouse's tables with it."""
     database = Database.from_settings(os.environ) if args.database else None
     warehouse = TableStore(spark, args.warehouse)
-    result = load_warehouse(args.delivery, warehouse, multi_line=not args.single_line)
+    result = load_warehouse(args.delivery, warehouse)
     result.summary().show()
     for (table, constraint), rows in result.broken.items():
         print(f"Load blocked: {rows} row(s) of {table} break {constraint}", file=sys.stderr)
-    if database and result.published:
-        load_database(read_warehouse(warehouse), database)
-    return 0 if result.published else 1
+    if not result.published:
+        result.offenders().show(truncate=60)
+        return 1
+    if database:
+        load_database(read_warehouse(warehouse), database, foreign_keys=True)
+    return 0
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -142,9 +145,6 @@ def build_parser() -> ArgumentParser:
 
     options = command("load", load, "delivery", "warehouse")
     options.add_argument("--database", action="store_true", help="also load the DB_* database")
-    options.add_argument(
-        "--single-line", action="store_true", help="no field holds a line break: split large files"
-    )
 
     options = command("merge", merge, "delivery", "warehouse")
     options.add_argument("--table", choices=["customers", "orders"], default="orders")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds.carts import latest_carts
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.scratch import materialize
 
 PAIR = ["product_a", "product_b"]
@@ -18,7 +19,7 @@ PAIR = ["product_a", "product_b"]
 BULK_BASKET = 64
 
 
-def baskets(pages: DataFrame) -> DataFrame:
+def cart_baskets(pages: DataFrame) -> DataFrame:
     """`cart_id` and the ascending, distinct ids of its `products`, for carts that have any."""
     products = F.array_sort(F.array_distinct(F.array_compact("record.products.id")))
     return materialize(latest_carts(pages, products=products).where("size(products) > 0"), "baskets")
@@ -56,10 +57,9 @@ def frequent_product_sets(
     """
     basket_count = max(baskets.count(), 1)
     needed = max(min_carts, math.ceil(basket_count / one_in))
-    # FP-growth rounds the share up to a count. Half a basket less keeps float error out of that.
+    # FP-growth takes the ceiling of the share. Half a basket less keeps float error out of that.
     share = min((needed - 0.5) / basket_count, 1.0)
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    miner = FPGrowth(itemsCol="products", minSupport=share, numPartitions=tasks)
+    miner = FPGrowth(itemsCol="products", minSupport=share, numPartitions=shuffle_partitions(baskets))
     enough = baskets if basket_count >= needed else baskets.where(F.lit(False))
     return miner.fit(enough).freqItemsets.select(
         F.array_join(F.array_sort("items").cast("array<string>"), ",").alias("product_ids"),
@@ -88,9 +88,8 @@ def _count_pairs_by_probing(ordinary: DataFrame, bulk: DataFrame) -> DataFrame:
         F.max_by("cart_id", F.struct("size", "cart_id")).alias("cart_id")
     )
     proposers = members.join(largest, ["cart_id", "product_a"], "left_anti")
-    tasks = int(bulk.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     proposed = (
-        lookup_join(proposers.repartition(tasks), bulk, "cart_id", keys_from=members)
+        lookup_join(proposers.repartition(shuffle_partitions(bulk)), bulk, "cart_id", keys_from=members)
         .select("product_a", F.explode("products").alias("product_b"))
         .where("product_a < product_b")
     )

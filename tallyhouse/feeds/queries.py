@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.feeds import baskets, carts, products, users
+from tallyhouse.feeds import carts, products, users
+from tallyhouse.feeds.baskets import cart_baskets, frequent_product_sets, product_pairs
 from tallyhouse.scratch import output_path
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.store import TableStore
@@ -73,9 +74,9 @@ def cart_export_fill_down(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that are bought together, with their lift."""
-    return baskets.product_pairs(baskets.baskets(read_table(spark, data_dir, "feed_pages")))
+    return product_pairs(cart_baskets(read_table(spark, data_dir, "feed_pages")))
 
 
 def cart_frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products, of any size, that are often bought together."""
-    return baskets.frequent_product_sets(baskets.baskets(read_table(spark, data_dir, "feed_pages")))
+    return frequent_product_sets(cart_baskets(read_table(spark, data_dir, "feed_pages")))

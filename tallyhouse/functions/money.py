@@ -20,7 +20,7 @@ def money_sum_or_zero(amount: Column | str) -> Column:
 
 def pct_change(current: Column, previous: Column) -> Column:
     """The change in percent, to two decimals. Null if either is null or `previous` is zero."""
-    # Decimal division rounds, and rounding twice can tip a near-half. Cutting the quotient to
+    # A decimal quotient is rounded, and rounding twice can tip a near-half. Cutting the quotient to
     # whole thousandths of a percent first makes the division exact.
     change = (current - previous) * 100_000
     thousandths = F.try_divide(change - F.try_mod(change, previous), previous)

@@ -16,9 +16,11 @@ MISSING_TOKENS = (
 
 # Unicode white space, which ends at U+3000, and the separators U+001C to U+001F.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# The same for use inside a character class, where Java would test the wide characters one by one.
+_SPACES = r"\p{Z}\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85"
 
 # An address is X@Y.Z, where no part is empty or holds '@' or white space.
-_EMAIL_PART = f"[^@{WHITE_SPACE}]+"
+_EMAIL_PART = f"[^@{_SPACES}]+"
 EMAIL_PATTERN = rf"^{_EMAIL_PART}@{_EMAIL_PART}\.{_EMAIL_PART}\n?\z"
 
 
@@ -45,7 +47,7 @@ def normalize_label(text: Column | str) -> Column:
 
 def is_label(column: str, labels: Sequence[str]) -> Column:
     """Whether the text is one of these ASCII words, in any case and perhaps padded."""
-    padding = f"[{WHITE_SPACE}]*"
+    padding = f"[{_SPACES}]*"
     return F.col(column).rlike(rf"^{padding}(?i:{'|'.join(map(re.escape, labels))}){padding}\z")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from tallyhouse.functions.text import is_blank
 from tallyhouse.quality.validation import clean_fields
 from tallyhouse.schemas import PRODUCTS
 
-# Every task holds the model: one weight per category and hashed term. With many categories the
-# terms are hashed more coarsely, so that its size stays fixed.
+# Every task holds the model, which has one weight per category and hashed term. Like a vocabulary,
+# it takes the most common categories, and hashes terms more coarsely the more of them there are.
+MAX_CATEGORIES = 2**10
 MAX_WEIGHTS = 2**20
 
 
@@ -34,16 +35,16 @@ def suggest_categories(raw_products: DataFrame) -> DataFrame:
     )
     kept = ["line_no", "category", "row_use"]
     training = products.where("row_use = 'train'")
-    if training.isEmpty():
-        return products.selectExpr(
-            *kept, "string(NULL) AS predicted_category", "double(NULL) AS confidence"
-        )
+    common = training.groupBy("category").count().sort(F.desc("count"), "category")
+    labels = [row.category for row in common.take(MAX_CATEGORIES)]
+    if not labels:
+        return products.selectExpr(*kept, "string(NULL) AS predicted_category", "double(NULL) AS confidence")
 
-    indexer = StringIndexer(inputCol="category", outputCol="label").fit(training)
-    buckets = max(MAX_WEIGHTS // len(indexer.labels), 1)
+    indexer = StringIndexerModel.from_labels(labels, "category", "label", handleInvalid="skip")
+    buckets = MAX_WEIGHTS // len(labels)
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
     model = NaiveBayes(smoothing=0.1).fit(hasher.transform(indexer.transform(training)))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
     scored = namer.transform(model.transform(hasher.transform(products)))
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
     return scored.select(*kept, "predicted_category", confidence)

@@ -68,4 +68,4 @@ def _orders_by_weekday(origin: int) -> Column:
 
 def _orders_in(origin: int, weeks: int, condition: str = "true") -> Column:
     recent = f"day > {origin - 7 * weeks} AND day <= {origin}"
-    return F.expr(f"sum(IF({recent} AND {condition}, orders, 0))")
+    return F.expr(f"zeroifnull(sum(orders) FILTER (WHERE {recent} AND {condition}))")

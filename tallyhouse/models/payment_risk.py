@@ -12,8 +12,6 @@ from tallyhouse.functions.text import normalize_label
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.scratch import materialize
 
-FEATURES = ["method", "amount_band"]
-
 # The weight of the assumption that a payer is average. A short record moves their risk only a little.
 PAYER_PRIOR = 4.0
 
@@ -31,22 +29,15 @@ def score_payments(payments: DataFrame) -> DataFrame:
         "payment_id", "customer_id", "amount", "method", failed.alias("failed")
     ).withColumn("row_use", row_use.otherwise("train"))
     # Two bands per doubling. Amounts that are null or not positive have none.
-    rows = labelled.withColumn("amount_band", F.floor(2 * F.log2("amount")).cast("string"))
+    amount_band = F.floor(2 * F.log2("amount")).cast("string").alias("amount_band")
+    rows = labelled.withColumn("kind", F.struct("method", amount_band))
 
-    # The regression sees each combination once, with a weight, so its passes do not read the data.
-    cells = materialize(
-        rows.where("row_use = 'train'").groupBy(*FEATURES, "failed").count(), "payment_cells"
-    )
-    if cells.isEmpty():
+    # The regression sees each kind of payment once, with weights, so its passes do not read the data.
+    outcome = F.when(F.col("row_use") == "train", F.col("failed").cast("int")).alias("label")
+    outcomes = materialize(rows.groupBy("kind", outcome).count(), "payment_outcomes")
+    if outcomes.dropna(subset="label").isEmpty():
         return labelled.withColumn("risk", F.lit(None).cast("double"))
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=4096)
-    regression = LogisticRegression(
-        weightCol="count", regParam=1e-4, standardization=False, maxIter=20, tol=1e-4
-    )
-    model = regression.fit(hasher.transform(cells.withColumn("label", F.col("failed").cast("int"))))
-    rows = model.transform(hasher.transform(rows)).select(
-        *labelled.columns, vector_to_array("probability")[1].alias("usual_risk")
-    )
+    rows = lookup_join(rows, _usual_risks(outcomes), "kind")
 
     scored = lookup_join(rows, _payer_odds(rows), "customer_id", "left", keys_from=payments)
     for_failure = F.col("usual_risk") * F.coalesce("odds_factor", F.lit(1.0))
@@ -54,6 +45,18 @@ def score_payments(payments: DataFrame) -> DataFrame:
     return scored.select(*labelled.columns, risk.alias("risk"))
 
 
+def _usual_risks(outcomes: DataFrame) -> DataFrame:
+    """Each kind's chance of failing, by logistic regression on its method and its amount band."""
+    hasher = FeatureHasher(inputCols=["method", "amount_band"], outputCol="features", numFeatures=4096)
+    regression = LogisticRegression(
+        weightCol="count", regParam=1e-4, standardization=False, maxIter=20, tol=1e-4
+    )
+    model = regression.fit(hasher.transform(outcomes.dropna(subset="label").select("*", "kind.*")))
+    kinds = outcomes.select("kind").distinct().select("kind", "kind.*")
+    risk = vector_to_array("probability")[1].alias("usual_risk")
+    return materialize(model.transform(hasher.transform(kinds)).select("kind", risk), "usual_risks")
+
+
 def _payer_odds(rows: DataFrame) -> DataFrame:
     """By what factor each payer's failures exceed those expected of their methods and amounts."""
     observed = F.count_if("failed") + PAYER_PRIOR

@@ -18,7 +18,7 @@ from tallyhouse.scratch import materialize
 # A long history is dealt into bundles of about this many purchases, so that no array grows large.
 BUNDLE_SIZE = 32
 LINKS_PER_PURCHASE = 4
-RELATED_PER_PRODUCT = 20
+RELATED_PER_PRODUCT = 10
 
 
 def recommend_products(orders: DataFrame, slots: int = 5, *, hold_out: bool = True) -> DataFrame:

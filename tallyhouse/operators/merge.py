@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import fits_broadcast
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns lined up by name and null where a frame lacks one."""
@@ -21,7 +23,12 @@ def pair_versions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """
     values = F.struct(*(column for column in old.columns if column != key))
     old, new = old.select(key, values.alias("old")), new.select(key, values.alias("new"))
-    return old.join(new, key, "full")
+    if fits_broadcast(old) or not fits_broadcast(new):
+        return old.join(new, key, "full")
+    # A full join shuffles both sides. When a small table meets a large one, most of that can stay put.
+    keys = F.broadcast(new.select(key))
+    touched, untouched = old.join(keys, key, "left_semi"), old.join(keys, key, "left_anti")
+    return stack([touched.join(new, key, "full"), untouched])
 
 
 def upsert(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

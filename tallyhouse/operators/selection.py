@@ -36,7 +36,8 @@ def top_ranks(rows: DataFrame, group: Sequence[str], value: str, k: int, name: s
         .groupBy(*group, value)
         .agg(F.min(name).cast("bigint").alias(name))
     )
-    return null_safe_join(rows, best_values, [*group, value])
+    # Without groups there are at most `k` values. With them, Spark goes by the size that it measures.
+    return null_safe_join(rows, best_values if group else F.broadcast(best_values), [*group, value])
 
 
 def _one_per_key(

@@ -19,8 +19,7 @@ def slice_sample(rows: DataFrame) -> DataFrame:
     Its size follows the number of shuffle partitions and not the data: about a million rows at
     most. It only steers where rows are processed, and never affects a result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLED_ROWS_PER_SLICE
+    wanted = min(shuffle_partitions(rows) * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLED_ROWS_PER_SLICE
     return rows.sample(wanted / max(rows.count(), wanted), seed=0)
 
 
@@ -41,6 +40,16 @@ def fits_one_task(rows: DataFrame) -> bool:
     return input_bytes(rows) <= min(SMALLEST_TASK_BYTES, settings.autoBroadcastJoinThreshold())
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session divides a large piece of work among."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bytes_per_task(rows: DataFrame) -> int:
+    """One task's fair share of what `rows` reads."""
+    return max(input_bytes(rows) // shuffle_partitions(rows), _sql_settings(rows).filesMaxPartitionBytes())
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the tables that `rows` reads. Sources of unknown size count as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.feeds.carts import PAGE_COLUMNS
 from tallyhouse.operators.profile import FIELD, copies_where, value_counts
 from tallyhouse.schemas import IMPORTED, TableSpec
-from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.csv_files import header_columns, read_csv
+from tallyhouse.sources.ordered_csv import number_records
 from tallyhouse.sources.store import TableStore
 
+_ALIASES = {field: column for column, field in PAGE_COLUMNS.items()}
+
 
 def import_files(
     input_dir: str, store: TableStore, specs: Mapping[str, TableSpec] = IMPORTED
@@ -21,14 +25,28 @@ def import_files(
     Only an empty field is null here; 'NA' is text. A wrong header or a value that does not fit its
     type fails the import, and then no table changes.
     """
-    tables = {
-        name: read_csv(store.spark, f"{input_dir}/{name}.csv", spec.schema)
-        for name, spec in specs.items()
-    }
+    tables = {name: read_export(store.spark, f"{input_dir}/{name}.csv", specs[name]) for name in specs}
     store.publish(replace=tables)
     return column_census(store.read_all(list(specs)))
 
 
+def read_export(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Read a table's export, whose header may name the columns in any order and case.
+
+    A cart export may leave out `line_no` and `file_name`, which are then taken from the files, and
+    may call its paging columns as the feed does.
+    """
+    written = header_columns(spark, path) or list(spec.columns)
+    columns = [_ALIASES.get(name, name) for name in map(str.lower, written)]
+    lacks_places = sorted([*columns, "line_no", "file_name"]) == sorted(spec.columns)
+    if not lacks_places and sorted(columns) != sorted(spec.columns):
+        raise ValueError(f"{path} has the columns {written}, not {list(spec.columns)}")
+    schema = ", ".join(f"`{name}` {spec.columns[column]}" for name, column in zip(written, columns))
+    rows = read_csv(spark, path, schema)
+    rows = number_records(rows) if lacks_places else rows
+    return rows.withColumnsRenamed(dict(zip(written, columns))).select(*spec.columns)
+
+
 def column_census(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and distinct values of every column, and the total length of text columns."""
     text_columns = [

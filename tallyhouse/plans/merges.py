@@ -1,6 +1,6 @@
 """Merging a delivery into stored tables instead of reloading them, and previewing a reload.
 
-A merge publishes the table and the delivery's dead letters together, so a stopped merge changes
+A merge replaces the table and adds to the dead letters in one release, so a stopped merge changes
 nothing. The stored table's `merge_action` says what the last merge did to each row.
 """
 
@@ -27,17 +27,17 @@ EMAIL_IN_USE = "Email already in use"
 def merge_orders(raw: Mapping[str, DataFrame], warehouse: TableStore) -> None:
     """Update and insert a delivery's accepted orders. Nothing is deleted."""
     merged, letters = prepare_order_merge(raw, warehouse)
-    warehouse.publish(replace={ORDERS.name: merged.drop("replaced"), DEAD_LETTERS.name: letters})
+    warehouse.publish(replace={ORDERS.name: merged.drop("replaced")}, append={DEAD_LETTERS.name: letters})
 
 
 def prepare_order_merge(
     raw: Mapping[str, DataFrame], warehouse: TableStore
 ) -> tuple[DataFrame, DataFrame]:
-    """The order table as a merge would leave it, and the delivery's dead letters."""
+    """The order table as a merge would leave it, and the dead letters that it would add."""
     verdicts = validate_delivery(raw, scratch_path(warehouse.spark, "verdicts"))
     stored = warehouse.read(ORDERS.name).select(*ORDERS.columns)
     merged = upsert(stored, verdicts[ORDERS.name].typed_by_key(), ORDERS.key)
-    return merged, dead_letters(verdicts.values())
+    return merged, _not_yet_quarantined(dead_letters(verdicts.values()), warehouse)
 
 
 def merge_customers(raw_customers: DataFrame, warehouse: TableStore) -> None:
@@ -48,15 +48,10 @@ def merge_customers(raw_customers: DataFrame, warehouse: TableStore) -> None:
     merged = upsert(stored, conform(incoming.where("NOT refused"), CUSTOMERS), CUSTOMERS.key)
 
     tags = {"source_table": F.lit(CUSTOMERS.name), "rejection_reason": F.lit(EMAIL_IN_USE)}
-    letters = [verdicts.rejected(), incoming.where("refused").withColumns(tags)]
-    if DEAD_LETTERS.name in warehouse:
-        earlier = warehouse.read(DEAD_LETTERS.name)
-        letters.append(earlier.where(F.col("source_table") != CUSTOMERS.name))
+    letters = as_dead_letters(stack([verdicts.rejected(), incoming.where("refused").withColumns(tags)]))
     warehouse.publish(
-        replace={
-            CUSTOMERS.name: merged.drop("replaced"),
-            DEAD_LETTERS.name: as_dead_letters(stack(letters)),
-        }
+        replace={CUSTOMERS.name: merged.drop("replaced")},
+        append={DEAD_LETTERS.name: _not_yet_quarantined(letters, warehouse)},
     )
 
 
@@ -73,6 +68,15 @@ def refresh_preview(raw: Mapping[str, DataFrame], current: Mapping[str, DataFram
     )
 
 
+def _not_yet_quarantined(letters: DataFrame, warehouse: TableStore) -> DataFrame:
+    """Leave out the letters that merging the same delivery has stored before."""
+    if DEAD_LETTERS.name not in warehouse:
+        return letters
+    record = F.struct(*letters.drop("rejection_reason").columns).alias("record")
+    stored = warehouse.read(DEAD_LETTERS.name).select(record)
+    return letters.select("*", record).join(stored, "record", "left_anti").drop("record")
+
+
 def _check_emails(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     """The first raw row of each `id`, and whether it is `refused` because its email is taken."""
     identified = accepted.withColumn("id", to_integer(CUSTOMERS.key)).where(F.isnotnull("id"))

@@ -6,6 +6,8 @@ The folder is only read. A job that changes tables works on a copy of the shop's
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tallyhouse.plans.shop_database import describe_shop_database, set_up_shop_d
 from tallyhouse.quality.dead_letters import DEAD_LETTERS, dead_letters
 from tallyhouse.quality.validation import validate_delivery
 from tallyhouse.schemas import ANALYSIS_DATABASE, ORDERS
-from tallyhouse.scratch import output_path, unique_name
+from tallyhouse.scratch import materialize, output_path, unique_name
 from tallyhouse.sources.jdbc import Database, in_process_database
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import raw_tables, read_table, shop_tables
@@ -54,12 +56,13 @@ def shop_database_setup(
 def database_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Load the shop's tables into a database, and return control totals read back from it.
 
-    The load runs twice, so the totals also show that a rerun leaves no duplicates.
+    The load runs twice, so the totals also show that a rerun leaves no duplicates. Without a
+    `database` it is a trial run against one in this process.
     """
-    database = database or in_process_database(spark, unique_name("warehouse"))
-    for _ in range(2):
-        load_database(shop_tables(spark, data_dir), database)
-    return control_totals(read_database(spark, database))
+    with nullcontext(database) if database else in_process_database(spark) as target:
+        for _ in range(2):
+            load_database(shop_tables(spark, data_dir), target)
+        return materialize(control_totals(read_database(spark, target)), "control_totals")
 
 
 def orders_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

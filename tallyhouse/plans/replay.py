@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.merge import stack
 from tallyhouse.quality.dead_letters import DEAD_LETTERS
 from tallyhouse.quality.rules import ORPHAN_RULES, first_failure
-from tallyhouse.quality.validation import conform, key_set, mark_parents
+from tallyhouse.quality.validation import conform, key_set, mark_parents, one_per_id
 from tallyhouse.schemas import ORDERS, WAREHOUSE
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.store import TableStore
@@ -22,7 +22,8 @@ def replay_orphans(warehouse: TableStore, parents: Mapping[str, DataFrame]) -> D
     """Check the stored orphans against `parents`: customers and products, raw or typed.
 
     Orders that now pass move from the dead letters to `recovered_orders` in one release, so none
-    is recovered twice. Returns each replayed row's old reason, and its new one or null.
+    is recovered twice. If there is an order table they join it too, unless it has their id by now.
+    Returns each replayed row's old reason, and its new one or null.
     """
     letters = warehouse.read(DEAD_LETTERS.name)
     is_orphan = F.col("rejection_reason").isin([rule.reason for rule in ORPHAN_RULES])
@@ -37,8 +38,13 @@ def replay_orphans(warehouse: TableStore, parents: Mapping[str, DataFrame]) -> D
 
     passes = F.isnull("rejection_reason")
     remaining = stack([letters.where(~is_orphan), replayed.where(~passes).drop("old_reason")])
-    warehouse.publish(
-        replace={DEAD_LETTERS.name: remaining},
-        append={RECOVERED_ORDERS: conform(replayed.where(passes), ORDERS)},
-    )
+    additions = {RECOVERED_ORDERS: conform(replayed.where(passes), ORDERS)}
+    if ORDERS.name in warehouse:
+        additions[ORDERS.name] = _not_yet_in(warehouse.read(ORDERS.name), additions[RECOVERED_ORDERS])
+    warehouse.publish(replace={DEAD_LETTERS.name: remaining}, append=additions)
     return replayed.selectExpr("line_no", "order_id", "old_reason", "rejection_reason AS new_reason")
+
+
+def _not_yet_in(stored: DataFrame, recovered: DataFrame) -> DataFrame:
+    new = one_per_id(recovered, ORDERS).join(stored, ORDERS.key, "left_anti")
+    return new.withColumn("merge_action", F.lit("inserted")).select(stored.columns)

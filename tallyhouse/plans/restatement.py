@@ -79,7 +79,7 @@ def merge_and_restate(raw: Mapping[str, DataFrame], warehouse: TableStore) -> Da
         "month", "new_orders AS orders", "new_revenue AS revenue", "revision"
     )
     warehouse.publish(
-        replace={ORDERS.name: merged.drop("replaced"), DEAD_LETTERS.name: letters},
-        append={MONTHLY_REVENUE: restated},
+        replace={ORDERS.name: merged.drop("replaced")},
+        append={MONTHLY_REVENUE: restated, DEAD_LETTERS.name: letters},
     )
     return months.drop("revision")

@@ -7,14 +7,14 @@ row is to blame, so it blocks the load and leaves the warehouse exactly as it wa
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.merge import stack
-from tallyhouse.quality.constraints import audit_constraints
+from tallyhouse.quality.constraints import audit_constraints, find_offenders
 from tallyhouse.quality.dead_letters import (
     DEAD_LETTERS,
     dead_letters,
@@ -24,10 +24,14 @@ from tallyhouse.quality.dead_letters import (
 from tallyhouse.quality.validation import Verdicts, validate_delivery
 from tallyhouse.schemas import MONEY, WAREHOUSE
 from tallyhouse.scratch import scratch_path
+from tallyhouse.session import in_background
 from tallyhouse.sources.deliveries import read_delivery
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import literal_table
 
+# The row rules reject every orphan, so accepted rows cannot break a foreign key.
+_STILL_TO_CHECK = {name: replace(spec, references={}) for name, spec in WAREHOUSE.items()}
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -57,6 +61,11 @@ class LoadResult:
         sums = (F.sum(figure).alias(figure) for figure in zeros.columns[1:])
         return stack([zeros, *ones]).rollup("source_table").agg(*sums).fillna("total")
 
+    def offenders(self) -> DataFrame:
+        """The accepted rows that block the load."""
+        accepted = {name: table.accepted() for name, table in self.verdicts.items()}
+        return find_offenders(accepted, _STILL_TO_CHECK)
+
     def gate_report(self) -> DataFrame:
         """Per table: rows that passed the rules, their violations, and the rows now stored."""
         report = []
@@ -71,19 +80,19 @@ class LoadResult:
         )
 
 
-def load_warehouse(input_dir: str, warehouse: TableStore, *, multi_line: bool = True) -> LoadResult:
+def load_warehouse(input_dir: str, warehouse: TableStore) -> LoadResult:
     """Replace the warehouse's tables with the accepted rows of the CSV delivery in `input_dir`."""
-    return load_raw_tables(read_delivery(warehouse.spark, input_dir, multi_line=multi_line), warehouse)
+    return load_raw_tables(read_delivery(warehouse.spark, input_dir), warehouse)
 
 
 def load_raw_tables(raw: Mapping[str, DataFrame], warehouse: TableStore) -> LoadResult:
     """Validate, export the dead letters, audit the constraints, and publish if they all hold."""
     verdicts = validate_delivery(raw, scratch_path(warehouse.spark, "verdicts"))
     letters = dead_letters(verdicts.values())
-    export_dead_letters(letters, dead_letter_export_path(warehouse))
-
-    audit = audit_constraints({name: table.accepted() for name, table in verdicts.items()})
-    broken = {(table, check): count for table, check, count in audit.collect() if count}
+    accepted = {name: table.accepted() for name, table in verdicts.items()}
+    with in_background(warehouse.spark, export_dead_letters, letters, dead_letter_export_path(warehouse)):
+        audit = audit_constraints(accepted, _STILL_TO_CHECK).collect()
+    broken = {(table, check): count for table, check, count in audit if count}
     if not broken:
         tables = {name: table.typed().drop("line_no") for name, table in verdicts.items()}
         warehouse.publish(replace={**tables, DEAD_LETTERS.name: letters})

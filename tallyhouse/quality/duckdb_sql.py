@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from tallyhouse.functions.duckdb_sql import (
     SPACE,
     date,
@@ -12,7 +14,7 @@ from tallyhouse.functions.duckdb_sql import (
     number,
     strip,
 )
-from tallyhouse.schemas import WAREHOUSE
+from tallyhouse.schemas import ANALYSIS_DATABASE, WAREHOUSE, TableSpec
 
 INVALID_STATUS = (
     f"coalesce(lower({strip('status')}), '') NOT IN ('completed', 'pending', 'cancelled', 'shipped')"
@@ -87,36 +89,46 @@ def with_verdicts(customers: str = "customers_raw") -> str:
     """
 
 
-def constraint_counts(stage: str) -> str:
-    """The violations of each constraint in the three `<table>_<stage>` tables."""
-    checks = []
-    for table, spec in WAREHOUSE.items():
-        own_id = f"trunc({number(spec.key)})"
-        counts = {
-            f"not_null:{spec.key}": f"count(*) - count({spec.key})",
-            f"unique:{spec.key}": f"count({own_id}) - count(DISTINCT {own_id})",
-            **{f"unique:{c}": f"count({c}) - count(DISTINCT {c})" for c in spec.unique},
-        }
-        for column, sql_type in spec.columns.items():
-            if sql_type in ("int", "bigint"):
-                counts[f"integer:{column}"] = f"count({column}) - count({integer(column, sql_type)})"
-            elif sql_type == "date":
-                counts[f"date:{column}"] = f"count({column}) - count({date(column)})"
-            elif sql_type != "string":
-                too_large = f"abs(round({number(column)}, 2)) >= 100000000"
-                counts[f"decimal:{column}"] = f"count(*) FILTER ({too_large})"
-        for column, limit in spec.max_lengths.items():
-            counts[f"length:{column}"] = f"count(*) FILTER (length({column}) > {limit})"
-        for column, parent in spec.references.items():
-            cut = f"trunc({number(column)})"
-            ids = f"SELECT {cut} AS id FROM {parent}_{stage} WHERE id IS NOT NULL"
-            counts[f"reference:{column}"] = f"count({cut}) FILTER ({cut} NOT IN ({ids}))"
-        checks += [
-            f"SELECT '{table}' AS table_name, '{name}' AS constraint_name, {count} AS violations"
-            f" FROM {table}_{stage}"
-            for name, count in counts.items()
-        ]
-    return " UNION ALL ".join(checks)
+def _constraint_tests(spec: TableSpec, stage: str) -> dict[str, str]:
+    """Per constraint, the condition under which a row breaks it."""
+    identities = {spec.key: f"trunc({number(spec.key)})", **{column: column for column in spec.unique}}
+    tests = {f"not_null:{spec.key}": f"{spec.key} IS NULL"}
+    for column, value in identities.items():
+        later = f"row_number() OVER (PARTITION BY {value} ORDER BY line_no) > 1"
+        tests[f"unique:{column}"] = f"{value} IS NOT NULL AND {later}"
+    for column, sql_type in spec.columns.items():
+        if sql_type in ("int", "bigint"):
+            tests[f"integer:{column}"] = f"{column} IS NOT NULL AND {integer(column, sql_type)} IS NULL"
+        elif sql_type == "date":
+            tests[f"date:{column}"] = f"{column} IS NOT NULL AND {date(column)} IS NULL"
+        elif sql_type != "string":
+            tests[f"decimal:{column}"] = f"abs(round({number(column)}, 2)) >= 100000000"
+    for column, limit in spec.max_lengths.items():
+        tests[f"length:{column}"] = f"length({column}) > {limit}"
+    for column, parent in spec.references.items():
+        cut = f"trunc({number(column)})"
+        ids = f"SELECT {cut} AS id FROM {parent}_{stage} WHERE id IS NOT NULL"
+        tests[f"reference:{column}"] = f"{cut} IS NOT NULL AND {cut} NOT IN ({ids})"
+    return tests
+
+
+def _offenders(stage: str, specs: Mapping[str, TableSpec]) -> dict[str, str]:
+    """For the labels of each constraint, its offending rows in the `<table>_<stage>` tables."""
+    return {
+        f"'{table}' AS table_name, '{name}' AS constraint_name": f"""(
+            SELECT line_no, {name.partition(":")[2]} AS value, {test} AS broken FROM {table}_{stage})
+            WHERE broken"""
+        for table, spec in specs.items()
+        for name, test in _constraint_tests(spec, stage).items()
+    }
+
+
+def constraint_counts(stage: str, specs: Mapping[str, TableSpec] = WAREHOUSE) -> str:
+    """The violations of each constraint in the `<table>_<stage>` tables."""
+    return " UNION ALL ".join(
+        f"SELECT {labels}, count(*) AS violations FROM {rows}"
+        for labels, rows in _offenders(stage, specs).items()
+    )
 
 
 VERDICTS = with_verdicts()
@@ -136,6 +148,18 @@ DEAD_LETTER_EXPORT = f"""{VERDICTS}
 
 CONSTRAINT_AUDIT = f"{VERDICTS} {constraint_counts('text')}"
 
+CONSTRAINT_OFFENDERS = VERDICTS + " UNION ALL ".join(
+    f"SELECT table_name, line_no, constraint_name, value FROM (SELECT {labels}, * FROM {rows})"
+    for labels, rows in _offenders("text", WAREHOUSE).items()
+)
+
+_SHOP_AS_TEXT = ", ".join(
+    f"{table}_text AS (SELECT row_number() OVER () AS line_no, COLUMNS(*)::VARCHAR FROM shop_{table})"
+    for table in ANALYSIS_DATABASE
+)
+
+SHOP_CONSTRAINT_AUDIT = f"WITH {_SHOP_AS_TEXT} {constraint_counts('text', ANALYSIS_DATABASE)}"
+
 REJECTION_REASON_COUNTS = f"""{VERDICTS},
     rules AS (
         SELECT source_table, unnest(reasons) AS rejection_reason,

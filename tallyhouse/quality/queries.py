@@ -7,15 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.quality import dead_letters, defects, diagnostics
-from tallyhouse.quality.constraints import audit_constraints
+from tallyhouse.quality import constraints, dead_letters, defects, diagnostics
 from tallyhouse.quality.validation import (
     clean_fields,
     validate_delivery,
     validate_parents,
     validate_table,
 )
-from tallyhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, WAREHOUSE
+from tallyhouse.schemas import ANALYSIS_DATABASE, CUSTOMERS, ORDERS, PRODUCTS, WAREHOUSE
 from tallyhouse.scratch import materialize, output_path
 from tallyhouse.sources.deliveries import write_delivery
 from tallyhouse.sources.tables import raw_tables, read_table, shop_tables
@@ -70,8 +69,18 @@ def dead_letter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows, before validation, break each warehouse constraint."""
-    raw = raw_tables(spark, data_dir)
-    return audit_constraints({name: clean_fields(raw[name], WAREHOUSE[name]) for name in raw})
+    return constraints.audit_constraints(_raw_fields(spark, data_dir))
+
+
+def constraint_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which raw rows break which warehouse constraint, and with what value."""
+    return constraints.find_offenders(_raw_fields(spark, data_dir))
+
+
+def shop_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the shop's rows, payments included, break each constraint of the analysis database."""
+    tables = shop_tables(spark, data_dir, list(ANALYSIS_DATABASE))
+    return constraints.audit_typed_tables(tables, ANALYSIS_DATABASE)
 
 
 def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +109,8 @@ def inject_customer_defects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A dirtied, labelled copy of the shop's customers, also written as a raw delivery."""
-    dirtied = defects.dirty_customers(read_table(spark, data_dir, "shop_customers"))
+    customers = read_table(spark, data_dir, "shop_customers")
+    dirtied = materialize(defects.dirty_customers(customers), "dirty_customers")
     folder = output_path(spark, output_dir, "delivery")
     write_delivery(dirtied.sort("source_id"), folder, "customers")
     return dirtied
@@ -110,7 +120,8 @@ def inject_product_defects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A dirtied, labelled copy of the shop's products, also written as a raw delivery."""
-    dirtied = defects.dirty_products(read_table(spark, data_dir, "shop_products"))
+    products = read_table(spark, data_dir, "shop_products")
+    dirtied = materialize(defects.dirty_products(products), "dirty_products")
     write_delivery(dirtied, output_path(spark, output_dir, "delivery"), "products")
     return dirtied
 
@@ -122,3 +133,7 @@ def inject_order_defects(
     dirtied = defects.dirty_orders(**shop_tables(spark, data_dir))
     write_delivery(dirtied, output_path(spark, output_dir, "delivery"), "orders")
     return dirtied
+
+
+def _raw_fields(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: clean_fields(raw, WAREHOUSE[name]) for name, raw in raw_tables(spark, data_dir).items()}

@@ -58,9 +58,8 @@ class Verdicts:
         return conform(self.accepted(), self.spec)
 
     def typed_by_key(self) -> DataFrame:
-        """One typed row per id. `7` and `7.5` both pass the rules, and of those the first stays."""
-        identified = self.typed().where(F.isnotnull(self.spec.key))
-        return first_per_key(identified, [self.spec.key], ["line_no"]).drop("line_no")
+        """The accepted rows in the warehouse's types, one per id."""
+        return one_per_id(self.typed(), self.spec)
 
     def write(self, folder: str) -> Verdicts:
         """Write `<folder>/<table>/outcome=accepted` and `outcome=rejected` in one pass.
@@ -108,7 +107,7 @@ def validate_table(
     copies = ordered_groups(fields.withColumn(KEY, id_key(spec.key)), [KEY], ["line_no"])
     repeated = (F.col("copy_no") > 1).alias(repeat_marker(spec.key))
     marked = copies.row_number("copy_no").select(*fields.columns, repeated)
-    return judge(mark_parents(marked, spec, parent_keys or {}, keys_from=fields), spec)
+    return apply_rules(mark_parents(marked, spec, parent_keys or {}, keys_from=fields), spec)
 
 
 def clean_fields(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -147,7 +146,7 @@ def mark_parents(
     return rows
 
 
-def judge(marked: DataFrame, spec: TableSpec) -> Verdicts:
+def apply_rules(marked: DataFrame, spec: TableSpec) -> Verdicts:
     """Evaluate all of a table's rules, in one projection, on rows that carry their markers."""
     rows = marked.select(
         F.lit(spec.name).alias("source_table"),
@@ -163,3 +162,8 @@ def conform(rows: DataFrame, spec: TableSpec, *further: Column) -> DataFrame:
     """`line_no` and the fields in their declared types. What does not convert becomes null."""
     typed = (_READERS[sql_type](name).alias(name) for name, sql_type in spec.columns.items())
     return rows.select("line_no", *typed, *further)
+
+
+def one_per_id(typed: DataFrame, spec: TableSpec) -> DataFrame:
+    """The first typed row of each id. The rules pass unreadable ids, and both of `7` and `7.5`."""
+    return first_per_key(typed.where(F.isnotnull(spec.key)), [spec.key], ["line_no"]).drop("line_no")

@@ -57,3 +57,12 @@ def run_together(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
         return {name: future.result() for name, future in running.items()}
+
+
+@contextmanager
+def in_background(spark: SparkSession, job: Callable[..., None], *arguments) -> Iterator[None]:
+    """Run `job(*arguments)` alongside a block. The block ends when both have, and fails if either does."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(job), *arguments)
+        yield
+        running.result()

@@ -2,90 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+import csv
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import null_if_missing
-from tallyhouse.scratch import materialize
 from tallyhouse.sources.files import SharedPath
-from tallyhouse.sources.tables import literal_table
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is an ordinary character.
-_DIALECT = {
-    "header": True,
+DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 _MAX_HEADER_BYTES = 16_384
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write one headered file per partition, in place of an earlier export. Null is empty."""
-    rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(path)
+    rows.write.mode("overwrite").options(**DIALECT).csv(path, header=True, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, *, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a file or a folder of files with a declared schema. An empty field is null.
 
     A byte-order mark is skipped. Lines end in LF or in CRLF, alike in all files. The read fails on
-    a header that differs from the schema, and on a record that does not fit it.
-
-    Spark cannot split a file whose fields may hold line breaks, so such data should come as many
-    files. If no field holds one, `multi_line=False` lets several tasks share a large file.
-    """
-    options = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
-    if multi_line:
-        options.update(multiLine=True, lineSep=_line_end(spark, path))
-    return spark.read.schema(schema).options(**options).csv(path)
-
-
-def ordered_scan(
-    spark: SparkSession, path: str, columns: Sequence[str], *, multi_line: bool = True
-) -> DataFrame:
-    """Read a delivery as text, with missing-value tokens as null and the records numbered.
-
-    `line_no` counts from 1 without gaps, by file name and then by place in the file.
+    a header that differs from the schema, and on a record that does not fit it. Fields may hold
+    line breaks, so each file is read by one task.
     """
-    schema = ", ".join(f"`{column}` string" for column in columns)
-    records = number_records(read_csv(spark, path, schema, multi_line=multi_line))
-    return records.select("line_no", *(null_if_missing(column).alias(column) for column in columns))
-
+    # Left to detect how lines end, the parser alters the line breaks inside fields.
+    line_end = "\r\n" if _header_line(spark, path).endswith(b"\r") else "\n"
+    reader = spark.read.schema(schema).options(**DIALECT, mode="FAILFAST")
+    return reader.csv(path, header=True, enforceSchema=False, multiLine=True, lineSep=line_end)
 
-def number_records(scan: DataFrame) -> DataFrame:
-    """Add `line_no` and `file_name` to a frame that comes straight from a file reader.
-
-    The files are parsed once into a scratch table, and no record is sorted or shuffled: a task
-    reads each piece of a file in order, so all that is lacking is where each piece starts.
-    """
-    piece = ["file_name", "_block"]
-    records = scan.select(
-        "*",
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_counter"),
-    )
-    records = materialize(records, "records")
 
-    # One row per piece of a file: no more than Spark listed in order to plan the scan.
-    pieces = records.groupBy(piece).agg(F.min("_counter"), F.count("*")).collect()
-    shifts, line_no = [], 1
-    for name, block, first, size in sorted(pieces, key=lambda row: (unquote(row[0]), row[1])):
-        shifts.append((name, block, line_no - first))
-        line_no += size
-    shifts = literal_table(scan.sparkSession, shifts, "file_name string, _block long, _shift long")
-    return records.join(F.broadcast(shifts), piece).select(
-        (F.col("_counter") + F.col("_shift")).alias("line_no"), "file_name", *scan.columns
-    )
+def header_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file, or of one of a folder's files."""
+    return next(csv.reader([_header_line(spark, path).decode("utf-8-sig")]))
 
 
-def _line_end(spark: SparkSession, path: str) -> str:
-    """How a header line ends. Left to detect this, the parser alters line breaks inside fields."""
+def _header_line(spark: SparkSession, path: str) -> bytes:
     location = SharedPath(spark, path)
     sample = location.any_data_file() if location.exists() else None
-    header = sample.read_bytes(_MAX_HEADER_BYTES).partition(b"\n")[0] if sample else b""
-    return "\r\n" if header.endswith(b"\r") else "\n"
+    return sample.read_bytes(_MAX_HEADER_BYTES).partition(b"\n")[0] if sample else b""

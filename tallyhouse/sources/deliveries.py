@@ -9,26 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import WAREHOUSE
 from tallyhouse.session import run_together
-from tallyhouse.sources.csv_files import ordered_scan, write_csv
+from tallyhouse.sources.csv_files import write_csv
+from tallyhouse.sources.ordered_csv import ordered_scan
 
 
-def read_delivered_table(
-    spark: SparkSession, folder: str, table: str, *, multi_line: bool = True
-) -> DataFrame:
+def read_delivered_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One raw table: `line_no` and the table's fields as text."""
-    columns = list(WAREHOUSE[table].columns)
-    return ordered_scan(spark, _location(folder, table), columns, multi_line=multi_line)
+    return ordered_scan(spark, _location(folder, table), list(WAREHOUSE[table].columns))
 
 
-def read_delivery(
-    spark: SparkSession, folder: str, *, multi_line: bool = True
-) -> dict[str, DataFrame]:
+def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The raw customers, products and orders."""
-
-    def read(table: str) -> DataFrame:
-        return read_delivered_table(spark, folder, table, multi_line=multi_line)
-
-    return run_together(spark, read, WAREHOUSE)
+    return run_together(spark, lambda table: read_delivered_table(spark, folder, table), WAREHOUSE)
 
 
 def write_delivery(rows: DataFrame, folder: str, table: str) -> None:

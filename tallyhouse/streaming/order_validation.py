@@ -16,10 +16,10 @@ from tallyhouse.quality.rules import repeat_marker
 from tallyhouse.quality.validation import (
     KEY,
     Verdicts,
+    apply_rules,
     clean_fields,
     conform,
     id_key,
-    judge,
     mark_parents,
 )
 from tallyhouse.schemas import ORDERS
@@ -56,7 +56,7 @@ def follow_order_validation(
                 return
             orders = batch.where(F.isnull("first_line")).drop("first_line")
             marked = _mark_repeats(orders, batch.where("copies > 1").select(KEY, "first_line"))
-            verdicts = judge(mark_parents(marked, ORDERS, parent_keys, keys_from=orders), ORDERS)
+            verdicts = apply_rules(mark_parents(marked, ORDERS, parent_keys, keys_from=orders), ORDERS)
             with _cached(verdicts.rows):
                 store.publish(append=_outputs(verdicts), batch_id=batch_id)
 

@@ -11,7 +11,8 @@ import pytest
 
 from tallyhouse.feeds import baskets, carts, products, queries, users
 from tallyhouse.feeds.pages import crawl, response_summary, usable_pages
-from tallyhouse.sources.csv_files import number_records, read_csv
+from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.ordered_csv import number_records
 from tallyhouse.sources.tables import literal_table
 from tests.support import assert_rows, rows_of, sample_data, table
 

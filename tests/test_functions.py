@@ -96,6 +96,11 @@ def test_strip_agrees_with_python(spark):
     assert evaluate(spark, values, text.strip("v")) == [value.strip() for value in values]
 
 
+def test_patterns_know_the_same_white_space(spark):
+    padded = [f"{chr(code)}a" for code in range(1, 0x3002)]
+    assert evaluate(spark, padded, text.is_label("v", ["a"])) == [v.strip() == "a" for v in padded]
+
+
 def test_labels_forgive_case_and_padding_only(spark):
     values = ["on hold", "\tON Hold\xa0", "onhold", "on holds", "paid\n", "paid\nx"]
     expected = [True, True, False, False, True, False]

@@ -76,6 +76,14 @@ def test_upsert_and_differences_treat_null_as_a_value(spark):
     assert_rows(differences(old, new, "id"), expected)
 
 
+def test_a_small_delivery_is_merged_into_a_large_table(spark):
+    large = spark.range(2_000_000).withColumn("v", F.lit("old"))
+    small = literal_table(spark, [(-1, "a"), (5, "old"), (6, None)], "id long, v string")
+    merged = upsert(large, small, "id")
+    expected = [("inserted", 1), ("unchanged", 1), ("updated", 1), ("kept", 1_999_998)]
+    assert_rows(merged.groupBy("merge_action").count(), expected)
+
+
 def test_flattening_is_depth_first(spark):
     nested = spark.sql(
         """SELECT named_struct('z', named_struct('a.b', 1), 'y', 2) AS s, 3 AS __v,

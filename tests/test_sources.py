@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize, scratch_path
-from tallyhouse.sources.csv_files import ordered_scan, read_csv, write_csv
+from tallyhouse.session import session_settings
+from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.http import http_fetcher
 from tallyhouse.sources.json_files import read_json
+from tallyhouse.sources.ordered_csv import ordered_scan
 from tallyhouse.sources.tables import literal_table
 from tests.support import assert_rows
 
@@ -39,31 +41,48 @@ def test_csv_round_trip(spark, tmp_path, awkward_records):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize(("encoding", "quoting"), [("utf-8", csv.QUOTE_MINIMAL), ("utf-8-sig", csv.QUOTE_ALL)])
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_files_of_other_writers(spark, tmp_path, awkward_records, line_end, encoding, quoting):
     path = tmp_path / "in.csv"
     write_records(path, awkward_records, encoding, lineterminator=line_end, quoting=quoting)
     assert_rows(read_csv(spark, str(path), "a string, b string"), awkward_records)
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_records_are_numbered_by_file_name_and_place(spark, tmp_path, multi_line):
-    records = [(str(n), "NA" if n % 2 else " 007 ") for n in range(1, 3001)]
-    cuts = {"a b.csv": (0, 3), "a!.csv": (3, 2500), "b.csv": (2500, 2500), "c.csv": (2500, 3000)}
+@pytest.fixture
+def small_tasks(spark, as_if_large):
+    """A task takes only a few kilobytes, so a file that dominates its delivery has to be split."""
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        yield
+
+
+@pytest.fixture(params=["whole files", "split files"])
+def either_way(request):
+    if request.param == "split files":
+        request.getfixturevalue("small_tasks")
+
+
+@pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
+def test_records_keep_their_order(spark, tmp_path, either_way, awkward_records, line_end, encoding):
+    records = [("NA", " 007 "), *awkward_records]
+    cuts = {"a b.csv": (0, 3), "a!.csv": (3, 2900), "b.csv": (2900, 2900), "c.csv": (2900, None)}
     for name, (start, end) in cuts.items():
-        write_records(tmp_path / name, records[start:end])
-    in_pieces = spark.newSession()
-    in_pieces.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    in_pieces.conf.set("spark.sql.files.openCostInBytes", "1")
-    scanned = ordered_scan(in_pieces, str(tmp_path), ["a", "b"], multi_line=multi_line)
-    assert_rows(scanned, [(int(a), a, None if b == "NA" else b) for a, b in records])
+        write_records(tmp_path / name, [*records[start:end], ()], encoding, lineterminator=line_end)
+    expected = [(n, None if a == "NA" else a, b) for n, (a, b) in enumerate(records, start=1)]
+    assert_rows(ordered_scan(spark, str(tmp_path), ["a", "b"]), expected)
 
 
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a\n1\n", "a,b,c\n1,2,3\n", "a,b\n1,2,3\n"])
-def test_wrong_headers_and_overlong_records_are_refused(spark, tmp_path, content):
-    write_records(tmp_path / "1.csv", [("1", "2")], lineterminator="\n")
+def test_wrong_headers_and_overlong_records_are_refused(spark, tmp_path, either_way, content):
+    write_records(tmp_path / "1.csv", [("1", "2")] * 3000, lineterminator="\n")
     (tmp_path / "2.csv").write_text(content)
-    with pytest.raises(Exception, match=r"2\.csv"):
+    with pytest.raises(Exception, match=r"2\.csv|MALFORMED_RECORD"):
+        ordered_scan(spark, str(tmp_path), ["a", "b"])
+
+
+def test_a_stray_quote_does_not_gather_a_file_into_one_record(spark, tmp_path, small_tasks):
+    (tmp_path / "in.csv").write_text('a,b\n1,2\n1,15" screen\n' + "1,2\n" * 10_001)
+    with pytest.raises(ValueError, match="Record 2 has a quote"):
         ordered_scan(spark, str(tmp_path), ["a", "b"])
 
 

@@ -63,7 +63,8 @@ def test_ids_are_remembered_across_batches_and_crashes(spark, inbox, store):
     job = partial(follow_order_validation, orders.stream, parents)
     orders.receive(raw_order(11, "007"), raw_order(12, "8", "???"), raw_order(13, "7"), raw_order(14, "NA"))
     run(job, store)
-    orders.receive(raw_order(1, "7.0"), raw_order(15, "8"), raw_order(16, "9", customer="2"), raw_order(17, "A"))
+    orders.receive(raw_order(1, "7.0"), raw_order(15, "8"))
+    orders.receive(raw_order(16, "9", customer="2"), raw_order(17, "A"))
     run_with_a_crash(job, store)
     assert_rows(
         routed_orders(store),

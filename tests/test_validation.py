@@ -163,5 +163,5 @@ def test_dominant_keys_equal_a_full_count(spark):
 
 
 def test_a_key_exactly_at_the_share_is_dominant(spark):
-    keys = spark.range(1000).selectExpr("CASE WHEN id < 5 THEN 'x' WHEN id < 400 THEN 'NA' ELSE string(id) END AS k")
+    keys = spark.range(1000).selectExpr("IF(id < 5, 'x', IF(id < 400, 'NA', string(id))) AS k")
     assert_rows(dominant_keys(keys, ["k"]), [("k", "x", 5, 1000)])

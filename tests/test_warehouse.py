@@ -66,6 +66,7 @@ def test_a_broken_constraint_blocks_the_load_and_the_report(spark, tmp_path, sto
     )
     result = load_warehouse(delivery, store)
     assert result.broken == {("customers", "unique:email"): 1}
+    assert_rows(result.offenders(), [("customers", 2, "unique:email", "1@shop.example")])
     assert store.folders("orders") == folders
     assert_rows(
         result.summary(),
@@ -89,7 +90,12 @@ def test_a_stopped_load_keeps_the_old_tables_and_can_be_run_again(spark, store):
     load_raw_tables(clean, store)
     assert_rows(
         warehouse_state(store),
-        [("customers", 1, 1, None), ("products", 1, 1, 5), ("orders", 2, 2, 20), ("dead_letters", 0, None, None)],
+        [
+            ("customers", 1, 1, None),
+            ("products", 1, 1, 5),
+            ("orders", 2, 2, 20),
+            ("dead_letters", 0, None, None),
+        ],
     )
 
 
@@ -180,7 +186,12 @@ def test_an_import_keeps_text_and_fails_whole_on_a_bad_value(tmp_path, store):
     census = import_files(str(tmp_path), store, specs).drop("table_name")
     assert_rows(
         census,
-        [("product_id", 1, 0, 1, None), ("title", 1, 0, 1, 3), ("price", 1, 0, 1, None), ("category", 1, 1, 0, 0)],
+        [
+            ("product_id", 1, 0, 1, None),
+            ("title", 1, 0, 1, 3),
+            ("price", 1, 0, 1, None),
+            ("category", 1, 1, 0, 0),
+        ],
     )
     export("free")
     with pytest.raises(Exception, match="new_products.csv"):
