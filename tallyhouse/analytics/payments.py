@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, many_to_many_join
 from tallyhouse.operators.merge import stack
 from tallyhouse.operators.windows import descending, ordered_groups
 from tallyhouse.schemas import MONEY_TOTAL
@@ -43,7 +43,8 @@ def customer_payments_left(users: DataFrame, payments: DataFrame) -> DataFrame:
 def customer_payments_right(users: DataFrame, payments: DataFrame) -> DataFrame:
     """Every payment with its user. `customer_id` is the user's id, so null if they are unknown."""
     payers = users.select(F.col("id").alias("customer_id"), "id", "name__firstname")
-    joined = lookup_join(payments.select("customer_id", "amount"), payers, "customer_id", "left")
+    paid = payments.select("customer_id", "amount")
+    joined = many_to_many_join(paid, payers, "customer_id", keep_left=True)
     return joined.select(F.col("id").alias("customer_id"), "name__firstname", "amount")
 
 
@@ -133,7 +134,7 @@ def _names(users: DataFrame) -> DataFrame:
 
 def _named_payments(users: DataFrame, payments: DataFrame, columns: list[str]) -> DataFrame:
     paid = payments.select("customer_id", *columns)
-    return lookup_join(paid, _names(users), "customer_id").select(*NAMES, *columns)
+    return many_to_many_join(paid, _names(users), "customer_id").select(*NAMES, *columns)
 
 
 def _total_paid(payments: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,6 +132,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
+    parser.add_argument("--verbose", action="store_true", help="show Spark's warnings and stack traces")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Callable, *paths: str) -> ArgumentParser:
@@ -165,6 +168,24 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command. The exit status is 1 if a load was blocked, and 2 if the command failed."""
     args = build_parser().parse_args(argv)
-    return args.action(build_session(), args) or 0
+    spark = build_session()
+    spark.sparkContext.setLogLevel("WARN" if args.verbose else "FATAL")
+    try:
+        return args.action(spark, args) or 0
+    except (ValueError, LookupError, OSError, PySparkException, Py4JJavaError) as error:
+        if args.verbose:
+            raise
+        print(f"tallyhouse: {_describe(error)}", file=sys.stderr)
+        return 2
+
+
+def _describe(error: Exception) -> str:
+    """An error without stack traces. Of a Java error's causes, the last says what is wrong."""
+    if not isinstance(error, Py4JJavaError):
+        return f"{type(error).__name__}: {error}"
+    outermost = cause = error.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    return f"{outermost.toString().splitlines()[0]}\n{cause.getMessage()}"

@@ -81,9 +81,9 @@ def _count_pairs_by_probing(ordinary: DataFrame, bulk: DataFrame) -> DataFrame:
     Such a pair must also occur outside the largest basket of its first product. So that basket
     proposes no partners for the product, and is only probed for those that other baskets propose.
     """
-    members = bulk.select(
-        "cart_id", F.size("products").alias("size"), F.explode("products").alias("product_a")
-    )
+    # The size is taken first. Taken after the explode, it would copy the basket into every row.
+    sized = bulk.withColumn("size", F.size("products"))
+    members = sized.select("cart_id", "size", F.explode("products").alias("product_a"))
     largest = members.groupBy("product_a").agg(
         F.max_by("cart_id", F.struct("size", "cart_id")).alias("cart_id")
     )

@@ -114,10 +114,10 @@ def sparse_cart_rows(pages: DataFrame) -> DataFrame:
         return F.transform(lines, row)
 
     rows = F.flatten(F.transform(F.array_compact("document.carts"), rows_of))
-    paging = [F.col("document")[field].alias(name) for name, field in PAGE_COLUMNS.items()]
     nested = (
         usable_pages(pages, "carts")
-        .select("page_id", F.posexplode_outer(rows).alias("index", "carts"), *paging)
+        .withColumns({name: F.col("document")[field] for name, field in PAGE_COLUMNS.items()})
+        .select("page_id", F.posexplode_outer(rows).alias("index", "carts"), *PAGE_COLUMNS)
         .withColumn("row_no", F.zeroifnull("index").cast("bigint") + 1)
         .withColumns({name: F.when(F.col("row_no") == 1, F.col(name)) for name in PAGE_COLUMNS})
     )

@@ -1,4 +1,4 @@
-"""Equi-joins in which one key, such as a guest account, may hold much of the larger side."""
+"""Equi-joins in which one key, such as a guest account, may hold much of a table."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def lookup_join(
     *,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `facts` to `lookup` on `key`, with the result of a plain join and no overloaded task.
+    """Join `facts` to a table with few rows per `key`, overloading no task. The result is a plain join's.
 
     A lookup table whose size checks out is broadcast. Otherwise the facts of each hot key, null
     included, are spread over several salts, and only those keys' lookup rows are copied.
@@ -33,12 +33,37 @@ def lookup_join(
         raise ValueError(f"A {how} join would repeat the unmatched copies of lookup rows")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    hot = hot_keys(facts if keys_from is None else keys_from, key).toArrow()
-    if hot.num_rows == 0:
+    hot = _fixed_hot_keys(facts if keys_from is None else keys_from, key)
+    if hot is None:
         return facts.join(lookup, key, how)
-    hot = facts.sparkSession.createDataFrame(hot)
-    joined = salt_rows(facts, hot, key).join(copy_to_salts(lookup, hot, key), [key, SALT], how)
-    return joined.drop(SALT)
+    return salt_rows(facts, hot, key).join(copy_to_salts(lookup, hot, key), [key, SALT], how).drop(SALT)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str, *, keep_left: bool = False) -> DataFrame:
+    """An inner or left join in which `right` may have hot keys too.
+
+    The rows of such a key are divided into shares, and each left row looks up every share.
+    """
+    keyed = right.where(F.isnotnull(key))
+    if fits_broadcast(right) or (hot := _fixed_hot_keys(keyed, key)) is None:
+        return lookup_join(left, right, key, "left" if keep_left else "inner")
+    share = F.struct(key, SALT)
+    matched = lookup_join(
+        copy_to_salts(left, hot, key).withColumn("_share", share).drop(SALT),
+        salt_rows(keyed, hot, key).withColumn("_share", share).drop(key, SALT),
+        "_share",
+    ).drop("_share")
+    if not keep_left:
+        return matched
+    unmatched = lookup_join(left, keyed.select(key).distinct(), key, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on columns of the same name, in which null equals null."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -60,14 +85,10 @@ def salt_rows(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
 def copy_to_salts(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     """Repeat each row once per salt of its key."""
     salts = F.sequence(F.lit(0), F.coalesce(F.col(SALT_COUNT), F.lit(1)) - 1)
-    copied = rows.join(F.broadcast(hot), key, "left").withColumn(SALT, F.explode(salts))
-    return copied.drop(SALT_COUNT)
+    return rows.join(F.broadcast(hot), key, "left").withColumn(SALT, F.explode(salts)).drop(SALT_COUNT)
 
 
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join on columns of the same name, in which null equals null."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+def _fixed_hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The hot keys, if there are any, collected so that both sides of a join see the same ones."""
+    hot = hot_keys(rows, key).toArrow()
+    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None

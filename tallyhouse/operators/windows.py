@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.operators.joins import hot_keys, null_safe_join
 from tallyhouse.operators.sizing import SAMPLED_ROWS_PER_SLICE, fits_one_task, slice_sample
 from tallyhouse.scratch import materialize
 
@@ -45,16 +45,13 @@ def ordered_groups(
     with null first; see `descending`. The keys are read ahead of the shuffle, so `rows` should be
     a stored table or cheap to compute.
     """
-    sort_keys = {
-        f"_sort_{number}": F.col(key) if isinstance(key, str) else key
-        for number, key in enumerate(order)
-    }
-    rows = rows.withColumns(sort_keys)
+    names = [key if isinstance(key, str) else f"_sort_{number}" for number, key in enumerate(order)]
+    rows = rows.select("*", *(key.alias(name) for name, key in zip(names, order) if isinstance(key, Column)))
+    group, order = list(group), names
     if not group:
         # Always 0. A literal would be folded away and leave the joins below without a key.
-        rows = rows.withColumn("_whole_table", F.pmod(F.hash(*sort_keys), F.lit(1)))
+        rows = rows.withColumn("_whole_table", F.pmod(F.hash(*order), F.lit(1)))
         group = ["_whole_table"]
-    group, order = list(group), list(sort_keys)
 
     if fits_one_task(rows) or (cuts := _find_cuts(rows, group, order)).num_rows == 0:
         return OrderedGroups(rows, group, order, is_cut=False)
@@ -172,32 +169,41 @@ def _find_cuts(rows: DataFrame, group: list[str], order: list[str]) -> pa.Table:
         .groupBy(*group)
         .agg(F.filter(sampled, lambda _, index: index % step == step - 1).alias("_cuts"))
         .where(F.size("_cuts") > 0)
-        .withColumn("_has_repeats", F.size(F.array_distinct("_cuts")) < F.size("_cuts"))
+        .withColumn("_repeats", F.expr("size(filter(_cuts, (cut, i) -> cut = get(_cuts, i + 1)))"))
         .toArrow()
     )
 
 
-def _assign_slices(rows: DataFrame, group: list[str], order: list[str], cuts: pa.Table) -> DataFrame:
+def _assign_slices(source: DataFrame, group: list[str], order: list[str], cuts: pa.Table) -> DataFrame:
     """Add `FIRST_BAND`, `BAND` and `SLICE`, by a binary search among the cuts of a row's group."""
     most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-    has_repeats = pc.any(cuts["_has_repeats"]).as_py()
+    has_repeats = pc.sum(cuts["_repeats"]).as_py() > 0
     first_bands = [2 * (most_cuts + 1) * index for index in range(cuts.num_rows)]
-    cuts = cuts.drop_columns("_has_repeats").append_column(FIRST_BAND, [first_bands])
-    columns = [*rows.columns, FIRST_BAND, BAND]
-    rows = rows.withColumn("_position", F.struct(*order))
+    cuts = cuts.drop_columns("_repeats").append_column(FIRST_BAND, [first_bands])
+    rows = source.withColumn("_position", F.struct(*order))
     rows = null_safe_join(rows, F.broadcast(rows.sparkSession.createDataFrame(cuts)), group, "left")
 
     # The band is never null. If it could be, joins would add a null test that repeats the search.
     band = f"coalesce({FIRST_BAND} + 2 * _below + int(get(_cuts, _below) <=> _position), -2)"
     rows = _count_cuts(rows, "_below", "<", most_cuts).withColumn(BAND, F.expr(band))
     if not has_repeats:
-        return rows.select(*columns, F.col(BAND).alias(SLICE))
+        return rows.select(*source.columns, FIRST_BAND, BAND, F.col(BAND).alias(SLICE))
+    return _deal_out_ties(_count_cuts(rows, "_through", "<=", most_cuts), source)
 
-    # Ties may be exact copies, which only their arrival order can tell apart. The slices that they
-    # are dealt into are therefore written down, and every reader sees the same ones.
-    turn = F.expr("monotonically_increasing_id() % greatest(_through - _below, 1)")
-    rows = _count_cuts(rows, "_through", "<=", most_cuts)
-    return materialize(rows.select(*columns, (F.col(BAND) + 2 * turn).alias(SLICE)), "slices")
+
+def _deal_out_ties(banded: DataFrame, source: DataFrame) -> DataFrame:
+    """Spread the ties of a repeated cut over one slice per repeat."""
+
+    def dealt_by(number: Column) -> DataFrame:
+        turn = F.zeroifnull(F.pmod(number, F.expr("greatest(_through - _below, 1)")))
+        return banded.select(*source.columns, FIRST_BAND, BAND, (F.col(BAND) + 2 * turn).alias(SLICE))
+
+    content = F.xxhash64(*source.columns)
+    if hot_keys(source.select(content.alias("content")), "content").isEmpty():
+        return dealt_by(content)
+    # Only their arrival order tells exact copies apart. The slices that they are dealt into are
+    # therefore written down, so that every reader, and every repeated task, sees the same ones.
+    return materialize(dealt_by(F.monotonically_increasing_id()), "slices")
 
 
 def _count_cuts(rows: DataFrame, name: str, comparison: str, most_cuts: int) -> DataFrame:

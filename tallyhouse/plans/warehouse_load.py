@@ -59,7 +59,8 @@ class LoadResult:
         )
         ones = (rows.selectExpr("source_table", f"1 AS {figure}") for rows, figure in counted)
         sums = (F.sum(figure).alias(figure) for figure in zeros.columns[1:])
-        return stack([zeros, *ones]).rollup("source_table").agg(*sums).fillna("total")
+        totals = stack([zeros, *ones]).rollup("source_table").agg(*sums).fillna("total")
+        return totals.sort(F.array_position(F.lit([*WAREHOUSE, "total"]), F.col("source_table")))
 
     def offenders(self) -> DataFrame:
         """The accepted rows that block the load."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.merge import stack
 from tallyhouse.quality.validation import Verdicts
 from tallyhouse.schemas import WAREHOUSE, TableSpec
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.csv_files import read_csv, write_csv
 
 TAGS = ["source_table", "rejection_reason"]
@@ -49,14 +50,11 @@ def sample_dead_letters(letters: DataFrame, per_reason: int = 20, seed: int = 42
     own_id = F.coalesce(
         *(F.when(F.col("source_table") == name, F.col(spec.key)) for name, spec in WAREHOUSE.items())
     )
-    shuffled = Window.partitionBy(TAGS).orderBy(
-        F.xxhash64(F.lit(seed), "source_table", "line_no"), "line_no"
-    )
-    drawn = letters.select(
-        *TAGS, "line_no", own_id.alias("raw_id"), F.row_number().over(shuffled).alias("draw")
-    ).where(F.col("draw") <= per_reason)
+    candidates = materialize(letters.select(*TAGS, "line_no", own_id.alias("raw_id")), "candidates")
+    shuffled = Window.partitionBy(TAGS).orderBy(F.xxhash64(F.lit(seed), "source_table", "line_no"), "line_no")
+    drawn = candidates.withColumn("draw", F.row_number().over(shuffled)).where(F.col("draw") <= per_reason)
     # One row per rule.
-    sizes = F.broadcast(letters.groupBy(TAGS).agg(F.count("*").alias("reason_rows")))
+    sizes = F.broadcast(candidates.groupBy(TAGS).agg(F.count("*").alias("reason_rows")))
     return drawn.join(sizes, TAGS).select(
         "source_table", "line_no", "rejection_reason", "raw_id", "reason_rows"
     )

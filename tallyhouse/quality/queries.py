@@ -63,8 +63,7 @@ def dead_letter_export(
 def dead_letter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty rejected rows per reason, for review by hand."""
     verdicts = validate_delivery(raw_tables(spark, data_dir))
-    letters = dead_letters.dead_letters(verdicts.values())
-    return dead_letters.sample_dead_letters(materialize(letters, "dead_letters"))
+    return dead_letters.sample_dead_letters(dead_letters.dead_letters(verdicts.values()))
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

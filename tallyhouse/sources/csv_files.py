@@ -23,16 +23,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**DIALECT).csv(path, header=True, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Read a file or a folder of files with a declared schema. An empty field is null.
 
     A byte-order mark is skipped. Lines end in LF or in CRLF, alike in all files. The read fails on
-    a header that differs from the schema, and on a record that does not fit it. Fields may hold
-    line breaks, so each file is read by one task.
+    a header that differs from the schema, and, unless reader `options` say otherwise, on a record
+    that does not fit it. Fields may hold line breaks, so each file is read by one task.
     """
     # Left to detect how lines end, the parser alters the line breaks inside fields.
     line_end = "\r\n" if _header_line(spark, path).endswith(b"\r") else "\n"
-    reader = spark.read.schema(schema).options(**DIALECT, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**DIALECT, mode="FAILFAST").options(**options)
     return reader.csv(path, header=True, enforceSchema=False, multiLine=True, lineSep=line_end)
 
 

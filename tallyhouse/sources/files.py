@@ -61,9 +61,9 @@ class SharedPath:
         """Copy this file's bytes to the file `target`, in place of any that it held."""
         if target.exists() and target.is_folder():
             raise IsADirectoryError(str(target))
-        self._hadoop.FileUtil.copy(
-            self._system, self._path, target._system, target._path, False, self._settings
-        )
+        # On a local disk Hadoop would otherwise leave a hidden checksum file beside the copy.
+        system = target._system.getRawFileSystem() if target._system.getScheme() == "file" else target._system
+        self._hadoop.FileUtil.copy(self._system, self._path, system, target._path, False, self._settings)
 
     def rename(self, target: SharedPath) -> None:
         """Give this path a name that is not taken yet."""

@@ -25,14 +25,27 @@ SPLITTING_COST = 5
 # A longer record means that a stray quote has swallowed the records after it.
 MAX_LINES_PER_RECORD = 10_000
 
+# The text of a record whose number of fields is wrong, and otherwise null.
+_MISFIT = "_misfit"
+_KEEP_MISFITS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISFIT}
+
 
 def ordered_scan(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a delivery as text, with missing-value tokens as null and the records numbered.
 
-    `line_no` counts from 1 without gaps, by file name and then by place in the file.
+    `line_no` counts from 1 without gaps, by file name and then by place in the file. A record that
+    ends early has null in its last fields. One with too many fields fails the read, as does a wrong
+    header, because no reading of it would keep all of its data.
     """
-    scan = read_csv(spark, path, ", ".join(f"`{column}` string" for column in columns))
-    records = _split_records(scan, path) if _has_outsize_file(scan, path) else number_records(scan)
+    schema = ", ".join(f"`{column}` string" for column in [*columns, _MISFIT])
+    scan = read_csv(spark, path, schema, **_KEEP_MISFITS)
+    if _has_outsize_file(scan, path):
+        text = _split_records(spark, path, columns)
+        fields = F.from_csv("value", schema, {**DIALECT, **_KEEP_MISFITS})
+        parsed = text.select("line_no", F.inline(F.array(fields)))
+        records = materialize(_refuse_overlong(parsed, columns), "records")
+    else:
+        records = number_records(_refuse_overlong(scan, columns))
     return records.select("line_no", *(null_if_missing(column).alias(column) for column in columns))
 
 
@@ -72,17 +85,21 @@ def _has_outsize_file(scan: DataFrame, path: str) -> bool:
     return files.agg(F.max("length")).first()[0] > limit
 
 
-def _split_records(scan: DataFrame, path: str) -> DataFrame:
-    """The numbered records of `scan`, found by reading its files as lines, which can be split."""
-    lines = number_records(scan.sparkSession.read.text(path, lineSep="\n"))
+def _refuse_overlong(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    commas = F.regexp_count(F.regexp_replace(_MISFIT, '"[^"]*"', ""), F.lit(","))
+    fits = F.isnull(_MISFIT) | (commas < len(columns))
+    complaint = F.concat(F.lit("A record has too many fields: "), _MISFIT)
+    return records.where(F.assert_true(fits, complaint).isNull()).drop(_MISFIT)
+
+
+def _split_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Each record's `line_no` and text, found by reading the files as lines, which can be split."""
+    lines = number_records(spark.read.text(path, lineSep="\n"))
     headers = materialize(first_per_key(lines, ["file_name"], ["line_no"]), "headers")
-    if wrong := headers.where(F.translate("value", '"\r', "") != ",".join(scan.columns)).first():
-        raise ValueError(f"{wrong.file_name} has the header {wrong.value!r}, not {scan.columns}")
+    if wrong := headers.where(F.translate("value", '"\r', "") != ",".join(columns)).first():
+        raise ValueError(f"{wrong.file_name} has the header {wrong.value!r}, not {list(columns)}")
     records = _join_lines(lines.join(headers.select("line_no"), "line_no", "left_anti"))
-    text = F.regexp_replace("value", r"\r\z", "")
-    fields = F.from_csv(text, scan.schema.toDDL(), {**DIALECT, "mode": "FAILFAST"})
-    parsed = records.select(F.col("record_no").alias("line_no"), fields.alias("fields"))
-    return materialize(parsed.select("line_no", "fields.*"), "records")
+    return records.select("record_no", F.regexp_replace("value", r"\r\z", "")).toDF("line_no", "value")
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:

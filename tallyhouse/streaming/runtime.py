@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,6 +36,20 @@ def read_arrivals(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def drop_redeliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, however far apart its copies arrive.
+
+    Unlike a batch `distinct`, the streaming one combines nothing before its shuffle. Copies are
+    therefore thinned out where they are read, so that a flood of one row reaches no single task.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
 def start(writer: DataStreamWriter, store: TableStore, interval: str | None) -> StreamingQuery:
     """Start a query, or resume it from the progress saved beside the tables of its own `store`.
 

@@ -14,7 +14,7 @@ from tallyhouse.functions.numbers import is_negative
 from tallyhouse.functions.text import null_if_missing
 from tallyhouse.quality.rules import is_invalid_status
 from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming.runtime import KeyedTable, start
+from tallyhouse.streaming.runtime import KeyedTable, drop_redeliveries, start
 
 CATEGORY_REVENUE = "category_revenue"
 CUSTOMER_TOTALS = KeyedTable("customer_totals", ["customer_id"])
@@ -53,7 +53,7 @@ def follow_category_revenue(
 def customer_totals(payments: DataFrame, threshold: int = 200) -> DataFrame:
     """Each payer's payments and total. Rows equal in every column are one payment sent again."""
     return (
-        payments.dropDuplicates()
+        drop_redeliveries(payments)
         .groupBy("customer_id")
         .agg(F.count("*").alias("payment_count"), money_sum("amount").alias("total_paid"))
         .withColumn("over_threshold", F.coalesce(F.col("total_paid") > threshold, F.lit(False)))

@@ -27,7 +27,8 @@ SKEWED = {
         {_third("order_id", "1", "payment_id")}, {_third("payment_date", "NULL", "payment_id")})
         FROM source""",
     "shop_products": f"SELECT * REPLACE ({_third('price', '5.00', 'product_id')}) FROM source",
-    "new_customers": f"SELECT * REPLACE ({_third('phone', "'0-000'", 'id')}) FROM source",
+    "new_customers": f"""SELECT * REPLACE ({_third("phone", "'0-000'", "id")}) FROM source
+        UNION ALL SELECT source.* FROM source, range(100) WHERE id = 3""",
     "new_payments": f"""SELECT * REPLACE ({_third("customer_id", "NULL", "payment_id")}) FROM source
         UNION ALL SELECT 5, 5, 2, 12.50, 'Cash', 'Completed' FROM range(300)""",
     "orders_new": "SELECT * REPLACE (if(line_no % 900 < 300, 'bulk', file_name) AS file_name) FROM source",

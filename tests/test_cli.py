@@ -15,7 +15,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def run(*arguments) -> int:
-    return main(list(map(str, arguments)))
+    return main(["--verbose", *map(str, arguments)])
 
 
 def test_generate_load_and_report(tmp_path, store):
@@ -58,7 +58,7 @@ def test_fetch_appends_only_what_it_fetched(tmp_path, store, monkeypatch):
     assert_rows(store.read("new_products"), [(1, "Mug", None, None)] * 2)
 
 
-def test_flattened_documents_can_be_imported(tmp_path, store):
+def test_flattened_documents_can_be_imported(tmp_path, store, capsys):
     def flatten(feed: str, document) -> Path:
         (tmp_path / f"{feed}.json").write_text(json.dumps(document, indent=2), encoding="utf-8-sig")
         run("flatten", tmp_path / f"{feed}.json", tmp_path, "--feed", feed)
@@ -73,8 +73,8 @@ def test_flattened_documents_can_be_imported(tmp_path, store):
         csv.writer(file, quoting=csv.QUOTE_ALL).writerows(row[2:] for row in csv.reader(text.splitlines()))
     (tmp_path / "new_payments.csv").write_text("payment_id,order_id,customer_id,amount,method,status\n")
     (tmp_path / "new_products.csv").write_text("product_id,name,price,category\n")
-    with pytest.raises(ValueError, match="new_products.csv has the columns"):
-        run("import", tmp_path, store.root)
+    assert main(["import", str(tmp_path), store.root]) == 2
+    assert "new_products.csv has the columns" in capsys.readouterr().err
 
     (tmp_path / "new_products.csv").write_text("product_id,title,price,category\n")
     run("import", tmp_path, store.root)

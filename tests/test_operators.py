@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import SALT, hot_keys, lookup_join, salt_rows
+from tallyhouse.operators.joins import SALT, hot_keys, lookup_join, many_to_many_join, salt_rows
 from tallyhouse.operators.merge import differences, upsert
 from tallyhouse.operators.nested import flatten_structs
 from tallyhouse.operators.selection import first_per_key, last_per_key, top_ranks
@@ -28,6 +28,13 @@ def test_salted_join_equals_a_plain_join(spark, as_if_large, facts, how):
     assert_rows(lookup_join(facts, lookup, "k", how), rows_of(facts.join(lookup, "k", how)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_with_hot_keys_on_both_sides_equals_a_plain_join(spark, as_if_large, facts, how):
+    others = spark.range(500).selectExpr("array(1, 7, NULL, id)[id % 4] AS k", "id % 50 AS other")
+    joined = many_to_many_join(facts, others, "k", keep_left=how == "left")
+    assert_rows(joined, rows_of(facts.join(others, "k", how)))
+
+
 def test_salts_split_every_hot_key(facts):
     hot = hot_keys(facts, "k")
     assert {key for key, _ in rows_of(hot)} == {1, 2, None}

@@ -76,10 +76,15 @@ def test_records_keep_their_order(spark, tmp_path, either_way, awkward_records,
 def test_wrong_headers_and_overlong_records_are_refused(spark, tmp_path, either_way, content):
     write_records(tmp_path / "1.csv", [("1", "2")] * 3000, lineterminator="\n")
     (tmp_path / "2.csv").write_text(content)
-    with pytest.raises(Exception, match=r"2\.csv|MALFORMED_RECORD"):
+    with pytest.raises(Exception, match=r"2\.csv|too many fields: 1,2,3"):
         ordered_scan(spark, str(tmp_path), ["a", "b"])
 
 
+def test_a_record_that_ends_early_is_kept(spark, tmp_path, either_way):
+    write_records(tmp_path / "in.csv", [("a, b, c",), *[("1", "2")] * 3000])
+    assert_rows(ordered_scan(spark, str(tmp_path), ["a", "b"]).where("line_no = 1"), [(1, "a, b, c", None)])
+
+
 def test_a_stray_quote_does_not_gather_a_file_into_one_record(spark, tmp_path, small_tasks):
     (tmp_path / "in.csv").write_text('a,b\n1,2\n1,15" screen\n' + "1,2\n" * 10_001)
     with pytest.raises(ValueError, match="Record 2 has a quote"):

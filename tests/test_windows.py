@@ -17,18 +17,18 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 ROWS = 6000
 
 
-@pytest.fixture(scope="module", params=["few ties", "many copies"])
+@pytest.fixture(scope="module", params=["few ties", "many ties", "many copies"])
 def rows(request, spark):
     """Half of the rows are in the group 'hot' or in the null group."""
     rng = random.Random(4)
     made = []
-    for _ in range(ROWS):
+    for number in range(ROWS):
         group = rng.choice(["hot", "hot", None, *(f"g{rng.randrange(400)}" for _ in range(3))])
         value = None if rng.random() < 0.005 else rng.randrange(-900, 900)
-        if request.param == "many copies":
+        if request.param != "few ties":
             value = rng.choice([value, 7, 7, None])
-        made.append((group, value))
-    return materialize(literal_table(spark, made, "g string, v int").repartition(3), "rows")
+        made.append((group, value, 0 if request.param == "many copies" else number))
+    return materialize(literal_table(spark, made, "g string, v int, serial int").repartition(3), "rows")
 
 
 @pytest.fixture(params=[["g"], []], ids=["per group", "whole table"])
@@ -47,7 +47,7 @@ def test_numbering_and_ranks(rows, group):
 def test_running_sum(rows, group):
     sliced = ordered_groups(rows, group, ["v"]).running_sum("total", "v")
     expected = rows.withColumn("total", F.sum("v").over(Window.partitionBy(group).orderBy("v")))
-    assert_rows(sliced.select("g", "v", "total"), rows_of(expected))
+    assert_rows(sliced.select(*rows.columns, "total"), rows_of(expected))
 
 
 def test_neighbors(rows, group):
