@@ -64,8 +64,6 @@ def load(spark: SparkSession, args: Namespace) -> int:
     warehouse = TableStore(spark, args.warehouse)
     result = load_warehouse(args.delivery, warehouse)
     result.summary().show()
-    for (table, constraint), rows in result.broken.items():
-        print(f"Load blocked: {rows} row(s) of {table} break {constraint}", file=sys.stderr)
     if not result.published:
         result.offenders().show(truncate=60)
         return 1

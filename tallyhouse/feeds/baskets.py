@@ -21,12 +21,12 @@ BULK_BASKET = 64
 
 def cart_baskets(pages: DataFrame) -> DataFrame:
     """`cart_id` and the ascending, distinct ids of its `products`, for carts that have any."""
-    products = F.array_sort(F.array_distinct(F.array_compact("record.products.id")))
+    products = F.sort_array(F.array_distinct(F.array_compact("record.products.id")))
     return materialize(latest_carts(pages, products=products).where("size(products) > 0"), "baskets")
 
 
 def product_pairs(baskets: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFrame:
-    """The pairs that share at least two baskets, and their lift over independent buying."""
+    """The pairs that share at least two of the stored `baskets`, and their lift over chance."""
     size = F.size("products").cast("bigint")
     is_bulk = size > bulk_basket
     basket_count, bulk_dominates = baskets.agg(
@@ -62,7 +62,7 @@ def frequent_product_sets(
     miner = FPGrowth(itemsCol="products", minSupport=share, numPartitions=shuffle_partitions(baskets))
     enough = baskets if basket_count >= needed else baskets.where(F.lit(False))
     return miner.fit(enough).freqItemsets.select(
-        F.array_join(F.array_sort("items").cast("array<string>"), ",").alias("product_ids"),
+        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("cart_count"),
         (F.col("freq") / basket_count).alias("support"),

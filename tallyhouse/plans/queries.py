@@ -17,11 +17,11 @@ from tallyhouse.plans.analysis_run import SOURCE_TABLES, run_analysis
 from tallyhouse.plans.database_load import control_totals, load_database, read_database
 from tallyhouse.plans.replay import replay_orphans
 from tallyhouse.plans.sales_report import export_sales_report
-from tallyhouse.plans.shop_database import describe_shop_database, set_up_shop_database
+from tallyhouse.plans.shop_database import describe_shop_database, set_up_shop_database, trial_database
 from tallyhouse.quality.dead_letters import DEAD_LETTERS, dead_letters
 from tallyhouse.quality.validation import validate_delivery
 from tallyhouse.schemas import ANALYSIS_DATABASE, ORDERS
-from tallyhouse.scratch import materialize, output_path, unique_name
+from tallyhouse.scratch import materialize, output_path
 from tallyhouse.sources.jdbc import Database, in_process_database
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import raw_tables, read_table, shop_tables
@@ -43,14 +43,14 @@ def analysis_script_run(
     return run_analysis(tables, output_path(spark, output_dir, "analysis"))
 
 
-def shop_database_setup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Create a new catalog database with the shop's four tables, and list what it holds."""
-    database = unique_name("shop")
-    tables = shop_tables(spark, data_dir, list(ANALYSIS_DATABASE))
-    set_up_shop_database(tables, database, output_path(spark, output_dir, database))
-    return describe_shop_database(spark, database)
+def shop_database_setup(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Set up a catalog database with the shop's four tables, and list what it holds.
+
+    Without a `database` name it is a trial run, in a new database that is dropped afterwards.
+    """
+    with nullcontext(database) if database else trial_database(spark) as name:
+        set_up_shop_database(shop_tables(spark, data_dir, list(ANALYSIS_DATABASE)), name)
+        return materialize(describe_shop_database(spark, name), "listing")
 
 
 def database_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

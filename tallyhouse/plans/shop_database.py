@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import stack
 from tallyhouse.schemas import ANALYSIS_DATABASE, TableSpec
+from tallyhouse.scratch import scratch_path, unique_name
 
 
-def set_up_shop_database(
-    tables: Mapping[str, DataFrame], database: str, location: str | None = None
-) -> None:
+def set_up_shop_database(tables: Mapping[str, DataFrame], database: str, location: str | None = None) -> None:
     """Create the database if need be, define its tables afresh, and insert all rows."""
     spark = tables["customers"].sparkSession
-    define_tables(spark, database, ANALYSIS_DATABASE, location)
+    create_database(spark, database, location)
+    define_tables(spark, database, ANALYSIS_DATABASE)
     for name, spec in ANALYSIS_DATABASE.items():
         tables[name].select(*spec.columns).write.insertInto(_qualified(database, name))
 
 
-def define_tables(
-    spark: SparkSession, database: str, specs: Mapping[str, TableSpec], location: str | None = None
-) -> None:
-    """Make empty, typed tables in a database, in place of any that have their names."""
+def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create a database unless it exists, at `location` or else where the catalog keeps its own."""
     escaped = (location or "").replace("\\", "\\\\").replace("'", "\\'")
     place = f"LOCATION '{escaped}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_qualified(database)} {place}")
+
+
+@contextmanager
+def trial_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new database in scratch space, which is dropped at the end of the block."""
+    database = unique_name("trial")
+    create_database(spark, database, scratch_path(spark, "database"))
+    try:
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE {_qualified(database)} CASCADE")
+
+
+def define_tables(spark: SparkSession, database: str, specs: Mapping[str, TableSpec]) -> None:
+    """Make empty, typed tables in a database, in place of any that have their names."""
     for name in reversed(list(specs)):
         spark.sql(f"DROP TABLE IF EXISTS {_qualified(database, name)}")
     for name, spec in specs.items():

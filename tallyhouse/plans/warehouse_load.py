@@ -1,11 +1,12 @@
 """The full load: raw CSV deliveries in; typed warehouse tables and dead letters out.
 
-Bad rows are quarantined and the rest is loaded. A broken table constraint is different: no single
-row is to blame, so it blocks the load and leaves the warehouse exactly as it was.
+Bad rows are quarantined and the rest is loaded. If that rest breaks a table constraint, the
+delivery has a fault that no rule foresaw: the load is blocked and the warehouse stays as it was.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -29,13 +30,15 @@ from tallyhouse.sources.deliveries import read_delivery
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
 # The row rules reject every orphan, so accepted rows cannot break a foreign key.
 _STILL_TO_CHECK = {name: replace(spec, references={}) for name, spec in WAREHOUSE.items()}
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load did. `broken` maps each broken (table, constraint) to its offending rows."""
+    """What a load did. `broken` maps each broken (table, constraint) to its number of rows."""
 
     warehouse: TableStore
     verdicts: Mapping[str, Verdicts]
@@ -94,6 +97,8 @@ def load_raw_tables(raw: Mapping[str, DataFrame], warehouse: TableStore) -> Load
     with in_background(warehouse.spark, export_dead_letters, letters, dead_letter_export_path(warehouse)):
         audit = audit_constraints(accepted, _STILL_TO_CHECK).collect()
     broken = {(table, check): count for table, check, count in audit if count}
+    for (table, check), count in broken.items():
+        log.warning("Load blocked: %d row(s) of %s break %s", count, table, check)
     if not broken:
         tables = {name: table.typed().drop("line_no") for name, table in verdicts.items()}
         warehouse.publish(replace={**tables, DEAD_LETTERS.name: letters})

@@ -20,7 +20,9 @@ from tallyhouse.operators.windows import ordered_groups
 from tallyhouse.quality.rules import RULES, first_failure, parent_marker, repeat_marker
 from tallyhouse.schemas import MONEY, ORDERS, WAREHOUSE, TableSpec
 from tallyhouse.session import run_together
+from tallyhouse.sources.files import replacing_writer
 
+# The helper column on which raw ids are grouped and joined.
 KEY = "_key"
 
 _READERS = {
@@ -67,8 +69,7 @@ class Verdicts:
         The returned verdicts read those outputs, so using them again validates nothing twice.
         """
         path = f"{folder}/{self.spec.name}"
-        writer = self.rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("outcome").parquet(path)
+        replacing_writer(self.rows, path).partitionBy("outcome").parquet(path)
         return Verdicts(self.spec, self.rows.sparkSession.read.schema(self.rows.schema).parquet(path))
 
 
@@ -120,6 +121,7 @@ def id_key(column: str) -> Column:
 
     A missing id is like no other, which also keeps such rows from piling up under one key.
     """
+    # The final constant tells Spark that the key is never null, which spares it a test for that.
     otherwise = F.expr(f"coalesce(concat('text ', `{column}`), concat('line ', line_no), '?')")
     return F.coalesce(number_key(column), otherwise)
 
@@ -159,7 +161,10 @@ def apply_rules(marked: DataFrame, spec: TableSpec) -> Verdicts:
 
 
 def conform(rows: DataFrame, spec: TableSpec, *further: Column) -> DataFrame:
-    """`line_no` and the fields in their declared types. What does not convert becomes null."""
+    """`line_no`, the fields in their declared types, and any `further` columns.
+
+    A value that does not convert becomes null, and its row stays.
+    """
     typed = (_READERS[sql_type](name).alias(name) for name, sql_type in spec.columns.items())
     return rows.select("line_no", *typed, *further)
 

@@ -6,7 +6,7 @@ import csv
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import SharedPath
+from tallyhouse.sources.files import SharedPath, replacing_writer
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is an ordinary character.
 DIALECT = {
@@ -20,7 +20,7 @@ _MAX_HEADER_BYTES = 16_384
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write one headered file per partition, in place of an earlier export. Null is empty."""
-    rows.write.mode("overwrite").options(**DIALECT).csv(path, header=True, lineSep="\n")
+    replacing_writer(rows, path).options(**DIALECT).csv(path, header=True, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:

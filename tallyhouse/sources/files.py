@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class SharedPath:
@@ -37,6 +37,10 @@ class SharedPath:
         found = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def count(self, pattern: str) -> int:
+        """How many names in this folder match a glob pattern."""
+        return len(self._system.listStatus(self._path, self._hadoop.GlobFilter(pattern)))
+
     def any_data_file(self) -> SharedPath | None:
         """This file, or one of this folder's files that is neither hidden nor empty."""
         listing = self._system.listFiles(self._path, False)
@@ -81,3 +85,14 @@ class SharedPath:
             raise FileExistsError(str(self))
         self.make_folder()
         self._system.deleteOnExit(self._path)
+
+
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier output at `path`, but never of anything else.
+
+    Spark's overwrite mode empties whatever it is pointed at, so a mistyped path is refused here.
+    """
+    target = SharedPath(rows.sparkSession, path)
+    if target.exists() and target.count("{part-*,*=*,_*,.*.crc}") < target.count("*"):
+        raise FileExistsError(f"{path} holds files that are not an earlier output")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

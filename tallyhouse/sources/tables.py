@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import DATA_FOLDER, WAREHOUSE
+from tallyhouse.sources.files import replacing_writer
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,7 +35,7 @@ def shop_tables(
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as the Parquet table at `path`, in place of an earlier one, and return it."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

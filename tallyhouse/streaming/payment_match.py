@@ -40,9 +40,11 @@ def follow_payment_matches(
     payments = payments.select("payment_id", "order_id", "payment_date", "amount")
     placed = _with_event_time(copy_to_salts(orders, hot, "order_id"), "order_date", "placed_at")
     paid = _with_event_time(salt_rows(payments, hot, "order_id"), "payment_date", "paid_at")
+    # The dates decide. The looser bounds on event time tell Spark when it may forget a row, and have
+    # a day to spare because adding days to a timestamp follows daylight saving time.
     on_time = f"""placed.order_id = paid.order_id AND placed.{SALT} = paid.{SALT}
-        AND paid_at >= placed_at
-        AND paid_at <= placed_at + INTERVAL {within_days * SECONDS_PER_DAY} SECONDS"""
+        AND date_diff(payment_date, order_date) <= {within_days}
+        AND paid_at >= placed_at AND paid_at <= placed_at + INTERVAL {within_days + 1} DAYS"""
     matches = placed.alias("placed").join(paid.alias("paid"), F.expr(on_time))
     matches = matches.select(
         "payment_id",

@@ -23,6 +23,8 @@ _STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join then keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # No job here waits for a watermark to emit rows, so a batch without data has nothing to add.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

@@ -31,11 +31,10 @@ def test_generate_load_and_report(tmp_path, store):
     assert report.read_text().count("=== ") == 4
 
 
-def test_a_blocked_load_fails_and_says_why(tmp_path, store, capsys):
+def test_a_blocked_load_fails_and_says_why(tmp_path, store, capsys, caplog):
     assert run("load", csv_delivery(tmp_path / "in", orders=[{"order_date": "soon"}]), store.root) == 1
-    output = capsys.readouterr()
-    assert "1 row(s) of orders break date:order_date" in output.err
-    assert "soon" in output.out
+    assert "1 row(s) of orders break date:order_date" in caplog.text
+    assert "soon" in capsys.readouterr().out
 
 
 def test_merge_then_replay(tmp_path, store):

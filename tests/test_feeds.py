@@ -11,6 +11,7 @@ import pytest
 
 from tallyhouse.feeds import baskets, carts, products, queries, users
 from tallyhouse.feeds.pages import crawl, response_summary, usable_pages
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.ordered_csv import number_records
 from tallyhouse.sources.tables import literal_table
@@ -164,7 +165,7 @@ def test_pairs_equal_a_full_count(spark, some_baskets, bulk_basket):
 
 def test_a_huge_basket_is_probed_and_not_expanded(spark):
     rows = spark.range(2).selectExpr("id AS cart_id", "sequence(1L, IF(id = 0, 2, 200000)) AS products")
-    assert_rows(baskets.product_pairs(rows), [(1, 2, 2, 2, 2, 1.0)])
+    assert_rows(baskets.product_pairs(materialize(rows, "baskets")), [(1, 2, 2, 2, 2, 1.0)])
 
 
 @pytest.mark.parametrize("count", [4, 120])

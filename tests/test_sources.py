@@ -91,6 +91,18 @@ def test_a_stray_quote_does_not_gather_a_file_into_one_record(spark, tmp_path, s
         ordered_scan(spark, str(tmp_path), ["a", "b"])
 
 
+@pytest.mark.parametrize("name", ["", "notes.txt"])
+def test_an_export_replaces_only_an_earlier_export(spark, tmp_path, name):
+    for rows in (3, 1):
+        write_csv(spark.range(rows), str(tmp_path))
+    assert_rows(read_csv(spark, str(tmp_path), "id long"), [(0,)])
+
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / name))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_json_arrays_give_a_row_per_object(spark, tmp_path):
     (tmp_path / "array.json").write_text('[{"id": 1, "other": true},\n {"id": null}]')
     (tmp_path / "object.json").write_text('{\n"id": 3}')

@@ -160,3 +160,13 @@ def test_payments_match_whichever_stream_runs_ahead(spark, inbox, store):
     run(job, store)
     expected = [(1, 0), (4, 1), *((key, 30) for key in range(100, 300))]
     assert_rows(payment_matches(store).select("payment_id", "days_to_pay"), expected)
+
+
+def test_thirty_days_are_calendar_days_in_any_time_zone(spark, inbox, store):
+    orders, payments = inbox("shop_orders"), inbox("shop_payments")
+    orders.receive((1, None, None, None, date(2026, 2, 13), None, None))
+    payments.receive((1, 1, 5, date(2026, 3, 15), None), (2, 1, 5, date(2026, 3, 16), None))
+    job = partial(follow_payment_matches, orders.stream, payments.stream, table(spark, "shop_payments", []))
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        run(job, store)
+    assert_rows(payment_matches(store).select("payment_id", "days_to_pay"), [(1, 30)])
