@@ -31,9 +31,7 @@ def linked_accounts(users: DataFrame) -> DataFrame:
     links = lookup_join(contacts, shared, "contact").select("id", "first_id")
 
     members = connected_components(links).withColumnRenamed("node", "id")
-    groups = members.groupBy("component").agg(
-        F.min("id").alias("group_id"), F.count("*").alias("group_size")
-    )
+    groups = members.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
     linked = lookup_join(members, groups, "component")
     return (
         accounts.select("id")

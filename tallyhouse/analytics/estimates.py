@@ -49,9 +49,7 @@ def monthly_buyers(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def payment_quantiles(
-    payments: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
-) -> DataFrame:
+def payment_quantiles(payments: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Percentiles of the amounts per payment method. Each is one of the method's own amounts."""
     amounts = F.percentile_approx("amount", [pct / 100 for pct in percents], QUANTILE_ACCURACY)
     by_percent = F.map_from_arrays(F.lit(list(percents)), "amounts")

@@ -63,9 +63,7 @@ def customer_total_paid(users: DataFrame, payments: DataFrame) -> DataFrame:
     return totals.select(*NAMES, "total_paid")
 
 
-def customers_over_threshold(
-    users: DataFrame, payments: DataFrame, threshold: int = 200
-) -> DataFrame:
+def customers_over_threshold(users: DataFrame, payments: DataFrame, threshold: int = 200) -> DataFrame:
     """The users who paid strictly more than `threshold` in all."""
     return customer_total_paid(users, payments).where(F.col("total_paid") > threshold)
 

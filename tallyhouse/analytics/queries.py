@@ -38,9 +38,7 @@ def monthly_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_revenue_change(read_table(spark, data_dir, "shop_orders"))
 
 
-def completed_orders_sorted(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def completed_orders_sorted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export completed orders, largest first, as CSV files whose names follow that order."""
     ordered = sales.completed_orders_sorted(read_table(spark, data_dir, "shop_orders"))
     path = output_path(spark, output_dir, "completed_orders")
@@ -113,9 +111,7 @@ def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.duplicate_charges(read_table(spark, data_dir, "shop_payments"))
 
 
-def customer_order_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def customer_order_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a table with one summary row per customer."""
     summary = orders.customer_order_summary(**shop_tables(spark, data_dir, list(ANALYSIS_DATABASE)))
     return write_table(summary, output_path(spark, output_dir, "customer_order_summary"))

@@ -32,9 +32,7 @@ def revenue_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def top_customers(orders: DataFrame, customers: DataFrame, n: int = 5) -> DataFrame:
     """The `n` known customers who spent most. Ties at the cut go to the lower id."""
-    spent = (
-        with_status(orders).groupBy("customer_id").agg(money_sum("total_amount").alias("total_spent"))
-    )
+    spent = with_status(orders).groupBy("customer_id").agg(money_sum("total_amount").alias("total_spent"))
     named = spent.join(customers, "customer_id").select("customer_id", "name", "total_spent")
     return named.sort(customer_order()).limit(n)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds.carts import latest_carts
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.selection import last_per_key
 from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.scratch import materialize
 
@@ -29,10 +30,11 @@ def product_pairs(baskets: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFra
     """The pairs that share at least two of the stored `baskets`, and their lift over chance."""
     size = F.size("products").cast("bigint")
     is_bulk = size > bulk_basket
-    basket_count, bulk_dominates = baskets.agg(
-        F.count("*"), F.sum(F.when(is_bulk, size * size)) * 2 > F.sum(size * size)
-    ).first()
-    if bulk_dominates:
+    bulk_work, work = F.when(is_bulk, size * size), F.sum(size * size)
+    # Probing costs two joins. It pays if bulk baskets are most of the work, or one would stall a task.
+    pays = (F.sum(bulk_work) > work / 2) | (F.max(bulk_work) > work / shuffle_partitions(baskets))
+    basket_count, probing_pays = baskets.agg(F.count("*"), pays).first()
+    if probing_pays:
         counts = _count_pairs_by_probing(baskets.where(~is_bulk), baskets.where(is_bulk))
     else:
         counts = _pairs_in(baskets).groupBy(PAIR).agg(F.count("*").alias("pair_carts"))
@@ -47,9 +49,7 @@ def product_pairs(baskets: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFra
     return pairs.select(*PAIR, "pair_carts", "carts_a", "carts_b", lift.alias("lift"))
 
 
-def frequent_product_sets(
-    baskets: DataFrame, min_carts: int = 5, one_in: int = 1000
-) -> DataFrame:
+def frequent_product_sets(baskets: DataFrame, min_carts: int = 5, one_in: int = 1000) -> DataFrame:
     """Every set of products held by at least `min_carts` baskets and by one basket in `one_in`.
 
     Parallel FP-growth merges baskets into prefix trees before it shuffles them, and lists no
@@ -80,23 +80,28 @@ def _count_pairs_by_probing(ordinary: DataFrame, bulk: DataFrame) -> DataFrame:
 
     Such a pair must also occur outside the largest basket of its first product. So that basket
     proposes no partners for the product, and is only probed for those that other baskets propose.
+    Equal bulk baskets are handled once, with a weight.
     """
-    # The size is taken first. Taken after the explode, it would copy the basket into every row.
-    sized = bulk.withColumn("size", F.size("products"))
-    members = sized.select("cart_id", "size", F.explode("products").alias("product_a"))
-    largest = members.groupBy("product_a").agg(
-        F.max_by("cart_id", F.struct("size", "cart_id")).alias("cart_id")
+    bulk = bulk.groupBy("products").agg(F.min("cart_id").alias("cart_id"), F.count("*").alias("copies"))
+    bulk = materialize(bulk.withColumn("size", F.size("products")), "bulk_baskets")
+    members = bulk.select("cart_id", "size", "copies", F.explode("products").alias("product_a"))
+    largest = last_per_key(members, ["product_a"], ["size", "cart_id"]).select("product_a", "cart_id")
+    proposers = (
+        members.join(largest.withColumn("probed", F.lit(1)), ["cart_id", "product_a"], "left")
+        .selectExpr("cart_id", "product_a", "copies - zeroifnull(probed) AS weight")
+        .where("weight > 0")
+        .repartition(shuffle_partitions(bulk))
     )
-    proposers = members.join(largest, ["cart_id", "product_a"], "left_anti")
     proposed = (
-        lookup_join(proposers.repartition(shuffle_partitions(bulk)), bulk, "cart_id", keys_from=members)
-        .select("product_a", F.explode("products").alias("product_b"))
+        lookup_join(proposers, bulk.select("cart_id", "products"), "cart_id", keys_from=members)
+        .select("product_a", F.explode("products").alias("product_b"), "weight")
         .where("product_a < product_b")
+        .unionByName(_pairs_in(ordinary).withColumn("weight", F.lit(1)))
     )
-    counts = materialize(_pairs_in(ordinary).union(proposed).groupBy(PAIR).count(), "proposed_pairs")
+    counts = materialize(proposed.groupBy(PAIR).agg(F.sum("weight").alias("carts")), "proposed_pairs")
     held = members.select("cart_id", F.col("product_a").alias("product_b"), F.lit(1).alias("held"))
     return (
         lookup_join(counts, largest, "product_a", "left")
         .join(held, ["cart_id", "product_b"], "left")
-        .select(*PAIR, (F.col("count") + F.zeroifnull("held")).alias("pair_carts"))
+        .selectExpr(*PAIR, "carts + zeroifnull(held) AS pair_carts")
     )

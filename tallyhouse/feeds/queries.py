@@ -15,9 +15,7 @@ from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table, read_tables, write_table
 
 
-def product_feed_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def product_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A copy of the imported product table, with the whole product feed appended."""
     store = TableStore(spark, output_path(spark, output_dir, "imported"))
     store.publish(replace={products.PRODUCT_TABLE: read_table(spark, data_dir, "new_products")})
@@ -25,18 +23,14 @@ def product_feed_ingest(
     return store.read(products.PRODUCT_TABLE)
 
 
-def product_feed_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def product_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a catalogue with one current row per product of the imported table or the feed."""
     store = TableStore(spark, output_path(spark, output_dir, "imported"))
     products.update_catalogue(*read_tables(spark, data_dir, "new_products", "feed_pages"), store)
     return store.read(products.CATALOGUE)
 
 
-def product_price_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def product_price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each product's prices with the periods in which they held."""
     history = products.price_history(read_table(spark, data_dir, "feed_pages"))
     return write_table(history, output_path(spark, output_dir, "price_history"))

@@ -36,9 +36,7 @@ def descending(column: str, *, nulls_first: bool = False) -> list[Column]:
     return [-value] if nulls_first else [value.isNull(), -value]
 
 
-def ordered_groups(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
-) -> OrderedGroups:
+def ordered_groups(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
     """Prepare `rows` for window functions partitioned by `group` and sorted by `order`.
 
     Null is a group like any other, and an empty `group` means the whole table. Sort keys ascend
@@ -126,9 +124,7 @@ class OrderedGroups:
         number = local.over(self._within()).cast("bigint") + F.zeroifnull("_before")
         return self._add({name: number}, unit, {"_before": F.sum(size).over(self._earlier(unit))})
 
-    def _add(
-        self, columns: dict[str, Column], unit: str, carried: dict[str, Column]
-    ) -> OrderedGroups:
+    def _add(self, columns: dict[str, Column], unit: str, carried: dict[str, Column]) -> OrderedGroups:
         """Add `columns`, which may read the `carried` aggregates of their band or slice.
 
         The carried table has about two rows per cut, so it is safe to broadcast.

@@ -17,9 +17,7 @@ from tallyhouse.sources.store import TableStore
 _ALIASES = {field: column for column, field in PAGE_COLUMNS.items()}
 
 
-def import_files(
-    input_dir: str, store: TableStore, specs: Mapping[str, TableSpec] = IMPORTED
-) -> DataFrame:
+def import_files(input_dir: str, store: TableStore, specs: Mapping[str, TableSpec] = IMPORTED) -> DataFrame:
     """Replace each table with `<input_dir>/<table>.csv`, and return a census of what was stored.
 
     Only an empty field is null here; 'NA' is text. A wrong header or a value that does not fit its

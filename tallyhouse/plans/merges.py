@@ -30,9 +30,7 @@ def merge_orders(raw: Mapping[str, DataFrame], warehouse: TableStore) -> None:
     warehouse.publish(replace={ORDERS.name: merged.drop("replaced")}, append={DEAD_LETTERS.name: letters})
 
 
-def prepare_order_merge(
-    raw: Mapping[str, DataFrame], warehouse: TableStore
-) -> tuple[DataFrame, DataFrame]:
+def prepare_order_merge(raw: Mapping[str, DataFrame], warehouse: TableStore) -> tuple[DataFrame, DataFrame]:
     """The order table as a merge would leave it, and the dead letters that it would add."""
     verdicts = validate_delivery(raw, scratch_path(warehouse.spark, "verdicts"))
     stored = warehouse.read(ORDERS.name).select(*ORDERS.columns)

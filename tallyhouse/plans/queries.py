@@ -27,17 +27,13 @@ from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import raw_tables, read_table, shop_tables
 
 
-def sales_report_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def sales_report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the sales report over the shop's tables, and return its lines."""
     report_path = output_path(spark, output_dir, "sales_report.csv")
     return export_sales_report(shop_tables(spark, data_dir), report_path)
 
 
-def analysis_script_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def analysis_script_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all results of the standing analysis, and return the size of each."""
     tables = {name: read_table(spark, data_dir, name) for name in SOURCE_TABLES}
     return run_analysis(tables, output_path(spark, output_dir, "analysis"))
@@ -93,9 +89,7 @@ def monthly_revenue_restatement(
     return restatement.merge_and_restate(raw_tables(spark, data_dir), warehouse)
 
 
-def dead_letter_replay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def dead_letter_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the delivery's rejects, then replay its orphans with the shop's parents added."""
     verdicts = validate_delivery(raw_tables(spark, data_dir))
     warehouse = TableStore(spark, output_path(spark, output_dir, "warehouse"))
@@ -108,9 +102,7 @@ def dead_letter_replay(
     return replay_orphans(warehouse, parents)
 
 
-def _copy_of_shop(
-    spark: SparkSession, data_dir: str, output_dir: str | None, table: str
-) -> TableStore:
+def _copy_of_shop(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> TableStore:
     warehouse = TableStore(spark, output_path(spark, output_dir, "warehouse"))
     warehouse.publish(replace=shop_tables(spark, data_dir, [table]))
     return warehouse

@@ -39,14 +39,10 @@ class DefectRates:
 DEFAULT_RATES = DefectRates()
 
 
-def dirty_customers(
-    customers: DataFrame, seed: int = 42, rates: DefectRates = DEFAULT_RATES
-) -> DataFrame:
+def dirty_customers(customers: DataFrame, seed: int = 42, rates: DefectRates = DEFAULT_RATES) -> DataFrame:
     """Repeat ids and spoil emails. `source_id` is the row's true id."""
     draws = Draws(seed, "customer_id")
-    rows = _borrow(
-        customers, "customer_id", "customer_id", draws.chance("id", rates.duplicate_customer_id)
-    )
+    rows = _borrow(customers, "customer_id", "customer_id", draws.chance("id", rates.duplicate_customer_id))
     email_draw = draws.uniform("email")
     email_defect = F.when(email_draw < rates.null_email, "null").when(
         email_draw < rates.null_email + rates.malformed_email, "malformed"
@@ -65,9 +61,7 @@ def dirty_customers(
     )
 
 
-def dirty_products(
-    products: DataFrame, seed: int = 42, rates: DefectRates = DEFAULT_RATES
-) -> DataFrame:
+def dirty_products(products: DataFrame, seed: int = 42, rates: DefectRates = DEFAULT_RATES) -> DataFrame:
     """Reuse names, remove categories and make prices negative, with a flag for each."""
     draws = Draws(seed, "product_id")
     rows = _borrow(products, "product_id", "name", draws.chance("name", rates.reused_product_name))

@@ -20,18 +20,14 @@ from tallyhouse.sources.deliveries import write_delivery
 from tallyhouse.sources.tables import raw_tables, read_table, shop_tables
 
 
-def validate_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def validate_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every raw customer's verdict. Accepted and rejected rows are written apart."""
     verdicts = validate_table(read_table(spark, data_dir, "customers_raw"), CUSTOMERS)
     written = verdicts.write(output_path(spark, output_dir, "verdicts"))
     return written.rows.select("line_no", "customer_id", "email", "rejection_reason")
 
 
-def validate_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def validate_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every raw product's verdict. Accepted and rejected rows are written apart."""
     verdicts = validate_table(read_table(spark, data_dir, "products_raw"), PRODUCTS)
     written = verdicts.write(output_path(spark, output_dir, "verdicts"))
@@ -50,9 +46,7 @@ def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_delivery(raw_tables(spark, data_dir))["orders"].typed()
 
 
-def dead_letter_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def dead_letter_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all rejected rows as one tagged CSV table, and return it as written."""
     verdicts = validate_delivery(raw_tables(spark, data_dir))
     path = output_path(spark, output_dir, "dead_letters")
@@ -104,9 +98,7 @@ def approx_hot_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.dominant_keys(raw_orders, list(ORDERS.references))
 
 
-def inject_customer_defects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def inject_customer_defects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A dirtied, labelled copy of the shop's customers, also written as a raw delivery."""
     customers = read_table(spark, data_dir, "shop_customers")
     dirtied = materialize(defects.dirty_customers(customers), "dirty_customers")
@@ -115,9 +107,7 @@ def inject_customer_defects(
     return dirtied
 
 
-def inject_product_defects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def inject_product_defects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A dirtied, labelled copy of the shop's products, also written as a raw delivery."""
     products = read_table(spark, data_dir, "shop_products")
     dirtied = materialize(defects.dirty_products(products), "dirty_products")
@@ -125,9 +115,7 @@ def inject_product_defects(
     return dirtied
 
 
-def inject_order_defects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def inject_order_defects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A dirtied, labelled copy of the shop's orders, also written as a raw delivery."""
     dirtied = defects.dirty_orders(**shop_tables(spark, data_dir))
     write_delivery(dirtied, output_path(spark, output_dir, "delivery"), "orders")

@@ -73,9 +73,7 @@ class Verdicts:
         return Verdicts(self.spec, self.rows.sparkSession.read.schema(self.rows.schema).parquet(path))
 
 
-def validate_delivery(
-    raw: Mapping[str, DataFrame], folder: str | None = None
-) -> dict[str, Verdicts]:
+def validate_delivery(raw: Mapping[str, DataFrame], folder: str | None = None) -> dict[str, Verdicts]:
     """Validate customers and products, then orders against the ones that were accepted.
 
     With a `folder`, each table's verdicts are written there before they are used.

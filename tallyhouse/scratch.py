@@ -50,7 +50,7 @@ def _run_folder(spark: SparkSession) -> str:
     with _run_folders_lock:
         if shared not in _run_folders:
             parent = shared or f"file://{tempfile.gettempdir()}"
-            folder = f"{parent.rstrip('/')}/tallyhouse-{uuid.uuid4().hex}"
-            SharedPath(spark, folder).make_temporary_folder()
-            _run_folders[shared] = folder
+            folder = SharedPath(spark, parent) / unique_name("tallyhouse")
+            folder.make_temporary_folder()
+            _run_folders[shared] = str(folder)
         return _run_folders[shared]

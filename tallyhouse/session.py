@@ -24,9 +24,7 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the library's defaults. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("tallyhouse")
     if master:

@@ -15,8 +15,9 @@ class SharedPath:
         self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsc.hadoopConfiguration()
-        self._path = self._hadoop.Path(path)
-        self._system = self._path.getFileSystem(self._settings)
+        given = self._hadoop.Path(path)
+        self._system = given.getFileSystem(self._settings)
+        self._path = self._system.makeQualified(given)
 
     def __str__(self) -> str:
         return self._path.toString()

@@ -30,9 +30,7 @@ _STREAM_SETTINGS = {
 }
 
 
-def read_arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
-) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in `folder`, oldest first, as a stream of a declared table."""
     reader = spark.readStream.schema(DATA_FOLDER[table].schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)

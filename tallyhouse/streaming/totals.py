@@ -94,8 +94,6 @@ def follow_daily_defects(
     return DAILY_DEFECTS.follow(daily_defects(raw_orders), store, interval)
 
 
-def follow_product_feed(
-    pages: DataFrame, store: TableStore, interval: str | None = None
-) -> StreamingQuery:
+def follow_product_feed(pages: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Keep `LATEST_PRODUCTS` current. An older page that arrives later overwrites nothing."""
     return LATEST_PRODUCTS.follow(latest_products(pages), store, interval)

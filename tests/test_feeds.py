@@ -151,7 +151,7 @@ def some_baskets():
 
 @pytest.mark.parametrize("bulk_basket", [3, 20, 1000])
 def test_pairs_equal_a_full_count(spark, some_baskets, bulk_basket):
-    sets = [*some_baskets, list(range(90)), list(range(60, 150)), list(range(0, 200, 3))]
+    sets = [*some_baskets, list(range(90)), list(range(60, 150)), *[list(range(0, 200, 3))] * 3]
     held = Counter(product for basket in sets for product in basket)
     together = Counter(pair for basket in sets for pair in combinations(basket, 2))
     expected = [
