@@ -7,6 +7,7 @@ import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -38,18 +39,14 @@ from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.json_files import read_json_as_pages
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import write_table
+from tallyhouse.streaming import jobs as stream_jobs
 
 FLATTENERS = {"users": flat_users, "carts": sparse_cart_rows}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query over a data folder, by name."""
-    return {
-        name: function
-        for module in (quality_queries, analytics_queries, feed_queries, job_queries, model_queries)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    return _public_functions(quality_queries, analytics_queries, feed_queries, job_queries, model_queries)
 
 
 def generate(spark: SparkSession, args: Namespace) -> None:
@@ -128,6 +125,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
     rows.show(truncate=False)
 
 
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Run or resume a streaming job on the files that arrive in an inbox."""
+    store = TableStore(spark, args.store)
+    setup = stream_jobs.StreamSetup(args.inbox, args.data_dir or args.inbox, store, args.interval)
+    _public_functions(stream_jobs)[args.job](setup).show(truncate=False)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--verbose", action="store_true", help="show Spark's warnings and stack traces")
@@ -162,6 +166,13 @@ def build_parser() -> ArgumentParser:
     options.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     options.add_argument("data_dir")
     options.add_argument("--output-dir", help="keep the result, and whatever the query writes, here")
+
+    options = command("follow", follow)
+    options.add_argument("job", choices=list(_public_functions(stream_jobs)))
+    options.add_argument("inbox", help="files arrive in its folders named <table>.parquet")
+    options.add_argument("store")
+    options.add_argument("--data-dir", help="where the fixed tables lie, if not in the inbox")
+    options.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
     return parser
 
 
@@ -179,6 +190,15 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 2
 
 
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def _describe(error: Exception) -> str:
     """An error without stack traces. Of a Java error's causes, the last says what is wrong."""
     if not isinstance(error, Py4JJavaError):

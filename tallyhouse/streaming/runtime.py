@@ -15,6 +15,8 @@ from tallyhouse.schemas import DATA_FOLDER
 from tallyhouse.session import session_settings
 from tallyhouse.sources.store import TableStore
 
+FILES_PER_BATCH = 1000
+
 _STREAM_SETTINGS = {
     # Seen ids are remembered for good, so state must be able to outgrow the heap, and a batch
     # should save only what it changed.
@@ -30,7 +32,9 @@ _STREAM_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that arrive in `folder`, oldest first, as a stream of a declared table."""
     reader = spark.readStream.schema(DATA_FOLDER[table].schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -39,6 +39,7 @@ SKEWED = {
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -71,14 +72,15 @@ def empty_data(tmp_path_factory):
     return _derive(tmp_path_factory.mktemp("empty"), dict.fromkeys(DATA_FOLDER, "FROM source LIMIT 0"))
 
 
-@pytest.fixture(params=["sample", "skewed", "empty"])
-def data_dir(request):
-    """A data folder: the sample tables; skewed ones, treated as large; and ones without rows."""
+@pytest.fixture(scope="module", params=["sample", "skewed", "empty"])
+def session_and_data(request, spark):
+    """A session and a data folder: the sample tables; skewed ones, treated as large; or empty ones."""
     if request.param == "sample":
-        return sample_data("sf0.001")
+        return spark, sample_data("sf0.001")
+    session = spark.newSession()
     if request.param == "skewed":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_data")
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session, request.getfixturevalue(f"{request.param}_data")
 
 
 def _derive(folder, statements) -> str:

@@ -1,5 +1,7 @@
 """Every query with one fixed answer gives what its plain SQL statement gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.analytics import duckdb_sql as analytics_sql
@@ -18,9 +20,23 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, session_and_data):
+    """The selected comparisons, run several at a time because one alone leaves most cores idle."""
+    spark, data_dir = session_and_data
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.function is test_rows]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_rows(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_rows(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

@@ -2,14 +2,16 @@
 
 import csv
 import json
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.quality.defects import DEFAULT_RATES
+from tallyhouse.streaming.totals import CUSTOMER_TOTALS
 from tests.deliveries import csv_delivery
-from tests.support import assert_rows, rows_of, sample_data
+from tests.support import assert_rows, rows_of, sample_data, table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -84,6 +86,14 @@ def test_flattened_documents_can_be_imported(tmp_path, store, capsys):
     )
 
 
+def test_follow_resumes_with_the_files_that_are_new(spark, tmp_path, store):
+    for payment_id in (1, 2):
+        arriving = table(spark, "new_payments", [(payment_id, 1, 7, Decimal(150), "Cash", None)])
+        arriving.write.mode("append").parquet(str(tmp_path / "inbox" / "new_payments.parquet"))
+        run("follow", "customer_totals", tmp_path / "inbox", store.root)
+    assert_rows(CUSTOMER_TOTALS.read(store), [(7, 2, 300, True)])
+
+
 def test_a_query_keeps_its_result_and_its_files(spark, tmp_path):
     run("query", "completed_orders_sorted", sample_data("sf0.1"), "--output-dir", tmp_path)
     files = sorted((tmp_path / "completed_orders").glob("part-*"))
