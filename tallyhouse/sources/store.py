@@ -30,6 +30,7 @@ class TableStore:
         self.spark = spark
         self.root = root
         self._releases = SharedPath(spark, f"{root}/releases")
+        self._last_seen = max((int(name.removesuffix(".json")) for name in self._releases.names()), default=0)
 
     def __contains__(self, name: str) -> bool:
         return name in self._current()["tables"]
@@ -78,10 +79,10 @@ class TableStore:
             if rows.schema.simpleString() != stored:
                 raise ValueError(f"Cannot append {rows.schema.simpleString()} to {name}: {stored}")
             table["folders"].append(self.stage(name, rows))
-        release["number"] += 1
         if batch_id is not None:
             release["batch_id"] = batch_id
-        (self._releases / f"{release['number']:010d}.json").create(json.dumps(release).encode())
+        release["number"] += 1
+        self._release_file(release["number"]).create(json.dumps(release).encode())
 
     def stage(self, name: str, rows: DataFrame) -> str:
         """Write rows to a new folder that no release names yet. Returns its place under `root`."""
@@ -90,10 +91,17 @@ class TableStore:
         return folder
 
     def _current(self) -> dict:
-        names = self._releases.names()
-        if not names:
+        """The latest release. Looking only past the last one seen keeps a long stream from slowing down."""
+        number = self._last_seen
+        while self._release_file(number + 1).exists():
+            number += 1
+        self._last_seen = number
+        if number == 0:
             return {"number": 0, "batch_id": -1, "tables": {}}
-        return json.loads((self._releases / names[-1]).read_bytes())
+        return json.loads(self._release_file(number).read_bytes())
+
+    def _release_file(self, number: int) -> SharedPath:
+        return self._releases / f"{number:010d}.json"
 
     def _paths(self, table: dict) -> list[str]:
         return [f"{self.root}/{folder}" for folder in table["folders"]]

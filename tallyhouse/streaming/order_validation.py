@@ -25,7 +25,7 @@ from tallyhouse.quality.validation import (
 from tallyhouse.schemas import ORDERS
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming.runtime import start
+from tallyhouse.streaming.runtime import append_batch, read_batches, start
 
 CLEAN_ORDERS = "clean_orders"
 
@@ -58,7 +58,7 @@ def follow_order_validation(
             marked = _mark_repeats(orders, batch.where("copies > 1").select(KEY, "first_line"))
             verdicts = apply_rules(mark_parents(marked, ORDERS, parent_keys, keys_from=orders), ORDERS)
             with _cached(verdicts.rows):
-                store.publish(append=_outputs(verdicts), batch_id=batch_id)
+                append_batch(store, _outputs(verdicts), batch_id)
 
     writer = stack([keyed, _first_lines(keyed)]).writeStream.outputMode("update")
     return start(writer.foreachBatch(route), store, interval)
@@ -66,9 +66,9 @@ def follow_order_validation(
 
 def routed_orders(store: TableStore) -> DataFrame:
     """Every order that has arrived, with its raw id and its reason, which is null if it is clean."""
-    sinks = store.read_all([CLEAN_ORDERS, DEAD_LETTERS.name])
-    clean = sinks[CLEAN_ORDERS].selectExpr("line_no", "raw_order_id AS order_id")
-    return stack([clean, sinks[DEAD_LETTERS.name].select("line_no", "order_id", "rejection_reason")])
+    clean = read_batches(store, CLEAN_ORDERS).selectExpr("line_no", "raw_order_id AS order_id")
+    rejected = read_batches(store, DEAD_LETTERS.name).select("line_no", "order_id", "rejection_reason")
+    return stack([clean, rejected])
 
 
 def _first_lines(keyed: DataFrame) -> DataFrame:

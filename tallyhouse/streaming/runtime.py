@@ -1,8 +1,8 @@
-"""What the streaming jobs share: the file source, starting a query, and the keyed table sink."""
+"""What the streaming jobs share: the file source, starting a query, and the table sinks."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from tallyhouse.operators.selection import last_per_key
 from tallyhouse.schemas import DATA_FOLDER
 from tallyhouse.session import session_settings
 from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.tables import write_table
 
 FILES_PER_BATCH = 1000
 
@@ -65,6 +66,23 @@ def start(writer: DataStreamWriter, store: TableStore, interval: str | None) ->
         return writer.trigger(**trigger).start(checkpointLocation=f"{store.root}/progress")
 
 
+def append_batch(store: TableStore, outputs: Mapping[str, DataFrame], batch_id: int) -> None:
+    """Add one batch to several tables at once. A batch that is run again takes its own place.
+
+    The tables have a folder per batch and the store records only the last finished one, so the
+    cost stays the same however many batches came before.
+    """
+    for name, rows in outputs.items():
+        write_table(rows, f"{store.root}/{name}/batch_id={batch_id}")
+    store.publish(batch_id=batch_id)
+
+
+def read_batches(store: TableStore, name: str) -> DataFrame:
+    """The finished batches of a table that `append_batch` writes."""
+    finished = F.col("batch_id") <= store.last_batch()
+    return store.spark.read.parquet(f"{store.root}/{name}").where(finished)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one current row per key, kept up to date from a streaming aggregate.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from tallyhouse.schemas import DATA_FOLDER
+from tallyhouse.schemas import DATA_FOLDER, TableSpec
 from tallyhouse.session import build_session, session_settings
 from tallyhouse.sources.store import TableStore
 from tests.support import sample_data
@@ -64,17 +64,20 @@ def store(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def skewed_data(tmp_path_factory):
-    return _derive(tmp_path_factory.mktemp("skewed"), SKEWED)
+    with_nulls = {name: _with_nulls(spec) for name, spec in DATA_FOLDER.items()}
+    gappy = _derive(sample_data("sf0.001"), tmp_path_factory.mktemp("gappy"), with_nulls)
+    return _derive(gappy, tmp_path_factory.mktemp("skewed"), SKEWED)
 
 
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
-    return _derive(tmp_path_factory.mktemp("empty"), dict.fromkeys(DATA_FOLDER, "FROM source LIMIT 0"))
+    no_rows = dict.fromkeys(DATA_FOLDER, "FROM source LIMIT 0")
+    return _derive(sample_data("sf0.001"), tmp_path_factory.mktemp("empty"), no_rows)
 
 
 @pytest.fixture(scope="module", params=["sample", "skewed", "empty"])
 def session_and_data(request, spark):
-    """A session and a data folder: the sample tables; skewed ones, treated as large; or empty ones."""
+    """A session and a data folder: sample tables; skewed ones with nulls, treated as large; or empty ones."""
     if request.param == "sample":
         return spark, sample_data("sf0.001")
     session = spark.newSession()
@@ -83,9 +86,21 @@ def session_and_data(request, spark):
     return session, request.getfixturevalue(f"{request.param}_data")
 
 
-def _derive(folder, statements) -> str:
+def _with_nulls(spec: TableSpec) -> str:
+    """Makes one value in twenty null, in every column that may be."""
+    required = {"line_no", "received_at", "file_name", "page_id", "feed", "url", "fetched_at"}
+    if spec.name.startswith("shop_"):
+        required.add(spec.key)
+    columns = (
+        column if column in required else f"if(hash(nth, '{column}') % 20 = 0, NULL, {column}) AS {column}"
+        for column in spec.columns
+    )
+    return f"SELECT {', '.join(columns)} FROM (SELECT *, row_number() OVER () AS nth FROM source)"
+
+
+def _derive(source_dir: str, folder, statements) -> str:
     for name in DATA_FOLDER:
-        source = duckdb.read_parquet(f"{sample_data('sf0.001')}/{name}.parquet")
+        source = duckdb.read_parquet(f"{source_dir}/{name}.parquet")
         derived = source.query("source", statements.get(name, "FROM source"))
         derived.write_parquet(f"{folder}/{name}.parquet")
     return str(folder)

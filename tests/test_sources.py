@@ -17,6 +17,7 @@ from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.http import http_fetcher
 from tallyhouse.sources.json_files import read_json
 from tallyhouse.sources.ordered_csv import ordered_scan
+from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import literal_table
 from tests.support import assert_rows
 
@@ -127,6 +128,17 @@ def test_a_table_can_be_replaced_from_itself_under_a_reader(spark, store):
     assert_rows(store.read("a"), [(10,), (11,)])
 
 
+def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(spark, store):
+    class Overtaken(TableStore):
+        def stage(self, name, rows):
+            store.publish(replace={"a": spark.range(1)})
+            return super().stage(name, rows)
+
+    with pytest.raises(FileExistsError):
+        Overtaken(spark, store.root).publish(replace={"a": spark.range(5)})
+    assert_rows(TableStore(spark, store.root).read("a"), [(0,)])
+
+
 def test_the_store_refuses_other_columns_and_unknown_tables(spark, store):
     store.publish(replace={"a": spark.range(1)})
     with pytest.raises(ValueError, match="Cannot append"):
