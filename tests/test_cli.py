@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.quality.defects import DEFAULT_RATES
+from tallyhouse.sources.jdbc import in_process_database
 from tallyhouse.streaming.totals import CUSTOMER_TOTALS
 from tests.deliveries import csv_delivery
 from tests.support import assert_rows, rows_of, sample_data, table
@@ -39,6 +40,16 @@ def test_a_blocked_load_fails_and_says_why(tmp_path, store, capsys, caplog):
     assert "soon" in capsys.readouterr().out
 
 
+def test_load_into_a_database_and_report_from_it(spark, tmp_path, store, monkeypatch):
+    with in_process_database(spark) as database:
+        monkeypatch.setenv("DB_URL", database.url)
+        monkeypatch.setenv("DB_USER", database.user)
+        monkeypatch.setenv("DB_PASSWORD", database.password)
+        run("load", csv_delivery(tmp_path / "in", orders=[{}, {}]), store.root, "--database")
+        run("report", tmp_path / "report.csv")
+    assert "category,total_revenue\nHome,20.00\n" in (tmp_path / "report.csv").read_text()
+
+
 def test_merge_then_replay(tmp_path, store):
     run("load", csv_delivery(tmp_path / "first", orders=[{"customer_id": "2"}]), store.root)
     later = csv_delivery(tmp_path / "later", customers=[{}, {}], orders=[{"order_id": "5"}])

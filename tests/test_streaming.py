@@ -116,6 +116,18 @@ def test_a_row_counts_under_each_of_its_defects(inbox, store):
     assert_rows(totals.DAILY_DEFECTS.read(store), [(date(2026, 1, 2), 2, 1, 0, 1, 1, 0.5, 2)])
 
 
+def test_with_an_interval_a_job_keeps_running(inbox, store):
+    orders = inbox("orders_raw")
+    query = totals.follow_daily_defects(orders.stream, store, interval="1 second")
+    try:
+        for line_no in (1, 2):
+            orders.receive(raw_order(line_no, "1"))
+            query.processAllAvailable()
+            assert_rows(totals.DAILY_DEFECTS.read(store).select("line_count"), [(line_no,)])
+    finally:
+        query.stop()
+
+
 def test_an_older_page_that_arrives_later_overwrites_nothing(inbox, store):
     pages = inbox("feed_pages")
     for page_id, year in enumerate((2026, 2025)):
