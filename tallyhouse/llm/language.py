@@ -136,9 +136,8 @@ def _count_features(texts: pa.Array):
     kinds, hashes, examples = _distinct_words(words)
     counts = np.bincount(kinds)
     yield WORD, hashes, counts
-    characters, offsets = _spell(words, examples)
     for length in range(1, LONGEST_GRAM + 1):
-        grams, per_word = shingles(characters, offsets, length)
+        grams, per_word = _grams(words, examples, length)
         gram_kinds, distinct = factorize(grams)
         yield length, distinct, np.bincount(gram_kinds, np.repeat(counts, np.diff(per_word))).astype(np.int64)
 
@@ -168,7 +167,7 @@ def _word_gains(
     for length in range(LONGEST_GRAM, 0, -1):
         if not len(unknown):
             break
-        grams, offsets = shingles(*_spell(words, examples[unknown]), length)
+        grams, offsets = _grams(words, examples[unknown], length)
         gains[:, unknown], known = _mean_gains(grams, offsets, features[length], n_languages)
         unknown = unknown[~known]
     return gains
@@ -197,10 +196,16 @@ def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return kinds, hashes, examples
 
 
-def _spell(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of the chosen words, each between two spaces, and the words' offsets."""
-    lengths = words.lengths[chosen]
-    letters = words.data[ranges(words.starts[chosen], lengths)]
-    spaced = np.insert(letters, np.repeat(offsets_of(lengths), 2)[1:-1], ord(" "))
-    characters = np.frombuffer(spaced.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.uint64)
-    return characters, np.append(np.flatnonzero(characters == ord(" "))[::2], len(characters))
+def _grams(words: Words, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram hashes of the chosen words, and the words' offsets.
+
+    A space marks both ends of a word, except among single characters, where it would say nothing.
+    """
+    offsets = offsets_of(words.lengths[chosen])
+    data = words.data[ranges(words.starts[chosen], words.lengths[chosen])]
+    if length > 1:
+        data = np.insert(data, np.repeat(offsets, 2)[1:-1], ord(" "))
+        offsets += 2 * np.arange(len(offsets))
+    characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.uint64)
+    continuation_bytes = np.flatnonzero(data >> 6 == 0b10)
+    return shingles(characters, offsets - np.searchsorted(continuation_bytes, offsets), length)

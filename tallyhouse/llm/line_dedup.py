@@ -69,21 +69,24 @@ def winnow(rows: DataFrame, window: int) -> DataFrame:
         backward = F.reverse(F.slice("hashes", first, window))
         return (first + window - F.array_position(backward, F.array_min(backward))).cast("int")
 
-    # Exploding one struct keeps the optimizer from splitting the text again for every use of the lines.
-    described = F.array_compact(F.transform(_lines(), describe))
-    lines = rows.select("key", F.explode_outer(F.array(described)).alias("lines"))
-    lines = lines.where(F.size("lines") >= window)
-    lines = lines.select("key", F.col("lines.hash").alias("hashes"), F.col("lines.number").alias("numbers"))
+    def fingerprint(chosen, before):
+        # The windows that choose one line are consecutive. The first of them speaks for all.
+        n_windows = F.size(F.filter(F.slice("minima", before + 1, window), lambda other: other == chosen))
+        covered = (F.slice(name, before + 1, window + n_windows - 1).alias(name) for name in arrays)
+        found = F.struct(F.element_at("hashes", chosen).alias("fingerprint"), *covered)
+        return F.when(~chosen.eqNullSafe(F.get("minima", before - 1)), found)
+
+    arrays = {"hashes": F.col("lines.hash"), "numbers": F.col("lines.number")}
+    lines = rows.select("key", _once(F.array_compact(F.transform(_lines(), describe))).alias("lines"))
+    lines = lines.where(F.size("lines") >= window).withColumns(arrays)
     minima = F.transform(F.sequence(F.lit(1), F.size("hashes") - window + 1), least)
-    lines = lines.select("*", F.explode_outer(F.array(minima)).alias("minima"))
-
-    # The windows that choose one line are consecutive. The first of them speaks for all.
-    windows = lines.select("*", F.posexplode_outer("minima").alias("first", "chosen"))
-    first, chosen = F.col("first"), F.col("chosen")
-    selected = windows.where(~chosen.eqNullSafe(F.get("minima", first - 1)))
-    n_windows = F.size(F.filter(F.slice("minima", first + 1, window), lambda other: other == chosen))
-    covered = (F.slice(name, first + 1, window + n_windows - 1).alias(name) for name in ("hashes", "numbers"))
-    return selected.select(F.element_at("hashes", chosen).alias("fingerprint"), "key", *covered)
+    fingerprints = _once(F.array_compact(F.transform("minima", fingerprint))).alias("fingerprints")
+    return lines.withColumn("minima", _once(minima)).select("key", fingerprints).select("key", F.inline("fingerprints"))
+
+
+def _once(value: Column) -> Column:
+    """`value` behind a one-row explode, so that the optimizer cannot copy it into each of its uses."""
+    return F.explode_outer(F.array(value))
 
 
 def _extend(seeds: DataFrame, length: int) -> DataFrame:

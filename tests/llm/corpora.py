@@ -25,7 +25,7 @@ def documents(spark: SparkSession, rows: Sequence[Sequence], schema: str = "doc_
 def prose(seed: int, n_words: int) -> str:
     """Invented words, so varied that two texts share no phrase by chance."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyzéß", k=draw.randint(2, 11))) for _ in range(n_words))
+    return " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyzéö", k=draw.randint(2, 11))) for _ in range(n_words))
 
 
 def odd_rows() -> list[tuple]:

@@ -27,7 +27,7 @@ LESSONS = [
 
 
 def features_of(word, order):
-    spaced = f" {word} "
+    spaced = f" {word} " if order > 1 else word
     return [spaced[at : at + order] for at in range(len(spaced) - order + 1)] if order else [word]
 
 
