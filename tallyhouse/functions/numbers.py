@@ -3,9 +3,9 @@
 A number is an optional sign, ASCII digits with an optional decimal point, an optional exponent,
 and perhaps white space around: `7.0`, `007`, ` 7`, `1.5e2`. Anything else is unreadable.
 
-No value passes through a double, which would merge neighbouring 64-bit ids. Numbers are exact at
-any length, except that one with an exponent is read to 20 whole and 18 fractional digits. Each
-function first tries the plain spelling that nearly every row has.
+No value passes through a double or a fixed decimal type, which would merge neighbours. A number is
+taken apart into its sign, its digits and the place of its point, and is cut as text, so it is exact at
+any length. Each function first tries the plain spelling that nearly every row has.
 """
 
 from __future__ import annotations
@@ -18,10 +18,8 @@ from tallyhouse.schemas import MONEY
 NUMBER_PATTERN = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 _WITHOUT_EXPONENT = r"^\s*[+-]?\d+(?:\.\d*)?\s*\z"
 
-# These capture what tells values apart: a minus, unless the value is zero; the whole digits without
-# leading zeros; and, unless the number is being cut, the fraction without trailing zeros.
-_VALUE_PARTS = r"^\s*(?:(-)(?=[0.]*[1-9])|[+-]?)0*+(\d*+)(?:(\.\d*[1-9])|\.?)0*\s*\z"
-_WHOLE_PARTS = r"^\s*(?:(-)(?=0*[1-9])|[+-]?)0*+(\d*+)()\.?\d*\s*\z"
+# A whole number with this many digits fits no column, so no more are ever written out.
+_TOO_MANY_DIGITS = 20
 
 
 def is_number(column: str) -> Column:
@@ -37,22 +35,20 @@ def is_negative(column: str) -> Column:
 def to_integer(column: str, sql_type: str = "bigint") -> Column:
     """The number cut toward zero. Null if it is unreadable or does not fit `sql_type`."""
     return F.expr(
-        f"""CASE
-            WHEN {_matches(column, _WITHOUT_EXPONENT)}
-                THEN try_cast(substring_index(`{column}`, '.', 1) AS {sql_type})
-            WHEN {_matches(column, NUMBER_PATTERN)}
-                THEN try_cast({_decimal(column)} AS {sql_type})
-        END"""
+        f"""try_cast(CASE
+            WHEN {_matches(column, _WITHOUT_EXPONENT)} THEN substring_index(`{column}`, '.', 1)
+            WHEN {_matches(column, NUMBER_PATTERN)} THEN {_scaled(column, 0)}
+        END AS {sql_type})"""
     )
 
 
 def to_money(column: str) -> Column:
     """The number rounded to cents, half away from zero. Null if it is unreadable or too large."""
     return F.expr(
-        f"""CASE
-            WHEN {_matches(column, _WITHOUT_EXPONENT)} THEN try_cast(`{column}` AS {MONEY})
-            WHEN {_matches(column, NUMBER_PATTERN)} THEN {_decimal(column, MONEY)}
-        END"""
+        f"""try_cast(CASE
+            WHEN {_matches(column, _WITHOUT_EXPONENT)} THEN `{column}`
+            WHEN {_matches(column, NUMBER_PATTERN)} THEN concat({_scaled(column, 3)}, 'e-3')
+        END AS {MONEY})"""
     )
 
 
@@ -60,15 +56,18 @@ def number_key(column: str, *, whole: bool = False) -> Column:
     """Text that is equal exactly when two numbers are, to group and join on. Null if unreadable.
 
     `7`, `007` and `0.7e1` share a key. With `whole` the number is first cut toward zero, so that
-    `7.5` shares it too.
+    `7.5` shares it too. A number whose exponent alone has over 37 digits equals only its own spelling.
     """
-    written_out = f"IF({_matches(column, '[eE]')}, try_cast({_decimal(column)} AS string), NULL)"
-    parts = _WHOLE_PARTS if whole else _VALUE_PARTS
+    digits = _digits(column)
+    if whole:
+        digits = f"substr({digits}, 1, {_whole_digits(column, 0, f'length(`{column}`)')})"
+    point = f"coalesce(string({_point(column, 'decimal(37,0)')}), `{column}`)"
+    key = f"concat({_sign(column)}, trim(TRAILING '0' FROM {digits}), 'e', {point})"
     return F.expr(
         rf"""CASE
-            WHEN `{column}` RLIKE r'^[1-9]\d*\z' THEN `{column}`
-            WHEN {_matches(column, NUMBER_PATTERN)}
-                THEN regexp_replace(coalesce({written_out}, `{column}`), r'{parts}', '$1$2$3')
+            WHEN `{column}` RLIKE r'^[1-9]\d*\z'
+                THEN concat(trim(TRAILING '0' FROM `{column}`), 'e', octet_length(`{column}`))
+            WHEN {_matches(column, NUMBER_PATTERN)} THEN regexp_replace({key}, '(?s)^-?e.*', '0')
         END"""
     )
 
@@ -77,7 +76,26 @@ def _matches(column: str, pattern: str) -> str:
     return f"`{column}` RLIKE r'{pattern}'"
 
 
-def _decimal(column: str, sql_type: str = "decimal(38,18)") -> str:
-    """Vanishingly small values skip the cast, which would write out `1e-99999999` in full."""
-    negligible = f"abs(try_cast(`{column}` AS double)) < 1e-30"
-    return f"try_cast(IF({negligible}, '0', `{column}`) AS {sql_type})"
+def _sign(column: str) -> str:
+    return f"IF({_matches(column, r'^\s*-')}, '-', '')"
+
+
+def _digits(column: str) -> str:
+    """The digits before the exponent, from the first that is not zero."""
+    return rf"regexp_replace(`{column}`, r'^[^1-9eE]*|[eE].*|\D', '')"
+
+
+def _point(column: str, sql_type: str) -> str:
+    """How many of those digits stand before the point: 3 for `1.5e2`, and -1 for `0.015`."""
+    exponent = rf"try_cast(regexp_extract(concat(`{column}`, 'e0'), r'[eE]([+-]?\d+)') AS {sql_type})"
+    return rf"(length({_digits(column)}) - length(regexp_extract(`{column}`, r'\.(\d*)')) + {exponent})"
+
+
+def _whole_digits(column: str, decimals: int, most: int | str) -> str:
+    return f"int(least(greatest({_point(column, 'double')} + {decimals}, 0), {most}))"
+
+
+def _scaled(column: str, decimals: int) -> str:
+    """The number times ten to the power of `decimals`, cut toward zero, as text."""
+    length = _whole_digits(column, decimals, _TOO_MANY_DIGITS)
+    return f"concat({_sign(column)}, '0', rpad({_digits(column)}, {length}, '0'))"

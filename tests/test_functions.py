@@ -22,6 +22,8 @@ EDGES = """
     9007199254740992 2.99999999999999999999999 7.0000000000000000000001 99999999.994 99999999.995
     -0.0 -0.001 0e50 .5 -.5 5. +7 007 0.7e1 700e-2 12.345 -12.345 1e12
     000123456789012345678901234567890123456789012 123456789012345678901234567890123456789012.0
+    1e20 100000000000000000000 1e-19 0 7.0000000000000000001e0 .9999999999999999999 2.9999999999999999999e0
+    1e400 10e399 1e-400 -1e-400 -9.223372036854775808e18 .00499999999999999999999 99999999995e-3 -0e-5 00.00100e3
 """.split()
 
 
@@ -83,6 +85,10 @@ def test_unreadable_numbers_are_null(spark, read):
 
 def test_extreme_exponents_are_not_written_out(spark):
     assert evaluate(spark, ["1e-99999999", "1e99999999"], numbers.to_money("v")) == [0, None]
+    extremes = [f"{number}{'9' * 400}" for number in ("1e-", "0e", "1e", "2e")]
+    assert evaluate(spark, extremes, numbers.to_integer("v")) == [0, 0, None, None]
+    assert len(set(evaluate(spark, ["0", *extremes], numbers.number_key("v")))) == 4
+    assert len(set(evaluate(spark, ["0", *extremes], numbers.number_key("v", whole=True)))) == 3
 
 
 def test_missing_tokens_match_exactly(spark):
