@@ -32,9 +32,6 @@ class StreamSetup:
     def arriving(self, table: str) -> DataFrame:
         return read_arrivals(self.store.spark, f"{self.inbox}/{table}.parquet", table, self.files_per_batch)
 
-    def arrived(self, table: str) -> DataFrame:
-        return read_table(self.store.spark, self.inbox, table)
-
     def fixed(self, table: str) -> DataFrame:
         return read_table(self.store.spark, self.data_dir, table)
 
@@ -70,8 +67,7 @@ def customer_totals(setup: StreamSetup) -> DataFrame:
 def matched_payments(setup: StreamSetup) -> DataFrame:
     """Match arriving payments to arriving orders."""
     orders, payments = setup.arriving("shop_orders"), setup.arriving("shop_payments")
-    typical = setup.arrived("shop_payments")
-    follow_payment_matches(orders, payments, typical, setup.store, interval=setup.interval).awaitTermination()
+    follow_payment_matches(orders, payments, setup.store, interval=setup.interval).awaitTermination()
     return payment_matches(setup.store)
 
 

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import SECONDS_PER_DAY
-from tallyhouse.operators.joins import SALT, SALT_COUNT, copy_to_salts, hot_keys, salt_rows
+from tallyhouse.operators.joins import SALT
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import literal_table
 from tallyhouse.streaming.runtime import start
 
 MATCH_SCHEMA = """payment_id bigint, order_id bigint, customer_id bigint, order_date date,
@@ -22,24 +19,27 @@ MATCH_SCHEMA = """payment_id bigint, order_id bigint, customer_id bigint, order_
 def follow_payment_matches(
     orders: DataFrame,
     payments: DataFrame,
-    typical_payments: DataFrame,
     store: TableStore,
     within_days: int = 30,
     interval: str | None = None,
+    salts: int = 8,
 ) -> StreamingQuery:
     """Append each payment that is made from its order's date to `within_days` after it.
 
     Each stream must arrive in order of its own date, but either may run ahead. A row is forgotten
     only when the slower stream has passed the last day on which it could match.
 
-    `typical_payments` is a batch table that shows which orders, such as a clearing order, draw a
-    large share of all payments. Those orders are spread over several tasks.
+    Any order, such as a clearing order, may come to draw a large share of all payments. So every order's
+    payments are dealt among `salts` keys by their ids, and the order waits under each. The join's state
+    depends on that number, so the first run's is kept.
     """
-    hot = _hot_orders(typical_payments, store)
-    orders = orders.select("order_id", "customer_id", "order_date")
-    payments = payments.select("payment_id", "order_id", "payment_date", "amount")
-    placed = _with_event_time(copy_to_salts(orders, hot, "order_id"), "order_date", "placed_at")
-    paid = _with_event_time(salt_rows(payments, hot, "order_id"), "payment_date", "paid_at")
+    salts = _first_choice(store, salts)
+    each_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias(SALT)
+    own_salt = F.pmod(F.hash("payment_id"), F.lit(salts)).alias(SALT)
+    orders = orders.select("order_id", "customer_id", "order_date", each_salt)
+    payments = payments.select("payment_id", "order_id", "payment_date", "amount", own_salt)
+    placed = _with_event_time(orders, "order_date", "placed_at")
+    paid = _with_event_time(payments, "payment_date", "paid_at")
     # The dates decide. The looser bounds on event time tell Spark when it may forget a row, and have
     # a day to spare because adding days to a timestamp follows daylight saving time.
     on_time = f"""placed.order_id = paid.order_id AND placed.{SALT} = paid.{SALT}
@@ -79,9 +79,8 @@ def _with_event_time(rows: DataFrame, date: str, name: str) -> DataFrame:
     return dated.withColumn(name, F.timestamp_seconds(day * SECONDS_PER_DAY)).withWatermark(name, "1 day")
 
 
-def _hot_orders(typical_payments: DataFrame, store: TableStore) -> DataFrame:
-    """The orders to salt. The join's state depends on them, so the first run's choice is kept."""
-    saved = SharedPath(store.spark, f"{store.root}/hot_orders.json")
+def _first_choice(store: TableStore, salts: int) -> int:
+    saved = SharedPath(store.spark, f"{store.root}/salts.txt")
     if not saved.exists():
-        saved.create(json.dumps(hot_keys(typical_payments, "order_id").collect()).encode())
-    return literal_table(store.spark, json.loads(saved.read_bytes()), f"order_id long, {SALT_COUNT} long")
+        saved.create(str(salts).encode())
+    return int(saved.read_bytes())

@@ -161,9 +161,9 @@ def test_payments_match_whichever_stream_runs_ahead(spark, inbox, store):
 
     orders.receive(order(1, date(1965, 1, 1)), order(9, None))
     payments.receive(payment(1, 1, date(1965, 1, 1)), payment(2, 2, date(2025, 12, 31)), *clearing[:90])
-    run(partial(job, table(spark, "shop_payments", clearing)), store)
-    # Later runs see other typical payments, and must keep the salts that the state was built with.
-    job = partial(job, table(spark, "shop_payments", []))
+    run(job, store)
+    # Later runs ask for other salts, and must keep those that the state was built with.
+    job = partial(job, salts=3)
     orders.receive(order(2, date(2026, 1, 1)), order(3, date(2026, 6, 1)))
     run(job, store)
     payments.receive(*clearing[90:150])
@@ -174,11 +174,22 @@ def test_payments_match_whichever_stream_runs_ahead(spark, inbox, store):
     assert_rows(payment_matches(store).select("payment_id", "days_to_pay"), expected)
 
 
+def test_a_stream_that_starts_empty_spreads_a_later_clearing_order(spark, inbox, store):
+    orders, payments = inbox("shop_orders"), inbox("shop_payments")
+    job = partial(follow_payment_matches, orders.stream, payments.stream)
+    run(job, store)
+    orders.receive((1, None, None, None, date(2026, 1, 1), None, None))
+    payments.receive(*((key, 1, 5, date(2026, 1, 2), None) for key in range(400)))
+    run(job, store)
+    per_task = [count for _, count in rows_of(payment_matches(store).groupBy("_metadata.file_name").count())]
+    assert sum(per_task) == 400 and max(per_task) < 330
+
+
 def test_thirty_days_are_calendar_days_in_any_time_zone(spark, inbox, store):
     orders, payments = inbox("shop_orders"), inbox("shop_payments")
     orders.receive((1, None, None, None, date(2026, 2, 13), None, None))
     payments.receive((1, 1, 5, date(2026, 3, 15), None), (2, 1, 5, date(2026, 3, 16), None))
-    job = partial(follow_payment_matches, orders.stream, payments.stream, table(spark, "shop_payments", []))
+    job = partial(follow_payment_matches, orders.stream, payments.stream)
     with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         run(job, store)
     assert_rows(payment_matches(store).select("payment_id", "days_to_pay"), [(1, 30)])
