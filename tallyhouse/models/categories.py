@@ -1,29 +1,29 @@
-"""Suggesting a category for products that have none, from their names and prices."""
+"""Suggesting a category for products that have none, from their names and prices.
+
+The model is multinomial naive Bayes, kept as a table of (term, category) counts and applied by a join.
+So it learns every category and every term, and no task has to hold it.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import to_money
 from tallyhouse.functions.text import is_blank
+from tallyhouse.operators.joins import lookup_join, many_to_many_join
 from tallyhouse.quality.validation import clean_fields
 from tallyhouse.schemas import PRODUCTS
+from tallyhouse.scratch import materialize
 
-# Every task holds the model, which has one weight per category and hashed term. Like a vocabulary,
-# it takes the most common categories, and hashes terms more coarsely the more of them there are.
-MAX_CATEGORIES = 2**10
-MAX_WEIGHTS = 2**20
+SMOOTHING = 0.1
 
 
 def suggest_categories(raw_products: DataFrame) -> DataFrame:
-    """Predict every raw product's category with naive Bayes.
+    """Predict every raw product's category.
 
     `row_use` is 'fill' where the category is lacking, 'test' on every fifth line, which is held out
-    to measure accuracy, and otherwise 'train'.
+    to measure accuracy, and otherwise 'train'. A product with no known term gets the most common category.
     """
     category = F.when(~is_blank("category"), F.col("category"))
     row_use = F.when(category.isNull(), "fill").when(F.col("line_no") % 5 == 0, "test")
@@ -33,26 +33,56 @@ def suggest_categories(raw_products: DataFrame) -> DataFrame:
         row_use.otherwise("train").alias("row_use"),
         _terms().alias("terms"),
     )
+    products = materialize(products, "product_terms")
     kept = ["line_no", "category", "row_use"]
     training = products.where("row_use = 'train'")
-    common = training.groupBy("category").count().sort(F.desc("count"), "category")
-    labels = [row.category for row in common.take(MAX_CATEGORIES)]
-    if not labels:
-        return products.selectExpr(*kept, "string(NULL) AS predicted_category", "double(NULL) AS confidence")
+    sizes = training.groupBy("category").agg(F.count("*").alias("rows"), F.sum(F.size("terms")).alias("uses"))
+    sizes = materialize(sizes, "category_sizes")
+    commonest, share = sizes.selectExpr("max_by(category, (rows, category))", "max(rows) / sum(rows)").first()
+
+    # Equal descriptions are scored once, so they cannot differ by the order of adding.
+    scored = materialize(_classify(products.select("terms").distinct(), _learn(training, sizes)), "suggestions")
+    return lookup_join(products, scored, "terms", "left").select(
+        *kept,
+        F.coalesce("best", F.lit(commonest)).alias("predicted_category"),
+        F.coalesce("confidence", F.lit(share)).alias("confidence"),
+    )
 
-    indexer = StringIndexerModel.from_labels(labels, "category", "label", handleInvalid="skip")
-    buckets = MAX_WEIGHTS // len(labels)
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
-    model = NaiveBayes(smoothing=0.1).fit(hasher.transform(indexer.transform(training)))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
-    scored = namer.transform(model.transform(hasher.transform(products)))
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    return scored.select(*kept, "predicted_category", confidence)
+
+def _learn(training: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per `term` and `category` seen together: logs of the category's `prior`, of an `unseen` term's
+    chance in it, and of this term's `gain` over that.
+    """
+    counts = training.select(F.explode("terms").alias("term"), "category").groupBy("term", "category").count()
+    counts = materialize(counts, "term_counts")
+    vocabulary = counts.select("term").distinct().count()
+    weights = lookup_join(counts, sizes, "category").select(
+        "term",
+        "category",
+        F.log("rows").alias("prior"),
+        F.log(SMOOTHING / (F.col("uses") + SMOOTHING * vocabulary)).alias("unseen"),
+        F.log1p(F.col("count") / SMOOTHING).alias("gain"),
+    )
+    return materialize(weights, "term_weights")
+
+
+def _classify(descriptions: DataFrame, weights: DataFrame) -> DataFrame:
+    """For each array of `terms`, the `best` of the categories seen with any of them, and its probability."""
+    uses = descriptions.select("terms", F.explode("terms").alias("term"))
+    evidence = many_to_many_join(uses, weights, "term").groupBy("terms", "category", "prior", "unseen")
+    evidence = evidence.agg(F.sum("gain").alias("gain"))
+    score = F.col("prior") + F.col("gain") + F.size("terms") * F.col("unseen")
+    odds = F.exp(score - F.max(score).over(Window.partitionBy("terms")))
+    return (
+        evidence.withColumn("odds", odds)
+        .groupBy("terms")
+        .agg(F.expr("max_by(category, (odds, category)) AS best"), (1 / F.sum("odds")).alias("confidence"))
+    )
 
 
 def _terms() -> Column:
-    """The words of the name, and one term for the price's order of magnitude."""
+    """The distinct words of the name, and one term for the price's order of magnitude."""
     name = F.lower(F.coalesce("name", F.lit("")))
     words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     price_band = F.concat_ws(":", F.lit("$"), F.floor(F.log2(to_money("price"))))
-    return F.array_append(words, price_band)
+    return F.sort_array(F.array_distinct(F.array_append(words, price_band)))

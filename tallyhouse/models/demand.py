@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.scratch import materialize
 
 HORIZON_DAYS = 28
-LEVEL_WEEKS = 4
-PATTERN_WEEKS = 26
+
+# All of the history counts, each week by this factor less than the next: for the level of demand, and
+# for its weekday pattern, which changes far more slowly.
+LEVEL_DECAY = 0.6
+PATTERN_DECAY = 0.95
 
 # A category's own weekday pattern counts as much as the whole shop's once it has this many orders.
 PATTERN_PRIOR = 2000.0
@@ -18,8 +21,8 @@ PATTERN_PRIOR = 2000.0
 def forecast_demand(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Forecast the four weeks after the latest order, and back-test on the four weeks up to it.
 
-    A forecast is the category's recent orders per week, spread over the weekdays as orders usually
-    are. The back-test is made in the same way from only what was known before it began.
+    A forecast is the category's orders per week, weighted by age, spread over the weekdays as orders
+    usually are. The back-test is made alike, from only what was known before it began.
     """
     daily = (
         orders.where(F.isnotnull("order_date"))
@@ -50,10 +53,10 @@ def forecast_demand(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _week_ahead(origin: int, shop_pattern: list[int]) -> Column:
+def _week_ahead(origin: int, shop_pattern: list[float]) -> Column:
     """Aggregate: a category's forecast for each weekday, from the days through `origin`."""
-    per_week = _orders_in(origin, LEVEL_WEEKS) / LEVEL_WEEKS
-    own, own_total = _orders_by_weekday(origin), _orders_in(origin, PATTERN_WEEKS)
+    per_week = _weighted_orders(origin, LEVEL_DECAY) * (1 - LEVEL_DECAY)
+    own, own_total = _orders_by_weekday(origin), _weighted_orders(origin, PATTERN_DECAY)
     forecasts = []
     for weekday, shop_orders in enumerate(shop_pattern):
         shop_share = (shop_orders + 1) / (sum(shop_pattern) + 7)
@@ -63,9 +66,9 @@ def _week_ahead(origin: int, shop_pattern: list[int]) -> Column:
 
 
 def _orders_by_weekday(origin: int) -> Column:
-    return F.array([_orders_in(origin, PATTERN_WEEKS, f"pmod(day, 7) = {day}") for day in range(7)])
+    return F.array([_weighted_orders(origin, PATTERN_DECAY, f"pmod(day, 7) = {day}") for day in range(7)])
 
 
-def _orders_in(origin: int, weeks: int, condition: str = "true") -> Column:
-    recent = f"day > {origin - 7 * weeks} AND day <= {origin}"
-    return F.expr(f"zeroifnull(sum(orders) FILTER (WHERE {recent} AND {condition}))")
+def _weighted_orders(origin: int, decay: float, condition: str = "true") -> Column:
+    weight = f"pow({decay}, ({origin} - day) div 7)"
+    return F.expr(f"zeroifnull(sum(orders * {weight}) FILTER (WHERE day <= {origin} AND {condition}))")

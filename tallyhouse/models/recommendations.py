@@ -1,116 +1,98 @@
-"""Recommending products from what the same customers buy at around the same time.
+"""Recommending what customers of the same taste buy most.
 
-Each purchase is linked to a few of its customer's other purchases, not to all of them, and each
-product keeps its strongest links. Training and scoring are thus linear in the number of purchases,
-and no customer is ever compared with the whole catalogue.
+Tastes are communities of the graph of purchases, found by label propagation. Every product starts as a
+taste of its own. In turn, each customer takes the taste of most of their products, and each product
+that of most of its buyers. Every purchase votes in every pass, and the number of tastes is not fixed.
+Training and scoring are linear in the purchases: no customer's pairs of products are listed, and no
+customer is compared with the whole catalogue.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.merge import stack
+from tallyhouse.operators.sizing import shared_sampler
 from tallyhouse.operators.windows import ordered_groups
 from tallyhouse.scratch import materialize
 
-# A long history is dealt into bundles of about this many purchases, so that no array grows large.
-BUNDLE_SIZE = 32
-LINKS_PER_PURCHASE = 4
-RELATED_PER_PRODUCT = 10
+# Votes are divided by this power of their taste's size, so that the largest does not swallow the rest.
+SIZE_PENALTY = 0.1
 
 
-def recommend_products(orders: DataFrame, slots: int = 5, *, hold_out: bool = True) -> DataFrame:
+def recommend_products(orders: DataFrame, slots: int = 5, *, hold_out: bool = True, passes: int = 6) -> DataFrame:
     """For each buying customer, `slots` products that they have not bought, best first.
 
-    With `hold_out`, the latest new product of each customer with at least three is hidden from
-    the model, so that the recommendations can be scored against it.
+    Where their taste has too few, the shop's best-sellers fill up. With `hold_out`, the latest new
+    product of each customer with at least three is hidden from the model, so that the
+    recommendations can be scored against it.
     """
-    bundles = materialize(_bundle_purchases(orders, hold_out), "bundles")
-    owned = bundles.select("customer_id", F.explode("products").alias("product_id"))
-    related = lookup_join(owned, _related_products(bundles), "product_id")
+    purchases = materialize(_training_purchases(orders, hold_out), "purchases")
+    tastes, sales = _find_tastes(purchases, passes)
+
+    # Of any list, a customer's purchases plus the slots are enough, whichever of them they own.
+    numbered = ordered_groups(purchases, ["customer_id"], ["product_id"]).row_number("nth")
+    places = F.sequence(F.when(F.col("nth") == 1, 1).otherwise(F.col("nth") + slots), F.col("nth") + slots)
+    wanted = numbered.select("customer_id", F.explode(places).alias("place"))
+    wanted = materialize(lookup_join(wanted, tastes, "customer_id", keys_from=purchases), "wanted_places")
+    overall = materialize(purchases.groupBy("product_id").count(), "product_sales")
     candidates = [
-        related.select("customer_id", F.inline("related")),
-        _popular_products(bundles, owned, slots),
-        owned.withColumn("owned", F.lit(True)),
+        _best_sellers(wanted, sales, ["taste"]).withColumnRenamed("place", "in_taste"),
+        _best_sellers(wanted, overall, []).withColumnRenamed("place", "in_shop"),
+        purchases.withColumn("owned", F.lit(True)),
     ]
-    best_first = Window.partitionBy("customer_id").orderBy(
-        F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), "product_id"
-    )
+    best_first = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("in_taste"), "in_shop")
     return (
         stack(candidates)
         .groupBy("customer_id", "product_id")
-        .agg(
-            F.sum("score").alias("score"),
-            F.min("popularity").alias("popularity"),
-            F.count("owned").alias("owned"),
-        )
-        .where("owned = 0")
+        .agg(*(F.min(name).alias(name) for name in ("in_taste", "in_shop", "owned")))
+        .where(F.isnull("owned"))
         .select("customer_id", F.row_number().over(best_first).alias("slot"), "product_id")
         .where(F.col("slot") <= slots)
     )
 
 
-def _bundle_purchases(orders: DataFrame, hold_out: bool) -> DataFrame:
-    """The training purchases, as arrays of `products` in the order of their first purchase."""
+def _training_purchases(orders: DataFrame, hold_out: bool) -> DataFrame:
     purchases = (
         orders.dropna(subset=["customer_id", "product_id"])
         .groupBy("customer_id", "product_id")
         .agg(F.min("order_id").alias("first_order"))
     )
-    histories = purchases.groupBy("customer_id").agg(
-        F.count("*").alias("purchases"), F.max("first_order").alias("latest")
-    )
-    training = lookup_join(purchases, histories, "customer_id", keys_from=orders)
     if hold_out:
-        training = training.where("purchases < 3 OR first_order < latest")
-    in_order = F.sort_array(F.collect_list(F.struct("first_order", "product_id")))
-    return (
-        training.withColumn("bundles", F.ceil(F.col("purchases") / BUNDLE_SIZE))
-        .withColumn("bundle", F.pmod(F.xxhash64("first_order"), "bundles"))
-        .groupBy("customer_id", "purchases", "bundles", "bundle")
-        .agg(in_order["product_id"].alias("products"))
-    )
+        histories = purchases.groupBy("customer_id").agg(
+            F.count("*").alias("purchases"), F.max("first_order").alias("latest")
+        )
+        purchases = lookup_join(purchases, histories, "customer_id", keys_from=orders)
+        purchases = purchases.where("purchases < 3 OR first_order < latest")
+    return purchases.select("customer_id", "product_id")
 
 
-def _related_products(bundles: DataFrame) -> DataFrame:
-    """Per product, an array of the products most often linked to it, each with a score."""
-    following = F.slice("products", F.col("index") + 2, LINKS_PER_PURCHASE)
-    links = (
-        bundles.select("products", F.posexplode("products").alias("index", "a"))
-        .select("a", F.explode(following).alias("b"))
-        .selectExpr("stack(2, a, b, b, a) AS (product_id, other)")
-        .groupBy("product_id", "other")
-        .count()
-    )
-    strongest_first = Window.partitionBy("product_id").orderBy(
-        F.desc("count"), F.xxhash64("product_id", "other")
-    )
-    # A product that goes with everything says little about taste, so its links are damped. Scores
-    # are integers, whose sums do not depend on the order of adding.
-    scored = F.transform(
-        "links",
-        lambda link: F.struct(
-            link.other.alias("product_id"),
-            F.ceil(link["count"] * 1000 / F.sqrt("total")).alias("score"),
-        ),
-    )
-    related = (
-        links.withColumn("place", F.row_number().over(strongest_first))
-        .where(F.col("place") <= RELATED_PER_PRODUCT)
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct("other", "count")).alias("links"), F.sum("count").alias("total"))
-        .select("product_id", scored.alias("related"))
-    )
-    return materialize(related, "related_products")
+def _find_tastes(purchases: DataFrame, passes: int) -> tuple[DataFrame, DataFrame]:
+    """Each customer's `taste`, and the `count` of each product's buyers per taste."""
+    sampler = shared_sampler(purchases)
+    voters = purchases.withColumn("taste", F.col("product_id"))
+    for number in range(passes):
+        tastes = _winners(voters.groupBy("customer_id", "taste").count(), "customer_id", F.col("count"), number)
+        buyers = lookup_join(purchases, tastes, "customer_id", keys_from=sampler)
+        sales = materialize(buyers.groupBy("product_id", "taste").count(), "taste_sales")
+        if number + 1 < passes:
+            sized = lookup_join(sales, sales.groupBy("taste").agg(F.sum("count").alias("size")), "taste")
+            shelves = _winners(sized, "product_id", F.col("count") / F.col("size") ** SIZE_PENALTY, number)
+            voters = lookup_join(purchases, shelves, "product_id", keys_from=sampler)
+    return tastes, sales
+
+
+def _winners(votes: DataFrame, voter: str, weight: Column, seed: int) -> DataFrame:
+    """The weightiest `taste` of each `voter`. Ties are drawn by a hash."""
+    strength = F.struct(weight, F.xxhash64(F.lit(seed), voter, "taste"))
+    return materialize(votes.groupBy(voter).agg(F.max_by("taste", strength).alias("taste")), "tastes")
 
 
-def _popular_products(bundles: DataFrame, owned: DataFrame, slots: int) -> DataFrame:
-    """Enough best-sellers to fill every customer's slots, whichever of them they already own."""
-    sales = materialize(owned.groupBy("product_id").count(), "product_sales")
-    ranked = ordered_groups(sales, [], [-F.col("count"), "product_id"]).row_number("popularity")
-    # A customer's bundles share out the ranks from 1 to their purchases plus the slots.
-    ranks = F.sequence(F.col("bundle") + 1, F.col("purchases") + slots, "bundles")
-    wanted = bundles.select("customer_id", F.explode(ranks).alias("popularity"))
-    return lookup_join(wanted, ranked.select("popularity", "product_id"), "popularity")
+def _best_sellers(wanted: DataFrame, sales: DataFrame, within: list[str]) -> DataFrame:
+    """The product at each wanted `place` of a ranking by sales."""
+    ranked = ordered_groups(sales, within, [-F.col("count"), "product_id"]).row_number("place")
+    spot = F.struct(*within, "place").alias("spot")
+    found = lookup_join(wanted.select("customer_id", spot), ranked.select(spot, "product_id"), "spot")
+    return found.select("customer_id", "product_id", "spot.place")

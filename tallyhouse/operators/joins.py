@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import SAMPLED_ROWS_PER_SLICE, fits_broadcast, slice_sample
+from tallyhouse.operators.sizing import SAMPLED_ROWS_PER_SLICE, Sampler, fits_broadcast, slice_sample
 
 SALT = "_salt"
 SALT_COUNT = "_salt_count"
@@ -19,7 +19,7 @@ def lookup_join(
     key: str,
     how: str = "inner",
     *,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | Sampler | None = None,
 ) -> DataFrame:
     """Join `facts` to a table with few rows per `key`, overloading no task. The result is a plain join's.
 
@@ -27,7 +27,7 @@ def lookup_join(
     included, are spread over several salts, and only those keys' lookup rows are copied.
 
     Finding hot keys reads the key column ahead of the join. Where `facts` is costly to compute,
-    `keys_from` names a cheaper frame with the same keys.
+    `keys_from` names a cheaper frame with the same keys, or gives a sample of them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched copies of lookup rows")
@@ -45,8 +45,11 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str, *, keep_left:
     The rows of such a key are divided into shares, and each left row looks up every share.
     """
     keyed = right.where(F.isnotnull(key))
-    if fits_broadcast(right) or (hot := _fixed_hot_keys(keyed, key)) is None:
-        return lookup_join(left, right, key, "left" if keep_left else "inner")
+    how = "left" if keep_left else "inner"
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), key, how)
+    if (hot := _fixed_hot_keys(keyed, key)) is None:
+        return lookup_join(left, right, key, how)
     share = F.struct(key, SALT)
     matched = lookup_join(
         copy_to_salts(left, hot, key).withColumn("_share", share).drop(SALT),
@@ -66,13 +69,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def hot_keys(rows: DataFrame | Sampler, key: str) -> DataFrame:
     """The keys that fill at least two slices, each with one salt per slice.
 
     There are at most half as many such keys as slices, so the result is safe to broadcast.
     """
     salt_count = F.floor(F.count("*") / SAMPLED_ROWS_PER_SLICE).alias(SALT_COUNT)
-    return slice_sample(rows.select(key)).groupBy(key).agg(salt_count).where(F.col(SALT_COUNT) > 1)
+    sample = slice_sample(rows.select(key)) if isinstance(rows, DataFrame) else rows()
+    return sample.groupBy(key).agg(salt_count).where(F.col(SALT_COUNT) > 1)
 
 
 def salt_rows(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
@@ -88,7 +92,8 @@ def copy_to_salts(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(hot), key, "left").withColumn(SALT, F.explode(salts)).drop(SALT_COUNT)
 
 
-def _fixed_hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+def _fixed_hot_keys(rows: DataFrame | Sampler, key: str) -> DataFrame | None:
     """The hot keys, if there are any, collected so that both sides of a join see the same ones."""
-    hot = hot_keys(rows, key).toArrow()
-    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+    hot = hot_keys(rows, key)
+    collected = hot.toArrow()
+    return hot.sparkSession.createDataFrame(collected) if collected.num_rows else None

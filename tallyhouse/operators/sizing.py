@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+# Gives a `slice_sample`.
+Sampler = Callable[[], DataFrame]
 
 # A slice is the unit in which large groups are cut up: a fraction of an average shuffle partition.
 SLICES_PER_PARTITION = 4
@@ -12,6 +19,9 @@ SAMPLED_ROWS_PER_SLICE = 40
 # By default, adaptive execution merges shuffle partitions until they have this size.
 SMALLEST_TASK_BYTES = 2**20
 
+# The broadcast threshold speaks of stored bytes. Unpacked, a broadcast may be this many times as large.
+UNPACKED_ALLOWANCE = 8
+
 
 def slice_sample(rows: DataFrame) -> DataFrame:
     """A random sample in which every `SAMPLED_ROWS_PER_SLICE` rows stand for one slice.
@@ -23,13 +33,25 @@ def slice_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(wanted / max(rows.count(), wanted), seed=0)
 
 
+def shared_sampler(rows: DataFrame) -> Sampler:
+    """Draws a `slice_sample` on first use and keeps it, so that several joins and sorts read `rows` once."""
+    return cache(lambda: rows.sparkSession.createDataFrame(slice_sample(rows).toArrow(), rows.schema))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all that `rows` reads is within `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether `rows` reads no more than `spark.sql.autoBroadcastJoinThreshold`, and unpacks to a small table.
 
-    This bounds any frame that is no larger than its inputs. Spark's own estimate for a derived
-    frame multiplies sizes at each join, so it would never call a validated key set small.
+    Spark's own estimate for a derived frame multiplies sizes at each join, so it would never call a
+    validated key set small. Files can be compressed a hundredfold, so what they hold is measured.
     """
-    return input_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+    threshold = _sql_settings(rows).autoBroadcastJoinThreshold()
+    if input_bytes(rows) > threshold:
+        return False
+    if not rows.inputFiles():
+        return True
+    width = " + ".join(_unpacked_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    [(unpacked,)] = rows.coalesce(1).selectExpr(f"zeroifnull(sum({width}))").collect()
+    return unpacked <= UNPACKED_ALLOWANCE * threshold
 
 
 def fits_one_task(rows: DataFrame) -> bool:
@@ -45,17 +67,24 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def bytes_per_task(rows: DataFrame) -> int:
-    """One task's fair share of what `rows` reads."""
-    return max(input_bytes(rows) // shuffle_partitions(rows), _sql_settings(rows).filesMaxPartitionBytes())
-
-
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the tables that `rows` reads. Sources of unknown size count as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
+def _unpacked_bytes(value: str, data_type: DataType) -> str:
+    """SQL for about the size of a value in a row."""
+    if isinstance(data_type, StructType):
+        return " + ".join(_unpacked_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        each = _unpacked_bytes("item", data_type.elementType)
+        return f"8L + zeroifnull(aggregate({value}, 0L, (so_far, item) -> so_far + {each}))"
+    if isinstance(data_type, (StringType, BinaryType, MapType)):
+        return f"8L + zeroifnull(octet_length(string({value})))"
+    return "8L"
+
+
 def _sql_settings(rows: DataFrame):
     """The session's settings as typed values. Its public `conf` gives sizes as text like '10MB'."""
     return rows.sparkSession._jconf

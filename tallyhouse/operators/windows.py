@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import hot_keys, null_safe_join
-from tallyhouse.operators.sizing import SAMPLED_ROWS_PER_SLICE, fits_one_task, slice_sample
+from tallyhouse.operators.sizing import SAMPLED_ROWS_PER_SLICE, Sampler, fits_one_task, slice_sample
 from tallyhouse.scratch import materialize
 
 # Both rise with the sort order and are unique across the groups that are cut. Even bands lie between
@@ -36,24 +36,27 @@ def descending(column: str, *, nulls_first: bool = False) -> list[Column]:
     return [-value] if nulls_first else [value.isNull(), -value]
 
 
-def ordered_groups(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
+def ordered_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], sampler: Sampler | None = None
+) -> OrderedGroups:
     """Prepare `rows` for window functions partitioned by `group` and sorted by `order`.
 
     Null is a group like any other, and an empty `group` means the whole table. Sort keys ascend
     with null first; see `descending`. The keys are read ahead of the shuffle, so `rows` should be
-    a stored table or cheap to compute.
+    a stored table or cheap to compute, unless a `sampler` gives the columns that they are made from.
     """
     names = [key if isinstance(key, str) else f"_sort_{number}" for number, key in enumerate(order)]
-    rows = rows.select("*", *(key.alias(name) for name, key in zip(names, order) if isinstance(key, Column)))
-    group, order = list(group), names
+    keys = [key.alias(name) for name, key in zip(names, order) if isinstance(key, Column)]
     if not group:
         # Always 0. A literal would be folded away and leave the joins below without a key.
-        rows = rows.withColumn("_whole_table", F.pmod(F.hash(*order), F.lit(1)))
-        group = ["_whole_table"]
+        keys.append(F.pmod(F.hash(*order), F.lit(1)).alias("_whole_table"))
+    rows, group, order = rows.select("*", *keys), list(group) or ["_whole_table"], names
 
-    if fits_one_task(rows) or (cuts := _find_cuts(rows, group, order)).num_rows == 0:
-        return OrderedGroups(rows, group, order, is_cut=False)
-    return OrderedGroups(_assign_slices(rows, group, order, cuts), group, order, is_cut=True)
+    if not fits_one_task(rows):
+        sample = sampler().select("*", *keys) if sampler else slice_sample(rows.select(*group, *order))
+        if (cuts := _find_cuts(sample, group, order)).num_rows:
+            return OrderedGroups(_assign_slices(rows, group, order, cuts), group, order, is_cut=True)
+    return OrderedGroups(rows, group, order, is_cut=False)
 
 
 @dataclass(frozen=True)
@@ -152,7 +155,7 @@ class OrderedGroups:
         return self._across(unit).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _find_cuts(rows: DataFrame, group: list[str], order: list[str]) -> pa.Table:
+def _find_cuts(sample: DataFrame, group: list[str], order: list[str]) -> pa.Table:
     """The sorted cut points of each large group: no more in all than there are slices.
 
     They are collected so that every later use sees the same ones. A sort value that fills several
@@ -161,8 +164,7 @@ def _find_cuts(rows: DataFrame, group: list[str], order: list[str]) -> pa.Table:
     step = SAMPLED_ROWS_PER_SLICE
     sampled = F.sort_array(F.collect_list(F.struct(*order)))
     return (
-        slice_sample(rows.select(*group, *order))
-        .groupBy(*group)
+        sample.groupBy(*group)
         .agg(F.filter(sampled, lambda _, index: index % step == step - 1).alias("_cuts"))
         .where(F.size("_cuts") > 0)
         .withColumn("_repeats", F.expr("size(filter(_cuts, (cut, i) -> cut = get(_cuts, i + 1)))"))

@@ -33,6 +33,12 @@ def test_categories_beat_the_most_common_label(spark, shop_data):
     assert rows.confidence.between(0, 1).all()
 
 
+def test_thousands_of_categories_are_all_learned(spark):
+    rows = [(n, str(n), f"brand{n // 5 % 90} kind{n // 5} model{n}", f"shelf {n // 5}", str(2 ** (n // 5 % 25))) for n in range(20_000)]
+    tested = suggest_categories(table(spark, "products_raw", rows)).where("row_use = 'test'")
+    assert tested.where("category = predicted_category").count() > 0.99 * 4000
+
+
 @pytest.mark.parametrize(("label", "suggestion"), [("Home", ("Home", 1.0)), (" ", (None, None))])
 def test_categories_from_one_label_or_none(spark, label, suggestion):
     raw = table(spark, "products_raw", [(1, "1", "Mug", label, "5"), (2, "2", None, "NA", "free")])

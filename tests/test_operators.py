@@ -11,6 +11,7 @@ from tallyhouse.operators.merge import differences, upsert
 from tallyhouse.operators.nested import flatten_structs
 from tallyhouse.operators.selection import first_per_key, last_per_key, top_ranks
 from tallyhouse.operators.sizing import fits_broadcast
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import literal_table
 from tests.support import assert_rows, rows_of
 
@@ -52,6 +53,12 @@ def test_only_inputs_known_to_be_small_are_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9).where("id < 5"))
 
 
+@pytest.mark.parametrize("value", ["repeat('x', 20000)", "array(struct(repeat('x', 20000)))"])
+def test_a_small_file_of_much_text_is_not_broadcast(spark, value):
+    stored = materialize(spark.range(5000).selectExpr("id", f"{value} AS value"), "compressible")
+    assert fits_broadcast(stored.select("id")) and not fits_broadcast(stored)
+
+
 def test_first_and_last_take_whole_rows(spark):
     rows = [("a", None, "x"), ("a", 2, None), (None, 1, "y"), (None, 3, "z")]
     rows = literal_table(spark, rows, "k string, at int, v string")
