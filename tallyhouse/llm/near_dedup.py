@@ -1,11 +1,15 @@
 """Near-duplicate classes by weighted Jaccard similarity: BagMinHash bands propose, multiset overlap decides.
 
-Documents with the same bag of shingles are one node. Nodes that agree in a band share a *bucket*. A
-bucket's pairs are never listed. Its members are compared with a few *pivots*, which then leave it, and
-it is closed once all who remain are in one class. Between rounds, an exact bound removes the members
-that have too many shingles of their own to be similar to any other class. So a large group of near
-copies and a bucket filled by common boilerplate both cost time in proportion to their size, and every
-pair in a bucket ends up compared, connected, or proven dissimilar.
+Documents with the same bag of shingles are one node. Nodes that agree in a band share a *bucket*, whose
+pairs are never listed:
+
+1. Every member is compared with the bucket's most central one, its *pivot*. That connects groups of near
+   copies, however large, and settles each bucket whose other members are then in one class.
+2. In the remaining buckets, the shingles that no other class has are counted. They limit how heavy a
+   node's partner can be, which proves that members who share only boilerplate have no partner.
+3. The borderline members that are left are compared exactly with the rest, in blocks of bounded size.
+
+So every pair in a bucket ends up compared, connected, or proven dissimilar.
 """
 
 from __future__ import annotations
@@ -39,10 +43,10 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.scratch import materialize
 
-# Each round takes this many times the pivots of the one before, up to the most that Spark can rank
-# in every task ahead of a shuffle.
-PIVOT_GROWTH = 8
-MAX_PIVOTS = 512
+# The shingles in one block of the last step. A node counts as at least so many, which bounds the nodes.
+BLOCK_WEIGHT = 2**18
+LEAST_WEIGHT = 2**8
+MATRIX_COLUMNS = 2**11
 SHARD_BYTES = 8 * 2**20
 # Keeps a similarity of exactly the threshold from failing by rounding.
 TOLERANCE = 1e-12
@@ -57,8 +61,13 @@ class Similarity:
     bands: int = 25
     band_slots: int = 5
 
-    def reached(self, overlap: Column, weight: Column, other_weight: Column) -> Column:
-        return overlap >= (self.threshold - TOLERANCE) * (weight + other_weight - overlap)
+    def reached[Values: (Column, np.ndarray)](self, overlap: Values, weight: Values, other_weight: Values) -> Values:
+        threshold = self.threshold - TOLERANCE
+        return overlap * (1 + threshold) >= threshold * (weight + other_weight)
+
+    def heaviest_partner(self, overlap: Column, weight: Column) -> Column:
+        """The greatest `other_weight` for which the threshold is reached."""
+        return F.floor(overlap / (self.threshold - TOLERANCE)) + overlap - weight
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -75,9 +84,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     alike = [F.first(name).alias(name) for name in ("weight", "bands")]
     nodes = materialize(named.groupBy("bag").agg(F.min("doc_id").alias("node"), *alike), "nodes")
     copies = lookup_join(named.select("bag", "doc_id"), nodes.select("bag", "node"), "bag")
+    copies = materialize(copies.where("node != doc_id").select("node", "doc_id"), "copies")
 
-    links = _find_links(nodes, texts, similarity).union(copies.select("node", "doc_id"))
-    classes = _classes(links).select(F.col("node").alias("doc_id"), "class_id")
+    classes = _find_classes(nodes, copies, texts, similarity).select(F.col("node").alias("doc_id"), "class_id")
     class_id = F.coalesce("class_id", "doc_id")
     return lookup_join(sketches.select("doc_id"), classes, "doc_id", "left").select(
         "doc_id", class_id.alias("class_id"), class_id.eqNullSafe(F.col("doc_id")).alias("kept")
@@ -147,86 +156,128 @@ def _numbered_shingles(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(number, "node bigint, shingles array<bigint>")
 
 
-def _find_links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough similar pairs of nodes to connect every similar pair that shares a bucket."""
-    banded = nodes.select(F.explode("bands").alias("bucket"), "node", "weight")
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    shared = materialize(buckets.where("pivot < last").drop("last"), "buckets")
-    members = materialize(lookup_join(banded, shared, "bucket"), "members")
+def _find_classes(nodes: DataFrame, links: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `_classes` of the known `links` together with every similar pair of nodes that shares a bucket."""
+    members = _bucket_members(nodes)
     involved = texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
     bags = materialize(_numbered_shingles(involved, similarity.shingle_words), "bags")
-
     members = members.where("node != pivot")
-    links = _verify(members, bags, similarity)
-    n_pivots, linked_more = 1, True
-    while True:
-        if linked_more:
-            members = _with_classes(members.select("bucket", "node", "weight"), _classes(links))
-        members = _open_buckets(members)
-        if not members.isEmpty():
-            members = _open_buckets(_drop_hopeless(members, bags, similarity))
-        if members.isEmpty():
-            return links
-
-        # Small classes go first, since a bucket closes when only its largest class is left.
-        n_pivots = min(n_pivots * PIVOT_GROWTH, MAX_PIVOTS)
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("class_size", "own_weight", "node"))
-        pivots = members.withColumn("turn", turn).where(F.col("turn") <= n_pivots)
-        listed = F.collect_list(F.struct("node", "class_id")).alias("pivots")
-        faced = lookup_join(members, materialize(pivots.groupBy("bucket").agg(listed), "pivots"), "bucket")
-        strangers = F.filter("pivots", lambda pivot: pivot.class_id != F.col("class_id"))
-        found = _verify(faced.select("node", F.explode(strangers.node).alias("pivot")), bags, similarity)
-        members = faced.where(~F.array_contains("pivots.node", F.col("node"))).drop("pivots", "own_weight")
-        links, linked_more = links.union(found), not found.isEmpty()
+    links = links.union(_verify(members, bags, similarity))
+    classes = _classes(links)
+
+    unsettled = _unsettled_members(members, classes)
+    if unsettled.isEmpty():
+        return classes
+    found = _compare_in_blocks(_with_possible_partner(unsettled, bags, similarity), bags, similarity)
+    return classes if found.isEmpty() else _classes(links.union(found))
+
+
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """The `node`, `weight` and `pivot` of each `bucket` with several members.
+
+    The pivot is the member with the most company in all its buckets, as it is similar to the most others.
+    """
+    banded = nodes.select(F.explode("bands").alias("bucket"), "node", "weight")
+    sizes = materialize(banded.groupBy("bucket").count().where("count > 1"), "buckets")
+    members = materialize(lookup_join(banded, sizes, "bucket"), "members")
+    company = members.groupBy("node").agg(F.sum("count").alias("company"))
+    pivots = members.join(company, "node").groupBy("bucket").agg(F.expr("max_by(node, (company, node)) AS pivot"))
+    return materialize(lookup_join(members.drop("count"), pivots, "bucket"), "members")
 
 
 def _verify(candidates: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of `node` and `pivot` whose bags overlap enough."""
     pairs = materialize(candidates.select("node", "pivot").distinct(), "candidates")
-    with_one = lookup_join(pairs, bags, "node")
-    with_both = lookup_join(with_one, bags.toDF("pivot", "others"), "pivot", keys_from=pairs)
+    # A node meets a bounded number of pivots, but a pivot may meet a third of all nodes.
+    with_both = lookup_join(pairs.join(bags, "node"), bags.toDF("pivot", "others"), "pivot", keys_from=pairs)
     overlap = F.size(F.array_intersect("shingles", "others"))
     similar = with_both.where(similarity.reached(overlap, F.size("shingles"), F.size("others")))
     return materialize(similar.select("node", "pivot"), "links")
 
 
 def _classes(links: DataFrame) -> DataFrame:
-    """Each linked `node` with the least node, `class_id`, and the `class_size` of its component."""
+    """Each linked `node` with its `class_id`: the least node of its component."""
     components = connected_components(links)
-    summary = [F.min("node").alias("class_id"), F.count("*").alias("class_size")]
-    classes = lookup_join(components, components.groupBy("component").agg(*summary), "component")
-    return materialize(classes.drop("component"), "classes")
+    least = components.groupBy("component").agg(F.min("node").alias("class_id"))
+    return materialize(lookup_join(components, least, "component").drop("component"), "classes")
 
 
-def _with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
-    alone = {"class_id": F.coalesce("class_id", "node"), "class_size": F.coalesce("class_size", F.lit(1))}
-    return materialize(members.join(classes, "node", "left").withColumns(alone), "members")
+def _unsettled_members(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members, with their classes, of the buckets that hold several. From here on, one pivot's buckets are one."""
+    members = members.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
+    members = materialize(members, "members")
+    mixed = members.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("mixed"))
+    unsettled = lookup_join(members, mixed.where("mixed"), "bucket", "left_semi")
+    return materialize(unsettled.drop("bucket").distinct(), "unsettled")
+
+
+def _with_possible_partner(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that would be similar to another, if each shared all but its own shingles."""
+    own = _own_weights(members.select("node", "class_id", "weight").distinct(), bags)
+    heaviest = similarity.heaviest_partner(F.col("weight") - F.col("own_weight"), F.col("weight"))
+    members = materialize(members.join(own.groupBy("node").agg(F.max(heaviest).alias("heaviest")), "node"), "weighed")
+
+    # If any member suits a node, so does one that no lighter member outdoes in the partners that it allows.
+    lighter = Window.partitionBy("pivot").orderBy("weight").rowsBetween(Window.unboundedPreceding, -1)
+    offers = (
+        members.groupBy("pivot", "weight")
+        .agg(F.max("heaviest").alias("heaviest"))
+        .withColumn("outdone", F.max("heaviest").over(lighter) >= F.col("heaviest"))
+        .where("outdone IS NOT TRUE")
+        .groupBy("pivot")
+        .agg(F.collect_list(F.struct("weight", "heaviest")).alias("offers"))
+    )
+    suited = F.expr("exists(offers, offer -> offer.weight <= heaviest AND weight <= offer.heaviest)")
+    return materialize(lookup_join(members, offers, "pivot").where(suited).drop("offers"), "borderline")
 
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that still hold more than one class."""
-    mixed = members.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("mixed"))
-    return materialize(lookup_join(members, mixed.where("mixed"), "bucket", "left_semi"), "members")
+def _compare_in_blocks(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of classes to link, from comparing all members with those outside their largest class."""
+    load = F.sum(F.greatest("weight", F.lit(LEAST_WEIGHT))).alias("load")
+    plans = members.groupBy("pivot", "class_id").agg(load).groupBy("pivot").agg(
+        F.expr("max_by(class_id, (load, class_id)) AS largest"),
+        F.ceil((F.sum("load") - F.max("load")) / BLOCK_WEIGHT).alias("n_left"),
+        F.ceil(F.sum("load") / BLOCK_WEIGHT).alias("n_right"),
+    )
+    placed = lookup_join(members, plans.where("n_left > 0"), "pivot").join(bags, "node")
+    on_right = "transform(sequence(0, n_left - 1), i -> (i, pmod(xxhash64(node), n_right) AS j, false AS is_left))"
+    on_left = "transform(sequence(0, n_right - 1), j -> (pmod(xxhash64(node), n_left) AS i, j, true AS is_left))"
+    sides = f"inline(IF(class_id = largest, {on_right}, concat({on_left}, {on_right})))"
 
+    def compare(rows):
+        left, right = rows.filter(rows["is_left"]), rows.filter(pc.invert(rows["is_left"]))
+        bags = [side["shingles"].combine_chunks() for side in (left, right)]
+        weights, other_weights = (pc.list_value_length(side).to_numpy() for side in bags)
+        ones, others = np.nonzero(similarity.reached(_overlaps(*bags), weights[:, None], other_weights))
+        links = pa.table({"node": left["class_id"].take(ones), "other": right["class_id"].take(others)})
+        return links.filter(pc.field("node") != pc.field("other")).group_by(links.schema.names).aggregate([])
 
-def _drop_hopeless(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add `own_weight`, and keep the members that could be similar to another class in their bucket.
+    blocks = placed.selectExpr("pivot", "class_id", "shingles", sides).groupBy("pivot", "i", "j")
+    return materialize(blocks.applyInArrow(compare, "node bigint, other bigint"), "links")
 
-    At best a member shares all but its own weight, with the partner who has the least of its own.
-    """
-    nodes = members.select("node", "class_id", "weight").distinct()
-    weighed = materialize(members.join(_own_weights(nodes, bags), "node"), "members")
-    least = weighed.groupBy("bucket").agg(F.min("own_weight").alias("least_own"))
-    overlap = F.col("weight") - F.col("own_weight")
-    hopeful = similarity.reached(overlap, F.col("weight"), overlap + F.col("least_own"))
-    return materialize(lookup_join(weighed, least, "bucket").where(hopeful).drop("least_own"), "members")
+
+def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """How many elements each set on the left shares with each on the right, as a product of 0/1 matrices."""
+    common = np.intersect1d(left.flatten().to_numpy(), right.flatten().to_numpy())
+
+    def matrices(sets):
+        columns = pc.index_in(sets.flatten(), pa.array(common)).fill_null(-1).to_numpy()
+        rows = owners_of(pc.list_value_length(sets).to_numpy())
+        for first in range(0, len(common), MATRIX_COLUMNS):
+            held = np.flatnonzero((columns >= first) & (columns < first + MATRIX_COLUMNS))
+            matrix = np.zeros((len(sets), min(len(common) - first, MATRIX_COLUMNS)), np.float32)
+            matrix[rows[held], columns[held] - first] = 1
+            yield matrix
+
+    products = (one @ other.T for one, other in zip(matrices(left), matrices(right)))
+    return sum(products, np.zeros((len(left), len(right))))
 
 
 def _own_weights(nodes: DataFrame, bags: DataFrame) -> DataFrame:
-    """For each node, how many of its shingles no other class among `nodes` has. It may err downward."""
+    """Add `own_weight`: how many of a node's shingles no other class among `nodes` has. It may err downward."""
     n_shards = shards_for(nodes, F.col("weight") * 8, SHARD_BYTES)
-    shard = F.pmod(F.xxhash64("node"), F.lit(n_shards)).alias("shard")
-    shards = nodes.join(bags, "node").select(shard, "node", "class_id", "shingles").groupBy("shard")
+    shard = F.pmod(F.xxhash64("node"), F.lit(n_shards))
+    shards, columns = nodes.join(bags, "node").withColumn("shard", shard).groupBy("shard"), nodes.columns
 
     def unnest(rows):
         lists = rows["shingles"].combine_chunks()
@@ -246,10 +297,9 @@ def _own_weights(nodes: DataFrame, bags: DataFrame) -> DataFrame:
     def weigh(rows, replies):
         _, places, holders = unnest(rows)
         own = np.bincount(holders, answers(replies)[places], len(rows)).astype(np.int64)
-        return pa.table({"node": rows["node"], "own_weight": own})
+        return rows.select(columns).append_column("own_weight", [own])
 
     # The greatest class is kept complemented, so that a minimum combines both extremes.
     extremes_type = np.dtype([("least", np.int64), ("greatest", np.int64)])
     replies = census(shards, describe, judge, extremes_type, n_shards)
-    weights = shards.cogroup(replies.groupBy("shard")).applyInArrow(weigh, "node bigint, own_weight bigint")
-    return weights.groupBy("node").agg(F.min("own_weight").alias("own_weight"))
+    return shards.cogroup(replies.groupBy("shard")).applyInArrow(weigh, f"{nodes.schema.toDDL()}, own_weight bigint")

@@ -78,7 +78,9 @@ def test_repeats_count_and_the_threshold_itself_is_enough(spark):
     assert_rows(near_duplicates(documents(spark, rows)), expected)
 
 
-def test_no_link_is_lost_in_buckets_whose_members_are_only_partly_alike(spark):
+def test_no_link_is_lost_in_buckets_whose_members_are_only_partly_alike(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 2000)
+    monkeypatch.setattr(near_dedup, "MATRIX_COLUMNS", 64)
     texts = [prose(1, 200)]
     for step in range(40):
         texts.append(edited(texts[-1], 3, step))
