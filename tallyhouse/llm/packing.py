@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import chunks
 from tallyhouse.llm.corpus import document_id, text_rows
-from tallyhouse.llm.tokenizer import ENCODE_BYTES, Encoder, load_tokenizer
+from tallyhouse.llm.tokenizer import ENCODE_BYTES, load_tokenizer, worker_encoder
 from tallyhouse.operators.windows import ordered_groups
 from tallyhouse.scratch import materialize
 
@@ -28,7 +28,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path)
 
     def count(batches):
-        encoder = Encoder(tokenizer.value)
+        encoder = worker_encoder(tokenizer)
         for batch in chunks(batches, ENCODE_BYTES):
             offsets = encoder.encode(batch["text"])[1]
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets) + 1})

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import chunks, list_column
 from tallyhouse.llm.corpus import text_rows
-from tallyhouse.llm.tokenizer import ENCODE_BYTES, Encoder, load_tokenizer
+from tallyhouse.llm.tokenizer import ENCODE_BYTES, load_tokenizer, worker_encoder
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.windows import ordered_groups
 from tallyhouse.scratch import materialize
@@ -74,7 +74,7 @@ def write_tokens(
     tokenizer = load_tokenizer(spark, tokenizer_path)
 
     def encode(batches):
-        encoder, shard, written = Encoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, shard, written = worker_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in chunks(batches, ENCODE_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))

@@ -1,14 +1,18 @@
 """Encoding texts with a `tokenizers` vocabulary file, asking the library once per distinct word.
 
-A byte-level tokenizer never joins a visible character to the white space after it. A text can therefore
-be cut at those places, and the ids of its pieces are the ids of the whole. Pieces repeat a great deal,
-so their ids are remembered and copied in bulk. Any other kind of tokenizer is given whole texts.
+A byte-level tokenizer never joins a visible character to the white space after it, nor a letter to the
+punctuation after it. A text can therefore be cut at those places, and the ids of its pieces are the ids
+of the whole. Pieces repeat a great deal, so their ids are remembered and copied in bulk. Any other kind
+of tokenizer is given whole texts.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
+import string
 from itertools import chain
 
 import numpy as np
@@ -18,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, text_cuts
+from tallyhouse.llm.arrays import binary_column, flat_bytes, offsets_of, text_cuts
 from tallyhouse.llm.words import character_mask
 from tallyhouse.sources.files import SharedPath
 
@@ -27,37 +31,55 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How much text to give `Encoder.encode` at once: every call hashes the remembered pieces again.
 ENCODE_BYTES = 8 * 2**20
-# How much the library is given at once: it keeps over a hundred bytes for each token.
-LIBRARY_BYTES = 2**13
 MAX_REMEMBERED_BYTES = 32 * 2**20
 
+# Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
+LETTER = re.compile("[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]")
+WORD = f"^ ?{LETTER.pattern}+$"
 
-def load_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
+# A byte-level vocabulary spells these bytes with the code points from 256 on, and all others as Latin-1.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+SPELLING = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
+
+def load_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[dict]:
     """Send a tokenizer file to the executors. By default it is `DEFAULT_FILE` in $TOKENIZER_DIR."""
     path = path or f"file://{os.path.abspath(os.environ[FOLDER_VARIABLE])}/{DEFAULT_FILE}"
-    return spark.sparkContext.broadcast(SharedPath(spark, path).read_bytes().decode())
+    return spark.sparkContext.broadcast({"definition": SharedPath(spark, path).read_bytes().decode()})
+
+
+def worker_encoder(tokenizer: Broadcast[dict]) -> Encoder:
+    """The encoder kept with this worker's copy of the broadcast, so that later tasks find its words known."""
+    if "encoder" not in tokenizer.value:
+        tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
+    return tokenizer.value["encoder"]
 
 
 class Encoder:
-    """One task's tokenizer. It neither truncates nor pads, and adds no special tokens."""
+    """A tokenizer that neither truncates nor pads, and adds no special tokens."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_piece = _splits_before_white_space(json.loads(definition))
+        settings = json.loads(definition)
+        self._by_piece = _can_be_cut(settings)
+        reserved = "".join(token["content"] for token in settings["added_tokens"])
+        self._is_punctuation = bytes(chr(byte) in set(string.punctuation) - set(reserved) for byte in range(256))
         self._pieces = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, end to end, and the texts' offsets among them."""
         if not self._by_piece:
-            lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+            lists = [self._text_ids(text) for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(lists), np.int32), offsets_of([len(ids) for ids in lists])
 
         data, offsets = flat_bytes(texts)
+        is_punctuation = np.frombuffer(data.tobytes().translate(self._is_punctuation), bool)
         cuts = np.zeros(len(data) + 1, bool)
         cuts[1:-1] = ((data == ord(" ")) | (data == ord("\n")))[1:] & ~character_mask(data, str.isspace)[:-1]
+        cuts[1:-1] |= is_punctuation[1:] & character_mask(data, lambda character: bool(LETTER.match(character)))[:-1]
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         pieces = binary_column(data, bounds).dictionary_encode()
@@ -70,25 +92,34 @@ class Encoder:
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._pieces) + np.arange(len(unseen))
         new = pieces.take(unseen)
-        asked = (self._ask_library(new[first:end]) for first, end in text_cuts(new, LIBRARY_BYTES))
+        asked = (self._ask_library(new[first:end]) for first, end in text_cuts(new))
         ids = pa.concat_arrays([self._ids, *asked])
         if self._pieces.nbytes + self._ids.nbytes < MAX_REMEMBERED_BYTES:
             self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
         return ids.take(places)
 
     def _ask_library(self, pieces: pa.Array) -> pa.Array:
-        words = pieces.cast(pa.string()).to_pylist()
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return list_column(np.array(encoding.ids, np.int32), offsets_of(counts))
-
-
-def _splits_before_white_space(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, with no step that looks across such a cut."""
+        """A plain word needs no splitting, and goes straight to the tokenizer's model."""
+        merge = self._tokenizer.model.tokenize
+        is_word = pc.match_substring_regex(pieces.cast(pa.string()), WORD).to_pylist()
+        lists = [
+            [token.id for token in merge(codecs.charmap_decode(piece, "strict", SPELLING)[0])]
+            if plain
+            else self._text_ids(piece.decode())
+            for piece, plain in zip(pieces.to_pylist(), is_word)
+        ]
+        return pa.array(lists, self._ids.type)
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _can_be_cut(definition: dict) -> bool:
+    """Whether this is a plain byte-level tokenizer, with no added token that spans a cut or hides in a word."""
     splitter = definition.get("pre_tokenizer") or {}
     reaches_across = any(
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
-        for token in definition.get("added_tokens", [])
+        token["lstrip"] or token["rstrip"] or token["content"].isalpha() or re.search(r"\s", token["content"])
+        for token in definition["added_tokens"]
     )
     return (
         splitter.get("type") == "ByteLevel"

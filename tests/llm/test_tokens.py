@@ -19,7 +19,7 @@ from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 from tests.support import assert_rows, sample_data
 
 TRICKY = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", "　", "\x1c", "᠎", "​", "\0", "'s", "'", "a", "The"]
-TRICKY += ["é", "漢", "😀", "12", ".", "<|endoftext|>"]
+TRICKY += ["é", "漢", "😀", "12", ".", ",", "%%", "×", "ß", "í", "Жω", "<|endoftext|>"]
 
 
 def definition(name=DEFAULT_FILE):
