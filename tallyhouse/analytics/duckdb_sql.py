@@ -216,3 +216,19 @@ LINKED_CUSTOMER_ACCOUNTS = f"""
         SELECT id, id AS reached FROM new_customers WHERE id IS NOT NULL
         UNION SELECT reach.id, other FROM reach JOIN links ON links.id = reached)
     SELECT id, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY id"""
+
+RECEIVABLES_AGING = """
+    WITH owed AS (
+        SELECT * FROM shop_orders
+        WHERE order_date NOTNULL AND total_amount NOTNULL AND status IS DISTINCT FROM 'cancelled'),
+    balances AS (
+        SELECT month_end, month_end - order_date AS age, total_amount - coalesce(sum(amount), 0)::BIGINT AS balance
+        FROM (SELECT DISTINCT last_day(order_date) AS month_end FROM owed)
+        JOIN owed ON order_date <= month_end
+        LEFT JOIN shop_payments p ON p.order_id = owed.order_id AND payment_date <= month_end
+        GROUP BY month_end, owed.order_id, order_date, total_amount)
+    SELECT month_end,
+        CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90'
+            ELSE 'over 90' END AS age_band,
+        count(*) AS open_orders, sum(balance)::DECIMAL(20,2) AS open_amount
+    FROM balances WHERE balance >= 1 GROUP BY ALL"""

@@ -15,6 +15,8 @@ from tallyhouse.operators.windows import descending, ordered_groups
 from tallyhouse.schemas import MONEY_TOTAL
 from tallyhouse.scratch import materialize
 
+TOP_RANKS = 3
+
 
 def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every order of a known customer, with the customer's name."""
@@ -46,12 +48,16 @@ def customer_spending(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def spending_rank(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """All customers ranked by what they paid."""
-    spending = materialize(customer_spending(orders, payments), "spending")
+    return rank_spenders(materialize(customer_spending(orders, payments), "spending"))
+
+
+def rank_spenders(spending: DataFrame) -> DataFrame:
+    """`spending_rank` from a stored `customer_spending`."""
     ranked = ordered_groups(spending, [], descending("total_spent")).rank("rank_spending")
     return ranked.select("customer_id", "total_spent", "rank_spending")
 
 
-def top_ranked_spenders(orders: DataFrame, payments: DataFrame, k: int = 3) -> DataFrame:
+def top_ranked_spenders(orders: DataFrame, payments: DataFrame, k: int = TOP_RANKS) -> DataFrame:
     """The customers ranked in the top `k` by what they paid, with ties kept."""
     return top_ranks(customer_spending(orders, payments), [], "total_spent", k, "rank_spending")
 

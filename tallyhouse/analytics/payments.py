@@ -16,6 +16,7 @@ from tallyhouse.operators.windows import descending, ordered_groups
 from tallyhouse.schemas import MONEY_TOTAL
 from tallyhouse.scratch import materialize
 
+THRESHOLD = 200
 NAMES = ["name__firstname", "name__lastname"]
 HISTORY = ["customer_id", "payment_id", "amount"]
 
@@ -63,7 +64,7 @@ def customer_total_paid(users: DataFrame, payments: DataFrame) -> DataFrame:
     return totals.select(*NAMES, "total_paid")
 
 
-def customers_over_threshold(users: DataFrame, payments: DataFrame, threshold: int = 200) -> DataFrame:
+def customers_over_threshold(users: DataFrame, payments: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """The users who paid strictly more than `threshold` in all."""
     return customer_total_paid(users, payments).where(F.col("total_paid") > threshold)
 

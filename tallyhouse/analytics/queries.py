@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import accounts, estimates, orders, payments, prices, sales
+from tallyhouse.analytics import accounts, estimates, orders, payments, prices, receivables, sales
 from tallyhouse.schemas import ANALYSIS_DATABASE
 from tallyhouse.scratch import output_path
 from tallyhouse.sources.csv_files import read_csv, write_csv
@@ -215,3 +215,8 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imported accounts grouped by shared emails and phones."""
     return accounts.linked_accounts(read_table(spark, data_dir, "new_customers"))
+
+
+def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was still owed at the end of each month, by the age of the unpaid orders."""
+    return receivables.receivables_aging(*read_tables(spark, data_dir, *_ORDERS_AND_PAYMENTS))

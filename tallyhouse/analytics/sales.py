@@ -49,6 +49,11 @@ def monthly_revenue_change(orders: DataFrame) -> DataFrame:
         .groupBy(month_key("order_date").alias("month"))
         .agg(money_sum("total_amount").alias("monthly_revenue"))
     )
+    return with_monthly_change(months)
+
+
+def with_monthly_change(months: DataFrame) -> DataFrame:
+    """Sort a table of `month` and `monthly_revenue`, and compare each row with the one before."""
     # This window spans one row per month, so the calendar bounds its size.
     previous = F.lag("monthly_revenue").over(Window.orderBy(month_order()))
     change = pct_change(F.col("monthly_revenue"), F.col("prev_month_revenue"))

@@ -12,20 +12,20 @@ from types import ModuleType
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.analytics import queries as analytics_queries
 from tallyhouse.feeds import queries as feed_queries
 from tallyhouse.feeds.carts import sparse_cart_rows
-from tallyhouse.feeds.pages import crawl
-from tallyhouse.feeds.products import ingest_product_feed
 from tallyhouse.feeds.users import flat_users
 from tallyhouse.functions.text import strip
 from tallyhouse.models import queries as model_queries
 from tallyhouse.plans import queries as job_queries
-from tallyhouse.plans.database_load import load_database, read_database
+from tallyhouse.plans.database_load import load_database
+from tallyhouse.plans.database_report import export_database_report
 from tallyhouse.plans.file_import import import_files
+from tallyhouse.plans.incremental_load import load_increment
 from tallyhouse.plans.merges import merge_customers, merge_orders
+from tallyhouse.plans.product_feed import run_product_feed
 from tallyhouse.plans.replay import replay_orphans
 from tallyhouse.plans.sales_report import export_sales_report
 from tallyhouse.plans.warehouse_load import load_warehouse, read_warehouse
@@ -69,39 +69,43 @@ def load(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
-def merge(spark: SparkSession, args: Namespace) -> None:
-    """Update and insert a delivery's customers or orders in the warehouse."""
+def merge(spark: SparkSession, args: Namespace) -> int:
+    """Update and insert a delivery's customers, its orders, or all of it, in the warehouse."""
     warehouse = TableStore(spark, args.warehouse)
+    if args.table == "all":
+        increment = load_increment(read_delivery(spark, args.delivery), warehouse, enforce=args.enforce)
+        increment.summary.show()
+        return int(not all(write.published for write in increment.writes.values()))
     if args.table == "customers":
-        merge_customers(read_delivered_table(spark, args.delivery, "customers"), warehouse)
+        customers = read_delivered_table(spark, args.delivery, "customers")
+        write = merge_customers(customers, warehouse, enforce=args.enforce)
     else:
-        merge_orders(read_delivery(spark, args.delivery), warehouse)
-    warehouse.read(args.table).groupBy("merge_action").count().show()
+        write = merge_orders(read_delivery(spark, args.delivery), warehouse, enforce=args.enforce)
+    if write.published:
+        warehouse.read(args.table).groupBy("merge_action").count().show()
+    return int(not write.published)
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Recover quarantined orders whose customer and product the warehouse now has."""
     warehouse = TableStore(spark, args.warehouse)
     replayed = replay_orphans(warehouse, warehouse.read_all(["customers", "products"]))
-    replayed.groupBy("old_reason", "new_reason").count().show(truncate=False)
+    replayed.rows.groupBy("old_reason", "new_reason").count().show(truncate=False)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write the sales report from a warehouse, or else from the database in DB_* variables."""
     if args.warehouse:
-        tables = read_warehouse(TableStore(spark, args.warehouse))
+        export_sales_report(read_warehouse(TableStore(spark, args.warehouse)), args.report_file)
     else:
-        tables = read_database(spark, Database.from_settings(os.environ))
-    export_sales_report(tables, args.report_file)
+        export_database_report(spark, Database.from_settings(os.environ), args.report_file)
 
 
 def fetch(spark: SparkSession, args: Namespace) -> None:
-    """Request the product feed's URLs, listed one per line, and append their products to a store."""
+    """Request the product feed's URLs, one per line, and append to a store, or else to the DB_* database."""
+    target = TableStore(spark, args.store) if args.store else Database.from_settings(os.environ)
     urls = spark.read.text(args.url_file).select(strip("value").alias("url")).where("url != ''")
-    store = TableStore(spark, args.store)
-    pages = crawl(urls.distinct().withColumn("feed", F.lit("products")), http_fetcher(), store)
-    ingest_product_feed(pages, store)
-    pages.groupBy("http_status").count().show()
+    print(f"The product table now has {run_product_feed(urls, http_fetcher(), target).count()} rows")
 
 
 def flatten(spark: SparkSession, args: Namespace) -> None:
@@ -116,7 +120,7 @@ def import_exports(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over a data folder and show its first rows."""
+    """Run a named query over a data folder or a store, and show its first rows."""
     function = named_queries()[args.name]
     writes = "output_dir" in inspect.signature(function).parameters
     rows = function(spark, args.data_dir, **({"output_dir": args.output_dir} if writes else {}))
@@ -152,11 +156,12 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--database", action="store_true", help="also load the DB_* database")
 
     options = command("merge", merge, "delivery", "warehouse")
-    options.add_argument("--table", choices=["customers", "orders"], default="orders")
+    options.add_argument("--table", choices=["customers", "orders", "all"], default="orders")
+    options.add_argument("--enforce", action="store_true", help="refuse a write that breaks a constraint")
 
     command("replay", replay, "warehouse")
     command("report", report, "report_file").add_argument("--warehouse")
-    command("fetch", fetch, "url_file", "store")
+    command("fetch", fetch, "url_file").add_argument("store", nargs="?")
     command("import", import_exports, "input_dir", "store")
 
     options = command("flatten", flatten, "json_path", "output_dir")
@@ -164,7 +169,7 @@ def build_parser() -> ArgumentParser:
 
     options = command("query", query)
     options.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    options.add_argument("data_dir")
+    options.add_argument("data_dir", help="a data folder, or a store that `load` or `import` filled")
     options.add_argument("--output-dir", help="keep the result, and whatever the query writes, here")
 
     options = command("follow", follow)
@@ -177,7 +182,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load was blocked, and 2 if the command failed."""
+    """Run one command. The exit status is 1 if a write was blocked, and 2 if the command failed."""
     args = build_parser().parse_args(argv)
     spark = build_session()
     spark.sparkContext.setLogLevel("WARN" if args.verbose else "FATAL")

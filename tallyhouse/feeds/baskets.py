@@ -17,7 +17,7 @@ from tallyhouse.scratch import materialize
 PAIR = ["product_a", "product_b"]
 
 # A basket with more products than this is a bulk basket, whose pairs are too many to simply list.
-BULK_BASKET = 64
+BULK_BASKET = 16
 
 
 def cart_baskets(pages: DataFrame) -> DataFrame:
@@ -28,19 +28,17 @@ def cart_baskets(pages: DataFrame) -> DataFrame:
 
 def product_pairs(baskets: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFrame:
     """The pairs that share at least two of the stored `baskets`, and their lift over chance."""
-    size = F.size("products").cast("bigint")
-    is_bulk = size > bulk_basket
-    bulk_work, work = F.when(is_bulk, size * size), F.sum(size * size)
-    # Probing costs two joins. It pays if bulk baskets are most of the work, or one would stall a task.
-    pays = (F.sum(bulk_work) > work / 2) | (F.max(bulk_work) > work / shuffle_partitions(baskets))
-    basket_count, probing_pays = baskets.agg(F.count("*"), pays).first()
-    if probing_pays:
-        counts = _count_pairs_by_probing(baskets.where(~is_bulk), baskets.where(is_bulk))
-    else:
-        counts = _pairs_in(baskets).groupBy(PAIR).agg(F.count("*").alias("pair_carts"))
+    basket_count = baskets.count()
+    items = baskets.select("cart_id", F.explode("products").alias("product"))
+    support = materialize(items.groupBy("product").count().where("count >= 2"), "support")
+    # A product that only one basket holds is in no such pair.
+    shared = lookup_join(items, support.select("product"), "product", "left_semi").groupBy("cart_id")
+    pruned = shared.agg(F.sort_array(F.collect_list("product")).alias("products")).where("size(products) > 1")
+    pruned = materialize(pruned, "pruned_baskets")
+    is_bulk = F.size("products") > bulk_basket
+    counts = _count_pairs_by_probing(pruned.where(~is_bulk), pruned.where(is_bulk))
     repeated = materialize(counts.where("pair_carts >= 2"), "pairs")
 
-    support = baskets.select(F.explode("products").alias("product")).groupBy("product").count()
     pairs = repeated
     for side in "ab":
         carts = support.toDF(f"product_{side}", f"carts_{side}")

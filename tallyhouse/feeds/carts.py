@@ -97,7 +97,12 @@ def check_cart_totals(pages: DataFrame) -> DataFrame:
 
 
 def sparse_cart_rows(pages: DataFrame) -> DataFrame:
-    """Every usable page in the sparse layout. An empty cart or page still gives one row.
+    """Every usable page in the sparse layout."""
+    return sparse_rows(usable_pages(pages, "carts"))
+
+
+def sparse_rows(documents: DataFrame) -> DataFrame:
+    """Parsed pages in the sparse layout. An empty cart or page still gives one row.
 
     Nothing is shuffled, so a page's rows stay together and in order.
     """
@@ -115,8 +120,7 @@ def sparse_cart_rows(pages: DataFrame) -> DataFrame:
 
     rows = F.flatten(F.transform(F.array_compact("document.carts"), rows_of))
     nested = (
-        usable_pages(pages, "carts")
-        .withColumns({name: F.col("document")[field] for name, field in PAGE_COLUMNS.items()})
+        documents.withColumns({name: F.col("document")[field] for name, field in PAGE_COLUMNS.items()})
         .select("page_id", F.posexplode_outer(rows).alias("index", "carts"), *PAGE_COLUMNS)
         .withColumn("row_no", F.zeroifnull("index").cast("bigint") + 1)
         .withColumns({name: F.when(F.col("row_no") == 1, F.col(name)) for name in PAGE_COLUMNS})

@@ -168,3 +168,26 @@ CART_FREQUENT_PRODUCT_SETS = f"""
     SELECT array_to_string(products, ',') AS product_ids, len(products)::INT AS set_size,
         len(carts) AS cart_count, len(carts) / (SELECT n FROM baskets) AS support
     FROM frequent"""
+
+CART_SALES_MART = f"""
+    WITH exported AS (
+        SELECT *, max(CASE WHEN carts__id NOTNULL THEN line_no END)
+            OVER (PARTITION BY file_name ORDER BY line_no) AS cart_start
+        FROM orders_new),
+    last_starts AS (
+        SELECT line_no AS cart_start, carts__id AS cart_id, carts__userid AS user_id FROM orders_new
+        ANTI JOIN {_records("carts")} ON carts__id = (r->>'id')::BIGINT
+        WHERE carts__id NOTNULL QUALIFY line_no = max(line_no) OVER (PARTITION BY carts__id)),
+    lines AS (
+        SELECT cart_id, user_id, product_id, price, quantity, discounted_total FROM ({CART_LINES})
+        UNION ALL
+        SELECT cart_id, user_id, carts__products__id, {cents("carts__products__price", 20)},
+            carts__products__quantity, {cents("carts__products__discountedtotal", 20)}
+        FROM exported JOIN last_starts USING (cart_start))
+    SELECT category, (SELECT min(address__city) FROM new_customers WHERE id = user_id) AS city,
+        count(DISTINCT cart_id) AS carts, count(DISTINCT user_id) AS buyers,
+        coalesce(sum(quantity), 0)::BIGINT AS units,
+        coalesce(sum(lines.price * quantity), 0)::DECIMAL(20,2) AS gross_revenue,
+        coalesce(sum(discounted_total), 0)::DECIMAL(20,2) AS net_revenue
+    FROM lines LEFT JOIN ({PRODUCT_FEED_UPSERT}) USING (product_id)
+    WHERE product_id NOTNULL GROUP BY category, city"""

@@ -1,11 +1,14 @@
 """Stored feed responses, and the documents in those that are usable.
 
 A page is usable if its status is 200 and its whole body is well-formed JSON in the shape of its
-feed. Any other page yields nothing, not even the objects before the point where it was cut off.
+feed, with no declared field of a wrong type. Any other page yields nothing, not even the objects
+before the point where it was cut off.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,14 +89,22 @@ def _parse(feed: str, path: str = "") -> Column:
     """An array of the one document in `body`, or of its part at `path`. Empty if it is unusable.
 
     On its own, `from_json` ignores text after the first value, takes a lone object for an array and
-    returns what it read before an error. Inside an envelope of ours, all of those show.
+    returns what it read before an error. So the body is parsed as a field of an object of ours, and is
+    also skimmed as the only entry of an array. Nothing but one whole value fits both places.
     """
     document, records = SHAPES[feed]
+    # A text field would take any value as its JSON text. So those fields are read untyped, and a body in
+    # which one may hold something else must say the same once they are text.
     envelope = f"""from_json(
-        concat('{{"found": [', body, '], "whole": true}}'),
-        'found array<{document}>, whole boolean, fault string',
+        concat('{{"found": ', body, '}}'),
+        'found {document.replace(": string", ": variant")}, fault string',
         map('columnNameOfCorruptRecord', 'fault',
             'allowSingleQuotes', 'false',
             'allowNonNumericNumbers', 'false'))"""
-    usable = f"e.whole AND e.fault IS NULL AND size(e.found) = 1 AND e.found[0]{records} IS NOT NULL"
-    return F.expr(f"transform(filter(array({envelope}), e -> {usable}), e -> e.found[0]{path})")
+    typed = f"CAST(e.found AS {document})"
+    text_fields = "|".join(re.findall(r"(\w+): string", document))
+    suspect = rf"""body RLIKE r'"(?:{text_fields}|\w*+\\u00[\w\\]++)"\s*+:\s*+[^"n]'"""
+    says_the_same = " = ".join(f"to_json({value}, map('ignoreNullFields', 'false'))" for value in ("e.found", typed))
+    usable = f"""e.fault IS NULL AND e.found{records} IS NOT NULL
+        AND json_array_length(concat('[', body, ']')) = 1 AND IF({suspect}, {says_the_same}, true)"""
+    return F.expr(f"transform(filter(array({envelope}), e -> {usable}), e -> {typed}{path})")

@@ -42,7 +42,12 @@ def latest_products(pages: DataFrame) -> DataFrame:
 
 
 def update_catalogue(products: DataFrame, pages: DataFrame, store: TableStore) -> None:
-    """Publish `catalogue`: one row per product of an existing table or of the feed, which wins.
+    """Publish `merged_catalogue` as the table `catalogue`."""
+    store.publish(replace={CATALOGUE: merged_catalogue(products, pages)})
+
+
+def merged_catalogue(products: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row per product of an existing table or of the feed, which wins.
 
     `products` may be the append-only product table, or the catalogue of an earlier run. Its rows
     carry no time, so among those of one id the dearest stays.
@@ -52,7 +57,7 @@ def update_catalogue(products: DataFrame, pages: DataFrame, store: TableStore) -
     action = F.col("merge_action")
     origin = F.when(action == "kept", "table").when(action == "inserted", "feed").otherwise("both")
     merged = upsert(known, latest_products(pages), "product_id")
-    store.publish(replace={CATALOGUE: merged.select(*PRODUCT_COLUMNS, origin.alias("origin"))})
+    return merged.select(*PRODUCT_COLUMNS, origin.alias("origin"))
 
 
 def price_history(pages: DataFrame) -> DataFrame:

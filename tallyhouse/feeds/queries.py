@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.feeds import carts, products, users
+from tallyhouse.feeds import carts, products, sales_mart, users
 from tallyhouse.feeds.baskets import cart_baskets, frequent_product_sets, product_pairs
-from tallyhouse.scratch import output_path
+from tallyhouse.feeds.pages import usable_pages
+from tallyhouse.scratch import materialize, output_path
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table, read_tables, write_table
@@ -38,14 +39,16 @@ def product_price_history(spark: SparkSession, data_dir: str, output_dir: str |
 
 def users_json_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the user feed as flat CSV, and return its rows."""
-    rows = users.flat_users(read_table(spark, data_dir, "feed_pages"))
+    rows = materialize(users.flat_users(read_table(spark, data_dir, "feed_pages")), "users")
     write_csv(rows, output_path(spark, output_dir, "users_csv"))
     return rows
 
 
 def carts_json_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the cart feed as sparse CSV, and return its rows."""
-    rows = carts.sparse_cart_rows(read_table(spark, data_dir, "feed_pages"))
+    # Stored as one row per page, so that no reader of the table can part a page's rows.
+    documents = materialize(usable_pages(read_table(spark, data_dir, "feed_pages"), "carts"), "cart_pages")
+    rows = carts.sparse_rows(documents)
     write_csv(rows, output_path(spark, output_dir, "carts_csv"))
     return rows
 
@@ -74,3 +77,10 @@ def cart_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products, of any size, that are often bought together."""
     return frequent_product_sets(cart_baskets(read_table(spark, data_dir, "feed_pages")))
+
+
+def cart_sales_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the lines of all exported and fed carts, and their sales per category and buyer's city."""
+    sources = read_tables(spark, data_dir, "orders_new", "feed_pages", "new_products", "new_customers")
+    lines = write_table(sales_mart.sold_lines(*sources), output_path(spark, output_dir, "sold_lines"))
+    return write_table(sales_mart.sales_by_category_and_city(lines), output_path(spark, output_dir, "cart_sales"))

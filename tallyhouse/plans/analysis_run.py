@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import ChainMap
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import orders, payments, prices
 from tallyhouse.operators.merge import stack
-from tallyhouse.operators.profile import null_cells
+from tallyhouse.operators.profile import FIELD, copies_where, null_cells, value_counts
 from tallyhouse.session import run_together
 from tallyhouse.sources.tables import write_table
 
@@ -45,23 +46,67 @@ ANALYSES = {
 }
 SOURCE_TABLES = sorted({table for sources in ANALYSES for table in sources})
 
+# These results are read off another stored result, instead of being computed from the tables again.
+DERIVED = {
+    "spending_rank": ("customer_spending", orders.rank_spenders),
+    "top_ranked_spenders": ("spending_rank", lambda ranked: ranked.where(ranked.rank_spending <= orders.TOP_RANKS)),
+    "customers_over_threshold": ("customer_total_paid", lambda paid: paid.where(paid.total_paid > payments.THRESHOLD)),
+}
 
-def run_analysis(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
-    """Store every result as `<output_dir>/<name>`, in place of earlier ones, and report its size."""
-    analyses = {
-        analysis.__name__: (analysis, [tables[source] for source in sources])
-        for sources, group in ANALYSES.items()
-        for analysis in group
+
+def analyses_of(tables: Collection[str]) -> list[str]:
+    """The names of the analyses that need no other tables than these."""
+    groups = (group for sources, group in ANALYSES.items() if set(sources) <= set(tables))
+    return [analysis.__name__ for group in groups for analysis in group]
+
+
+def store_analyses(tables: Mapping[str, DataFrame], output_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Store each named result as `<output_dir>/<name>`, in place of an earlier one, and return them."""
+    from_tables = {
+        analysis.__name__: (analysis, sources) for sources, group in ANALYSES.items() for analysis in group
     }
+    derived = {name: DERIVED[name] for name in names if name in DERIVED and DERIVED[name][0] in names}
+
+    def store(name: str, rows: DataFrame) -> dict[str, DataFrame]:
+        results = {name: write_table(rows, f"{output_dir}/{name}")}
+        for follower, (source, derive) in derived.items():
+            if source == name:
+                results |= store(follower, derive(results[name]))
+        return results
+
+    def compute(name: str) -> dict[str, DataFrame]:
+        analysis, sources = from_tables[name]
+        return store(name, analysis(*(tables[source] for source in sources)))
 
-    def store_and_measure(name: str) -> DataFrame:
-        analysis, inputs = analyses[name]
-        stored = write_table(analysis(*inputs), f"{output_dir}/{name}")
-        return stored.agg(
+    spark = next(iter(tables.values())).sparkSession
+    stored = ChainMap(*run_together(spark, compute, [name for name in names if name not in derived]).values())
+    return {name: stored[name] for name in names}
+
+
+def run_analysis(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
+    """Store every result that the tables allow, and report its size."""
+    return stack(
+        rows.agg(
             F.lit(name).alias("result_name"),
             F.count("*").alias("row_count"),
-            null_cells(stored.columns).alias("null_cells"),
+            null_cells(rows.columns).alias("null_cells"),
         )
+        for name, rows in store_analyses(tables, output_dir, analyses_of(tables)).items()
+    )
+
+
+def result_census(results: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, nulls and distinct values of every column of stored results, and the sums of exact numbers."""
+
+    def has_type(*kinds: str) -> Column:
+        columns = (f"{name}.{column}" for name in results for column, kind in results[name].dtypes if kind.startswith(kinds))
+        return F.concat_ws(".", *FIELD).isin(*columns)
 
-    spark = tables[SOURCE_TABLES[0]].sparkSession
-    return stack(run_together(spark, store_and_measure, analyses).values())
+    exact = F.when(has_type("int", "bigint", "decimal"), F.col("value").try_cast("decimal(22,2)"))
+    census = value_counts(results).groupBy(FIELD).agg(
+        F.sum("copies").alias("row_count"),
+        copies_where(F.isnull("value")).alias("null_count"),
+        F.when(~has_type("double"), F.count("value")).alias("distinct_count"),
+        F.try_sum(exact * F.col("copies").cast("decimal(15,0)")).try_cast("decimal(38,2)").alias("value_sum"),
+    )
+    return census.withColumnRenamed("table_name", "result_name")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tallyhouse.analytics import duckdb_sql as analytics
+from tallyhouse.functions.duckdb_sql import date, integer, money
 from tallyhouse.plans.analysis_run import ANALYSES
 from tallyhouse.quality.duckdb_sql import VERDICTS, is_orphan
 from tallyhouse.schemas import WAREHOUSE
@@ -37,16 +38,16 @@ def _incoming(table: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY line_no) = 1)"""
 
 
-def _merged(table: str, incoming: str) -> str:
+def _merged(table: str, incoming: str, target: str = "shop") -> str:
     key = WAREHOUSE[table].key
     same = " AND ".join(f"n.{c} IS NOT DISTINCT FROM o.{c}" for c in WAREHOUSE[table].columns)
     return f"""
         SELECT n.* EXCLUDE (line_no),
             CASE WHEN o.{key} IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END
                 AS merge_action
-        FROM {incoming} n LEFT JOIN shop_{table} o ON n.{key} = o.{key}
+        FROM {incoming} n LEFT JOIN {target}_{table} o ON n.{key} = o.{key}
         UNION ALL
-        SELECT *, 'kept' FROM shop_{table} WHERE {key} NOT IN (SELECT {key} FROM {incoming})"""
+        SELECT *, 'kept' FROM {target}_{table} WHERE {key} NOT IN (SELECT {key} FROM {incoming})"""
 
 
 def _differences(table: str) -> str:
@@ -163,3 +164,43 @@ DEAD_LETTER_REPLAY = f"""{VERDICTS},
             WHEN {is_orphan("product_id", "known_products")} THEN 'Orphan product_id'
         END AS new_reason
     FROM orders_judged WHERE rejection_reason LIKE 'Orphan %'"""
+
+
+def _state_after(write: str, table: str, orders: str) -> str:
+    spec = WAREHOUSE[table]
+    violations = [
+        *(f"count({column}) - count(DISTINCT {column})" for column in (spec.key, *spec.unique)),
+        *(f"count(*) FILTER (length({column}) > {limit})" for column, limit in spec.max_lengths.items()),
+        *(
+            f"count({key}) FILTER ({key} NOT IN (SELECT {key} FROM after_{parent}))"
+            for key, parent in spec.references.items()
+        ),
+    ]
+    return f"""
+        SELECT '{write}' AS write_name, count(*) FILTER (merge_action = 'inserted') AS rows_inserted,
+            count(*) FILTER (merge_action = 'updated') AS rows_updated, count(*) AS row_count,
+            {" + ".join(violations)} AS violations,
+            (SELECT coalesce(sum(total_amount), 0)::DECIMAL(20,2) FROM {orders} WHERE status = 'completed')
+                AS completed_revenue
+        FROM after_{write}"""
+
+
+_RECOVERED = f"""(
+    SELECT * FROM (
+        SELECT line_no, {integer("order_id")} AS order_id, {integer("customer_id")} AS customer_id,
+            {integer("product_id")} AS product_id, {integer("quantity", "INT")} AS quantity,
+            {date("order_date")} AS order_date, status, {money("total_amount")} AS total_amount
+        FROM orders_text WHERE line_no IN (SELECT line_no FROM ({DEAD_LETTER_REPLAY}) WHERE new_reason IS NULL))
+    WHERE order_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY line_no) = 1)"""
+
+WAREHOUSE_INCREMENTAL_LOAD = f"""{VERDICTS},
+    after_customers AS MATERIALIZED ({CUSTOMERS_UPSERT}),
+    after_products AS MATERIALIZED ({_merged("products", _incoming("products"))}),
+    after_orders AS MATERIALIZED ({_merged("orders", _incoming("orders"))}),
+    stored_orders AS (SELECT * EXCLUDE (merge_action) FROM after_orders),
+    recovered AS MATERIALIZED {_RECOVERED},
+    after_replay AS MATERIALIZED ({_merged("orders", "recovered", "stored")})
+    {_state_after("customers", "customers", "shop_orders")}
+    UNION ALL {_state_after("products", "products", "shop_orders")}
+    UNION ALL {_state_after("orders", "orders", "after_orders")}
+    UNION ALL {_state_after("replay", "orders", "after_replay")}"""

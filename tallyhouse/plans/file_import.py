@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds.carts import PAGE_COLUMNS
 from tallyhouse.operators.profile import FIELD, copies_where, value_counts
+from tallyhouse.plans.analysis_run import analyses_of, result_census, store_analyses
 from tallyhouse.schemas import IMPORTED, TableSpec
-from tallyhouse.sources.csv_files import header_columns, read_csv
-from tallyhouse.sources.ordered_csv import number_records
-from tallyhouse.sources.store import TableStore
+from tallyhouse.session import run_together
+from tallyhouse.sources.csv_files import header_columns
+from tallyhouse.sources.ordered_csv import read_records
+from tallyhouse.sources.store import Draft, TableStore
 
 _ALIASES = {field: column for column, field in PAGE_COLUMNS.items()}
+_PLACE = ["line_no", "file_name"]
 
 
 def import_files(input_dir: str, store: TableStore, specs: Mapping[str, TableSpec] = IMPORTED) -> DataFrame:
@@ -23,11 +26,21 @@ def import_files(input_dir: str, store: TableStore, specs: Mapping[str, TableSpe
     Only an empty field is null here; 'NA' is text. A wrong header or a value that does not fit its
     type fails the import, and then no table changes.
     """
-    tables = {name: read_export(store.spark, f"{input_dir}/{name}.csv", specs[name]) for name in specs}
-    store.publish(replace=tables)
+
+    def draft(name: str) -> Draft:
+        return store.draft(name, read_export(store.spark, f"{input_dir}/{name}.csv", specs[name]))
+
+    store.publish(replace=run_together(store.spark, draft, specs))
     return column_census(store.read_all(list(specs)))
 
 
+def import_and_analyse(input_dir: str, store: TableStore, output_dir: str) -> DataFrame:
+    """Import the exports, store every analysis of those tables in `output_dir`, and describe the results."""
+    import_files(input_dir, store)
+    tables = store.read_all(list(IMPORTED))
+    return result_census(store_analyses(tables, output_dir, analyses_of(tables)))
+
+
 def read_export(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read a table's export, whose header may name the columns in any order and case.
 
@@ -39,10 +52,16 @@ def read_export(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     lacks_places = sorted([*columns, "line_no", "file_name"]) == sorted(spec.columns)
     if not lacks_places and sorted(columns) != sorted(spec.columns):
         raise ValueError(f"{path} has the columns {written}, not {list(spec.columns)}")
-    schema = ", ".join(f"`{name}` {spec.columns[column]}" for name, column in zip(written, columns))
-    rows = read_csv(spark, path, schema)
-    rows = number_records(rows) if lacks_places else rows
-    return rows.withColumnsRenamed(dict(zip(written, columns))).select(*spec.columns)
+    records = read_records(spark, path, written, [f"_{column}" for column in columns])
+    complete = F.assert_true(F.isnotnull(f"_{columns[-1]}"), F.format_string("Record %d of %s ends early", *_PLACE))
+    typed = {column: _typed(column, spec.columns[column]) for column in columns}
+    return records.where(complete.isNull()).select(*(typed.get(column, column) for column in spec.columns))
+
+
+def _typed(column: str, sql_type: str) -> Column:
+    text = F.nullif(F.col(f"_{column}"), F.lit(""))
+    complaint = F.format_string(f"Record %d of %s has the {column} '%s', which is no {sql_type}", *_PLACE, text)
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(sql_type), F.raise_error(complaint))).alias(column)
 
 
 def column_census(tables: Mapping[str, DataFrame]) -> DataFrame:

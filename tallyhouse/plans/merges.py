@@ -1,7 +1,6 @@
 """Merging a delivery into stored tables instead of reloading them, and previewing a reload.
 
-A merge replaces the table and adds to the dead letters in one release, so a stopped merge changes
-nothing. The stored table's `merge_action` says what the last merge did to each row.
+See `writes` for what every merge checks and keeps current.
 """
 
 from __future__ import annotations
@@ -13,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import to_integer
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.merge import differences, stack, upsert
+from tallyhouse.operators.merge import differences, stack
 from tallyhouse.operators.selection import first_per_key
-from tallyhouse.quality.dead_letters import DEAD_LETTERS, as_dead_letters, dead_letters
-from tallyhouse.quality.validation import conform, validate_delivery, validate_table
+from tallyhouse.plans.restatement import compare_months, current_monthly_revenue
+from tallyhouse.plans.writes import Write, merge_rows
+from tallyhouse.quality.dead_letters import DEAD_LETTERS, as_dead_letters, dead_letters, match_letters
+from tallyhouse.quality.validation import Verdicts, conform, validate_delivery, validate_table
 from tallyhouse.schemas import CUSTOMERS, ORDERS
 from tallyhouse.scratch import materialize, scratch_path
 from tallyhouse.sources.store import TableStore
@@ -24,33 +25,40 @@ from tallyhouse.sources.store import TableStore
 EMAIL_IN_USE = "Email already in use"
 
 
-def merge_orders(raw: Mapping[str, DataFrame], warehouse: TableStore) -> None:
-    """Update and insert a delivery's accepted orders. Nothing is deleted."""
-    merged, letters = prepare_order_merge(raw, warehouse)
-    warehouse.publish(replace={ORDERS.name: merged.drop("replaced")}, append={DEAD_LETTERS.name: letters})
+def merge_orders(raw: Mapping[str, DataFrame], warehouse: TableStore, *, enforce: bool = False) -> Write:
+    """Update and insert a delivery's accepted orders, and quarantine all its rejects. Nothing is deleted."""
+    verdicts = validate_delivery(raw, scratch_path(warehouse.spark, "verdicts"))
+    letters = _new_letters(dead_letters(verdicts.values()), warehouse)
+    return merge_rows(warehouse, ORDERS, verdicts[ORDERS.name].typed_by_key(), enforce=enforce, append=letters)
 
 
-def prepare_order_merge(raw: Mapping[str, DataFrame], warehouse: TableStore) -> tuple[DataFrame, DataFrame]:
-    """The order table as a merge would leave it, and the dead letters that it would add."""
-    verdicts = validate_delivery(raw, scratch_path(warehouse.spark, "verdicts"))
-    stored = warehouse.read(ORDERS.name).select(*ORDERS.columns)
-    merged = upsert(stored, verdicts[ORDERS.name].typed_by_key(), ORDERS.key)
-    return merged, _not_yet_quarantined(dead_letters(verdicts.values()), warehouse)
+def merge_and_restate(raw: Mapping[str, DataFrame], warehouse: TableStore) -> DataFrame:
+    """`merge_orders`, returning each month's figures in the revenue ledger before and after."""
+    before = current_monthly_revenue(warehouse)
+    merge_orders(raw, warehouse)
+    return compare_months(before, current_monthly_revenue(warehouse)).drop("old_revision")
 
 
-def merge_customers(raw_customers: DataFrame, warehouse: TableStore) -> None:
-    """Update and insert accepted customers, refusing rows that would give one email to two ids."""
+def merge_customers(raw_customers: DataFrame, warehouse: TableStore, *, enforce: bool = False) -> Write:
+    """Validate delivered customers and merge them; see `merge_accepted_customers`."""
     verdicts = validate_table(raw_customers, CUSTOMERS).write(scratch_path(warehouse.spark, "verdicts"))
-    stored = warehouse.read(CUSTOMERS.name).select(*CUSTOMERS.columns)
-    incoming = materialize(_check_emails(verdicts.accepted(), stored), "incoming_customers")
-    merged = upsert(stored, conform(incoming.where("NOT refused"), CUSTOMERS), CUSTOMERS.key)
+    return merge_accepted_customers(verdicts, warehouse, enforce=enforce)
+
 
+def merge_accepted(verdicts: Verdicts, warehouse: TableStore, *, enforce: bool = False) -> Write:
+    """Update and insert one table's accepted rows, and quarantine the others."""
+    letters = _new_letters(dead_letters([verdicts]), warehouse)
+    return merge_rows(warehouse, verdicts.spec, verdicts.typed_by_key(), enforce=enforce, append=letters)
+
+
+def merge_accepted_customers(verdicts: Verdicts, warehouse: TableStore, *, enforce: bool = False) -> Write:
+    """`merge_accepted`, refusing and quarantining rows that would give one email to two ids."""
+    stored = warehouse.read(CUSTOMERS.name)
+    incoming = materialize(_check_emails(verdicts.accepted(), stored), "incoming_customers")
     tags = {"source_table": F.lit(CUSTOMERS.name), "rejection_reason": F.lit(EMAIL_IN_USE)}
     letters = as_dead_letters(stack([verdicts.rejected(), incoming.where("refused").withColumns(tags)]))
-    warehouse.publish(
-        replace={CUSTOMERS.name: merged.drop("replaced")},
-        append={DEAD_LETTERS.name: _not_yet_quarantined(letters, warehouse)},
-    )
+    allowed = conform(incoming.where("NOT refused"), CUSTOMERS)
+    return merge_rows(warehouse, CUSTOMERS, allowed, enforce=enforce, append=_new_letters(letters, warehouse))
 
 
 def refresh_preview(raw: Mapping[str, DataFrame], current: Mapping[str, DataFrame]) -> DataFrame:
@@ -66,13 +74,11 @@ def refresh_preview(raw: Mapping[str, DataFrame], current: Mapping[str, DataFram
     )
 
 
-def _not_yet_quarantined(letters: DataFrame, warehouse: TableStore) -> DataFrame:
-    """Leave out the letters that merging the same delivery has stored before."""
-    if DEAD_LETTERS.name not in warehouse:
-        return letters
-    record = F.struct(*letters.drop("rejection_reason").columns).alias("record")
-    stored = warehouse.read(DEAD_LETTERS.name).select(record)
-    return letters.select("*", record).join(stored, "record", "left_anti").drop("record")
+def _new_letters(letters: DataFrame, warehouse: TableStore) -> dict[str, DataFrame]:
+    """What to append to the dead letters: all but those that merging the same delivery stored before."""
+    if DEAD_LETTERS.name in warehouse:
+        letters = match_letters(letters, warehouse.read(DEAD_LETTERS.name), "left_anti")
+    return {DEAD_LETTERS.name: letters}
 
 
 def _check_emails(accepted: DataFrame, stored: DataFrame) -> DataFrame:

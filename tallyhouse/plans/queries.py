@@ -9,18 +9,17 @@ from __future__ import annotations
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.merge import stack
 from tallyhouse.plans import merges, restatement
 from tallyhouse.plans.analysis_run import SOURCE_TABLES, run_analysis
 from tallyhouse.plans.database_load import control_totals, load_database, read_database
-from tallyhouse.plans.replay import replay_orphans
+from tallyhouse.plans.incremental_load import load_increment
+from tallyhouse.plans.replay import parent_ids, replay_orphans
 from tallyhouse.plans.sales_report import export_sales_report
 from tallyhouse.plans.shop_database import describe_shop_database, set_up_shop_database, trial_database
 from tallyhouse.quality.dead_letters import DEAD_LETTERS, dead_letters
 from tallyhouse.quality.validation import validate_delivery
-from tallyhouse.schemas import ANALYSIS_DATABASE, ORDERS
+from tallyhouse.schemas import ANALYSIS_DATABASE, WAREHOUSE
 from tallyhouse.scratch import materialize, output_path
 from tallyhouse.sources.jdbc import Database, in_process_database
 from tallyhouse.sources.store import TableStore
@@ -86,7 +85,7 @@ def monthly_revenue_restatement(
     """The shop's monthly revenue before and after the raw delivery is merged."""
     warehouse = _copy_of_shop(spark, data_dir, output_dir, "orders")
     restatement.start_monthly_revenue(warehouse)
-    return restatement.merge_and_restate(raw_tables(spark, data_dir), warehouse)
+    return merges.merge_and_restate(raw_tables(spark, data_dir), warehouse)
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,15 +93,19 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, output_dir: str | Non
     verdicts = validate_delivery(raw_tables(spark, data_dir))
     warehouse = TableStore(spark, output_path(spark, output_dir, "warehouse"))
     warehouse.publish(replace={DEAD_LETTERS.name: dead_letters(verdicts.values())})
-    shop = shop_tables(spark, data_dir)
-    parents = {
-        name: stack([verdicts[name].accepted(), shop[name].select(F.col(key).cast("string"))])
-        for key, name in ORDERS.references.items()
-    }
-    return replay_orphans(warehouse, parents)
+    accepted = {name: table.accepted() for name, table in verdicts.items()}
+    return replay_orphans(warehouse, parent_ids(accepted, shop_tables(spark, data_dir))).rows
 
 
-def _copy_of_shop(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> TableStore:
+def warehouse_incremental_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the whole raw delivery into the shop, and describe the stored tables after each write."""
+    warehouse = _copy_of_shop(spark, data_dir, output_dir, *WAREHOUSE)
+    return load_increment(raw_tables(spark, data_dir), warehouse).summary
+
+
+def _copy_of_shop(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str) -> TableStore:
     warehouse = TableStore(spark, output_path(spark, output_dir, "warehouse"))
-    warehouse.publish(replace=shop_tables(spark, data_dir, [table]))
+    warehouse.publish(replace=shop_tables(spark, data_dir, tables))
     return warehouse

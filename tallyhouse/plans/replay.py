@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import stack
-from tallyhouse.quality.dead_letters import DEAD_LETTERS
+from tallyhouse.plans.writes import Write, merge_rows
+from tallyhouse.quality.dead_letters import DEAD_LETTERS, match_letters
 from tallyhouse.quality.rules import ORPHAN_RULES, first_failure
-from tallyhouse.quality.validation import conform, key_set, mark_parents, one_per_id
+from tallyhouse.quality.validation import conform, key_sampler, key_set, mark_parents, one_per_id
 from tallyhouse.schemas import ORDERS, WAREHOUSE
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.store import TableStore
@@ -18,33 +20,62 @@ from tallyhouse.sources.store import TableStore
 RECOVERED_ORDERS = "recovered_orders"
 
 
-def replay_orphans(warehouse: TableStore, parents: Mapping[str, DataFrame]) -> DataFrame:
+@dataclass(frozen=True)
+class Replay:
+    """Each replayed row's old reason and its new one or null; and the write to the orders, if any."""
+
+    rows: DataFrame
+    write: Write | None
+
+
+def replay_orphans(
+    warehouse: TableStore,
+    parents: Mapping[str, DataFrame],
+    *,
+    latest: DataFrame | None = None,
+    enforce: bool = False,
+) -> Replay:
     """Check the stored orphans against `parents`: customers and products, raw or typed.
 
     Orders that now pass move from the dead letters to `recovered_orders` in one release, so none
     is recovered twice. If there is an order table they join it too, unless it has their id by now.
-    Returns each replayed row's old reason, and its new one or null.
+    Given the dead letters of the `latest` delivery, only those are replayed, and being newer than
+    any stored order they replace it.
     """
     letters = warehouse.read(DEAD_LETTERS.name)
     is_orphan = F.col("rejection_reason").isin([rule.reason for rule in ORPHAN_RULES])
-    orphans = letters.where(is_orphan).withColumnRenamed("rejection_reason", "old_reason")
+    orphans, others = letters.where(is_orphan), letters.where(~is_orphan)
+    if latest is not None:
+        others = others.union(match_letters(orphans, latest, "left_anti"))
+        orphans = materialize(match_letters(orphans, latest, "left_semi"), "orphans")
     keys = {name: key_set(rows, WAREHOUSE[name].key) for name, rows in parents.items()}
     replayed = (
-        mark_parents(orphans, ORDERS, keys, keys_from=orphans)
-        .withColumn("rejection_reason", first_failure(ORPHAN_RULES))
+        mark_parents(orphans, ORDERS, keys, key_sampler(orphans, ORDERS))
+        .withColumns({"old_reason": F.col("rejection_reason"), "rejection_reason": first_failure(ORPHAN_RULES)})
         .select(*letters.columns, "old_reason")
     )
     replayed = materialize(replayed, "replayed")
+    report = replayed.selectExpr("line_no", "order_id", "old_reason", "rejection_reason AS new_reason")
 
     passes = F.isnull("rejection_reason")
-    remaining = stack([letters.where(~is_orphan), replayed.where(~passes).drop("old_reason")])
-    additions = {RECOVERED_ORDERS: conform(replayed.where(passes), ORDERS)}
-    if ORDERS.name in warehouse:
-        additions[ORDERS.name] = _not_yet_in(warehouse.read(ORDERS.name), additions[RECOVERED_ORDERS])
-    warehouse.publish(replace={DEAD_LETTERS.name: remaining}, append=additions)
-    return replayed.selectExpr("line_no", "order_id", "old_reason", "rejection_reason AS new_reason")
+    recovered = conform(replayed.where(passes), ORDERS)
+    unseen = recovered.subtract(warehouse.read(RECOVERED_ORDERS)) if RECOVERED_ORDERS in warehouse else recovered
+    changes = {
+        "replace": {DEAD_LETTERS.name: stack([others, replayed.where(~passes).drop("old_reason")])},
+        "append": {RECOVERED_ORDERS: unseen},
+    }
+    if ORDERS.name not in warehouse:
+        warehouse.publish(**changes)
+        return Replay(report, None)
+    incoming = one_per_id(recovered, ORDERS)
+    if latest is None:
+        incoming = incoming.join(warehouse.read(ORDERS.name), ORDERS.key, "left_anti")
+    return Replay(report, merge_rows(warehouse, ORDERS, incoming, enforce=enforce, **changes))
 
 
-def _not_yet_in(stored: DataFrame, recovered: DataFrame) -> DataFrame:
-    new = one_per_id(recovered, ORDERS).join(stored, ORDERS.key, "left_anti")
-    return new.withColumn("merge_action", F.lit("inserted")).select(stored.columns)
+def parent_ids(*sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The customer and product ids, as text, of several sets of raw or typed tables."""
+    return {
+        name: stack(tables[name].select(F.col(key).cast("string")) for tables in sources)
+        for key, name in ORDERS.references.items()
+    }

@@ -1,13 +1,12 @@
 """A stored monthly revenue table that follows late and amended orders.
 
 The table is a ledger. A month that changes gets a further row with the next `revision`, and no row
-is rewritten, so figures that were once reported can still be looked up.
+is rewritten, so figures that were once reported can still be looked up. Once a warehouse has the
+ledger, every load, merge and replay restates it in the release that changes the orders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +15,7 @@ from tallyhouse.functions.dates import month_key
 from tallyhouse.functions.money import money_sum_or_zero
 from tallyhouse.operators.merge import stack
 from tallyhouse.operators.selection import last_per_key
-from tallyhouse.plans.merges import prepare_order_merge
-from tallyhouse.quality.dead_letters import DEAD_LETTERS
 from tallyhouse.schemas import ORDERS
-from tallyhouse.scratch import materialize
 from tallyhouse.sources.store import TableStore
 
 MONTHLY_REVENUE = "monthly_revenue"
@@ -45,41 +41,28 @@ def current_monthly_revenue(warehouse: TableStore) -> DataFrame:
     return last_per_key(warehouse.read(MONTHLY_REVENUE), ["month"], ["revision"])
 
 
-def merge_and_restate(raw: Mapping[str, DataFrame], warehouse: TableStore) -> DataFrame:
-    """Merge a delivery's orders and restate the months that they change, in one release.
+def ledger_additions(warehouse: TableStore, orders: DataFrame) -> dict[str, DataFrame]:
+    """What to append, in the release that makes these the stored orders. Nothing without a ledger."""
+    if MONTHLY_REVENUE not in warehouse:
+        return {}
+    restated = compare_months(current_monthly_revenue(warehouse), summarize_months(orders)).where("restated")
+    entry = ["month", "new_orders AS orders", "new_revenue AS revenue", "old_revision + 1 AS revision"]
+    return {MONTHLY_REVENUE: restated.selectExpr(*entry)}
+
 
-    New and amended orders are added to their months, and the versions that they replace are taken
-    out of theirs. Returns each month's figures before and after.
-    """
-    merged, letters = prepare_order_merge(raw, warehouse)
-    merged = materialize(merged, "merged_orders")
-    before = current_monthly_revenue(warehouse)
-    added = summarize_months(merged.where("merge_action IN ('inserted', 'updated')"))
-    removed = summarize_months(merged.select("replaced.*"))
-    entries = [
-        before.withColumns({"old_orders": F.col("orders"), "old_revenue": F.col("revenue")}),
-        added,
-        removed.withColumns({"orders": -F.col("orders"), "revenue": -F.col("revenue")}),
-    ]
-    months = (
-        stack(entries)
+def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The old and new figures of each month that has orders on either side, and whether it is `restated`."""
+    old = before.selectExpr("month", "orders AS old_orders", "revenue AS old_revenue", "revision")
+    return (
+        stack([old, after.select("month", "orders", "revenue")])
         .groupBy("month")
         .agg(
             F.zeroifnull(F.sum("old_orders")).alias("old_orders"),
             money_sum_or_zero("old_revenue").alias("old_revenue"),
-            F.sum("orders").alias("new_orders"),
+            F.zeroifnull(F.sum("orders")).alias("new_orders"),
             money_sum_or_zero("revenue").alias("new_revenue"),
-            (F.zeroifnull(F.max("revision")) + 1).alias("revision"),
+            F.zeroifnull(F.max("revision")).alias("old_revision"),
         )
         .withColumn("restated", F.expr("old_orders != new_orders OR old_revenue != new_revenue"))
         .where("old_orders > 0 OR new_orders > 0")
     )
-    months = materialize(months, "restatement")
-    restated = months.where("restated").selectExpr(
-        "month", "new_orders AS orders", "new_revenue AS revenue", "revision"
-    )
-    warehouse.publish(
-        replace={ORDERS.name: merged.drop("replaced")},
-        append={MONTHLY_REVENUE: restated, DEAD_LETTERS.name: letters},
-    )
-    return months.drop("revision")

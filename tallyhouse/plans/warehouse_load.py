@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.merge import stack
+from tallyhouse.plans.restatement import ledger_additions
 from tallyhouse.quality.constraints import audit_constraints, find_offenders
 from tallyhouse.quality.dead_letters import (
     DEAD_LETTERS,
@@ -25,7 +26,7 @@ from tallyhouse.quality.dead_letters import (
 from tallyhouse.quality.validation import Verdicts, validate_delivery
 from tallyhouse.schemas import MONEY, WAREHOUSE
 from tallyhouse.scratch import scratch_path
-from tallyhouse.session import in_background
+from tallyhouse.session import in_background, run_together
 from tallyhouse.sources.deliveries import read_delivery
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import literal_table
@@ -101,7 +102,9 @@ def load_raw_tables(raw: Mapping[str, DataFrame], warehouse: TableStore) -> Load
         log.warning("Load blocked: %d row(s) of %s break %s", count, table, check)
     if not broken:
         tables = {name: table.typed().drop("line_no") for name, table in verdicts.items()}
-        warehouse.publish(replace={**tables, DEAD_LETTERS.name: letters})
+        tables[DEAD_LETTERS.name] = letters
+        drafts = run_together(warehouse.spark, lambda name: warehouse.draft(name, tables[name]), tables)
+        warehouse.publish(replace=drafts, append=ledger_additions(warehouse, drafts["orders"].rows))
     return LoadResult(warehouse, verdicts, broken)
 
 

@@ -32,6 +32,12 @@ def as_dead_letters(rejects: DataFrame) -> DataFrame:
     return filled.select(*DEAD_LETTERS.columns, "line_no")
 
 
+def match_letters(letters: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on everything but the reason, which a replay may have changed."""
+    record = F.struct(*letters.drop("rejection_reason").columns).alias("record")
+    return letters.select("*", record).join(others.select(record), "record", how).drop("record")
+
+
 def export_dead_letters(letters: DataFrame, path: str) -> None:
     """Write a delivery's dead letters as CSV. Earlier ones go, also if nothing was rejected."""
     write_csv(letters.select(*DEAD_LETTERS.columns), path)

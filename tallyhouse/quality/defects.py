@@ -115,8 +115,10 @@ def dirty_orders(
 def _borrow(rows: DataFrame, key: str, column: str, drawn: Column) -> DataFrame:
     """Give drawn rows `borrowed.value`: `column` of the nearest lower row that was not drawn.
 
-    That row keeps its value, so the borrowed one really is a repeat. Other rows get null.
+    That row keeps its value, so the borrowed one really is a repeat. Other rows get null. The lowest
+    row has nothing to borrow, and always lends.
     """
+    drawn &= F.col(key) != F.lit(rows.agg(F.min(key)).first()[0])
     lent = F.when(~drawn, F.struct(F.col(column).alias("value")))
     filled = ordered_groups(rows, [], [key]).fill_down({"lent": lent})
     return filled.select(*rows.columns, F.when(drawn, F.col("lent")).alias("borrowed"))

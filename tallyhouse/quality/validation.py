@@ -16,9 +16,11 @@ from tallyhouse.functions.numbers import number_key, to_integer, to_money
 from tallyhouse.functions.text import null_if_missing
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.selection import first_per_key
+from tallyhouse.operators.sizing import Sampler, shared_sampler
 from tallyhouse.operators.windows import ordered_groups
 from tallyhouse.quality.rules import RULES, first_failure, parent_marker, repeat_marker
 from tallyhouse.schemas import MONEY, ORDERS, WAREHOUSE, TableSpec
+from tallyhouse.scratch import scratch_path
 from tallyhouse.session import run_together
 from tallyhouse.sources.files import replacing_writer
 
@@ -76,7 +78,8 @@ class Verdicts:
 def validate_delivery(raw: Mapping[str, DataFrame], folder: str | None = None) -> dict[str, Verdicts]:
     """Validate customers and products, then orders against the ones that were accepted.
 
-    With a `folder`, each table's verdicts are written there before they are used.
+    With a `folder`, each table's verdicts are written there before they are used. Without one, only
+    the parents' are, to scratch space.
     """
     verdicts = validate_parents(raw, folder)
     orders = validate_table(raw["orders"], ORDERS, accepted_keys(verdicts))
@@ -84,13 +87,14 @@ def validate_delivery(raw: Mapping[str, DataFrame], folder: str | None = None) -
 
 
 def validate_parents(raw: Mapping[str, DataFrame], folder: str | None = None) -> dict[str, Verdicts]:
-    """The verdicts of the tables that orders refer to, written to `folder` if there is one."""
+    """The verdicts of the tables that orders refer to, written once to `folder` or to scratch space."""
+    spark = raw["customers"].sparkSession
+    folder = folder or scratch_path(spark, "verdicts")
 
     def validate(name: str) -> Verdicts:
-        verdicts = validate_table(raw[name], WAREHOUSE[name])
-        return verdicts.write(folder) if folder else verdicts
+        return validate_table(raw[name], WAREHOUSE[name]).write(folder)
 
-    return run_together(raw["customers"].sparkSession, validate, ORDERS.references.values())
+    return run_together(spark, validate, ORDERS.references.values())
 
 
 def accepted_keys(verdicts: Mapping[str, Verdicts]) -> dict[str, DataFrame]:
@@ -103,10 +107,17 @@ def validate_table(
 ) -> Verdicts:
     """Apply a table's rules. `parent_keys` holds the key set of each table that it refers to."""
     fields = clean_fields(raw, spec)
-    copies = ordered_groups(fields.withColumn(KEY, id_key(spec.key)), [KEY], ["line_no"])
+    sampler = key_sampler(fields, spec)
+    key = id_key(spec.key)
+    copies = ordered_groups(fields.withColumn(KEY, key), [KEY], ["line_no"], _keyed(sampler, key))
     repeated = (F.col("copy_no") > 1).alias(repeat_marker(spec.key))
     marked = copies.row_number("copy_no").select(*fields.columns, repeated)
-    return apply_rules(mark_parents(marked, spec, parent_keys or {}, keys_from=fields), spec)
+    return apply_rules(mark_parents(marked, spec, parent_keys or {}, sampler), spec)
+
+
+def key_sampler(fields: DataFrame, spec: TableSpec) -> Sampler:
+    """One sample of a table's own and foreign keys, from which the hot values of each are found."""
+    return shared_sampler(fields.select("line_no", spec.key, *spec.references))
 
 
 def clean_fields(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -131,18 +142,14 @@ def key_set(rows: DataFrame, column: str) -> DataFrame:
 
 
 def mark_parents(
-    rows: DataFrame, spec: TableSpec, parent_keys: Mapping[str, DataFrame], *, keys_from: DataFrame
+    rows: DataFrame, spec: TableSpec, parent_keys: Mapping[str, DataFrame], sampler: Sampler
 ) -> DataFrame:
-    """Mark, for each foreign key, the rows whose number is in the parent's key set.
-
-    `keys_from` holds the same foreign keys as `rows` and is cheap to read; see `lookup_join`.
-    """
+    """Mark, for each foreign key, the rows whose number is in the parent's key set."""
     for column, parent in spec.references.items():
         key = number_key(column)
         known = parent_keys[parent].withColumn(parent_marker(column), F.lit(True))
-        rows = lookup_join(
-            rows.withColumn(KEY, key), known, KEY, "left", keys_from=keys_from.withColumn(KEY, key)
-        ).drop(KEY)
+        marked = lookup_join(rows.withColumn(KEY, key), known, KEY, "left", keys_from=_keyed(sampler, key))
+        rows = marked.drop(KEY)
     return rows
 
 
@@ -170,3 +177,7 @@ def conform(rows: DataFrame, spec: TableSpec, *further: Column) -> DataFrame:
 def one_per_id(typed: DataFrame, spec: TableSpec) -> DataFrame:
     """The first typed row of each id. The rules pass unreadable ids, and both of `7` and `7.5`."""
     return first_per_key(typed.where(F.isnotnull(spec.key)), [spec.key], ["line_no"]).drop("line_no")
+
+
+def _keyed(sampler: Sampler, key: Column) -> Sampler:
+    return lambda: sampler().withColumn(KEY, key)

@@ -29,6 +29,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> Dat
     A byte-order mark is skipped. Lines end in LF or in CRLF, alike in all files. The read fails on
     a header that differs from the schema, and, unless reader `options` say otherwise, on a record
     that does not fit it. Fields may hold line breaks, so each file is read by one task.
+    That suits what `write_csv` wrote; `ordered_csv` reads files of any size.
     """
     # Left to detect how lines end, the parser alters the line breaks inside fields.
     line_end = "\r\n" if _header_line(spark, path).endswith(b"\r") else "\n"

@@ -18,8 +18,8 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Takes a request, which is a row of the URL table, and returns the status and the body. It raises
-# OSError if there is no response.
+# Takes a request, which is a row of the URL table, and returns the status and the body. Any error
+# that it raises means that there was no response.
 Fetcher = Callable[[Mapping[str, Any]], tuple[int, str | None]]
 
 RETRIED_STATUSES = (429, 500, 502, 503, 504)
@@ -75,7 +75,7 @@ def fetch_all(requests: DataFrame, fetch: Fetcher, requests_per_task: int = 8) -
     def respond(request: Mapping[str, Any]) -> dict[str, Any]:
         try:
             status, body = fetch(request)
-        except (OSError, HTTPException, ValueError):
+        except Exception:
             status, body = None, None
         now = datetime.now(timezone.utc)
         return {**request, "fetched_at": now, "http_status": status, "body": body}

@@ -1,124 +1,203 @@
-"""Reading CSV files in parallel without losing the order of their records.
+"""Reading CSV files of any size in parallel, without losing the order of their records.
 
-Which copy of a repeated id is "the first" depends on that order, and Spark does not keep it.
+Which copy of a repeated id is "the first" depends on that order, and Spark does not keep it. Nor can
+its CSV reader split a file whose fields may hold line breaks. So files are read as lines, in *pieces*
+of one task's size, under one grammar:
+
+- A quote opens a field only at the field's start. Elsewhere, as in `15" screen`, it is text.
+- Inside a quoted field, a doubled quote is a quote, and commas and line breaks are text.
+- Outside one, LF or CRLF ends the record, and an empty line is no record.
+
+Each line is judged twice, as if it began outside a quoted field and as if inside one. Composing those
+answers in order, first within pieces and then across them, gives the true state of every line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import null_if_missing
-from tallyhouse.operators.selection import first_per_key
-from tallyhouse.operators.sizing import bytes_per_task, input_bytes
 from tallyhouse.operators.windows import ordered_groups
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.csv_files import DIALECT, read_csv
-from tallyhouse.sources.tables import literal_table
 
-# Finding the records of a file in parallel is about this many times the work of just parsing it.
-SPLITTING_COST = 5
+# Up to this many pieces, some 150 MB as a hash table, are broadcast. More are joined by a shuffle.
+MAX_BROADCAST_PIECES = 1_000_000
 
-# A longer record means that a stray quote has swallowed the records after it.
-MAX_LINES_PER_RECORD = 10_000
+PIECE = ["_file", "_block"]
 
-# The text of a record whose number of fields is wrong, and otherwise null.
-_MISFIT = "_misfit"
-_KEEP_MISFITS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISFIT}
+_OPENED = '"(?:[^"]++|"")*+'
+_FIELD = f'(?:{_OPENED}"|(?!"))[^,]*+'
+_ENDS_INSIDE = rf"^(?:{_FIELD},)*+{_OPENED}\z"
 
 
 def ordered_scan(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a delivery as text, with missing-value tokens as null and the records numbered.
-
-    `line_no` counts from 1 without gaps, by file name and then by place in the file. A record that
-    ends early has null in its last fields. One with too many fields fails the read, as does a wrong
-    header, because no reading of it would keep all of its data.
-    """
-    schema = ", ".join(f"`{column}` string" for column in [*columns, _MISFIT])
-    scan = read_csv(spark, path, schema, **_KEEP_MISFITS)
-    if _has_outsize_file(scan, path):
-        text = _split_records(spark, path, columns)
-        fields = F.from_csv("value", schema, {**DIALECT, **_KEEP_MISFITS})
-        parsed = text.select("line_no", F.inline(F.array(fields)))
-        records = materialize(_refuse_overlong(parsed, columns), "records")
-    else:
-        records = number_records(_refuse_overlong(scan, columns))
+    """A delivery's `line_no` and fields, with missing-value tokens as null; see `read_records`."""
+    records = read_records(spark, path, columns)
     return records.select("line_no", *(null_if_missing(column).alias(column) for column in columns))
 
 
-def number_records(scan: DataFrame) -> DataFrame:
-    """Add `line_no` and `file_name` to a frame that comes straight from a file reader.
+def read_records(
+    spark: SparkSession, path: str, header: Sequence[str], names: Sequence[str] | None = None
+) -> DataFrame:
+    """The `line_no`, `file_name` and text fields of each record. The fields are called `names`, if given.
 
-    The files are parsed once into a scratch table, and no record is sorted or shuffled: a task
-    reads each piece of a file in order, so all that is lacking is where each piece starts.
+    `line_no` counts from 1 without gaps, by file name and then by place in the file. A record that ends
+    early has null in its last fields. One with too many fields fails the read, as do a wrong header and
+    a quote that is never closed, because no reading of them would keep all the data.
     """
-    piece = ["file_name", "_block"]
-    records = scan.select(
-        "*",
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_counter"),
+    fields = [f"_field_{number}" for number in range(len(header))]
+    lines = materialize(_read_lines(spark, path, header), "csv_lines")
+    pieces, found = _observed(
+        _describe_pieces(lines, len(header)),
+        count=F.count("*"),
+        all_plain=F.bool_and("plain"),
+        misheaded=F.min(F.when(F.col("misheaded"), F.col("file_name"))),
+        unclosed=F.min(F.when(F.col("unclosed"), F.col("file_name"))),
+        overlong=F.min(F.when(F.col("plain"), F.col("overlong"))),
     )
-    records = materialize(records, "records")
-
-    # One row per piece of a file: no more than Spark listed in order to plan the scan.
-    pieces = records.groupBy(piece).agg(F.min("_counter"), F.count("*")).collect()
-    shifts, line_no = [], 1
-    for name, block, first, size in sorted(pieces, key=lambda row: (unquote(row[0]), row[1])):
-        shifts.append((name, block, line_no - first))
-        line_no += size
-    shifts = literal_table(scan.sparkSession, shifts, "file_name string, _block long, _shift long")
-    return records.join(F.broadcast(shifts), piece).select(
-        (F.col("_counter") + F.col("_shift")).alias("line_no"), "file_name", *scan.columns
+    _refuse(found["misheaded"], f"The header is not {list(header)} in")
+    _refuse(found["unclosed"], "A quote is never closed in")
+    _refuse(found["overlong"], "A record has too many fields:")
+
+    def lines_of(chosen: DataFrame) -> DataFrame:
+        joined = lines.join(F.broadcast(chosen) if found["count"] <= MAX_BROADCAST_PIECES else chosen, PIECE)
+        return joined.where("_counter >= first_counter")
+
+    # In a plain piece every line is one record. Those lines are numbered as they lie, without a shuffle.
+    if found["all_plain"] is not False:
+        pieces = _number_pieces(pieces)
+    else:
+        counts = _mark_starts(lines_of(pieces.where("NOT plain"))).groupBy(PIECE).agg(F.max("nth").alias("n"))
+        counted = pieces.join(counts, PIECE, "left").withColumn("records", F.coalesce("n", "records"))
+        pieces = _number_pieces(counted.drop("n"))
+    line_no = F.expr("records_before + _counter - first_counter + 1 AS line_no")
+    records = lines_of(pieces.where("plain")).select(line_no, "file_name", *fields)
+    if found["all_plain"] is False:
+        joined = _split_fields(_join_lines(lines_of(pieces.where("NOT plain")), fields), len(header))
+        joined, faults = _observed(joined, records.columns, overlong=_first_overlong("value", len(header)))
+        _refuse(faults["overlong"], "A record has too many fields:")
+        records = records.union(joined)
+    return records.toDF("line_no", "file_name", *(names or header))
+
+
+def _read_lines(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """Every line with its place, split as if it were a record. `_text` is kept unless the fields spell it."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value",
+        "_metadata.file_name AS _file",
+        "_metadata.file_block_start AS _block",
+        "monotonically_increasing_id() AS _counter",
+    )
+    named = [F.col(f"_field_{number}") == name for number, name in enumerate(header)]
+    quoted = """contains(value, '"')"""
+    traits = {
+        "_is_header": F.least(F.col("_width") == len(header), *named),
+        "_is_empty": F.col("value").isin("", "\r"),
+        "_from_outside": F.expr(f"{quoted} AND value RLIKE r'{_ENDS_INSIDE}'"),
+        "_from_inside": F.expr(f"""NOT {quoted} OR concat('"', value) RLIKE r'{_ENDS_INSIDE}'"""),
+        "_text": F.expr(rf"IF({quoted} OR _width > {len(header)} OR endswith(value, '\r'), value, NULL)"),
+    }
+    return _split_fields(lines, len(header)).withColumns(traits).drop("value")
+
+
+def _split_fields(records: DataFrame, count: int) -> DataFrame:
+    """Add the first `count` fields of the record in `value`, unquoted, and `_width`: how many it has."""
+    text = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    cells = rf"""IF(contains(value, '"'),
+        regexp_extract_all(concat({text}, ','), r'\G({_FIELD}),', 1), split({text}, ',')) AS _cells"""
+
+    def field(number: int) -> str:
+        cell = f"get(_cells, {number})"
+        unquoted = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
+        return f"""IF(startswith({cell}, '"') AND endswith({cell}, '"'), {unquoted}, {cell}) AS _field_{number}"""
+
+    split = records.selectExpr("*", cells)
+    return split.selectExpr(*records.columns, "size(_cells) AS _width", *map(field, range(count)))
+
+
+# A line or a piece either forces the state after it, whatever came before, or keeps or flips that.
+_FORCED = "IF(_from_outside = _from_inside, _from_outside, NULL)"
+_FLIPS = "_from_outside AND NOT _from_inside"
+
+
+def _describe_pieces(lines: DataFrame, width: int) -> DataFrame:
+    """One row per piece: whether it `starts_inside` a field, whether it is `plain`, and its faults."""
+    summaries = lines.groupBy(PIECE).agg(
+        F.expr("min(_counter) + int(_block = 0) AS first_counter"),
+        F.expr("count(*) - int(_block = 0) AS records"),
+        F.expr("_block = 0 AND NOT min_by(_is_header, _counter) AS misheaded"),
+        F.expr("bool_or(_from_outside OR _is_empty) AS irregular"),
+        F.expr(f"max_by({_FORCED}, IF({_FORCED} IS NULL, NULL, _counter)) AS forced"),
+        F.expr(f"max(IF({_FORCED} IS NULL, -1, _counter)) AS forced_at"),
+        F.expr(f"collect_list(IF({_FLIPS}, _counter, NULL)) AS flips_at"),
+        _first_overlong("_text", width).alias("overlong"),
+    )
+    flips = F.expr("size(filter(flips_at, at -> at > forced_at)) % 2 = 1")
+    effects = summaries.withColumns({"forced": F.col("forced") != flips, "flips": flips})
+    in_file = Window.partitionBy("_file").orderBy("_block")
+    return _compose(effects, in_file, F.lit(False)).select(
+        *PIECE,
+        F.expr("url_decode(replace(_file, '+', '%2B')) AS file_name"),
+        "first_counter",
+        "records",
+        F.col("inside_before").alias("starts_inside"),
+        F.expr("NOT (irregular OR inside_before) AS plain"),
+        (F.col("inside_after") & F.lead("_block").over(in_file).isNull()).alias("unclosed"),
+        "misheaded",
+        "overlong",
     )
 
 
-def _has_outsize_file(scan: DataFrame, path: str) -> bool:
-    """Whether some file is too large for the one task that Spark's CSV reader would give it."""
-    limit = SPLITTING_COST * bytes_per_task(scan)
-    if input_bytes(scan) <= limit:
-        return False
-    files = scan.sparkSession.read.format("binaryFile").load(path)
-    return files.agg(F.max("length")).first()[0] > limit
-
-
-def _refuse_overlong(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    commas = F.regexp_count(F.regexp_replace(_MISFIT, '"[^"]*"', ""), F.lit(","))
-    fits = F.isnull(_MISFIT) | (commas < len(columns))
-    complaint = F.concat(F.lit("A record has too many fields: "), _MISFIT)
-    return records.where(F.assert_true(fits, complaint).isNull()).drop(_MISFIT)
-
-
-def _split_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Each record's `line_no` and text, found by reading the files as lines, which can be split."""
-    lines = number_records(spark.read.text(path, lineSep="\n"))
-    headers = materialize(first_per_key(lines, ["file_name"], ["line_no"]), "headers")
-    if wrong := headers.where(F.translate("value", '"\r', "") != ",".join(columns)).first():
-        raise ValueError(f"{wrong.file_name} has the header {wrong.value!r}, not {list(columns)}")
-    records = _join_lines(lines.join(headers.select("line_no"), "line_no", "left_anti"))
-    return records.select("record_no", F.regexp_replace("value", r"\r\z", "")).toDF("line_no", "value")
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Whole records from lines. A line continues a record if an odd number of quotes came before it."""
-    counted = lines.select("line_no", "value", F.regexp_count("value", F.lit('"')).alias("quotes"))
-    continues = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 1
-    starts = ~continues & ~F.col("value").isin("", "\r")
-    is_whole = (starts & (F.col("quotes") % 2 == 0)).alias("is_whole")
-    numbered = (
-        ordered_groups(counted, [], ["line_no"])
-        .running_sum("quotes_so_far", "quotes")
-        .running_sum("record_no", starts.cast("int"))
-        .rows.where(starts | continues)
+def _compose(effects: DataFrame, in_order: WindowSpec, at_first: Column) -> DataFrame:
+    """Add `inside_before` and `inside_after`: the last forced state, flipped as often as it was since."""
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    odd = F.col("_odd")
+    return (
+        effects.withColumn("_odd", F.count_if("flips").over(so_far) % 2 == 1)
+        .withColumn("inside_after", F.coalesce(F.last(F.col("forced") != odd, True).over(so_far), at_first) != odd)
+        .withColumn("inside_before", F.coalesce(F.lag("inside_after").over(in_order), at_first))
     )
-    parts = materialize(numbered.select("record_no", "line_no", "value", is_whole), "record_parts")
-
-    broken_up = parts.where("NOT is_whole").groupBy("record_no")
-    if runaway := broken_up.count().where(F.col("count") > MAX_LINES_PER_RECORD).first():
-        raise ValueError(f"Record {runaway.record_no} has a quote that is not closed")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    joined = broken_up.agg(F.array_join(in_order["value"], "\n").alias("value"))
-    return parts.where("is_whole").select("record_no", "value").union(joined)
+
+
+def _mark_starts(lines: DataFrame) -> DataFrame:
+    """Add each line's states, and `nth`: how many records of its piece have started, its own included."""
+    in_piece = Window.partitionBy(PIECE).orderBy("_counter")
+    effects = lines.selectExpr("*", f"{_FORCED} AS forced", f"{_FLIPS} AS flips")
+    starts = F.expr("count_if(NOT (inside_before OR _is_empty))").over(in_piece)
+    return _compose(effects, in_piece, F.col("starts_inside")).withColumn("nth", starts)
+
+
+def _number_pieces(pieces: DataFrame) -> DataFrame:
+    """Add `records_before`. Spark numbers its files with five digits or more, so those are made alike."""
+    name = F.expr(r"regexp_replace(replace(file_name, 'part-', 'part-00000'), r'part-0*(\d{10})', 'part-$1')")
+    by_name = F.when(F.col("file_name").rlike(r"^part-\d{5,10}-"), name).otherwise(F.col("file_name"))
+    summed = ordered_groups(pieces, [], [by_name, *PIECE]).running_sum("through", "records")
+    return materialize(summed.select(*pieces.columns, F.expr("through - records AS records_before")), "csv_pieces")
+
+
+def _join_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The `line_no`, `file_name` and whole text, as `value`, of the records that these lines make up."""
+    text = F.coalesce("_text", F.concat_ws(",", *fields))
+    parts = _mark_starts(lines.withColumn("value", text)).where("inside_before OR NOT _is_empty")
+    in_order = F.sort_array(F.collect_list(F.struct("_block", "_counter", "value")))
+    records = parts.groupBy(F.expr("records_before + nth AS line_no"), "file_name")
+    return records.agg(F.array_join(in_order["value"], "\n").alias("value"))
+
+
+def _first_overlong(text: str, width: int) -> Column:
+    return F.min(F.when(F.col("_width") > width, F.col(text)))
+
+
+def _observed(rows: DataFrame, columns: Sequence[str] = ("*",), **figures: Column) -> tuple[DataFrame, dict]:
+    """Store `columns` of `rows`, and evaluate the aggregates in `figures` on the way."""
+    observation = Observation()
+    watched = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+    return materialize(watched.select(*columns), "csv"), observation.get
+
+
+def _refuse(culprit: str | None, complaint: str) -> None:
+    if culprit is not None:
+        raise ValueError(f"{complaint} {culprit}")

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,6 +24,14 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources.files import SharedPath
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that lie in a store's folder, to be checked before a release names them."""
+
+    folder: str
+    rows: DataFrame
+
+
 class TableStore:
     """The tables under `root`."""
 
@@ -61,7 +70,7 @@ class TableStore:
     def publish(
         self,
         *,
-        replace: Mapping[str, DataFrame] | None = None,
+        replace: Mapping[str, DataFrame | Draft] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         batch_id: int | None = None,
     ) -> None:
@@ -72,7 +81,8 @@ class TableStore:
         release = self._current()
         tables = release["tables"]
         for name, rows in (replace or {}).items():
-            tables[name] = {"schema": rows.schema.jsonValue(), "folders": [self.stage(name, rows)]}
+            draft = rows if isinstance(rows, Draft) else self.draft(name, rows)
+            tables[name] = {"schema": draft.rows.schema.jsonValue(), "folders": [draft.folder]}
         for name, rows in (append or {}).items():
             table = tables.setdefault(name, {"schema": rows.schema.jsonValue(), "folders": []})
             stored = StructType.fromJson(table["schema"]).simpleString()
@@ -84,6 +94,11 @@ class TableStore:
         release["number"] += 1
         self._release_file(release["number"]).create(json.dumps(release).encode())
 
+    def draft(self, name: str, rows: DataFrame) -> Draft:
+        """Write a table's next contents without publishing them."""
+        folder = self.stage(name, rows)
+        return Draft(folder, self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}"))
+
     def stage(self, name: str, rows: DataFrame) -> str:
         """Write rows to a new folder that no release names yet. Returns its place under `root`."""
         folder = f"{name}/{uuid.uuid4().hex[:12]}"

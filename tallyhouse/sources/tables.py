@@ -5,16 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import DATA_FOLDER, WAREHOUSE
 from tallyhouse.sources.files import replacing_writer
+from tallyhouse.sources.store import TableStore
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(DATA_FOLDER[name].schema).parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`, a file or a folder of files, with its declared schema.
+
+    A `TableStore` serves as a data folder too. A warehouse's tables then stand for the shop's.
+    """
+    spec = DATA_FOLDER[name]
+    try:
+        return spark.read.schema(spec.schema).parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        store, stored_name = TableStore(spark, data_dir), name.removeprefix("shop_")
+        if error.getCondition() != "PATH_NOT_FOUND" or stored_name not in store:
+            raise
+        return store.read(stored_name).select(*spec.columns)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

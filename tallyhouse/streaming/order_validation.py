@@ -20,6 +20,7 @@ from tallyhouse.quality.validation import (
     clean_fields,
     conform,
     id_key,
+    key_sampler,
     mark_parents,
 )
 from tallyhouse.schemas import ORDERS
@@ -56,7 +57,8 @@ def follow_order_validation(
                 return
             orders = batch.where(F.isnull("first_line")).drop("first_line")
             marked = _mark_repeats(orders, batch.where("copies > 1").select(KEY, "first_line"))
-            verdicts = apply_rules(mark_parents(marked, ORDERS, parent_keys, keys_from=orders), ORDERS)
+            marked = mark_parents(marked, ORDERS, parent_keys, key_sampler(orders, ORDERS))
+            verdicts = apply_rules(marked, ORDERS)
             with _cached(verdicts.rows):
                 append_batch(store, _outputs(verdicts), batch_id)
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime
 import os
+import time
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import DATA_FOLDER
@@ -18,7 +21,9 @@ from tallyhouse.sources.tables import literal_table
 
 
 def sample_data(name: str) -> str:
-    """One of the data folders under TEST_DATA_DIR."""
+    """One of the data folders under TEST_DATA_DIR. Without that variable, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -38,6 +43,19 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     assert not unexpected and not lacking, f"unexpected {unexpected[:3]}, lacking {lacking[:3]}"
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the physical plan of every query that ran in it."""
+    plans, began = [], time.time() * 1000
+    yield plans
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    history = spark._jsparkSession.sharedState().statusStore()
+    latest = history.executionsList(max(history.executionsCount() - 200, 0), 200)
+    runs = (latest.apply(index) for index in range(latest.size()))
+    plans += (run.physicalPlanDescription() for run in runs if run.submissionTime() >= began)
+    assert plans
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in DATA_FOLDER:

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.quality.defects import DEFAULT_RATES
+from tallyhouse.schemas import IMPORTED
 from tallyhouse.sources.jdbc import in_process_database
 from tallyhouse.streaming.totals import CUSTOMER_TOTALS
 from tests.deliveries import csv_delivery
@@ -32,6 +34,8 @@ def test_generate_load_and_report(tmp_path, store):
     assert reasons["Duplicate customer_id"] == pytest.approx(2000 * DEFAULT_RATES.duplicate_customer_id, 0.4)
     assert reasons["Null quantity"] == pytest.approx(4000 * DEFAULT_RATES.null_quantity, 0.25)
     assert report.read_text().count("=== ") == 4
+    [(first_day, last_day)] = rows_of(store.read("orders").selectExpr("min(order_date)", "max(order_date)"))
+    assert 355 < (last_day - first_day).days <= 365 and last_day <= date.today()
 
 
 def test_a_blocked_load_fails_and_says_why(tmp_path, store, capsys, caplog):
@@ -97,6 +101,17 @@ def test_flattened_documents_can_be_imported(tmp_path, store, capsys):
     )
 
 
+def test_imported_and_loaded_tables_can_be_queried(spark, tmp_path, store):
+    records = {"new_customers": "4,,,,,,,,,,Ana,Lee,,\n", "new_payments": "1,1,4,2.50,Cash,\n2,1,4,5,Cash,\n"}
+    for name, spec in IMPORTED.items():
+        (tmp_path / f"{name}.csv").write_text(",".join(spec.columns) + "\n" + records.get(name, ""))
+    run("import", tmp_path, store.root)
+    run("load", csv_delivery(tmp_path / "in"), store.root)
+    for name, expected in {"customer_total_paid": ("Ana", "Lee", 7.5), "revenue_by_category": ("Home", 10)}.items():
+        run("query", name, store.root, "--output-dir", tmp_path / "out")
+        assert_rows(spark.read.parquet(f"{tmp_path}/out/{name}.parquet"), [expected])
+
+
 def test_follow_resumes_with_the_files_that_are_new(spark, tmp_path, store):
     for payment_id in (1, 2):
         arriving = table(spark, "new_payments", [(payment_id, 1, 7, Decimal(150), "Cash", None)])

@@ -75,7 +75,9 @@ def test_orders(shop):
 def test_the_lowest_row_has_nothing_to_repeat(shop):
     always = defects.DefectRates(duplicate_customer_id=1)
     dirty = by_id(defects.dirty_customers(shop["customers"], rates=always))
-    assert dirty[min(dirty)].id_defect is None
+    lowest = min(dirty)
+    assert dirty.pop(lowest).id_defect is None
+    assert {(row.customer_id, row.id_defect) for row in dirty.values()} == {(lowest, "duplicate")}
 
 
 def test_defects_do_not_depend_on_partitioning(shop, request):

@@ -8,12 +8,13 @@ from decimal import Decimal
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.feeds import baskets, carts, products, queries, users
+from tallyhouse.feeds import baskets, carts, products, queries, sales_mart, users
 from tallyhouse.feeds.pages import crawl, response_summary, usable_pages
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.csv_files import read_csv
-from tallyhouse.sources.ordered_csv import number_records
+from tallyhouse.sources.ordered_csv import read_records
 from tallyhouse.sources.tables import literal_table
 from tests.support import assert_rows, rows_of, sample_data, table
 
@@ -38,11 +39,20 @@ def test_only_whole_documents_of_the_right_shape_are_usable(spark):
         "[{'id': 1}]",
         '[{"price": NaN}]',
         '{"message": "try again later"}',
+        '[{"id":1}]], "x": [1',
+        '[{"id":1}]], "whole": true} junk',
+        '[{"id":1}], "x": [1]',
+        '[{"id":1}], "found": []',
+        '[{"id":1}]} junk',
+        '[{"id": "one"}]',
+        '[{"title": {"en": "Mug"}}]',
+        '[{"category" :\n 5}]',
+        '[{"\\u0074itle": true}]',
         "[1]",
         "null",
         "",
     ]
-    stored = pages(spark, "products", ' [\n{"id": 1, "extra": [{}]}\n]\n', "[]", *broken)
+    stored = pages(spark, "products", ' [\n{"title": null, "extra": [{"title": 1}]}\n]\n', "[]", *broken)
     assert_rows(usable_pages(stored, "products").select("page_id"), [(0,), (1,)])
     stored = pages(spark, "carts", {"carts": []}, {"carts": None}, {"total": 1}, [{"carts": []}])
     assert_rows(usable_pages(stored, "carts").select("page_id"), [(0,)])
@@ -51,7 +61,7 @@ def test_only_whole_documents_of_the_right_shape_are_usable(spark):
 def test_a_crawl_stores_failures_too_and_numbers_pages_on(spark, store):
     def fetch(request):
         if request["url"] == "lost":
-            raise ConnectionError
+            raise KeyError("any error of the fetcher")
         return (200 if request["url"] == "good" else 503), "[{}, {}]"
 
     urls = [("users", url) for url in ("good", "busy", "lost")]
@@ -136,12 +146,32 @@ def test_sparse_rows_fill_down_to_their_own_carts(spark):
 
 def test_the_cart_csv_keeps_each_page_together(spark, tmp_path):
     rows = queries.carts_json_to_csv(spark, sample_data("sf0.001"), str(tmp_path))
-    written = number_records(read_csv(spark, str(tmp_path / "carts_csv"), rows.schema.toDDL()))
-    assert_rows(written.select(rows.columns), rows_of(rows))
+    assert "from_json" not in rows._jdf.queryExecution().toString()
+    assert_rows(read_csv(spark, str(tmp_path / "carts_csv"), rows.schema.toDDL()), rows_of(rows))
+    written = read_records(spark, str(tmp_path / "carts_csv"), rows.columns)
     starts = written.selectExpr("page_id", "line_no - row_no").distinct()
     assert starts.count() == rows.select("page_id").distinct().count()
 
 
+def test_the_sales_mart_counts_each_cart_once(spark):
+    def line(price):
+        return {"id": 7, "price": price, "quantity": 2, "discountedTotal": 1}
+
+    def exported(file_name, *cart_list):
+        return pages(spark, "carts", {"carts": cart_list}).withColumn("page_id", F.lit(file_name))
+
+    first = exported(0, {"id": 1, "products": [line(50)]}, {"id": 2, "products": [line(60)]})
+    second = exported(1, {"id": 1, "userId": 4, "products": [line(1.005), line(2), {"price": 70}]})
+    export = carts.sparse_cart_rows(first.union(second)).withColumns(
+        {"file_name": F.col("page_id"), "line_no": F.expr("page_id * 10 + row_no")}
+    )
+    feed = pages(spark, "carts", {"carts": [{"id": 2, "products": []}, {"id": 3, "userId": 5, "products": [line(3)]}]})
+    catalogue = table(spark, "new_products", [(7, "Mug", None, "Home")])
+    buyers = literal_table(spark, [(4, "Oslo"), (4, "Bern"), (4, None)], "id long, address__city string")
+    summary = sales_mart.sales_by_category_and_city(sales_mart.sold_lines(export, feed, catalogue, buyers))
+    assert_rows(summary, [("Home", "Bern", 1, 1, 4, Decimal("6.02"), 2), ("Home", None, 1, 1, 2, 6, 1)])
+
+
 @pytest.fixture(scope="module")
 def some_baskets():
     rng = random.Random(7)
@@ -163,6 +193,13 @@ def test_pairs_equal_a_full_count(spark, some_baskets, bulk_basket):
     assert_rows(baskets.product_pairs(rows, bulk_basket), expected)
 
 
+def test_a_huge_basket_of_products_that_also_sell_alone_is_not_expanded(spark):
+    rows = spark.range(50_001).selectExpr(
+        "id AS cart_id", "CASE id WHEN 0 THEN sequence(1L, 50000) WHEN 1 THEN array(1L, 2L) ELSE array(id) END AS products"
+    )
+    assert_rows(baskets.product_pairs(materialize(rows, "baskets")).drop("lift"), [(1, 2, 2, 2, 3)])
+
+
 def test_a_huge_basket_is_probed_and_not_expanded(spark):
     rows = spark.range(2).selectExpr("id AS cart_id", "sequence(1L, IF(id = 0, 2, 200000)) AS products")
     assert_rows(baskets.product_pairs(materialize(rows, "baskets")), [(1, 2, 2, 2, 2, 1.0)])

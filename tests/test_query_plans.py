@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyhouse.cli import named_queries
-from tests.support import sample_data
+from tests.support import recorded_plans, sample_data
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -53,3 +53,22 @@ def test_feed_pages_are_parsed_once_and_not_shuffled(plan_of):
     assert plan.count("from_json(") == 1
     assert "EqualTo(feed,carts)" in plan
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "most"),
+    [
+        ("validate_orders", "orders_raw", 3),
+        ("dead_letter_export", "customers_raw", 3),
+        ("users_json_to_csv", "feed_pages", 1),
+        ("carts_json_to_csv", "feed_pages", 1),
+    ],
+)
+def test_inputs_are_not_read_again_and_again(spark, name, table, most):
+    with recorded_plans(spark) as plans:
+        named_queries()[name](spark, sample_data("sf0.01")).toArrow()
+    assert 1 <= sum(f"{table}.parquet" in plan for plan in plans) <= most
+
+
+def test_the_audit_reads_each_table_once(plan_of):
+    assert plan_of("constraint_audit").count("_raw.parquet") == 3

@@ -52,7 +52,7 @@ def test_files_of_other_writers(spark, tmp_path, awkward_records, line_end, enco
 
 @pytest.fixture
 def small_tasks(spark, as_if_large):
-    """A task takes only a few kilobytes, so a file that dominates its delivery has to be split."""
+    """A task takes only a few kilobytes, so files are read in many pieces."""
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
         yield
 
@@ -86,12 +86,45 @@ def test_a_record_that_ends_early_is_kept(spark, tmp_path, either_way):
     assert_rows(ordered_scan(spark, str(tmp_path), ["a", "b"]).where("line_no = 1"), [(1, "a, b, c", None)])
 
 
-def test_a_stray_quote_does_not_gather_a_file_into_one_record(spark, tmp_path, small_tasks):
-    (tmp_path / "in.csv").write_text('a,b\n1,2\n1,15" screen\n' + "1,2\n" * 10_001)
-    with pytest.raises(ValueError, match="Record 2 has a quote"):
+def test_a_quote_inside_a_field_is_text(spark, tmp_path, either_way):
+    records = [(n, str(n), '15" screen' if n in (10, 510, 3000) else "mug") for n in range(1, 3502)]
+    (tmp_path / "in.csv").write_text("a,b\n" + "".join(f"{a},{b}\n" for _, a, b in records))
+    assert_rows(ordered_scan(spark, str(tmp_path), ["a", "b"]), records)
+
+
+def test_a_field_may_span_any_number_of_lines(spark, tmp_path, either_way):
+    records = [("1", "x\n" * 10_001), ("2", '"\n,' * 4000), ("3", "y")]
+    write_records(tmp_path / "in.csv", records)
+    assert_rows(ordered_scan(spark, str(tmp_path), ["a", "b"]), [(int(a), a, b) for a, b in records])
+
+
+def test_sloppy_files_with_mixed_line_ends_are_read_as_python_reads_them(spark, tmp_path, either_way):
+    # Deliberately garbled text, made up for the test.
+    rng = random.Random(8)
+    fields = ["a", 'a"', 'a""b"', ' "', '"a"', '"\n"', '","', '"""\r\n,"', '"\n\n"",""\n"', '"a,\n,"', "\uffff"]
+    records = []
+    for name in "123":
+        text = "a,b\n" + "".join(",".join(rng.choices(fields, k=2)) + rng.choice(["\n", "\r\n"]) for _ in range(900))
+        (tmp_path / f"{name}.csv").write_bytes(text.removesuffix("\n").encode())
+        records += list(csv.reader(io.StringIO(text, newline="")))[1:]
+    expected = [(number, *record) for number, record in enumerate(records, start=1)]
+    assert_rows(ordered_scan(spark, str(tmp_path), ["a", "b"]), expected)
+
+
+def test_a_quote_that_is_never_closed_is_refused(spark, tmp_path, either_way):
+    (tmp_path / "in.csv").write_text('a,b\n1,2\n1,"15 screen\n' + "1,2\n" * 10_001)
+    with pytest.raises(ValueError, match="never closed in in.csv"):
         ordered_scan(spark, str(tmp_path), ["a", "b"])
 
 
+def test_order_holds_past_100000_files_and_without_a_broadcast(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.ordered_csv.MAX_BROADCAST_PIECES", 1)
+    numbers = ["00002", "10001", "99999", "100000", "1000000"]
+    for number in numbers:
+        write_records(tmp_path / f"part-{number}-c000.csv", [(number, "x")])
+    assert_rows(ordered_scan(spark, str(tmp_path), ["a", "b"]).drop("b"), enumerate(numbers, start=1))
+
+
 @pytest.mark.parametrize("name", ["", "notes.txt"])
 def test_an_export_replaces_only_an_earlier_export(spark, tmp_path, name):
     for rows in (3, 1):

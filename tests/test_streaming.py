@@ -16,7 +16,7 @@ from tallyhouse.streaming.order_validation import follow_order_validation, route
 from tallyhouse.streaming.payment_match import follow_payment_matches, payment_matches
 from tallyhouse.streaming.runtime import KeyedTable, read_arrivals
 from tests.deliveries import raw_delivery
-from tests.support import Stopped, assert_rows, table
+from tests.support import Stopped, assert_rows, rows_of, table
 
 
 class Inbox:
@@ -177,12 +177,13 @@ def test_payments_match_whichever_stream_runs_ahead(spark, inbox, store):
 def test_a_stream_that_starts_empty_spreads_a_later_clearing_order(spark, inbox, store):
     orders, payments = inbox("shop_orders"), inbox("shop_payments")
     job = partial(follow_payment_matches, orders.stream, payments.stream)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
     run(job, store)
     orders.receive((1, None, None, None, date(2026, 1, 1), None, None))
     payments.receive(*((key, 1, 5, date(2026, 1, 2), None) for key in range(400)))
     run(job, store)
     per_task = [count for _, count in rows_of(payment_matches(store).groupBy("_metadata.file_name").count())]
-    assert sum(per_task) == 400 and max(per_task) < 330
+    assert sum(per_task) == 400 and max(per_task) < 200
 
 
 def test_thirty_days_are_calendar_days_in_any_time_zone(spark, inbox, store):

@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.plans import merges, restatement
 from tallyhouse.plans.analysis_run import SOURCE_TABLES, run_analysis
 from tallyhouse.plans.file_import import import_files
+from tallyhouse.plans.incremental_load import load_increment
 from tallyhouse.plans.replay import RECOVERED_ORDERS, replay_orphans
 from tallyhouse.plans.sales_report import load_and_report
 from tallyhouse.plans.shop_database import describe_shop_database, set_up_shop_database
@@ -121,7 +122,7 @@ def test_a_customer_merge_refuses_taken_emails_and_lets_orphans_be_replayed(spar
     assert_rows(store.read("customers").select("customer_id", "email"), [(1, emails[0]), (3, emails[2])])
 
     for replayed in (3, 2):
-        assert replay_orphans(store, store.read_all(["customers", "products"])).count() == replayed
+        assert replay_orphans(store, store.read_all(["customers", "products"])).rows.count() == replayed
         assert_rows(store.read(RECOVERED_ORDERS).select("order_id", "quantity"), [(1, 1)])
     assert_rows(
         store.read("dead_letters").select("line_no", "rejection_reason"),
@@ -142,7 +143,7 @@ def test_restating_touches_only_changed_months_and_only_once(spark, store):
     amended = [dates[0], {"order_date": "2026-03-05"}, {"order_date": None, "total_amount": "4"}]
     delivery = raw_delivery(spark, orders=amended)
     assert_rows(
-        restatement.merge_and_restate(delivery, store),
+        merges.merge_and_restate(delivery, store),
         [
             ("2026-01", 1, 10, 1, 10, False),
             ("2026-02", 1, 10, 0, 0, True),
@@ -150,13 +151,48 @@ def test_restating_touches_only_changed_months_and_only_once(spark, store):
             (None, 1, 10, 1, 4, True),
         ],
     )
-    assert restatement.merge_and_restate(delivery, store).where("restated").isEmpty()
+    assert merges.merge_and_restate(delivery, store).where("restated").isEmpty()
     current = restatement.current_monthly_revenue(store)
     afresh = restatement.summarize_months(store.read("orders"))
     assert_rows(current.where("orders > 0").drop("revision"), rows_of(afresh))
     assert store.read(restatement.MONTHLY_REVENUE).count() == 6
 
 
+def test_the_ledger_follows_every_kind_of_write(spark, store):
+    def ledger():
+        return rows_of(restatement.current_monthly_revenue(store).select("orders", "revenue"))
+
+    load_raw_tables(raw_delivery(spark, customers=[{}, {}]), store)
+    restatement.start_monthly_revenue(store)
+    merges.merge_orders(raw_delivery(spark, orders=[{}, {}, {"customer_id": "2"}]), store)
+    assert ledger() == [(2, 20)]
+    replay_orphans(store, store.read_all(["customers", "products"]))
+    assert ledger() == [(3, 30)]
+    load_raw_tables(raw_delivery(spark, orders=[{"total_amount": "7"}]), store)
+    assert ledger() == [(1, 7)]
+
+
+@pytest.mark.parametrize(
+    ("enforce", "expected"),
+    [
+        (False, [("customers", 1, 0, 3, 1, 10), ("products", 0, 1, 1, 0, 10), ("orders", 1, 0, 2, 0, 20), ("replay", 0, 1, 2, 0, 15)]),
+        (True, [("customers", 0, 0, 2, 1, 10), ("products", 0, 1, 1, 0, 10), ("orders", 0, 0, 1, 1, 10), ("replay", 0, 0, 1, 0, 10)]),
+    ],
+)
+def test_an_incremental_load_reports_or_refuses_broken_constraints(spark, store, enforce, expected):
+    load_raw_tables(raw_delivery(spark, customers=[{}, {}]), store)
+    delivery = raw_delivery(
+        spark,
+        customers=[{"customer_id": "3", "email": "3@shop.example", "name": "x" * 5000}],
+        products=[{"price": "6"}],
+        orders=[{"customer_id": "2", "total_amount": "5"}, {"customer_id": "3"}],
+    )
+    increment = load_increment(delivery, store, enforce=enforce)
+    assert increment.writes["customers"].broken == {"length:name": 1}
+    assert increment.writes["orders"].broken == ({"reference:customer_id": 1} if enforce else {})
+    assert_rows(increment.summary, expected)
+
+
 def test_setting_up_the_shop_database_again_replaces_its_tables(spark, tmp_path):
     tables = shop_tables(spark, sample_data("sf0.001"), list(ANALYSIS_DATABASE))
     listings = []
