@@ -222,7 +222,8 @@ RECEIVABLES_AGING = """
         SELECT * FROM shop_orders
         WHERE order_date NOTNULL AND total_amount NOTNULL AND status IS DISTINCT FROM 'cancelled'),
     balances AS (
-        SELECT month_end, month_end - order_date AS age, total_amount - coalesce(sum(amount), 0)::BIGINT AS balance
+        SELECT month_end, month_end - order_date AS age,
+            total_amount - coalesce(sum(amount), 0)::BIGINT AS balance
         FROM (SELECT DISTINCT last_day(order_date) AS month_end FROM owed)
         JOIN owed ON order_date <= month_end
         LEFT JOIN shop_payments p ON p.order_id = owed.order_id AND payment_date <= month_end

@@ -66,7 +66,12 @@ def customer_total_paid(users: DataFrame, payments: DataFrame) -> DataFrame:
 
 def customers_over_threshold(users: DataFrame, payments: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """The users who paid strictly more than `threshold` in all."""
-    return customer_total_paid(users, payments).where(F.col("total_paid") > threshold)
+    return over_threshold(customer_total_paid(users, payments), threshold)
+
+
+def over_threshold(totals: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """`customers_over_threshold` from a stored `customer_total_paid`."""
+    return totals.where(F.col("total_paid") > threshold)
 
 
 def paid_rank(payments: DataFrame) -> DataFrame:

@@ -46,13 +46,17 @@ def _balance_changes(owed: DataFrame, payments: DataFrame) -> DataFrame:
         .groupBy("order_id", F.last_day("payment_date").alias("month"))
         .agg((-F.sum("amount")).alias("change"))
     )
-    billed = owed.selectExpr("order_id", "last_day(order_date) AS month", "total_amount AS change", "order_date")
+    billed = owed.select(
+        "order_id", F.last_day("order_date").alias("month"), owed.total_amount.alias("change"), "order_date"
+    )
     # These windows span one row per month, however many payments an order has.
     of_order = Window.partitionBy("order_id")
     in_time = of_order.orderBy("month", "order_date")
     balance = F.sum("change").over(in_time)
-    entries = billed.unionByName(paid, allowMissingColumns=True).select(
-        "*", F.max("order_date").over(of_order).alias("ordered"), F.when(balance >= 1, balance).otherwise(0).alias("open")
+    entries = (
+        billed.unionByName(paid, allowMissingColumns=True)
+        .withColumn("ordered", F.max("order_date").over(of_order))
+        .withColumn("open", F.when(balance >= 1, balance).otherwise(0))
     )
     now, before = F.col("open"), F.lag("open", 1, 0).over(in_time)
     return entries.where(F.isnotnull("ordered")).select(

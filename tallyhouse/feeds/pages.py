@@ -104,7 +104,8 @@ def _parse(feed: str, path: str = "") -> Column:
     typed = f"CAST(e.found AS {document})"
     text_fields = "|".join(re.findall(r"(\w+): string", document))
     suspect = rf"""body RLIKE r'"(?:{text_fields}|\w*+\\u00[\w\\]++)"\s*+:\s*+[^"n]'"""
-    says_the_same = " = ".join(f"to_json({value}, map('ignoreNullFields', 'false'))" for value in ("e.found", typed))
+    as_json = "to_json({}, map('ignoreNullFields', 'false'))".format
+    says_the_same = f"{as_json('e.found')} = {as_json(typed)}"
     usable = f"""e.fault IS NULL AND e.found{records} IS NOT NULL
         AND json_array_length(concat('[', body, ']')) = 1 AND IF({suspect}, {says_the_same}, true)"""
     return F.expr(f"transform(filter(array({envelope}), e -> {usable}), e -> {typed}{path})")

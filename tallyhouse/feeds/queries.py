@@ -83,4 +83,5 @@ def cart_sales_mart(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the lines of all exported and fed carts, and their sales per category and buyer's city."""
     sources = read_tables(spark, data_dir, "orders_new", "feed_pages", "new_products", "new_customers")
     lines = write_table(sales_mart.sold_lines(*sources), output_path(spark, output_dir, "sold_lines"))
-    return write_table(sales_mart.sales_by_category_and_city(lines), output_path(spark, output_dir, "cart_sales"))
+    summary = sales_mart.sales_by_category_and_city(lines)
+    return write_table(summary, output_path(spark, output_dir, "cart_sales"))

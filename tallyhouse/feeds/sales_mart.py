@@ -14,7 +14,9 @@ from tallyhouse.schemas import MONEY_TOTAL
 from tallyhouse.scratch import materialize
 
 # A line's columns, and what the feed calls them.
-LINE_FIELDS = {"product_id": "id", "price": "price", "quantity": "quantity", "discounted_total": "discountedTotal"}
+LINE_FIELDS = {
+    "product_id": "id", "price": "price", "quantity": "quantity", "discounted_total": "discountedTotal"
+}
 
 
 def sold_lines(export: DataFrame, pages: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
@@ -23,8 +25,8 @@ def sold_lines(export: DataFrame, pages: DataFrame, products: DataFrame, users:
     A cart's latest version in the feed wins, even if it is empty. A cart that was only exported counts
     as it last appeared. Money is rounded to cents.
     """
-    fields = F.transform(
-        "record.products", lambda line: F.struct(*(line[field].alias(name) for name, field in LINE_FIELDS.items()))
+    fields = F.arrays_zip(
+        *(F.col(f"record.products.{field}").alias(name) for name, field in LINE_FIELDS.items())
     )
     fed = materialize(latest_carts(pages, user_id=F.col("record.userId"), lines=fields), "fed_carts")
     lines = fed.select("cart_id", "user_id", F.inline("lines")).unionByName(_exported_lines(export, fed))
@@ -34,7 +36,8 @@ def sold_lines(export: DataFrame, pages: DataFrame, products: DataFrame, users:
     categories = materialize(merged_catalogue(products, pages).select("product_id", "category"), "categories")
     cities = users.groupBy(F.col("id").alias("user_id")).agg(F.min("address__city").alias("city"))
     shelved = lookup_join(lines, categories, "product_id", "left")
-    return lookup_join(shelved, cities, "user_id", "left", keys_from=lines).select(*lines.columns, "category", "city")
+    located = lookup_join(shelved, cities, "user_id", "left", keys_from=lines)
+    return located.select(*lines.columns, "category", "city")
 
 
 def sales_by_category_and_city(lines: DataFrame) -> DataFrame:
@@ -51,7 +54,8 @@ def sales_by_category_and_city(lines: DataFrame) -> DataFrame:
 def _exported_lines(export: DataFrame, fed: DataFrame) -> DataFrame:
     """The lines of the last appearance of each exported cart that the feed lacks."""
     start = F.expr("struct(line_no AS start, carts__id AS cart_id, carts__userid AS user_id)")
-    filled = ordered_groups(export, ["file_name"], ["line_no"]).fill_down({"cart": F.when(F.isnotnull("carts__id"), start)})
+    in_files = ordered_groups(export, ["file_name"], ["line_no"])
+    filled = in_files.fill_down({"cart": F.when(F.isnotnull("carts__id"), start)})
     own = (F.col(f"carts__products__{field.lower()}").alias(name) for name, field in LINE_FIELDS.items())
     lines = materialize(filled.select("cart.*", *own).where(F.isnotnull("start")), "exported_lines")
     last = lines.groupBy("cart_id").agg(F.max("start").alias("start")).join(fed, "cart_id", "left_anti")

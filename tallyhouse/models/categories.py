@@ -40,8 +40,9 @@ def suggest_categories(raw_products: DataFrame) -> DataFrame:
     sizes = materialize(sizes, "category_sizes")
     commonest, share = sizes.selectExpr("max_by(category, (rows, category))", "max(rows) / sum(rows)").first()
 
+    weights = _learn(training, sizes)
     # Equal descriptions are scored once, so they cannot differ by the order of adding.
-    scored = materialize(_classify(products.select("terms").distinct(), _learn(training, sizes)), "suggestions")
+    scored = materialize(_classify(products.select("terms").distinct(), weights), "suggestions")
     return lookup_join(products, scored, "terms", "left").select(
         *kept,
         F.coalesce("best", F.lit(commonest)).alias("predicted_category"),
@@ -50,8 +51,10 @@ def suggest_categories(raw_products: DataFrame) -> DataFrame:
 
 
 def _learn(training: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per `term` and `category` seen together: logs of the category's `prior`, of an `unseen` term's
-    chance in it, and of this term's `gain` over that.
+    """One row per `term` and `category` that were seen together.
+
+    It has the logs of the category's `prior`, of an `unseen` term's chance in it, and of this term's
+    `gain` over that.
     """
     counts = training.select(F.explode("terms").alias("term"), "category").groupBy("term", "category").count()
     counts = materialize(counts, "term_counts")

@@ -22,7 +22,9 @@ from tallyhouse.scratch import materialize
 SIZE_PENALTY = 0.1
 
 
-def recommend_products(orders: DataFrame, slots: int = 5, *, hold_out: bool = True, passes: int = 6) -> DataFrame:
+def recommend_products(
+    orders: DataFrame, slots: int = 5, *, hold_out: bool = True, passes: int = 6
+) -> DataFrame:
     """For each buying customer, `slots` products that they have not bought, best first.
 
     Where their taste has too few, the shop's best-sellers fill up. With `hold_out`, the latest new
@@ -74,7 +76,8 @@ def _find_tastes(purchases: DataFrame, passes: int) -> tuple[DataFrame, DataFram
     sampler = shared_sampler(purchases)
     voters = purchases.withColumn("taste", F.col("product_id"))
     for number in range(passes):
-        tastes = _winners(voters.groupBy("customer_id", "taste").count(), "customer_id", F.col("count"), number)
+        votes = voters.groupBy("customer_id", "taste").count()
+        tastes = _winners(votes, "customer_id", F.col("count"), number)
         buyers = lookup_join(purchases, tastes, "customer_id", keys_from=sampler)
         sales = materialize(buyers.groupBy("product_id", "taste").count(), "taste_sales")
         if number + 1 < passes:

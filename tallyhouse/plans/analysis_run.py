@@ -49,8 +49,8 @@ SOURCE_TABLES = sorted({table for sources in ANALYSES for table in sources})
 # These results are read off another stored result, instead of being computed from the tables again.
 DERIVED = {
     "spending_rank": ("customer_spending", orders.rank_spenders),
-    "top_ranked_spenders": ("spending_rank", lambda ranked: ranked.where(ranked.rank_spending <= orders.TOP_RANKS)),
-    "customers_over_threshold": ("customer_total_paid", lambda paid: paid.where(paid.total_paid > payments.THRESHOLD)),
+    "top_ranked_spenders": ("spending_rank", lambda rows: rows[rows.rank_spending <= orders.TOP_RANKS]),
+    "customers_over_threshold": ("customer_total_paid", payments.over_threshold),
 }
 
 
@@ -60,7 +60,9 @@ def analyses_of(tables: Collection[str]) -> list[str]:
     return [analysis.__name__ for group in groups for analysis in group]
 
 
-def store_analyses(tables: Mapping[str, DataFrame], output_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+def store_analyses(
+    tables: Mapping[str, DataFrame], output_dir: str, names: Sequence[str]
+) -> dict[str, DataFrame]:
     """Store each named result as `<output_dir>/<name>`, in place of an earlier one, and return them."""
     from_tables = {
         analysis.__name__: (analysis, sources) for sources, group in ANALYSES.items() for analysis in group
@@ -97,10 +99,10 @@ def run_analysis(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
 
 def result_census(results: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and distinct values of every column of stored results, and the sums of exact numbers."""
+    types = {f"{name}.{column}": kind for name, rows in results.items() for column, kind in rows.dtypes}
 
     def has_type(*kinds: str) -> Column:
-        columns = (f"{name}.{column}" for name in results for column, kind in results[name].dtypes if kind.startswith(kinds))
-        return F.concat_ws(".", *FIELD).isin(*columns)
+        return F.concat_ws(".", *FIELD).isin([column for column in types if types[column].startswith(kinds)])
 
     exact = F.when(has_type("int", "bigint", "decimal"), F.col("value").try_cast("decimal(22,2)"))
     census = value_counts(results).groupBy(FIELD).agg(

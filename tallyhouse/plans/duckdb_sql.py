@@ -190,7 +190,8 @@ _RECOVERED = f"""(
         SELECT line_no, {integer("order_id")} AS order_id, {integer("customer_id")} AS customer_id,
             {integer("product_id")} AS product_id, {integer("quantity", "INT")} AS quantity,
             {date("order_date")} AS order_date, status, {money("total_amount")} AS total_amount
-        FROM orders_text WHERE line_no IN (SELECT line_no FROM ({DEAD_LETTER_REPLAY}) WHERE new_reason IS NULL))
+        FROM orders_text
+        WHERE line_no IN (SELECT line_no FROM ({DEAD_LETTER_REPLAY}) WHERE new_reason IS NULL))
     WHERE order_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY line_no) = 1)"""
 
 WAREHOUSE_INCREMENTAL_LOAD = f"""{VERDICTS},

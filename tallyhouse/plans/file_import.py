@@ -17,7 +17,6 @@ from tallyhouse.sources.ordered_csv import read_records
 from tallyhouse.sources.store import Draft, TableStore
 
 _ALIASES = {field: column for column, field in PAGE_COLUMNS.items()}
-_PLACE = ["line_no", "file_name"]
 
 
 def import_files(input_dir: str, store: TableStore, specs: Mapping[str, TableSpec] = IMPORTED) -> DataFrame:
@@ -53,15 +52,19 @@ def read_export(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     if not lacks_places and sorted(columns) != sorted(spec.columns):
         raise ValueError(f"{path} has the columns {written}, not {list(spec.columns)}")
     records = read_records(spark, path, written, [f"_{column}" for column in columns])
-    complete = F.assert_true(F.isnotnull(f"_{columns[-1]}"), F.format_string("Record %d of %s ends early", *_PLACE))
+    complete = F.assert_true(F.isnotnull(f"_{columns[-1]}"), _complaint("ends early"))
     typed = {column: _typed(column, spec.columns[column]) for column in columns}
     return records.where(complete.isNull()).select(*(typed.get(column, column) for column in spec.columns))
 
 
 def _typed(column: str, sql_type: str) -> Column:
     text = F.nullif(F.col(f"_{column}"), F.lit(""))
-    complaint = F.format_string(f"Record %d of %s has the {column} '%s', which is no {sql_type}", *_PLACE, text)
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(sql_type), F.raise_error(complaint))).alias(column)
+    refusal = F.raise_error(_complaint(f"has the {column} '%s', which is no {sql_type}", text))
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(sql_type), refusal)).alias(column)
+
+
+def _complaint(fault: str, *details: Column) -> Column:
+    return F.format_string(f"Record %d, in %s, {fault}", "line_no", "file_name", *details)
 
 
 def column_census(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -30,7 +30,9 @@ class Increment:
     summary: DataFrame
 
 
-def load_increment(raw: Mapping[str, DataFrame], warehouse: TableStore, *, enforce: bool = False) -> Increment:
+def load_increment(
+    raw: Mapping[str, DataFrame], warehouse: TableStore, *, enforce: bool = False
+) -> Increment:
     """Validate a delivery once, and merge it table by table. The revenue ledger is begun if there is none.
 
     Each write is a release of its own, and a stopped load can be run again. With `enforce`, a write that
@@ -48,7 +50,8 @@ def load_increment(raw: Mapping[str, DataFrame], warehouse: TableStore, *, enfor
     record("customers", merge_accepted_customers(verdicts["customers"], warehouse, enforce=enforce))
     for name in ("products", "orders"):
         record(name, merge_accepted(verdicts[name], warehouse, enforce=enforce))
-    parents = parent_ids({name: table.accepted() for name, table in verdicts.items()}, read_warehouse(warehouse))
+    accepted = {name: table.accepted() for name, table in verdicts.items()}
+    parents = parent_ids(accepted, read_warehouse(warehouse))
     latest = dead_letters([verdicts["orders"]])
     record("replay", replay_orphans(warehouse, parents, latest=latest, enforce=enforce).write)
     return Increment(writes, stack(states))

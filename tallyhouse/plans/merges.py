@@ -29,7 +29,8 @@ def merge_orders(raw: Mapping[str, DataFrame], warehouse: TableStore, *, enforce
     """Update and insert a delivery's accepted orders, and quarantine all its rejects. Nothing is deleted."""
     verdicts = validate_delivery(raw, scratch_path(warehouse.spark, "verdicts"))
     letters = _new_letters(dead_letters(verdicts.values()), warehouse)
-    return merge_rows(warehouse, ORDERS, verdicts[ORDERS.name].typed_by_key(), enforce=enforce, append=letters)
+    incoming = verdicts[ORDERS.name].typed_by_key()
+    return merge_rows(warehouse, ORDERS, incoming, enforce=enforce, append=letters)
 
 
 def merge_and_restate(raw: Mapping[str, DataFrame], warehouse: TableStore) -> DataFrame:

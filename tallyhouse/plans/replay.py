@@ -51,15 +51,17 @@ def replay_orphans(
     keys = {name: key_set(rows, WAREHOUSE[name].key) for name, rows in parents.items()}
     replayed = (
         mark_parents(orphans, ORDERS, keys, key_sampler(orphans, ORDERS))
-        .withColumns({"old_reason": F.col("rejection_reason"), "rejection_reason": first_failure(ORPHAN_RULES)})
+        .withColumnRenamed("rejection_reason", "old_reason")
+        .withColumn("rejection_reason", first_failure(ORPHAN_RULES))
         .select(*letters.columns, "old_reason")
     )
     replayed = materialize(replayed, "replayed")
     report = replayed.selectExpr("line_no", "order_id", "old_reason", "rejection_reason AS new_reason")
 
     passes = F.isnull("rejection_reason")
-    recovered = conform(replayed.where(passes), ORDERS)
-    unseen = recovered.subtract(warehouse.read(RECOVERED_ORDERS)) if RECOVERED_ORDERS in warehouse else recovered
+    recovered = unseen = conform(replayed.where(passes), ORDERS)
+    if RECOVERED_ORDERS in warehouse:
+        unseen = recovered.subtract(warehouse.read(RECOVERED_ORDERS))
     changes = {
         "replace": {DEAD_LETTERS.name: stack([others, replayed.where(~passes).drop("old_reason")])},
         "append": {RECOVERED_ORDERS: unseen},

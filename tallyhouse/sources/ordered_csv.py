@@ -32,6 +32,10 @@ _OPENED = '"(?:[^"]++|"")*+'
 _FIELD = f'(?:{_OPENED}"|(?!"))[^,]*+'
 _ENDS_INSIDE = rf"^(?:{_FIELD},)*+{_OPENED}\z"
 
+# A line or a piece either forces the state after it, whatever came before, or keeps or flips that.
+_FORCED = "IF(_from_outside = _from_inside, _from_outside, NULL)"
+_FLIPS = "_from_outside AND NOT _from_inside"
+
 
 def ordered_scan(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """A delivery's `line_no` and fields, with missing-value tokens as null; see `read_records`."""
@@ -112,17 +116,13 @@ def _split_fields(records: DataFrame, count: int) -> DataFrame:
     def field(number: int) -> str:
         cell = f"get(_cells, {number})"
         unquoted = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
-        return f"""IF(startswith({cell}, '"') AND endswith({cell}, '"'), {unquoted}, {cell}) AS _field_{number}"""
+        is_quoted = f"""startswith({cell}, '"') AND endswith({cell}, '"')"""
+        return f"IF({is_quoted}, {unquoted}, {cell}) AS _field_{number}"
 
     split = records.selectExpr("*", cells)
     return split.selectExpr(*records.columns, "size(_cells) AS _width", *map(field, range(count)))
 
 
-# A line or a piece either forces the state after it, whatever came before, or keeps or flips that.
-_FORCED = "IF(_from_outside = _from_inside, _from_outside, NULL)"
-_FLIPS = "_from_outside AND NOT _from_inside"
-
-
 def _describe_pieces(lines: DataFrame, width: int) -> DataFrame:
     """One row per piece: whether it `starts_inside` a field, whether it is `plain`, and its faults."""
     summaries = lines.groupBy(PIECE).agg(
@@ -155,9 +155,10 @@ def _compose(effects: DataFrame, in_order: WindowSpec, at_first: Column) -> Data
     """Add `inside_before` and `inside_after`: the last forced state, flipped as often as it was since."""
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     odd = F.col("_odd")
+    last_forced = F.coalesce(F.last(F.col("forced") != odd, True).over(so_far), at_first)
     return (
         effects.withColumn("_odd", F.count_if("flips").over(so_far) % 2 == 1)
-        .withColumn("inside_after", F.coalesce(F.last(F.col("forced") != odd, True).over(so_far), at_first) != odd)
+        .withColumn("inside_after", last_forced != odd)
         .withColumn("inside_before", F.coalesce(F.lag("inside_after").over(in_order), at_first))
     )
 
@@ -172,10 +173,11 @@ def _mark_starts(lines: DataFrame) -> DataFrame:
 
 def _number_pieces(pieces: DataFrame) -> DataFrame:
     """Add `records_before`. Spark numbers its files with five digits or more, so those are made alike."""
-    name = F.expr(r"regexp_replace(replace(file_name, 'part-', 'part-00000'), r'part-0*(\d{10})', 'part-$1')")
-    by_name = F.when(F.col("file_name").rlike(r"^part-\d{5,10}-"), name).otherwise(F.col("file_name"))
+    part = F.nullif(F.regexp_extract("file_name", r"^part-(\d{5,10})-", 1), F.lit(""))
+    by_name = F.coalesce(F.concat(F.lit("part-"), F.lpad(part, 10, "0")), "file_name")
     summed = ordered_groups(pieces, [], [by_name, *PIECE]).running_sum("through", "records")
-    return materialize(summed.select(*pieces.columns, F.expr("through - records AS records_before")), "csv_pieces")
+    numbered = summed.select(*pieces.columns, F.expr("through - records AS records_before"))
+    return materialize(numbered, "csv_pieces")
 
 
 def _join_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:

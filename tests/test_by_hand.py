@@ -14,8 +14,15 @@ JAN_5, JAN_12, JAN_26, MAR_2 = date(2026, 1, 5), date(2026, 1, 12), date(2026, 1
 N = None
 
 TABLES = {
-    "shop_customers": [(1, "Ana", "1@shop.example", "Here"), (2, "Bo", "x@shop.example", N), (7, "Cy", "x@shop.example", N)],
-    "shop_products": [(1, "Mug", "Home", Decimal(5)), (2, "Pan", "Home", Decimal(5)), (3, "Pen", N, Decimal(2)), (4, "Ink", N, N)],
+    "shop_customers": [
+        (1, "Ana", "1@shop.example", "Here"), (2, "Bo", "x@shop.example", N), (7, "Cy", "x@shop.example", N)
+    ],
+    "shop_products": [
+        (1, "Mug", "Home", Decimal(5)),
+        (2, "Pan", "Home", Decimal(5)),
+        (3, "Pen", N, Decimal(2)),
+        (4, "Ink", N, N),
+    ],
     "shop_orders": [
         (1, 1, 1, 1, JAN_12, "completed", Decimal("7.50")),
         (2, 1, 2, 1, JAN_5, "completed", Decimal(10)),
@@ -37,7 +44,9 @@ TABLES = {
         (8, 6, 6, N, "Card"),
         (9, 99, 3, JAN_5, "A method with too long a name"),
     ],
-    "new_customers": [(key, *[N] * 9, first, "Lee", N, N) for key, first in [(1, "Ana"), (2, "Bo"), (3, "Cy")]],
+    "new_customers": [
+        (key, *[N] * 9, first, "Lee", N, N) for key, first in [(1, "Ana"), (2, "Bo"), (3, "Cy")]
+    ],
     "new_payments": [
         (1, N, 1, Decimal(50), "Cash", "Failed"),
         (2, N, 1, Decimal(150), "cash", "Completed"),
@@ -45,12 +54,16 @@ TABLES = {
         (4, N, 9, Decimal(50), "Cash", "Pending"),
         (5, N, 9, N, "Cash", N),
     ],
-    "new_products": [(1, "a", Decimal(3), "x"), (1, "b", Decimal(3), "x"), (2, "c", Decimal(0), "x"), (3, "d", N, "y")],
+    "new_products": [
+        (1, "a", Decimal(3), "x"), (1, "b", Decimal(3), "x"), (2, "c", Decimal(0), "x"), (3, "d", N, "y")
+    ],
 }
 DELIVERY = {
     "customers": [{}, {"email": " "}, {"customer_id": "1.0"}],
     "products": [{"price": "6"}],
-    "orders": [{"order_id": str(10 + n), "customer_id": key} for n, key in enumerate(["1", "2", "9", "x", "NA"])],
+    "orders": [
+        {"order_id": str(10 + n), "customer_id": key} for n, key in enumerate(["1", "2", "9", "x", "NA"])
+    ],
 }
 PAID = [("Ana", "Lee", 50, "Cash"), ("Ana", "Lee", 150, "cash"), ("Bo", "Lee", Decimal("200.01"), "Cash")]
 BO = Decimal("200.01")
@@ -62,7 +75,9 @@ ANSWERS = {
         ("Home", JAN_26, 1, 2.5, N, N),
         (N, MAR_2, 1, 4, N, N),
     ],
-    "top_products_by_category": [("Home", 1, "Mug", 10, 1, 0.5), ("Home", 2, "Pan", 10, 1, 0.5), (N, 3, "Pen", 4, 1, 1.0)],
+    "top_products_by_category": [
+        ("Home", 1, "Mug", 10, 1, 0.5), ("Home", 2, "Pan", 10, 1, 0.5), (N, 3, "Pen", 4, 1, 1.0)
+    ],
     "cohort_retention": [("2026-01", 0, 2, 2, 1.0, 20), ("2026-01", 2, 1, 2, 0.5, 4)],
     "customer_orders": [("Ana", 1, JAN_12), ("Ana", 2, JAN_5), ("Bo", 3, JAN_26), ("Ana", 7, MAR_2)],
     "order_stage": [(4, "Completed"), (6, "In Progress"), *((key, "Other") for key in (1, 2, 3, 5, 7))],
@@ -90,8 +105,14 @@ ANSWERS = {
         (99, N, 1, 3, N, "no order"),
     ],
     "duplicate_charges": [(1, JAN_12, "Cash", 4, 1, 2, 4)],
-    "customer_order_summary": [(1, 3, JAN_5, MAR_2, 21.5, 9, "Home"), (2, 1, JAN_26, JAN_26, 2.5, 8, "Home"), (7, 0, N, N, 0, 0, N)],
-    "receivables_aging": [(date(2026, 1, 31), "0-30", 2, 11), (date(2026, 3, 31), "61-90", 2, 9), (date(2026, 3, 31), "0-30", 1, 4)],
+    "customer_order_summary": [
+        (1, 3, JAN_5, MAR_2, 21.5, 9, "Home"), (2, 1, JAN_26, JAN_26, 2.5, 8, "Home"), (7, 0, N, N, 0, 0, N)
+    ],
+    "receivables_aging": [
+        (date(2026, 1, 31), "0-30", 2, 11),
+        (date(2026, 3, 31), "61-90", 2, 9),
+        (date(2026, 3, 31), "0-30", 1, 4),
+    ],
     "customer_payment_status": [(*row, status) for row, status in zip(PAID, ["Failed", "Completed", N])],
     "customer_payments_inner": PAID,
     "customer_payments_left": [*PAID, ("Cy", "Lee", N, N)],
@@ -100,10 +121,16 @@ ANSWERS = {
     "customers_over_threshold": [("Bo", "Lee", BO)],
     "paid_rank": [(2, BO, 1), (1, 200, 2), (9, 50, 3)],
     "total_by_method": [("Cash", BO + 100), ("cash", 150)],
-    "running_total_by_customer": [(1, 1, 50, 50), (1, 2, 150, 200), (2, 3, BO, BO), (9, 4, 50, 50), (9, 5, N, 50)],
+    "running_total_by_customer": [
+        (1, 1, 50, 50), (1, 2, 150, 200), (2, 3, BO, BO), (9, 4, 50, 50), (9, 5, N, 50)
+    ],
     "payment_sequence": [(1, 2, 150, 1), (1, 1, 50, 2), (2, 3, BO, 1), (9, 4, 50, 1), (9, 5, N, 2)],
-    "customer_payment_neighbors": [(1, 1, 50, 150, N), (1, 2, 150, N, 50), (2, 3, BO, N, N), (9, 4, 50, N, N), (9, 5, N, N, 50)],
-    "rank_in_method": [("Cash", 3, BO, 1), ("Cash", 1, 50, 2), ("Cash", 4, 50, 2), ("Cash", 5, N, 4), ("cash", 2, 150, 1)],
+    "customer_payment_neighbors": [
+        (1, 1, 50, 150, N), (1, 2, 150, N, 50), (2, 3, BO, N, N), (9, 4, 50, N, N), (9, 5, N, N, 50)
+    ],
+    "rank_in_method": [
+        ("Cash", 3, BO, 1), ("Cash", 1, 50, 2), ("Cash", 4, 50, 2), ("Cash", 5, N, 4), ("cash", 2, 150, 1)
+    ],
     "product_price_rank": [(1, "Mug", 5, 1), (2, "Pan", 5, 1), (3, "Pen", 2, 2), (4, "Ink", N, 3)],
     "feed_price_rank": [("a", 3, 1), ("b", 3, 1), ("c", 0, 2), ("d", N, 3)],
     "avg_price_by_category": [("x", 2.0), ("y", N)],

@@ -107,7 +107,9 @@ def test_imported_and_loaded_tables_can_be_queried(spark, tmp_path, store):
         (tmp_path / f"{name}.csv").write_text(",".join(spec.columns) + "\n" + records.get(name, ""))
     run("import", tmp_path, store.root)
     run("load", csv_delivery(tmp_path / "in"), store.root)
-    for name, expected in {"customer_total_paid": ("Ana", "Lee", 7.5), "revenue_by_category": ("Home", 10)}.items():
+    for name, expected in {
+        "customer_total_paid": ("Ana", "Lee", 7.5), "revenue_by_category": ("Home", 10)
+    }.items():
         run("query", name, store.root, "--output-dir", tmp_path / "out")
         assert_rows(spark.read.parquet(f"{tmp_path}/out/{name}.parquet"), [expected])
 

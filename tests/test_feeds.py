@@ -165,7 +165,9 @@ def test_the_sales_mart_counts_each_cart_once(spark):
     export = carts.sparse_cart_rows(first.union(second)).withColumns(
         {"file_name": F.col("page_id"), "line_no": F.expr("page_id * 10 + row_no")}
     )
-    feed = pages(spark, "carts", {"carts": [{"id": 2, "products": []}, {"id": 3, "userId": 5, "products": [line(3)]}]})
+    feed = pages(
+        spark, "carts", {"carts": [{"id": 2, "products": []}, {"id": 3, "userId": 5, "products": [line(3)]}]}
+    )
     catalogue = table(spark, "new_products", [(7, "Mug", None, "Home")])
     buyers = literal_table(spark, [(4, "Oslo"), (4, "Bern"), (4, None)], "id long, address__city string")
     summary = sales_mart.sales_by_category_and_city(sales_mart.sold_lines(export, feed, catalogue, buyers))
@@ -194,9 +196,8 @@ def test_pairs_equal_a_full_count(spark, some_baskets, bulk_basket):
 
 
 def test_a_huge_basket_of_products_that_also_sell_alone_is_not_expanded(spark):
-    rows = spark.range(50_001).selectExpr(
-        "id AS cart_id", "CASE id WHEN 0 THEN sequence(1L, 50000) WHEN 1 THEN array(1L, 2L) ELSE array(id) END AS products"
-    )
+    held = "CASE id WHEN 0 THEN sequence(1L, 50000) WHEN 1 THEN array(1L, 2L) ELSE array(id) END"
+    rows = spark.range(50_001).selectExpr("id AS cart_id", f"{held} AS products")
     assert_rows(baskets.product_pairs(materialize(rows, "baskets")).drop("lift"), [(1, 2, 2, 2, 3)])
 
 

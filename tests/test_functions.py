@@ -23,7 +23,8 @@ EDGES = """
     -0.0 -0.001 0e50 .5 -.5 5. +7 007 0.7e1 700e-2 12.345 -12.345 1e12
     000123456789012345678901234567890123456789012 123456789012345678901234567890123456789012.0
     1e20 100000000000000000000 1e-19 0 7.0000000000000000001e0 .9999999999999999999 2.9999999999999999999e0
-    1e400 10e399 1e-400 -1e-400 -9.223372036854775808e18 .00499999999999999999999 99999999995e-3 -0e-5 00.00100e3
+    1e400 10e399 1e-400 -1e-400 -9.223372036854775808e18 .00499999999999999999999 99999999995e-3
+    -0e-5 00.00100e3
 """.split()
 
 

@@ -34,7 +34,10 @@ def test_categories_beat_the_most_common_label(spark, shop_data):
 
 
 def test_thousands_of_categories_are_all_learned(spark):
-    rows = [(n, str(n), f"brand{n // 5 % 90} kind{n // 5} model{n}", f"shelf {n // 5}", str(2 ** (n // 5 % 25))) for n in range(20_000)]
+    rows = [
+        (n, str(n), f"brand{n // 5 % 90} kind{n // 5} model{n}", f"shelf {n // 5}", str(2 ** (n // 5 % 25)))
+        for n in range(20_000)
+    ]
     tested = suggest_categories(table(spark, "products_raw", rows)).where("row_use = 'test'")
     assert tested.where("category = predicted_category").count() > 0.99 * 4000
 

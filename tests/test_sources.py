@@ -101,10 +101,14 @@ def test_a_field_may_span_any_number_of_lines(spark, tmp_path, either_way):
 def test_sloppy_files_with_mixed_line_ends_are_read_as_python_reads_them(spark, tmp_path, either_way):
     # Deliberately garbled text, made up for the test.
     rng = random.Random(8)
-    fields = ["a", 'a"', 'a""b"', ' "', '"a"', '"\n"', '","', '"""\r\n,"', '"\n\n"",""\n"', '"a,\n,"', "\uffff"]
+    fields = [
+        "a", 'a"', 'a""b"', ' "', '"a"', '"\n"', '","', '"""\r\n,"', '"\n\n"",""\n"', '"a,\n,"', "\uffff"
+    ]
     records = []
     for name in "123":
-        text = "a,b\n" + "".join(",".join(rng.choices(fields, k=2)) + rng.choice(["\n", "\r\n"]) for _ in range(900))
+        text = "a,b\n" + "".join(
+            ",".join(rng.choices(fields, k=2)) + rng.choice(["\n", "\r\n"]) for _ in range(900)
+        )
         (tmp_path / f"{name}.csv").write_bytes(text.removesuffix("\n").encode())
         records += list(csv.reader(io.StringIO(text, newline="")))[1:]
     expected = [(number, *record) for number, record in enumerate(records, start=1)]

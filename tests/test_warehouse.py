@@ -175,8 +175,24 @@ def test_the_ledger_follows_every_kind_of_write(spark, store):
 @pytest.mark.parametrize(
     ("enforce", "expected"),
     [
-        (False, [("customers", 1, 0, 3, 1, 10), ("products", 0, 1, 1, 0, 10), ("orders", 1, 0, 2, 0, 20), ("replay", 0, 1, 2, 0, 15)]),
-        (True, [("customers", 0, 0, 2, 1, 10), ("products", 0, 1, 1, 0, 10), ("orders", 0, 0, 1, 1, 10), ("replay", 0, 0, 1, 0, 10)]),
+        (
+            False,
+            [
+                ("customers", 1, 0, 3, 1, 10),
+                ("products", 0, 1, 1, 0, 10),
+                ("orders", 1, 0, 2, 0, 20),
+                ("replay", 0, 1, 2, 0, 15),
+            ],
+        ),
+        (
+            True,
+            [
+                ("customers", 0, 0, 2, 1, 10),
+                ("products", 0, 1, 1, 0, 10),
+                ("orders", 0, 0, 1, 1, 10),
+                ("replay", 0, 0, 1, 0, 10),
+            ],
+        ),
     ],
 )
 def test_an_incremental_load_reports_or_refuses_broken_constraints(spark, store, enforce, expected):
