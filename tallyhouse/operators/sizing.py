@@ -44,7 +44,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Spark's own estimate for a derived frame multiplies sizes at each join, so it would never call a
     validated key set small. Files can be compressed a hundredfold, so what they hold is measured.
     """
-    threshold = _sql_settings(rows).autoBroadcastJoinThreshold()
+    threshold = broadcast_threshold(rows)
     if input_bytes(rows) > threshold:
         return False
     if not rows.inputFiles():
@@ -59,7 +59,12 @@ def fits_one_task(rows: DataFrame) -> bool:
     settings = _sql_settings(rows)
     if not (settings.adaptiveExecutionEnabled() and settings.coalesceShufflePartitionsEnabled()):
         return False
-    return input_bytes(rows) <= min(SMALLEST_TASK_BYTES, settings.autoBroadcastJoinThreshold())
+    return input_bytes(rows) <= min(SMALLEST_TASK_BYTES, broadcast_threshold(rows))
+
+
+def broadcast_threshold(rows: DataFrame) -> int:
+    """The session's limit on the stored bytes of a broadcast. Negative if broadcasts are turned off."""
+    return _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
