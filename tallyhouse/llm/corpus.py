@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sizing import shuffle_partitions
@@ -55,6 +55,15 @@ def shards_for(rows: DataFrame, row_bytes: Column, shard_bytes: int) -> int:
     return max(total // shard_bytes + 1, min(shuffle_partitions(rows), total // SMALLEST_SHARD_BYTES))
 
 
+def shard_number(n_shards: int, *columns: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(n_shards)).cast("int")
+
+
+def one_per_task(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by an int column that numbers `count` even shards. Hashing would pile several into some tasks."""
+    return rows.repartitionById(count, number).groupBy(number)
+
+
 def broadcast_blocks(rows: DataFrame, row_bytes: Column, block_bytes: int) -> Iterator[pa.Table]:
     """All of `rows`, fetched in turn as tables small enough to broadcast. There is at least one.
 

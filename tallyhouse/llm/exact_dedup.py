@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import document_id, text_shards, whole_text
+from tallyhouse.llm.corpus import document_id, one_per_task, shard_number, text_shards, whole_text
 from tallyhouse.llm.cuckoo import CuckooFilter, FilterFull
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.scratch import materialize
@@ -30,8 +30,8 @@ BUCKET_BYTES = 8 * 2**20
 HELD_BYTES = 16 * 2**20
 
 # A bucket as rows: one per key, and one that holds only the filter's `slots`.
-BUCKET_ROWS = "bucket bigint, digest binary, keep_id bigint, copies bigint, text binary, slots binary"
-ARRIVALS = "bucket bigint, digest binary, keep_id bigint, copies bigint, text binary"
+BUCKET_ROWS = "bucket int, digest binary, keep_id bigint, copies bigint, text binary, slots binary"
+ARRIVALS = "bucket int, digest binary, keep_id bigint, copies bigint, text binary"
 KEY_COLUMNS = ["bucket", "digest", "keep_id", "copies"]
 
 
@@ -42,7 +42,8 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
     stays. Rows that repeat that id are all marked `kept`, and a null id is the smallest. Other columns
     are ignored, and no rows give no rows.
     """
-    arrivals = _arrivals(docs, text_shards(docs, bucket_bytes)).groupBy("bucket")
+    n_buckets = text_shards(docs, bucket_bytes)
+    arrivals = one_per_task(_arrivals(docs, n_buckets), "bucket", n_buckets)
     indexed = arrivals.applyInArrow(lambda key, rows: Bucket(key).admit(rows).to_table(), BUCKET_ROWS)
     keys = materialize(indexed.where(F.isnotnull("digest")).select("digest", "keep_id", "copies"), "keys")
     members = materialize(docs.select(document_id(), _digest()), "digests")
@@ -134,7 +135,7 @@ class Bucket:
     """One bucket of the index, inside a task."""
 
     def __init__(self, key: tuple[pa.Scalar], stored: pa.Table | None = None):
-        self.number = key[0].as_py()
+        (self.number,) = key
         self.filter = CuckooFilter()
         self.entries: dict[bytes, Entry] = {}
         if stored is not None:
@@ -233,4 +234,4 @@ def _digest() -> Column:
 
 
 def _bucket(n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64("digest"), F.lit(n_buckets)).alias("bucket")
+    return shard_number(n_buckets, "digest").alias("bucket")

@@ -37,7 +37,7 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.bag_minhash import signatures
 from tallyhouse.llm.census import answers, census
-from tallyhouse.llm.corpus import document_id, shards_for, text_rows
+from tallyhouse.llm.corpus import document_id, one_per_task, shard_number, shards_for, text_rows
 from tallyhouse.llm.words import hash_ranges, shingles, split_words
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join
@@ -276,8 +276,8 @@ def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
 def _own_weights(nodes: DataFrame, bags: DataFrame) -> DataFrame:
     """Add `own_weight`: how many of a node's shingles no other class among `nodes` has. It may err downward."""
     n_shards = shards_for(nodes, F.col("weight") * 8, SHARD_BYTES)
-    shard = F.pmod(F.xxhash64("node"), F.lit(n_shards))
-    shards, columns = nodes.join(bags, "node").withColumn("shard", shard).groupBy("shard"), nodes.columns
+    dealt = nodes.join(bags, "node").withColumn("shard", shard_number(n_shards, "node"))
+    shards, columns = one_per_task(dealt, "shard", n_shards), nodes.columns
 
     def unnest(rows):
         lists = rows["shingles"].combine_chunks()
@@ -301,5 +301,5 @@ def _own_weights(nodes: DataFrame, bags: DataFrame) -> DataFrame:
 
     # The greatest class is kept complemented, so that a minimum combines both extremes.
     extremes_type = np.dtype([("least", np.int64), ("greatest", np.int64)])
-    replies = census(shards, describe, judge, extremes_type, n_shards)
-    return shards.cogroup(replies.groupBy("shard")).applyInArrow(weigh, f"{nodes.schema.toDDL()}, own_weight bigint")
+    replies = one_per_task(census(shards, describe, judge, extremes_type, n_shards), "shard", n_shards)
+    return shards.cogroup(replies).applyInArrow(weigh, f"{nodes.schema.toDDL()}, own_weight bigint")

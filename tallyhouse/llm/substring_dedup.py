@@ -24,7 +24,6 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
     GOLDEN,
@@ -44,7 +43,7 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.bwt import collection, repeated_intervals, transform
 from tallyhouse.llm.census import address, answers, census, reply, unpack
-from tallyhouse.llm.corpus import document_id, text_shards, whole_text
+from tallyhouse.llm.corpus import document_id, one_per_task, shard_number, text_shards, whole_text
 from tallyhouse.llm.words import hash_ranges
 
 SHARD_BYTES = 8 * 2**20
@@ -58,8 +57,8 @@ MERGE_BYTES = 2**17
 LONE, SHARED, CROWDED = range(3)
 LAST_ID = np.iinfo(np.int64).max
 
-FRAGMENTS = "shard bigint, bucket bigint, data binary, lengths binary, lanes binary, doc_ids binary"
-REPEATS = "shard bigint, bucket bigint, starts binary, ends binary"
+FRAGMENTS = "shard int, bucket int, data binary, lengths binary, lanes binary, doc_ids binary"
+REPEATS = "shard int, bucket int, starts binary, ends binary"
 RESULT = """doc_id bigint, n_bytes bigint, n_removed bigint,
     removed array<struct<start: bigint, end: bigint>>, kept binary"""
 
@@ -85,9 +84,9 @@ def remove_repeated_substrings(
         raise ValueError("min_bytes must be positive")
     n_shards = text_shards(docs, shard_bytes)
     text = whole_text().cast("binary")
-    shard = F.pmod(F.xxhash64(document_id(), text), F.lit(n_shards))
+    shard = shard_number(n_shards, document_id(), text).alias("shard")
     # All three readers below share this one shuffle of the texts.
-    shards = docs.select(shard.alias("shard"), document_id(), text.alias("text")).groupBy("shard")
+    shards = one_per_task(docs.select(shard, document_id(), text.alias("text")), "shard", n_shards)
 
     def describe(rows):
         return Shard(rows, min_bytes).tally_anchors()
@@ -106,10 +105,10 @@ def remove_repeated_substrings(
         return Shard(rows, min_bytes).cut(replies)
 
     anchors = census(shards, describe, judge, np.uint16, n_shards)
-    fragments = shards.cogroup(anchors.groupBy("shard")).applyInArrow(send, FRAGMENTS)
-    repeats = fragments.groupBy("bucket").applyInArrow(search, REPEATS)
+    fragments = shards.cogroup(one_per_task(anchors, "shard", n_shards)).applyInArrow(send, FRAGMENTS)
+    repeats = one_per_task(fragments, "bucket", n_shards).applyInArrow(search, REPEATS)
     replies = repeats.unionByName(anchors, allowMissingColumns=True)
-    return shards.cogroup(replies.groupBy("shard")).applyInArrow(cut, RESULT)
+    return shards.cogroup(one_per_task(replies, "shard", n_shards)).applyInArrow(cut, RESULT)
 
 
 class Fragments(NamedTuple):
