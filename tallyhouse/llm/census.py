@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from tallyhouse.llm.arrays import binary_column, factorize, flat_bytes, run_starts
-from tallyhouse.llm.corpus import one_per_task
+from tallyhouse.llm.corpus import deal_evenly
 
 Describe = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 Judge = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -42,14 +42,16 @@ def census(
         return reply(parcels, bounds, verdicts=verdicts.astype(np.uint8))
 
     questions = shards.applyInArrow(ask, "shard int, bucket int, keys binary, values binary")
-    return one_per_task(questions, "bucket", n_buckets).applyInArrow(answer, "shard int, bucket int, verdicts binary")
+    buckets = deal_evenly(questions, "bucket", n_buckets)
+    return buckets.applyInArrow(answer, "shard int, bucket int, verdicts binary")
 
 
 def address(shard: int, keys: np.ndarray, n_buckets: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Cut sorted keys into parcels: their `shard` and `bucket` columns, and their offsets."""
     buckets = ((keys >> 32) * np.uint64(n_buckets) >> 32).astype(np.int32)
     firsts = np.flatnonzero(run_starts(buckets))
-    return {"shard": np.full(len(firsts), shard, np.int32), "bucket": buckets[firsts]}, np.append(firsts, len(keys))
+    envelope = {"shard": np.full(len(firsts), shard, np.int32), "bucket": buckets[firsts]}
+    return envelope, np.append(firsts, len(keys))
 
 
 def unpack(column: pa.ChunkedArray, value_type: type) -> tuple[np.ndarray, np.ndarray]:

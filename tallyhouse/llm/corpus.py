@@ -19,6 +19,8 @@ from tallyhouse.scratch import materialize
 ROW_OVERHEAD_BYTES = 64
 # A shard smaller than this costs more to hand to a task than to work on.
 SMALLEST_SHARD_BYTES = 2**18
+# Beyond this many shards per shuffle partition, a task takes several, one after another.
+TASKS_PER_PARTITION = 4
 
 
 def document_id() -> Column:
@@ -59,9 +61,10 @@ def shard_number(n_shards: int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(n_shards)).cast("int")
 
 
-def one_per_task(rows: DataFrame, number: str, count: int) -> GroupedData:
-    """Group by an int column that numbers `count` even shards. Hashing would pile several into some tasks."""
-    return rows.repartitionById(count, number).groupBy(number)
+def deal_evenly(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by an int column that numbers `count` shards. Hashing would give some tasks far more of them."""
+    n_tasks = min(count, TASKS_PER_PARTITION * shuffle_partitions(rows))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
 
 
 def broadcast_blocks(rows: DataFrame, row_bytes: Column, block_bytes: int) -> Iterator[pa.Table]:
@@ -74,6 +77,7 @@ def broadcast_blocks(rows: DataFrame, row_bytes: Column, block_bytes: int) -> It
         yield rows.toArrow()
         return
     summed = ordered_groups(rows, [], rows.columns).running_sum("_bytes", row_bytes)
-    numbered = materialize(summed.select(*rows.columns, F.expr(f"_bytes div {block_bytes} AS _block")), "blocks")
+    number = F.expr(f"_bytes div {block_bytes} AS _block")
+    numbered = materialize(summed.select(*rows.columns, number), "blocks")
     for (block,) in sorted(numbered.select("_block").distinct().collect()):
         yield numbered.where(F.col("_block") == block).drop("_block").toArrow()

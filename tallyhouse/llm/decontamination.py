@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +34,11 @@ from tallyhouse.llm.arrays import (
     run_starts,
     text_cuts,
 )
-from tallyhouse.llm.corpus import broadcast_blocks, document_id, valid_text
+from tallyhouse.llm.corpus import broadcast_blocks, text_rows, valid_text
 from tallyhouse.llm.words import Words, shingles, split_words
 from tallyhouse.scratch import materialize
 
+MISS_RATE = 1e-6
 # The most benchmark text in one broadcast index. A larger benchmark is searched for block by block.
 INDEX_BYTES = 32 * 2**20
 # What an item adds to an index beside its text: about a hundred keys.
@@ -65,7 +67,7 @@ def find_contamination(
     threshold: float = 0.8,
     shingle_words: int = 5,
     *,
-    miss_rate: float = 1e-6,
+    miss_rate: float = MISS_RATE,
     index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """For each row of `docs`: `doc_id`, and the `matches` among the benchmark's `item_id` and `text`.
@@ -76,8 +78,8 @@ def find_contamination(
     are read whole. Repeated items count once; repeated documents, and null ids, get their rows like any
     other. Other columns are ignored, and an empty benchmark contaminates nothing.
     """
-    rows = docs.select(document_id(), valid_text().alias("text"))
-    return _with_matches(rows, benchmark, threshold, shingle_words, miss_rate, index_bytes).drop("text")
+    matched = _with_matches(text_rows(docs), benchmark, threshold, shingle_words, miss_rate, index_bytes)
+    return matched.drop("text")
 
 
 def decontaminate(
@@ -85,7 +87,7 @@ def decontaminate(
 ) -> DataFrame:
     """The whole rows of `docs` for which `find_contamination` finds no match."""
     rows = docs.select(F.struct("*").alias("row"), valid_text().alias("text"))
-    matched = _with_matches(rows, benchmark, threshold, shingle_words, 1e-6, INDEX_BYTES)
+    matched = _with_matches(rows, benchmark, threshold, shingle_words, MISS_RATE, INDEX_BYTES)
     return matched.where(F.size("matches") == 0).select("row.*")
 
 
@@ -105,7 +107,10 @@ def _with_matches(
 
 
 def _build_index(items: pa.Table, threshold: float, shingle_words: int, miss_rate: float) -> list[tuple]:
-    """For each shingle width in use: the width, its items' ids, shingles and offsets, and its partitions."""
+    """For each shingle width in use: the width, its items' ids, shingles and offsets, and its partitions.
+
+    It is made of plain tuples, so that executors can unpickle it without this package.
+    """
     words = split_words(items["text"])
     n_words = np.diff(words.offsets)
     widths = np.minimum(n_words, shingle_words)
@@ -120,7 +125,8 @@ def _build_index(items: pa.Table, threshold: float, shingle_words: int, miss_rat
         for block in np.unique(blocks).tolist():
             members = np.flatnonzero(blocks == block)
             smallest = sizes[members].min()
-            n_functions = math.ceil(math.log(miss_rate) / math.log1p(-threshold * smallest / (smallest + block)))
+            chance = threshold * smallest / (smallest + block)
+            n_functions = math.ceil(math.log(miss_rate) / math.log1p(-chance))
             members_hashes = hashes[ranges(offsets[members], sizes[members])]
             partitions.append(tuple(_partition(members, members_hashes, sizes[members], block, n_functions)))
         index.append((width, items["item_id"].take(chosen).combine_chunks(), hashes, offsets, partitions))
@@ -135,11 +141,11 @@ def _partition(
     keys = (np.arange(n_functions)[:, None] << 32 | minima).ravel()
     flags = np.zeros(2 ** min((len(keys) * FLAGS_PER_KEY).bit_length(), MAX_FLAG_BITS), bool)
     flags[minima.ravel() & (len(flags) - 1)] = True
-    order = np.argsort(keys)
-    return Partition(block, n_functions, keys[order], np.tile(items.astype(np.int32), n_functions)[order], flags)
+    order, holders = np.argsort(keys), np.tile(items.astype(np.int32), n_functions)
+    return Partition(block, n_functions, keys[order], holders[order], flags)
 
 
-def _search(index, threshold: float) -> Column:
+def _search(index: Broadcast[list[tuple]], threshold: float) -> Column:
     """The matches of the `text` column in a broadcast index."""
 
     def search_chunk(texts):
@@ -147,8 +153,8 @@ def _search(index, threshold: float) -> Column:
         found = [(np.zeros(0, np.int64), pa.array([], pa.int64()), np.zeros(0))]
         found += [_search_width(words, threshold, *entry) for entry in index.value]
         docs, item_ids, containment = zip(*found)
-        docs = np.concatenate(docs)
-        matches = pa.record_batch({"item_id": pa.concat_arrays(item_ids), "containment": np.concatenate(containment)})
+        docs, containment = np.concatenate(docs), np.concatenate(containment)
+        matches = pa.record_batch({"item_id": pa.concat_arrays(item_ids), "containment": containment})
         per_text = offsets_of(np.bincount(docs, minlength=len(texts)))
         return list_column(matches.to_struct_array().take(np.argsort(docs)), per_text)
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import document_id, one_per_task, shard_number, text_shards, whole_text
+from tallyhouse.llm.corpus import deal_evenly, document_id, shard_number, text_shards, whole_text
 from tallyhouse.llm.cuckoo import CuckooFilter, FilterFull
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.scratch import materialize
@@ -43,7 +43,7 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
     are ignored, and no rows give no rows.
     """
     n_buckets = text_shards(docs, bucket_bytes)
-    arrivals = one_per_task(_arrivals(docs, n_buckets), "bucket", n_buckets)
+    arrivals = deal_evenly(_arrivals(docs, n_buckets), "bucket", n_buckets)
     indexed = arrivals.applyInArrow(lambda key, rows: Bucket(key).admit(rows).to_table(), BUCKET_ROWS)
     keys = materialize(indexed.where(F.isnotnull("digest")).select("digest", "keep_id", "copies"), "keys")
     members = materialize(docs.select(document_id(), _digest()), "digests")
@@ -61,7 +61,8 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     keepers = exact_duplicates(docs).where("kept").select(F.struct("doc_id", "digest").alias("key"))
     rows = docs.select(F.struct(document_id(), _digest()).alias("key"), F.struct("*").alias("row"))
     turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return rows.join(keepers, "key", "left_semi").withColumn("turn", turn).where("turn = 1").select("row.*")
+    distinct = rows.withColumn("turn", turn).where("turn = 1")
+    return distinct.join(keepers.distinct(), "key", "left_semi").select("row.*")
 
 
 class DigestIndex:
@@ -76,7 +77,8 @@ class DigestIndex:
         if "layout" not in store:
             layout = literal_table(store.spark, [[n_buckets]], "n_buckets bigint")
             nothing = store.spark.createDataFrame([], BUCKET_ROWS)
-            store.publish(replace={"layout": layout, "content": _content(nothing), **_keys_and_filters(nothing)})
+            tables = {"layout": layout, "content": _content(nothing), **_keys_and_filters(nothing)}
+            store.publish(replace=tables)
         self.n_buckets = store.read("layout").first().n_buckets
 
     def insert(self, docs: DataFrame) -> None:
@@ -88,11 +90,11 @@ class DigestIndex:
         """Forget the texts of `docs`, so that they count as new again. Unknown texts are ignored."""
         changed = self._change(docs, lambda key, stored, rows: Bucket(key, stored).forget(rows).to_table())
         live = changed.select("digest").dropna()
-        content = self.store.read("content").join(live, "digest", "left_semi").select("bucket", "digest", "text")
+        content = _content(self.store.read("content").join(live, "digest", "left_semi"))
         self.store.publish(replace={"content": content, **_keys_and_filters(changed)})
 
     def lookup(self, docs: DataFrame) -> DataFrame:
-        """The `doc_id` of each row whose text is in the index, with that text's `keep_id` and `group_size`."""
+        """The `doc_id` of each row whose text is in the index, with its `keep_id` and `group_size`."""
         asked = materialize(docs.select(document_id(), _digest(), _text()), "asked")
         known = self._content_of_hits(asked).join(self.store.read("keys"), "digest")
         known = known.select("digest", F.col("text").alias("known"), "keep_id", "copies")
@@ -135,7 +137,7 @@ class Bucket:
     """One bucket of the index, inside a task."""
 
     def __init__(self, key: tuple[pa.Scalar], stored: pa.Table | None = None):
-        (self.number,) = key
+        self.number = key[0].as_py()
         self.filter = CuckooFilter()
         self.entries: dict[bytes, Entry] = {}
         if stored is not None:
@@ -165,17 +167,13 @@ class Bucket:
 
     def to_table(self) -> pa.Table:
         """The bucket as `BUCKET_ROWS`, with the text of new keys only."""
-        entries = self.entries.values()
-        return pa.table(
-            {
-                "bucket": pa.repeat(self.number, len(entries) + 1),
-                "digest": pa.array([*self.entries, None], pa.binary()),
-                "keep_id": pa.array([*(entry.keep_id for entry in entries), None], pa.int64()),
-                "copies": pa.array([*(entry.copies for entry in entries), None], pa.int64()),
-                "text": pa.array([*(entry.text if entry.is_new else None for entry in entries), None], pa.binary()),
-                "slots": pa.array([None] * len(entries) + [bytes(self.filter)], pa.binary()),
-            }
-        )
+        rows = [
+            (self.number, digest, entry.keep_id, entry.copies, entry.text if entry.is_new else None, None)
+            for digest, entry in self.entries.items()
+        ]
+        rows.append((self.number, None, None, None, None, bytes(self.filter)))
+        types = [pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+        return pa.table(list(map(pa.array, zip(*rows), types)), [*KEY_COLUMNS, "text", "slots"])
 
     def _verified(self, digest: bytes, text: bytes) -> Entry | None:
         """The entry that holds this very text, if the filter hits and the hit is true."""
@@ -193,9 +191,8 @@ def _entries(rows: pa.Table) -> Iterator[tuple[bytes, Entry]]:
 
 def _arrivals(docs: DataFrame, n_buckets: int) -> DataFrame:
     """The texts of `docs` as `ARRIVALS`, with the copies within a task folded together."""
-    rows = docs.select(_digest(), document_id().alias("keep_id"), _text())
-    one = F.lit(1).cast("bigint").alias("copies")
-    return rows.select(_bucket(n_buckets), "digest", "keep_id", one, "text").mapInArrow(_fold_copies, ARRIVALS)
+    rows = docs.select(_digest(), document_id().alias("keep_id"), F.expr("1L AS copies"), _text())
+    return rows.select(_bucket(n_buckets), "*").mapInArrow(_fold_copies, ARRIVALS)
 
 
 def _fold_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

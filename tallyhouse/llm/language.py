@@ -8,6 +8,7 @@ gets a fixed low frequency. A text's language is the one with the highest sum ov
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,8 +55,9 @@ class LanguageModel:
         @F.arrow_udf("struct<lang_pred: string, score: double>")
         def predict(texts: pa.Array) -> pa.Array:
             parts = (texts[first:end] for first, end in text_cuts(texts, WORK_BYTES))
-            best, score = zip(*(_classify(part, features.value, len(names) - 1) for part in parts))
-            predicted = {"lang_pred": pa.array(names).take(np.concatenate(best)), "score": np.concatenate(score)}
+            results = [_classify(part, features.value, len(names) - 1) for part in parts]
+            best, score = map(np.concatenate, zip(*results))
+            predicted = {"lang_pred": pa.array(names).take(best), "score": score}
             return pa.record_batch(predicted).to_struct_array()
 
         return predict(valid_text())
@@ -75,10 +77,10 @@ def train_language_model(
 
     def count(batches):
         for batch in chunks(batches, WORK_BYTES):
-            for name in batch["lang"].unique().to_pylist():
-                texts = batch.filter(pc.field("lang") == name)["text"]
+            for lang in batch["lang"].unique().to_pylist():
+                texts = batch.filter(pc.field("lang") == lang)["text"]
                 for order, hashes, counts in _count_features(texts):
-                    labels = {"order": order, "language": languages.index(name)}
+                    labels = {"order": order, "language": languages.index(lang)}
                     columns = {name: np.full(len(hashes), value, np.int32) for name, value in labels.items()}
                     yield pa.record_batch({**columns, "feature": hashes.view(np.int64), "count": counts})
 
@@ -119,7 +121,7 @@ def _training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> Data
     lang = F.col("lang").cast("string")
     usable = labelled.where(lang.isNotNull() & _has_letter()).select(lang, valid_text().alias("text"))
     usable = usable.withColumn("draw", F.xxhash64("lang", "text"))
-    sizes = materialize(usable.select("draw", "lang", F.octet_length("text").alias("bytes")).distinct(), "sizes")
+    sizes = materialize(usable.selectExpr("draw", "lang", "octet_length(text) AS bytes").distinct(), "sizes")
 
     # A draw times the size of its language is about the row's place in a shuffle of that language.
     place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
@@ -130,8 +132,8 @@ def _training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> Data
     return sampled.select("lang", "text").distinct()
 
 
-def _count_features(texts: pa.Array):
-    """Yield each order with its distinct feature hashes in `texts` and their counts."""
+def _count_features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each order with its distinct feature hashes in `texts` and their counts."""
     words = split_words(texts, str.isalpha)
     kinds, hashes, examples = _distinct_words(words)
     counts = np.bincount(kinds)

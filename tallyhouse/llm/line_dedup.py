@@ -52,7 +52,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     lines = rows.join(removals, "key", "left").select("key.doc_id", _lines().alias("lines"), removed)
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     text = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
-    return lines.select("doc_id", text.alias("text"), F.size("lines").cast("bigint").alias("n_lines"), "removed_lines")
+    n_lines = F.size("lines").cast("bigint").alias("n_lines")
+    return lines.select("doc_id", text.alias("text"), n_lines, "removed_lines")
 
 
 def winnow(rows: DataFrame, window: int) -> DataFrame:
@@ -80,8 +81,9 @@ def winnow(rows: DataFrame, window: int) -> DataFrame:
     lines = rows.select("key", _once(F.array_compact(F.transform(_lines(), describe))).alias("lines"))
     lines = lines.where(F.size("lines") >= window).withColumns(arrays)
     minima = F.transform(F.sequence(F.lit(1), F.size("hashes") - window + 1), least)
+    lines = lines.withColumn("minima", _once(minima))
     fingerprints = _once(F.array_compact(F.transform("minima", fingerprint))).alias("fingerprints")
-    return lines.withColumn("minima", _once(minima)).select("key", fingerprints).select("key", F.inline("fingerprints"))
+    return lines.select("key", fingerprints).select("key", F.inline("fingerprints"))
 
 
 def _once(value: Column) -> Column:

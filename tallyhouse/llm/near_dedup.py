@@ -37,7 +37,7 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.bag_minhash import signatures
 from tallyhouse.llm.census import answers, census
-from tallyhouse.llm.corpus import document_id, one_per_task, shard_number, shards_for, text_rows
+from tallyhouse.llm.corpus import deal_evenly, document_id, shard_number, shards_for, text_rows
 from tallyhouse.llm.words import hash_ranges, shingles, split_words
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join
@@ -51,6 +51,9 @@ SHARD_BYTES = 8 * 2**20
 # Keeps a similarity of exactly the threshold from failing by rounding.
 TOLERANCE = 1e-12
 
+# The extremes of the classes that hold a shingle. The greatest is complemented, so minima combine both.
+HOLDERS = np.dtype([("least", np.int64), ("greatest", np.int64)])
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -61,7 +64,9 @@ class Similarity:
     bands: int = 25
     band_slots: int = 5
 
-    def reached[Values: (Column, np.ndarray)](self, overlap: Values, weight: Values, other_weight: Values) -> Values:
+    def reached[Values: (Column, np.ndarray)](
+        self, overlap: Values, weight: Values, other_weight: Values
+    ) -> Values:
         threshold = self.threshold - TOLERANCE
         return overlap * (1 + threshold) >= threshold * (weight + other_weight)
 
@@ -86,7 +91,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     copies = lookup_join(named.select("bag", "doc_id"), nodes.select("bag", "node"), "bag")
     copies = materialize(copies.where("node != doc_id").select("node", "doc_id"), "copies")
 
-    classes = _find_classes(nodes, copies, texts, similarity).select(F.col("node").alias("doc_id"), "class_id")
+    classes = _find_classes(nodes, copies, texts, similarity).withColumnRenamed("node", "doc_id")
     class_id = F.coalesce("class_id", "doc_id")
     return lookup_join(sketches.select("doc_id"), classes, "doc_id", "left").select(
         "doc_id", class_id.alias("class_id"), class_id.eqNullSafe(F.col("doc_id")).alias("kept")
@@ -181,7 +186,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     sizes = materialize(banded.groupBy("bucket").count().where("count > 1"), "buckets")
     members = materialize(lookup_join(banded, sizes, "bucket"), "members")
     company = members.groupBy("node").agg(F.sum("count").alias("company"))
-    pivots = members.join(company, "node").groupBy("bucket").agg(F.expr("max_by(node, (company, node)) AS pivot"))
+    most_central = F.expr("max_by(node, (company, node)) AS pivot")
+    pivots = members.join(company, "node").groupBy("bucket").agg(most_central)
     return materialize(lookup_join(members.drop("count"), pivots, "bucket"), "members")
 
 
@@ -203,7 +209,7 @@ def _classes(links: DataFrame) -> DataFrame:
 
 
 def _unsettled_members(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members, with their classes, of the buckets that hold several. From here on, one pivot's buckets are one."""
+    """The members, with their classes, of the buckets that hold several; one pivot's buckets are joined."""
     members = members.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
     members = materialize(members, "members")
     mixed = members.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("mixed"))
@@ -215,7 +221,8 @@ def _with_possible_partner(members: DataFrame, bags: DataFrame, similarity: Simi
     """The members that would be similar to another, if each shared all but its own shingles."""
     own = _own_weights(members.select("node", "class_id", "weight").distinct(), bags)
     heaviest = similarity.heaviest_partner(F.col("weight") - F.col("own_weight"), F.col("weight"))
-    members = materialize(members.join(own.groupBy("node").agg(F.max(heaviest).alias("heaviest")), "node"), "weighed")
+    limits = own.groupBy("node").agg(F.max(heaviest).alias("heaviest"))
+    members = materialize(members.join(limits, "node"), "weighed")
 
     # If any member suits a node, so does one that no lighter member outdoes in the partners that it allows.
     lighter = Window.partitionBy("pivot").orderBy("weight").rowsBetween(Window.unboundedPreceding, -1)
@@ -240,8 +247,10 @@ def _compare_in_blocks(members: DataFrame, bags: DataFrame, similarity: Similari
         F.ceil(F.sum("load") / BLOCK_WEIGHT).alias("n_right"),
     )
     placed = lookup_join(members, plans.where("n_left > 0"), "pivot").join(bags, "node")
-    on_right = "transform(sequence(0, n_left - 1), i -> (i, pmod(xxhash64(node), n_right) AS j, false AS is_left))"
-    on_left = "transform(sequence(0, n_right - 1), j -> (pmod(xxhash64(node), n_left) AS i, j, true AS is_left))"
+    placed = placed.withColumn("draw", F.xxhash64("node"))
+    # Left block i meets right block j. The right blocks hold everyone, the left ones the smaller classes.
+    on_right = "transform(sequence(0, n_left - 1), i -> (i, pmod(draw, n_right) AS j, false AS is_left))"
+    on_left = "transform(sequence(0, n_right - 1), j -> (pmod(draw, n_left) AS i, j, true AS is_left))"
     sides = f"inline(IF(class_id = largest, {on_right}, concat({on_left}, {on_right})))"
 
     def compare(rows):
@@ -274,10 +283,10 @@ def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
 
 
 def _own_weights(nodes: DataFrame, bags: DataFrame) -> DataFrame:
-    """Add `own_weight`: how many of a node's shingles no other class among `nodes` has. It may err downward."""
+    """Add `own_weight`: at most the number of a node's shingles that no other class in `nodes` has."""
     n_shards = shards_for(nodes, F.col("weight") * 8, SHARD_BYTES)
     dealt = nodes.join(bags, "node").withColumn("shard", shard_number(n_shards, "node"))
-    shards, columns = one_per_task(dealt, "shard", n_shards), nodes.columns
+    shards, columns = deal_evenly(dealt, "shard", n_shards), nodes.columns
 
     def unnest(rows):
         lists = rows["shingles"].combine_chunks()
@@ -288,10 +297,10 @@ def _own_weights(nodes: DataFrame, bags: DataFrame) -> DataFrame:
         keys, places, holders = unnest(rows)
         classes = rows["class_id"].to_numpy()[holders]
         extremes = [group_minima(places, values, len(keys)) for values in (classes, ~classes)]
-        return keys, np.rec.fromarrays(extremes, dtype=extremes_type)
+        return keys, np.rec.fromarrays(extremes, dtype=HOLDERS)
 
     def judge(keys, extremes):
-        least, greatest = (group_minima(keys, extremes[name], len(keys)) for name in extremes_type.names)
+        least, greatest = (group_minima(keys, extremes[name], len(keys)) for name in HOLDERS.names)
         return (least == ~greatest)[keys]
 
     def weigh(rows, replies):
@@ -299,7 +308,5 @@ def _own_weights(nodes: DataFrame, bags: DataFrame) -> DataFrame:
         own = np.bincount(holders, answers(replies)[places], len(rows)).astype(np.int64)
         return rows.select(columns).append_column("own_weight", [own])
 
-    # The greatest class is kept complemented, so that a minimum combines both extremes.
-    extremes_type = np.dtype([("least", np.int64), ("greatest", np.int64)])
-    replies = one_per_task(census(shards, describe, judge, extremes_type, n_shards), "shard", n_shards)
+    replies = deal_evenly(census(shards, describe, judge, HOLDERS, n_shards), "shard", n_shards)
     return shards.cogroup(replies).applyInArrow(weigh, f"{nodes.schema.toDDL()}, own_weight bigint")

@@ -7,9 +7,10 @@ chooses the buckets' lengths. Each bucket then fills batches up to the token bud
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Mapping
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,9 @@ def plan_batches(
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     limits = optimal_buckets(histogram, n_buckets) or [max_length]
     capacities = [token_budget // limit for limit in limits]
-    sizes = [sum(histogram.get(n, 0) for n in range(low + 1, high + 1)) for low, high in pairwise([0, *limits])]
+    sizes = [0] * len(limits)
+    for n_tokens, count in histogram.items():
+        sizes[bisect_left(limits, n_tokens)] += count
     first_batches = list(accumulate((-(-size // fit) for size, fit in zip(sizes, capacities)), initial=0))
 
     def of_bucket(values):
@@ -111,9 +114,10 @@ def _add_bucket(cost: list[int], lengths: list[int], below: list[int]) -> tuple[
         return cost[i] - below[i] * length
 
     def is_hidden(left, middle, right):
-        return (cost[right] - cost[left]) * (below[middle] - below[left]) <= (cost[middle] - cost[left]) * (
-            below[right] - below[left]
-        )
+        """Whether the right line overtakes the left one no later than the middle one does."""
+        right_at = (cost[right] - cost[left]) * (below[middle] - below[left])
+        middle_at = (cost[middle] - cost[left]) * (below[right] - below[left])
+        return right_at <= middle_at
 
     better, split, envelope = [0], [0], deque()
     for j, length in enumerate(lengths):

@@ -21,6 +21,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.scratch import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
+STRONG, WEAK = True, False
 
 
 @dataclass(frozen=True)
@@ -42,30 +43,37 @@ class Detector:
         return f"{self.context}({self.value})"
 
 
-ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
-KEY_CHARACTER = "[A-Za-z0-9+/_.=-]"
+def assigned_to(names: str) -> str:
+    """The context of a value that is given to one of these names, in either case."""
+    return rf"""(?i:{names})["']?\x20*[:=]\x20*["']?"""
 
-# In this order spans with one start are listed.
+
+# Spans with one start are listed in this order.
 DETECTORS = (
-    Detector("assign", SECRET, True, f"(?i:password|passwd|secret|token|api_?key){ASSIGNED}", f"{KEY_CHARACTER}+", 6),
-    Detector("access", IDENTIFIER, True, "", "AKIA[A-Z0-9]{16,}"),
-    Detector("hex", SECRET, True, "", "[0-9a-f]{24,}"),
-    Detector("passphrase", SECRET, False, f"(?i:pass(?:word|wd|phrase)?|pwd|secret|_key){ASSIGNED}", r"""[^\s"',;]+""", 3),
-    Detector("opaque", SECRET, False, "(?<![A-Za-z0-9+/])", "(?=[A-Za-z+/]*+[0-9])[A-Za-z0-9+][A-Za-z0-9+/]{31,}={0,2}"),
-    Detector("account", IDENTIFIER, False, f"(?i:user(?:_?name|_?id)?|login|account|(?:client|key)_?id){ASSIGNED}", r"[\w.@+-]+", 2),
-    Detector("url", ENDPOINT, False, "://", r"""[^\s"'<>/?#]+"""),
-    Detector("url_password", SECRET, False, r"://[^\s/:@]*+:", r"[^\s/@]++(?=@)"),
-    Detector("host", ENDPOINT, False, f"(?i:host(?:name)?|server|endpoint){ASSIGNED}", r"[\w.-]++(?!://)(?::[0-9]+)?"),
+    Detector(
+        "assign", SECRET, STRONG, assigned_to("password|passwd|secret|token|api_?key"), r"[\w+/.=-]+", 6
+    ),
+    Detector("access", IDENTIFIER, STRONG, "", "AKIA[A-Z0-9]{16,}"),
+    Detector("hex", SECRET, STRONG, "", "[0-9a-f]{24,}"),
+    Detector("password", SECRET, WEAK, assigned_to("pass(?:word|wd)?|pwd|secret|_key"), r"""[^\s"',;]+""", 3),
+    Detector("opaque", SECRET, WEAK, r"(?<![\w+/])", r"(?=[A-Za-z+/]*+\d)(?!/)[A-Za-z0-9+/]{32,}={0,2}"),
+    Detector("account", IDENTIFIER, WEAK, assigned_to("user(?:_?name)?|login|client_?id"), r"[\w.@+-]+", 2),
+    Detector("url", ENDPOINT, WEAK, "://", r"""[^\s"'<>/?#]+"""),
+    Detector("url_password", SECRET, WEAK, r"://[^\s/:@]*+:", r"[^\s/@]++(?=@)"),
+    Detector(
+        "host", ENDPOINT, WEAK, assigned_to("host(?:name)?|server|endpoint"), r"[\w.-]++(?!://)(?::\d+)?"
+    ),
 )
 
-PARAGRAPH_BREAK = Detector("break", "break", False, "", r"\n[\x20\t\r]*\n")
+PARAGRAPH_BREAK = Detector("break", "break", WEAK, "", r"\n[\x20\t\r]*\n")
 
 
 def find_secrets(docs: DataFrame, reach: int = 200, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
     """For each row: `doc_id` and its `spans`, by start and then in the order of `detectors`.
 
     A span has `kind`, `role`, `start` and `end` (code points, end exclusive), `strong`, and `linked`:
-    whether a complementary part is at most `reach` code points away, with no blank line between.
+    whether a complementary part is at most `reach` code points away, with no blank line between. A weak
+    match gives way to a strong one with the same start.
 
     Null and empty texts have no spans, and texts of any length are read whole. Rows that repeat an id or
     lack one are judged each by its own text. Other columns are ignored, and no rows give no rows.
@@ -108,7 +116,8 @@ def _locate_parts(scanned: DataFrame, detectors: Sequence[Detector]) -> DataFram
         return F.get(F.lit([getattr(detector, name) for detector in detectors]), "detector").alias(name)
 
     has_parts = F.exists(F.slice("matches", 1, len(detectors) - 1), F.isnotnull)
-    by_detector = scanned.where(has_parts).distinct().select("key", F.posexplode("matches").alias("detector", "all"))
+    documents = scanned.where(has_parts).distinct()
+    by_detector = documents.select("key", F.posexplode("matches").alias("detector", "all"))
     each = by_detector.select("key", "detector", F.posexplode("all").alias("nth", "match"))
     end = F.sum("match.advance").over(Window.partitionBy("key", "detector").orderBy("nth"))
     located = each.select("key", "detector", "match.length", end.alias("end"))
@@ -117,8 +126,10 @@ def _locate_parts(scanned: DataFrame, detectors: Sequence[Detector]) -> DataFram
     located = located.withColumn("start", F.col("end") - F.col("length"))
 
     is_break = F.col("kind") == PARAGRAPH_BREAK.kind
-    paragraph = F.count_if(is_break).over(Window.partitionBy("key").orderBy("start"))
-    return located.withColumn("paragraph", paragraph).where(~is_break).drop("length")
+    in_text = Window.partitionBy("key").orderBy("start")
+    outranked = F.col("strong") < F.max("strong").over(in_text.rangeBetween(0, 0))
+    placed = located.withColumns({"paragraph": F.count_if(is_break).over(in_text), "outranked": outranked})
+    return placed.where(~is_break & ~F.col("outranked")).drop("length", "outranked")
 
 
 def _link(parts: DataFrame, reach: int) -> DataFrame:

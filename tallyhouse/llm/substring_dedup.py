@@ -43,7 +43,7 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.bwt import collection, repeated_intervals, transform
 from tallyhouse.llm.census import address, answers, census, reply, unpack
-from tallyhouse.llm.corpus import document_id, one_per_task, shard_number, text_shards, whole_text
+from tallyhouse.llm.corpus import deal_evenly, document_id, shard_number, text_shards, whole_text
 from tallyhouse.llm.words import hash_ranges
 
 SHARD_BYTES = 8 * 2**20
@@ -86,7 +86,7 @@ def remove_repeated_substrings(
     text = whole_text().cast("binary")
     shard = shard_number(n_shards, document_id(), text).alias("shard")
     # All three readers below share this one shuffle of the texts.
-    shards = one_per_task(docs.select(shard, document_id(), text.alias("text")), "shard", n_shards)
+    shards = deal_evenly(docs.select(shard, document_id(), text.alias("text")), "shard", n_shards)
 
     def describe(rows):
         return Shard(rows, min_bytes).tally_anchors()
@@ -105,10 +105,10 @@ def remove_repeated_substrings(
         return Shard(rows, min_bytes).cut(replies)
 
     anchors = census(shards, describe, judge, np.uint16, n_shards)
-    fragments = shards.cogroup(one_per_task(anchors, "shard", n_shards)).applyInArrow(send, FRAGMENTS)
-    repeats = one_per_task(fragments, "bucket", n_shards).applyInArrow(search, REPEATS)
+    fragments = shards.cogroup(deal_evenly(anchors, "shard", n_shards)).applyInArrow(send, FRAGMENTS)
+    repeats = deal_evenly(fragments, "bucket", n_shards).applyInArrow(search, REPEATS)
     replies = repeats.unionByName(anchors, allowMissingColumns=True)
-    return shards.cogroup(one_per_task(replies, "shard", n_shards)).applyInArrow(cut, RESULT)
+    return shards.cogroup(deal_evenly(replies, "shard", n_shards)).applyInArrow(cut, RESULT)
 
 
 class Fragments(NamedTuple):
@@ -138,6 +138,7 @@ class Shard:
         order = np.argsort(anchors)
         firsts = np.flatnonzero(run_starts(anchors[order]))
         loads = eight_bytes_at(self.data)
+        # A fragment's two ends tell it from others well enough to estimate a bucket's load.
         outlines = mix(loads[starts] + anchors) + loads[np.maximum(starts + lengths - 8, starts)]
         is_new = run_starts(np.maximum.accumulate(factorize(outlines)[0]))
         distinct = np.add.reduceat(is_new[order], firsts, dtype=np.int64)
@@ -187,7 +188,8 @@ class Shard:
         ends = np.where(later, candidates.lengths, answers(replies, "ends", np.int32)[kinds])
         found = np.flatnonzero(starts < ends)
         found = found[np.argsort(candidates.starts[found])]
-        rows, starts, ends = rows[found], (candidates.starts + starts)[found], (candidates.starts + ends)[found]
+        rows, origins = rows[found], candidates.starts[found]
+        starts, ends = origins + starts[found], origins + ends[found]
         opens = run_starts(rows)
         opens[1:] |= starts[1:] > ends[:-1]
         return rows[opens], starts[opens], ends[np.roll(opens, -1)]

@@ -31,6 +31,8 @@ from tallyhouse.scratch import materialize
 
 TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 SHARDS = "shard int, start bigint, n_tokens bigint"
+CHECKSUMS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+
 # Up to this many shards, some 50 MB as a hash table, their starts are broadcast to the readers.
 MAX_BROADCAST_SHARDS = 2_000_000
 
@@ -144,10 +146,11 @@ class TokenFiles:
         def checksum(batches):
             for batch in batches:
                 ids = batch["ids"].values.to_numpy().astype("<i4", copy=False)
-                sums = [zlib.crc32(ids[first:end]) for first, end in pairwise(batch["ids"].offsets.to_pylist())]
+                bounds = pairwise(batch["ids"].offsets.to_pylist())
+                sums = [zlib.crc32(ids[first:end]) for first, end in bounds]
                 yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
 
-        return self.documents().mapInArrow(checksum, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+        return self.documents().mapInArrow(checksum, CHECKSUMS)
 
     def _with_starts(self, rows: DataFrame) -> DataFrame:
         starts = self.shards().select("shard", "start")

@@ -64,8 +64,8 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._by_piece = _can_be_cut(settings)
-        reserved = "".join(token["content"] for token in settings["added_tokens"])
-        self._is_punctuation = bytes(chr(byte) in set(string.punctuation) - set(reserved) for byte in range(256))
+        marks = set(string.punctuation).difference(*(token["content"] for token in settings["added_tokens"]))
+        self._is_punctuation = bytes(chr(byte) in marks for byte in range(256))
         self._pieces = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -77,14 +77,16 @@ class Encoder:
 
         data, offsets = flat_bytes(texts)
         is_punctuation = np.frombuffer(data.tobytes().translate(self._is_punctuation), bool)
+        is_letter = character_mask(data, lambda character: bool(LETTER.match(character)))
         cuts = np.zeros(len(data) + 1, bool)
         cuts[1:-1] = ((data == ord(" ")) | (data == ord("\n")))[1:] & ~character_mask(data, str.isspace)[:-1]
-        cuts[1:-1] |= is_punctuation[1:] & character_mask(data, lambda character: bool(LETTER.match(character)))[:-1]
+        cuts[1:-1] |= is_punctuation[1:] & is_letter[:-1]
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         pieces = binary_column(data, bounds).dictionary_encode()
         ids = self._ids_of(pieces.dictionary).take(pieces.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)].astype(np.int64)
+        first_pieces = np.searchsorted(bounds, offsets)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[first_pieces].astype(np.int64)
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         """A list of ids for each of these distinct pieces."""
@@ -115,7 +117,7 @@ class Encoder:
 
 
 def _can_be_cut(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, with no added token that spans a cut or hides in a word."""
+    """Whether this is a plain byte-level tokenizer whose added tokens neither span a cut nor are words."""
     splitter = definition.get("pre_tokenizer") or {}
     reaches_across = any(
         token["lstrip"] or token["rstrip"] or token["content"].isalpha() or re.search(r"\s", token["content"])

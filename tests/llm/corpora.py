@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 from collections.abc import Sequence
 
 import pyarrow.parquet as pq
@@ -13,19 +14,23 @@ from tallyhouse.sources.tables import literal_table
 from tests.support import sample_data
 
 # Names that the operators use for columns of their own.
-CLASHING = """shard bucket key row digest keep_id kept class_id node matches match removed lines start n_tokens
-    score draw count found host path rule spans ids offset""".split()
+CLASHING = """shard bucket key row digest keep_id kept class_id node matches match removed lines start
+    n_tokens score draw count found host path rule spans ids offset""".split()
 
 
-def documents(spark: SparkSession, rows: Sequence[Sequence], schema: str = "doc_id bigint, text string") -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Sequence[Sequence], schema: str = "doc_id bigint, text string"
+) -> DataFrame:
     """The rows in several partitions, with extra columns whose names clash with the operators' own."""
-    return literal_table(spark, rows, schema).repartition(3).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    return literal_table(spark, rows, schema).repartition(3).withColumns(
+        dict.fromkeys(CLASHING, F.lit("extra"))
+    )
 
 
 def prose(seed: int, n_words: int) -> str:
     """Invented words, so varied that two texts share no phrase by chance."""
-    draw = random.Random(seed)
-    return " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyzéö", k=draw.randint(2, 11))) for _ in range(n_words))
+    draw, letters = random.Random(seed), string.ascii_lowercase + "éö"
+    return " ".join("".join(draw.choices(letters, k=draw.randint(2, 11))) for _ in range(n_words))
 
 
 def odd_rows() -> list[tuple]:
@@ -48,12 +53,3 @@ def odd_rows() -> list[tuple]:
 def sample_rows(name: str = "documents", columns: Sequence[str] = ("doc_id", "text")) -> list[tuple]:
     table = pq.read_table(f"{sample_data('sf0.01')}/{name}.parquet", columns=list(columns))
     return list(zip(*table.to_pydict().values()))
-
-
-def executed_plans(spark: SparkSession, since: int = 0) -> list[str]:
-    """The physical plans of the session's queries that began at or after `since`, in milliseconds."""
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    store = spark._jsparkSession.sharedState().statusStore()
-    latest = store.executionsList(max(store.executionsCount() - 100, 0), 100)
-    runs = (latest.apply(index) for index in range(latest.size()))
-    return [run.physicalPlanDescription() for run in runs if run.submissionTime() >= since]

@@ -27,13 +27,17 @@ def brute_force(rows, items, threshold):
 
 def matches(spark, rows, items, threshold=0.8, **options):
     found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS), threshold, **options)
-    return sorted(((row.doc_id, sorted(map(tuple, row.matches), key=repr)) for row in found.collect()), key=repr)
+    return sorted(
+        ((row.doc_id, sorted(map(tuple, row.matches), key=repr)) for row in found.collect()), key=repr
+    )
 
 
 @pytest.mark.parametrize(("threshold", "index_bytes"), [(0.8, 2**20), (0.3, 9000)])
 def test_whole_partial_and_scattered_items_match_brute_force(spark, threshold, index_bytes):
     draw = random.Random(0)
-    items = [(nth, prose(nth, n_words)) for nth, n_words in enumerate([2, 4, 5, 6, 14, 20, 21, 37, 70, 600] * 2)]
+    items = [
+        (nth, prose(nth, n_words)) for nth, n_words in enumerate([2, 4, 5, 6, 14, 20, 21, 37, 70, 600] * 2)
+    ]
     rows = []
     for doc_id in range(300):
         words = draw.choice(items)[1].upper().split()
@@ -47,7 +51,10 @@ def test_whole_partial_and_scattered_items_match_brute_force(spark, threshold, i
 
 def test_odd_documents_and_items(spark):
     ending = " ".join(odd_rows()[-1][1].split()[-8:])
-    items = [(1, ending), (1, ending), (2, ending), (None, prose(904, 12)), (3, None), (4, "?!"), (5, prose(903, 9))]
+    items = [
+        (1, ending), (1, ending), (2, ending), (None, prose(904, 12)), (3, None), (4, "?!"),
+        (5, prose(903, 9)),
+    ]
     found = matches(spark, odd_rows(), items)
     assert (2**62, [(1, 1.0), (2, 1.0)]) in found
     assert found == sorted(brute_force(odd_rows(), items, 0.8), key=repr)
@@ -68,6 +75,8 @@ def test_clean_rows_stay_whole(spark):
 
 def test_the_query_on_sample_documents(spark):
     expected = list(brute_force(sample_rows(), sample_rows("benchmark", ["item_id", "text"]), 0.8))
-    result = queries.benchmark_contamination(spark, sample_data("sf0.01")).select("doc_id", "contaminated", "n_items")
+    result = queries.benchmark_contamination(spark, sample_data("sf0.01")).select(
+        "doc_id", "contaminated", "n_items"
+    )
     assert any(found for _, found in expected)
     assert_rows(result, [(doc_id, bool(found), len(found)) for doc_id, found in expected])

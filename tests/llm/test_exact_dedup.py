@@ -21,7 +21,9 @@ def brute_force(rows):
 
 
 def arrivals(*pairs):
-    return pa.Table.from_pylist([{"digest": key, "keep_id": 1, "copies": 1, "text": text} for key, text in pairs])
+    return pa.Table.from_pylist(
+        [{"digest": key, "keep_id": 1, "copies": 1, "text": text} for key, text in pairs]
+    )
 
 
 def test_the_filter_finds_live_digests_and_few_others():
@@ -60,7 +62,9 @@ def test_odd_rows_and_a_hot_text_match_brute_force(spark, as_if_large):
 
 
 def test_one_whole_row_stays_per_text(spark):
-    docs = documents(spark, [(1, "a"), (2, "a"), (2, "a"), (2, "b"), (3, "b"), (None, "c"), (4, None), (5, "")])
+    docs = documents(
+        spark, [(1, "a"), (2, "a"), (2, "a"), (2, "b"), (3, "b"), (None, "c"), (4, None), (5, "")]
+    )
     kept = drop_exact_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "text"), [(2, "a"), (3, "b"), (None, "c"), (5, "")])
@@ -71,7 +75,9 @@ def test_no_rows(spark):
 
 
 def test_the_stored_index_follows_insertions_and_deletions(spark, store):
-    DigestIndex(store, 2).insert(documents(spark, [(n, f"text {n % 150}") for n in range(300)] + [(300, None)]))
+    DigestIndex(store, 2).insert(
+        documents(spark, [(n, f"text {n % 150}") for n in range(300)] + [(300, None)])
+    )
     index = DigestIndex(store)
     index.insert(documents(spark, [(1000 + n, f"text {n}") for n in range(149, 700)]))
     index.delete(documents(spark, [(0, "text 1"), (0, "text 2"), (0, "unknown")]))
@@ -79,6 +85,8 @@ def test_the_stored_index_follows_insertions_and_deletions(spark, store):
     with pytest.raises(Stopped):
         DigestIndex(stopping_at("filters", store)).delete(documents(spark, [(0, "text 0")]))
 
-    asked = documents(spark, list(enumerate(["text 0", "text 1", "text 2", "text 149", "text 699", "", "unknown"])))
+    asked = documents(
+        spark, list(enumerate(["text 0", "text 1", "text 2", "text 149", "text 699", "", "unknown"]))
+    )
     assert_rows(index.lookup(asked), [(0, 150, 2), (2, 5, 1), (3, 1149, 3), (4, 1699, 1), (5, 300, 1)])
     assert store.read("content").count() == store.read("keys").count() == 700

@@ -41,10 +41,13 @@ def brute_force(text):
     words, totals = re.findall(r"[^\W\d_]+", text.lower()), dict.fromkeys(sorted(counts[0]), 0.0)
     for word in words:
         for order in (0, *range(LONGEST_GRAM, 0, -1)):
-            if known := [part for part in features_of(word, order) if any(part in seen for seen in counts[order].values())]:
+            anywhere = set().union(*counts[order].values())
+            if known := [part for part in features_of(word, order) if part in anywhere]:
                 floor = UNSEEN_COUNT / max(seen.total() for seen in counts[order].values())
                 for lang, seen in counts[order].items():
-                    totals[lang] += sum(math.log(seen[part] / seen.total() or floor) for part in known) / len(known)
+                    totals[lang] += sum(
+                        math.log(seen[part] / seen.total() or floor) for part in known
+                    ) / len(known)
                 break
     best = max(totals, key=totals.get)
     return best, 1 / sum(math.exp((total - totals[best]) / len(words) ** 0.5) for total in totals.values())
@@ -57,7 +60,9 @@ def model(spark):
 
 
 def test_known_words_come_first_and_unknown_ones_back_off(spark, model):
-    texts = ["THE", "die", "Hoffnung", "gâteau", "evening", "ö", "漢字", "le the die 12", "Wetter-thing; cadeau!"]
+    texts = [
+        "THE", "die", "Hoffnung", "gâteau", "evening", "ö", "漢字", "le the die 12", "Wetter-thing; cadeau!"
+    ]
     found = identify_languages(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
     assert [row.lang_pred for row in found[:7]] == ["en", "de", "de", "fr", "en", "de", "de"]
     assert found[6].score == pytest.approx(1 / 3)
@@ -69,7 +74,9 @@ def test_odd_rows(spark, model):
     rows = [*odd_rows(), (1, "12 + 3 😀"), (2, "the " * 1000 + "bateau " * 300_000)]
     found = identify_languages(documents(spark, rows), model)
     assert found.where("score BETWEEN 0 AND 1").count() == len(rows)
-    assert_rows(found.where("lang_pred = 'und'"), [(doc_id, "und", 0.0) for doc_id in (900, 901, 902, None, 1)])
+    assert_rows(
+        found.where("lang_pred = 'und'"), [(doc_id, "und", 0.0) for doc_id in (900, 901, 902, None, 1)]
+    )
     assert_rows(found.where("doc_id = 2"), [(2, "fr", 1.0)])
 
 
@@ -81,14 +88,18 @@ def test_rows_without_a_clear_language_go(spark, model):
 
 
 def test_empty_tables(spark, model):
-    ignorant, docs = train_language_model(documents(spark, [], LABELLED)), documents(spark, [(1, "the"), (2, "3")])
+    ignorant, docs = train_language_model(
+        documents(spark, [], LABELLED)
+    ), documents(spark, [(1, "the"), (2, "3")])
     assert_rows(identify_languages(docs, ignorant), [(1, "und", 0.0), (2, "und", 0.0)])
     assert_rows(keep_identified(docs, ignorant).select("doc_id"), [(1,)])
     assert identify_languages(documents(spark, []), model).count() == 0
 
 
 def test_the_sample_is_bounded_and_keeps_rare_languages(spark):
-    docs = documents(spark, [(n, prose(n, 30)[:100], "rare" if n < 3 else "common") for n in range(900)], LABELLED)
+    docs = documents(
+        spark, [(n, prose(n, 30)[:100], "rare" if n < 3 else "common") for n in range(900)], LABELLED
+    )
     assert_rows(_training_sample(docs, 30, 10**9).groupBy("lang").count(), [("rare", 3), ("common", 27)])
     assert _training_sample(docs, 10**6, 1000).count() == 10
 

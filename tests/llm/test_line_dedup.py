@@ -1,13 +1,12 @@
 import random
 import re
-import time
 
 import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.line_dedup import remove_repeated_lines, winnow
-from tests.llm.corpora import documents, executed_plans, sample_rows
-from tests.support import assert_rows, sample_data
+from tests.llm.corpora import documents, sample_rows
+from tests.support import assert_rows, recorded_plans, sample_data
 
 
 def brute_force(rows, length):
@@ -21,7 +20,9 @@ def brute_force(rows, length):
             if run in seen:
                 removed.update(numbers)
             seen.add(run)
-        yield doc_id, "\n".join(line for n, line in enumerate(lines) if n not in removed), len(lines), sorted(removed)
+        yield doc_id, "\n".join(
+            line for n, line in enumerate(lines) if n not in removed
+        ), len(lines), sorted(removed)
 
 
 def deduplicated(spark, rows, length=3):
@@ -29,7 +30,9 @@ def deduplicated(spark, rows, length=3):
 
 
 def test_runs_and_odd_rows_by_hand(spark):
-    rows = [(1, "a\nb\nc\nd"), (1, "a\nb\nc\nd"), (2, "x\n b\r\n\nc\nd\ny"), (3, "a\nb\nz"), (4, "k\nk\nk\nk\nk")]
+    rows = [
+        (1, "a\nb\nc\nd"), (1, "a\nb\nc\nd"), (2, "x\n b\r\n\nc\nd\ny"), (3, "a\nb\nz"), (4, "k\nk\nk\nk\nk")
+    ]
     rows += [(5, None), (6, ""), (7, "p\nq\nr"), (None, "p\nq\nr")]
     assert deduplicated(spark, rows) == [
         (1, "a\nb\nc\nd", 4, []),
@@ -48,10 +51,12 @@ def test_runs_and_odd_rows_by_hand(spark):
 def test_texts_of_few_distinct_lines_match_brute_force_without_python_tasks(spark, as_if_large, length):
     draw = random.Random(length)
     lines = ["a", "a ", "b", "c", "d", "é😀", "", "footer 1\nfooter 2\nfooter 3"]
-    rows = [(n, "\n".join(draw.choices(lines, k=draw.randrange(25)))) for n in draw.sample(range(10**12), 300)]
-    began = int(time.time() * 1000)
-    assert deduplicated(spark, rows, length) == sorted(brute_force(rows, length), key=repr)
-    assert not re.search("Python|Pandas|InArrow", "".join(plans := executed_plans(spark, began))) and plans
+    rows = [
+        (n, "\n".join(draw.choices(lines, k=draw.randrange(25)))) for n in draw.sample(range(10**12), 300)
+    ]
+    with recorded_plans(spark) as plans:
+        assert deduplicated(spark, rows, length) == sorted(brute_force(rows, length), key=repr)
+    assert not re.search("Python|Pandas|InArrow", "".join(plans))
 
 
 def test_very_long_texts(spark):
@@ -70,5 +75,7 @@ def test_no_rows(spark):
 
 
 def test_the_query_on_sample_documents(spark):
-    expected = [(n, n_lines, len(removed), text) for n, text, n_lines, removed in brute_force(sample_rows(), 3)]
+    expected = [
+        (n, n_lines, len(removed), text) for n, text, n_lines, removed in brute_force(sample_rows(), 3)
+    ]
     assert_rows(queries.line_dedup(spark, sample_data("sf0.01")), expected)

@@ -26,7 +26,8 @@ def brute_force(rows, threshold=0.8):
     bags = [(doc_id, bag_of(text)) for doc_id, text in rows if doc_id is not None]
     classes, holders = {doc_id: {doc_id} for doc_id, _ in bags}, defaultdict(set)
     for nth, (doc_id, bag) in enumerate(bags):
-        for other_id, other in (bags[earlier] for earlier in set().union(*(holders[shingle] for shingle in bag))):
+        for earlier in set().union(*(holders[shingle] for shingle in bag)):
+            other_id, other = bags[earlier]
             if other_id not in classes[doc_id] and weighted_jaccard(bag, other) >= threshold:
                 joined = classes[doc_id] | classes[other_id]
                 classes |= dict.fromkeys(joined, joined)
@@ -85,10 +86,16 @@ def test_no_link_is_lost_in_buckets_whose_members_are_only_partly_alike(spark, m
     for step in range(40):
         texts.append(edited(texts[-1], 3, step))
     texts += [edited(prose(2, 120), 1 + seed % 3, seed) for seed in range(100, 160)]
-    texts += [edited(edited(prose(3, 150), 3, family), 1, 9 * family + n) for family in range(30, 45) for n in range(3)]
+    texts += [
+        edited(edited(prose(3, 150), 3, family), 1, 9 * family + n)
+        for family in range(30, 45)
+        for n in range(3)
+    ]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts))
-    assert_rows(near_duplicates(documents(spark, rows), Similarity(bands=12, band_slots=1)), brute_force(rows))
+    assert_rows(
+        near_duplicates(documents(spark, rows), Similarity(bands=12, band_slots=1)), brute_force(rows)
+    )
 
 
 def test_odd_rows_and_hot_groups_need_few_comparisons(spark, as_if_large, monkeypatch):
@@ -100,7 +107,9 @@ def test_odd_rows_and_hot_groups_need_few_comparisons(spark, as_if_large, monkey
 
     monkeypatch.setattr(near_dedup, "_verify", counting)
     texts = [prose(1, 40)] * 300 + [edited(prose(2, 150), 1, seed) for seed in range(300)]
-    texts += [f"{prose(3, 100)} {prose(1000 + seed, 25)}" for seed in range(300)] + ["Hi there", "hi, there", "?", "!"]
+    texts += [
+        f"{prose(3, 100)} {prose(1000 + seed, 25)}" for seed in range(300)
+    ] + ["Hi there", "hi, there", "?", "!"]
     rows = [*odd_rows(), *enumerate(texts, 1000)]
     assert_rows(near_duplicates(documents(spark, rows)), brute_force(rows))
     assert sum(compared) < 10 * len(rows)

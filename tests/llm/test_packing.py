@@ -16,21 +16,30 @@ from tests.support import assert_rows, rows_of, sample_data
 
 def lengths_table(spark, rows):
     extra = [(*row, "extra", "extra", "extra") for row in rows]
-    return literal_table(spark, extra, "doc_id bigint, n_tokens int, bucket string, start string, total string")
+    return literal_table(
+        spark, extra, "doc_id bigint, n_tokens int, bucket string, start string, total string"
+    )
 
 
 def padded_size(histogram, limits):
-    return sum(count * min(limit for limit in limits if limit >= length) for length, count in histogram.items())
+    return sum(
+        count * min(limit for limit in limits if limit >= length) for length, count in histogram.items()
+    )
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 9) | st.just(10**15), min_size=1, max_size=11), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 9) | st.just(10**15), min_size=1, max_size=11),
+    st.integers(1, 5),
+)
 def test_no_choice_of_buckets_pads_less(histogram, n_buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(n_buckets - 1, len(shorter)))
     limits = optimal_buckets(histogram, n_buckets)
     assert len(limits) <= n_buckets
-    assert padded_size(histogram, limits) == min(padded_size(histogram, [*choice, longest]) for choice in choices)
+    assert padded_size(histogram, limits) == min(
+        padded_size(histogram, [*choice, longest]) for choice in choices
+    )
 
 
 def test_odd_lengths_by_hand(spark):
@@ -40,12 +49,17 @@ def test_odd_lengths_by_hand(spark):
         plan.select("doc_id", "start", "n_tokens", "padded_length"),
         [(1, 0, 10, 10), (1, 10, 10, 10), (1, 20, 3, 3), (2, 0, 2, 3), (2, 0, 2, 3), (None, 0, 9, 10)],
     )
-    assert_rows(plan.select("bucket", "batch_id", "slot"), [(0, 0, 0), (0, 0, 1), (0, 0, 2), (1, 1, 0), (1, 1, 1), (1, 2, 0)])
+    assert_rows(
+        plan.select("bucket", "batch_id", "slot"),
+        [(0, 0, 0), (0, 0, 1), (0, 0, 2), (1, 1, 0), (1, 1, 1), (1, 2, 0)],
+    )
 
 
 def test_batches_are_full_within_budget_and_repeatable_when_one_length_is_hot(spark, as_if_large):
     draw = random.Random(0)
-    lengths = lengths_table(spark, [(n, 40 if n % 3 == 0 else int(draw.lognormvariate(4, 1)) + 1) for n in range(3000)])
+    lengths = lengths_table(
+        spark, [(n, 40 if n % 3 == 0 else int(draw.lognormvariate(4, 1)) + 1) for n in range(3000)]
+    )
     rows = rows_of(plan_batches(lengths, 256, 6, 1000))
     assert_rows(plan_batches(lengths.repartition(5), 256, 6, 1000), rows)
 
@@ -53,7 +67,10 @@ def test_batches_are_full_within_budget_and_repeatable_when_one_length_is_hot(sp
     for *_, padded, batch_id, slot in rows:
         batches[batch_id, padded].append(slot)
     assert sorted(batch_id for batch_id, _ in batches) == list(range(len(batches)))
-    assert all(sorted(slots) == list(range(len(slots))) and len(slots) * padded <= 1000 for (_, padded), slots in batches.items())
+    assert all(
+        sorted(slots) == list(range(len(slots))) and len(slots) * padded <= 1000
+        for (_, padded), slots in batches.items()
+    )
     unfilled = Counter(padded for (_, padded), slots in batches.items() if len(slots) < 1000 // padded)
     assert set(unfilled.values()) <= {1}
     histogram = Counter(row[2] for row in rows)

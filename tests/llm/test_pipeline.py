@@ -17,10 +17,21 @@ def data_dir(spark, tmp_path):
 
 
 def test_each_stage_drops_its_own_cases_and_passes_whole_rows_on(spark, data_dir):
-    rows = [(1, prose(1, 100)), (2, prose(1, 100)), (3, prose(1, 99)), (4, f"{prose(4, 300)} {prose(50, 20)}"), (5, "1 2")]
+    rows = [
+        (1, prose(1, 100)),
+        (2, prose(1, 100)),
+        (3, prose(1, 99)),
+        (4, f"{prose(4, 300)} {prose(50, 20)}"),
+        (5, "1 2"),
+    ]
     docs = documents(spark, [(*row, None if row[0] == 905 else "xx") for row in rows + odd_rows()], LABELLED)
     left = [row.doc_id for row in docs.collect()]
-    dropped = {"language_id": [5, 900, 901, 902, None], "exact_dedup": [1, 904], "near_dedup": [3], "decontamination": [4]}
+    dropped = {
+        "language_id": [5, 900, 901, 902, None],
+        "exact_dedup": [1, 904],
+        "near_dedup": [3],
+        "decontamination": [4],
+    }
     *filters, (_, packing) = corpus_pipeline.STAGES
     for name, stage in filters:
         kept = materialize(stage(spark, docs, data_dir), name)
@@ -38,7 +49,9 @@ def test_no_rows(spark, data_dir):
 
 
 def test_the_sample_corpus_keeps_its_clean_documents(spark):
-    rows = [(doc_id, text) for text, doc_id in {text: doc_id for doc_id, text in sorted(sample_rows())}.items()]
+    rows = [
+        (doc_id, text) for text, doc_id in {text: doc_id for doc_id, text in sorted(sample_rows())}.items()
+    ]
     rows = [row for row, (*_, kept) in zip(rows, test_near_dedup.brute_force(rows)) if kept]
     matches = test_decontamination.brute_force(rows, sample_rows("benchmark", ["item_id", "text"]), 0.8)
     clean = {doc_id for doc_id, found in matches if not found}

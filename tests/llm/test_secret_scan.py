@@ -3,24 +3,33 @@
 import hashlib
 import random
 import re
-import time
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.secret_scan import DETECTORS, find_secrets
-from tests.llm.corpora import documents, executed_plans, odd_rows, sample_rows
-from tests.support import assert_rows
+from tests.llm.corpora import documents, odd_rows, sample_rows
+from tests.support import assert_rows, recorded_plans
 
 ACCESS = "AKIA" + "EXAMPLE0" * 2
 OPAQUE = "Example0" * 5
 HEX = "0123456789abcdef" * 2
-PIECES = [ACCESS, ACCESS[:-1], OPAQUE, HEX, HEX[:23], "token=", "TOKEN: ", "Api_Key'= \"", "pwd=x!y", "user=ann", "abcdef"]
-PIECES += ["https://db.example.org/x", "ftp://ann:hush@example.org", "host=db:5", " ", " ", "\n", "\n\n", "😀é", "-" * 45 + " "]
+PIECES = [
+    ACCESS, ACCESS[:-1], OPAQUE, HEX, HEX[:23], "token=", "TOKEN: ", "Api_Key'= \"", "pwd=x!y", "user=ann",
+    "abcdef",
+]
+PIECES += [
+    "https://db.example.org/x", "ftp://ann:hush@example.org", "host=db:5", " ", " ", "\n", "\n\n", "😀é",
+    "-" * 45 + " ",
+]
 
 
 def strong_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
-    spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
+    spans = [
+        ("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6
+    ]
+    spans += [
+        ("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20
+    ]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
 
@@ -33,9 +42,13 @@ def brute_force(text, reach):
         for match in re.finditer(detector.pattern, text, re.A)
         if len(match[1]) >= detector.min_length
     ]
+    taken = {start for detector, start, *_ in parts if detector.strong}
+    parts = [part for part in parts if part[0].strong or part[1] not in taken]
     for detector, start, end, paragraph in sorted(parts, key=lambda part: part[1]):
         linked = any(
-            (other.role == "secret") != (detector.role == "secret") and same == paragraph and max(start - high, low - end) <= reach
+            (other.role == "secret") != (detector.role == "secret")
+            and same == paragraph
+            and max(start - high, low - end) <= reach
             for other, low, high, same in parts
         )
         if detector.strong or linked:
@@ -63,13 +76,14 @@ def test_weak_parts_are_reported_only_with_their_complement(spark):
         f"token = '{HEX}'",
         "token=token: abcdefgh",
     ]
-    assert [[(span[0], *span[2:4]) for span in spans] for _, spans in scanned(spark, list(enumerate(texts)))] == [
+    found = scanned(spark, list(enumerate(texts)))
+    assert [[(span[0], *span[2:4]) for span in spans] for _, spans in found] == [
         [("access", 2, 22), ("opaque", 23, 63)],
         [("access", 0, 20)],
         [("access", 0, 20), ("opaque", 220, 260)],
         [("access", 0, 20)],
         [],
-        [("account", 5, 8), ("passphrase", 13, 16)],
+        [("account", 5, 8), ("password", 13, 16)],
         [("assign", 9, 41), ("hex", 9, 41)],
         [],
     ]
@@ -78,9 +92,11 @@ def test_weak_parts_are_reported_only_with_their_complement(spark):
 def test_patchwork_and_odd_rows_match_brute_force_without_python_tasks(spark, as_if_large):
     rows = [*patchwork(400), *((doc_id, text and f"{text} {ACCESS}") for doc_id, text in odd_rows())]
     rows += [(1, f"user=ann pwd=x!y {HEX}\n" * 300), (2, "f" * 300_000)]
-    began = int(time.time() * 1000)
-    assert scanned(spark, rows, 40) == sorted(((n, list(brute_force(text or "", 40))) for n, text in rows), key=repr)
-    assert not re.search("Python|Pandas|InArrow", "".join(plans := executed_plans(spark, began))) and plans
+    with recorded_plans(spark) as plans:
+        assert scanned(spark, rows, 40) == sorted(
+            ((n, list(brute_force(text or "", 40))) for n, text in rows), key=repr
+        )
+    assert not re.search("Python|Pandas|InArrow", "".join(plans))
 
 
 def test_no_rows(spark):

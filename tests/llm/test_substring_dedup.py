@@ -39,14 +39,18 @@ def symbols_of(strings):
     return bwt.collection(np.frombuffer(b"".join(strings), np.uint8), offsets_of([len(s) for s in strings]))
 
 
-STRINGS = st.lists(st.lists(st.sampled_from([0, 97, 98, 255]), max_size=25).map(bytes), min_size=1, max_size=5)
+STRINGS = st.lists(
+    st.lists(st.sampled_from([0, 97, 98, 255]), max_size=25).map(bytes), min_size=1, max_size=5
+)
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(STRINGS, min_size=1, max_size=4))
 def test_refining_the_interleave_gives_the_transform_and_common_prefixes_of_the_union(shards):
     strings = [string for shard in shards for string in shard]
-    suffixes = sorted((string[at:], nth, at) for nth, string in enumerate(strings) for at in range(len(string) + 1))
+    suffixes = sorted(
+        (string[at:], nth, at) for nth, string in enumerate(strings) for at in range(len(string) + 1)
+    )
 
     merged = bwt.Interleave([bwt.transform(symbols_of(shard))[0] for shard in shards])
     prefixes = np.zeros(len(suffixes), int)
@@ -54,8 +58,12 @@ def test_refining_the_interleave_gives_the_transform_and_common_prefixes_of_the_
         merged.refine()
         prefixes += ~merged.opens
 
-    assert merged.symbols[merged.rows].tolist() == [strings[nth][at - 1] + 1 if at else 0 for _, nth, at in suffixes]
-    assert prefixes[1:].tolist() == [len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:])]
+    assert merged.symbols[merged.rows].tolist() == [
+        strings[nth][at - 1] + 1 if at else 0 for _, nth, at in suffixes
+    ]
+    assert prefixes[1:].tolist() == [
+        len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:])
+    ]
 
 
 def test_hand_worked_repeats(spark):
@@ -77,7 +85,9 @@ def test_patchwork_texts_match_brute_force(spark, length, crowded):
 
     def patch():
         source, start = draw.choice(sources), draw.randrange(150)
-        return source[start : start + draw.choice([24, 25, 49, 50, 51, 130, 300])] + draw.choice(["", "x", "yz"])
+        return source[
+            start : start + draw.choice([24, 25, 49, 50, 51, 130, 300])
+        ] + draw.choice(["", "x", "yz"])
 
     rows = [(draw.randrange(10**6), "".join(patch() for _ in range(draw.randrange(5)))) for _ in range(250)]
     found = deduplicated(spark, rows, length, shard_bytes=9000, crowded_fragments=crowded)
@@ -99,6 +109,8 @@ def test_nothing_to_remove(spark, rows):
 def test_the_query_on_sample_documents_shuffles_the_texts_once(spark):
     result = queries.substring_dedup(spark, sample_data("sf0.01"))
     expected = brute_force(sample_rows(), 50)
-    assert_rows(result, [(*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in expected])
+    assert_rows(
+        result, [(*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in expected]
+    )
     final_plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final_plan.count("FileScan") == 1

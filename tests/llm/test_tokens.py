@@ -18,7 +18,10 @@ from tallyhouse.session import session_settings
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 from tests.support import assert_rows, sample_data
 
-TRICKY = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", "　", "\x1c", "᠎", "​", "\0", "'s", "'", "a", "The"]
+TRICKY = [
+    " ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", "\u3000", "\x1c", "\u180e", "\u200b", "\0", "'s", "'", "a",
+    "The",
+]
 TRICKY += ["é", "漢", "😀", "12", ".", ",", "%%", "×", "ß", "í", "Жω", "<|endoftext|>"]
 
 
@@ -27,7 +30,9 @@ def definition(name=DEFAULT_FILE):
 
 
 def library_ids(texts):
-    encodings = Tokenizer.from_str(definition()).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encodings = Tokenizer.from_str(definition()).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [[*encoding.ids, 2] for encoding in encodings]
 
 
@@ -42,7 +47,9 @@ def test_the_encoder_gives_the_ids_of_the_library(name):
     encoder, library = Encoder(definition(name)), Tokenizer.from_str(definition(name))
 
     @settings(deadline=None, database=None, max_examples=300)
-    @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=30).map("".join)))
+    @given(
+        st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=30).map("".join))
+    )
     def check(texts):
         ids, offsets = encoder.encode(pa.array(texts, pa.string()))
         expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
@@ -60,7 +67,9 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, several_shards):
     assert [row.start + row.n_tokens for row in stored] == list(accumulate(len(row.ids) for row in stored))
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_the_layout_allows_selective_reads(spark, tmp_path, several_shards, encoding, stored_as):
     texts = [prose(nth, 100) for nth in range(400)]
     layout = Layout(encoding, row_group_bytes=2**14, page_bytes=2**12)
@@ -69,7 +78,9 @@ def test_the_layout_allows_selective_reads(spark, tmp_path, several_shards, enco
     footers = [pq.read_metadata(path) for path in sorted((tmp_path / "tokens").glob("*.parquet"))]
     groups = [footer.row_group(nth) for footer in footers for nth in range(footer.num_row_groups)]
     assert len(groups) > len(footers) > 1
-    assert all(stored_as in group.column(4).encodings and group.column(4).has_offset_index for group in groups)
+    assert all(
+        stored_as in group.column(4).encodings and group.column(4).has_offset_index for group in groups
+    )
     assert all(group.column(0).has_column_index for group in groups)
     assert all(a.column(0).statistics.max < b.column(0).statistics.min for a, b in pairwise(groups))
 

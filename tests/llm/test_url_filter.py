@@ -37,7 +37,9 @@ def rule_table(spark, rules):
 def test_urls_by_hand(spark):
     cases = [*enumerate(CASES), (1, CASES[1]), (None, CASES[2])]
     pages = documents(spark, [(page_id, case[0]) for page_id, case in cases], PAGES)
-    assert_rows(judge_urls(pages, rule_table(spark, URL_RULES)), [(page_id, *case[1:]) for page_id, case in cases])
+    assert_rows(
+        judge_urls(pages, rule_table(spark, URL_RULES)), [(page_id, *case[1:]) for page_id, case in cases]
+    )
 
 
 @pytest.mark.parametrize("trie_bytes", [2**20, 30_000], ids=["one trie", "several tries"])
@@ -67,6 +69,8 @@ def test_empty_tables_and_odd_rules(spark):
     pages = documents(spark, [(1, "http://a.org/")], PAGES)
     assert judge_urls(documents(spark, [], PAGES), rule_table(spark, URL_RULES)).count() == 0
     assert_rows(judge_urls(pages, rule_table(spark, [])), [(1, "a.org", "/", None, "allow")])
-    assert_rows(judge_urls(pages, rule_table(spark, [("block", None, None)])), [(1, "a.org", "/", "", "block")])
+    assert_rows(
+        judge_urls(pages, rule_table(spark, [("block", None, None)])), [(1, "a.org", "/", "", "block")]
+    )
     with pytest.raises(ValueError, match="verdict"):
         judge_urls(pages, rule_table(spark, [(None, "org", "/")]))

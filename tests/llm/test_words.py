@@ -11,13 +11,21 @@ from tallyhouse.llm.words import is_word_character, shingles, split_words
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from("aAbé É1_-\n漢😀́\x00") | st.characters(codec="utf-8"), max_size=40)))
+@given(
+    st.lists(st.text(st.sampled_from("aAbé É1_-\n漢😀\u0301\x00") | st.characters(codec="utf-8"), max_size=40))
+)
 def test_words_are_the_runs_of_word_characters_and_hash_alike_only_if_equal(texts):
     column = pa.array(["sliced off", *texts], pa.string())[1:]
     words = split_words(column)
-    found = [words.data[start : start + length].tobytes().decode() for start, length in zip(words.starts, words.lengths)]
-
-    spaced = ("".join(c if is_word_character(c) else " " for c in text) for text in pc.utf8_lower(column).to_pylist())
+    found = [
+        words.data[start : start + length].tobytes().decode()
+        for start, length in zip(words.starts, words.lengths)
+    ]
+
+    spaced = (
+        "".join(c if is_word_character(c) else " " for c in text)
+        for text in pc.utf8_lower(column).to_pylist()
+    )
     expected = [re.findall("[^ ]+", text) for text in spaced]
     assert [found[first:end] for first, end in zip(words.offsets, words.offsets[1:])] == expected
     assert len(set(found)) == len(set(words.hashes)) == len(set(zip(found, words.hashes)))
