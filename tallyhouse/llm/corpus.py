@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import shuffle_partitions
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.sizing import broadcast_threshold, shuffle_partitions
 from tallyhouse.operators.windows import ordered_groups
 from tallyhouse.scratch import materialize
 
@@ -21,6 +22,8 @@ ROW_OVERHEAD_BYTES = 64
 SMALLEST_SHARD_BYTES = 2**18
 # Beyond this many shards per shuffle partition, a task takes several, one after another.
 TASKS_PER_PARTITION = 4
+# This many numbers, a few hundred megabytes as a hash table, cost less than shuffling the texts they select.
+MAX_BROADCAST_NUMBERS = 2**23
 
 
 def document_id() -> Column:
@@ -67,6 +70,13 @@ def deal_evenly(rows: DataFrame, number: str, count: int) -> GroupedData:
     return rows.repartitionById(n_tasks, number).groupBy(number)
 
 
+def join_numbers(rows: DataFrame, numbers: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join bulky `rows` to a stored table of integers. That is counted, and broadcast if small enough."""
+    if broadcast_threshold(rows) >= 0 and numbers.count() * len(numbers.columns) <= MAX_BROADCAST_NUMBERS:
+        return rows.join(F.broadcast(numbers), key, how)
+    return lookup_join(rows, numbers, key, how)
+
+
 def broadcast_blocks(rows: DataFrame, row_bytes: Column, block_bytes: int) -> Iterator[pa.Table]:
     """All of `rows`, fetched in turn as tables small enough to broadcast. There is at least one.
 

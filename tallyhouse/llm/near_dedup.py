@@ -37,7 +37,7 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.bag_minhash import signatures
 from tallyhouse.llm.census import answers, census
-from tallyhouse.llm.corpus import deal_evenly, document_id, shard_number, shards_for, text_rows
+from tallyhouse.llm.corpus import deal_evenly, document_id, join_numbers, shard_number, shards_for, text_rows
 from tallyhouse.llm.words import hash_ranges, shingles, split_words
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join
@@ -102,7 +102,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The whole rows of `docs` that `near_duplicates` keeps."""
     dropped = materialize(near_duplicates(docs, similarity).where("NOT kept").select("doc_id"), "dropped")
     rows = docs.select(document_id(), F.struct("*").alias("row"))
-    return rows.join(dropped, "doc_id", "left_anti").select("row.*")
+    return join_numbers(rows, dropped, "doc_id", "left_anti").select("row.*")
 
 
 def shingle_bags(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,7 +164,8 @@ def _numbered_shingles(texts: DataFrame, width: int) -> DataFrame:
 def _find_classes(nodes: DataFrame, links: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The `_classes` of the known `links` together with every similar pair of nodes that shares a bucket."""
     members = _bucket_members(nodes)
-    involved = texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    wanted = materialize(members.select(F.col("node").alias("doc_id")).distinct(), "wanted")
+    involved = join_numbers(texts, wanted, "doc_id", "left_semi")
     bags = materialize(_numbered_shingles(involved, similarity.shingle_words), "bags")
     members = members.where("node != pivot")
     links = links.union(_verify(members, bags, similarity))
@@ -184,7 +185,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     """
     banded = nodes.select(F.explode("bands").alias("bucket"), "node", "weight")
     sizes = materialize(banded.groupBy("bucket").count().where("count > 1"), "buckets")
-    members = materialize(lookup_join(banded, sizes, "bucket"), "members")
+    members = materialize(join_numbers(banded, sizes, "bucket"), "members")
     company = members.groupBy("node").agg(F.sum("count").alias("company"))
     most_central = F.expr("max_by(node, (company, node)) AS pivot")
     pivots = members.join(company, "node").groupBy("bucket").agg(most_central)
@@ -195,7 +196,8 @@ def _verify(candidates: DataFrame, bags: DataFrame, similarity: Similarity) -> D
     """The pairs of `node` and `pivot` whose bags overlap enough."""
     pairs = materialize(candidates.select("node", "pivot").distinct(), "candidates")
     # A node meets a bounded number of pivots, but a pivot may meet a third of all nodes.
-    with_both = lookup_join(pairs.join(bags, "node"), bags.toDF("pivot", "others"), "pivot", keys_from=pairs)
+    with_one = join_numbers(bags, pairs, "node")
+    with_both = lookup_join(with_one, bags.toDF("pivot", "others"), "pivot", keys_from=pairs)
     overlap = F.size(F.array_intersect("shingles", "others"))
     similar = with_both.where(similarity.reached(overlap, F.size("shingles"), F.size("others")))
     return materialize(similar.select("node", "pivot"), "links")
@@ -219,7 +221,7 @@ def _unsettled_members(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _with_possible_partner(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that would be similar to another, if each shared all but its own shingles."""
-    own = _own_weights(members.select("node", "class_id", "weight").distinct(), bags)
+    own = _own_weights(materialize(members.select("node", "class_id", "weight").distinct(), "nodes"), bags)
     heaviest = similarity.heaviest_partner(F.col("weight") - F.col("own_weight"), F.col("weight"))
     limits = own.groupBy("node").agg(F.max(heaviest).alias("heaviest"))
     members = materialize(members.join(limits, "node"), "weighed")
@@ -246,8 +248,8 @@ def _compare_in_blocks(members: DataFrame, bags: DataFrame, similarity: Similari
         F.ceil((F.sum("load") - F.max("load")) / BLOCK_WEIGHT).alias("n_left"),
         F.ceil(F.sum("load") / BLOCK_WEIGHT).alias("n_right"),
     )
-    placed = lookup_join(members, plans.where("n_left > 0"), "pivot").join(bags, "node")
-    placed = placed.withColumn("draw", F.xxhash64("node"))
+    planned = materialize(lookup_join(members, plans.where("n_left > 0"), "pivot"), "planned")
+    placed = join_numbers(bags, planned, "node").withColumn("draw", F.xxhash64("node"))
     # Left block i meets right block j. The right blocks hold everyone, the left ones the smaller classes.
     on_right = "transform(sequence(0, n_left - 1), i -> (i, pmod(draw, n_right) AS j, false AS is_left))"
     on_left = "transform(sequence(0, n_right - 1), j -> (pmod(draw, n_left) AS i, j, true AS is_left))"
@@ -285,7 +287,7 @@ def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
 def _own_weights(nodes: DataFrame, bags: DataFrame) -> DataFrame:
     """Add `own_weight`: at most the number of a node's shingles that no other class in `nodes` has."""
     n_shards = shards_for(nodes, F.col("weight") * 8, SHARD_BYTES)
-    dealt = nodes.join(bags, "node").withColumn("shard", shard_number(n_shards, "node"))
+    dealt = join_numbers(bags, nodes, "node").withColumn("shard", shard_number(n_shards, "node"))
     shards, columns = deal_evenly(dealt, "shard", n_shards), nodes.columns
 
     def unnest(rows):
