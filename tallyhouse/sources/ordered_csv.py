@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import null_if_missing
@@ -27,6 +27,7 @@ from tallyhouse.scratch import materialize
 MAX_BROADCAST_PIECES = 1_000_000
 
 PIECE = ["_file", "_block"]
+_TOO_MANY_FIELDS = "A record has too many fields:"
 
 _OPENED = '"(?:[^"]++|"")*+'
 _FIELD = f'(?:{_OPENED}"|(?!"))[^,]*+'
@@ -54,36 +55,37 @@ def read_records(
     """
     fields = [f"_field_{number}" for number in range(len(header))]
     lines = materialize(_read_lines(spark, path, header), "csv_lines")
-    pieces, found = _observed(
-        _describe_pieces(lines, len(header)),
-        count=F.count("*"),
-        all_plain=F.bool_and("plain"),
-        misheaded=F.min(F.when(F.col("misheaded"), F.col("file_name"))),
-        unclosed=F.min(F.when(F.col("unclosed"), F.col("file_name"))),
-        overlong=F.min(F.when(F.col("plain"), F.col("overlong"))),
-    )
-    _refuse(found["misheaded"], f"The header is not {list(header)} in")
-    _refuse(found["unclosed"], "A quote is never closed in")
-    _refuse(found["overlong"], "A record has too many fields:")
+    pieces = materialize(_describe_pieces(lines, len(header)), "csv_pieces")
+    found = pieces.selectExpr(
+        "count(*) AS n_pieces",
+        "bool_or(NOT plain) AS any_irregular",
+        "min(IF(misheaded, file_name, NULL)) AS misheaded",
+        "min(IF(unclosed, file_name, NULL)) AS unclosed",
+        "min(IF(plain, overlong, NULL)) AS overlong",
+    ).first()
+    _refuse(found.misheaded, f"The header is not {list(header)} in")
+    _refuse(found.unclosed, "A quote is never closed in")
+    _refuse(found.overlong, _TOO_MANY_FIELDS)
 
     def lines_of(chosen: DataFrame) -> DataFrame:
-        joined = lines.join(F.broadcast(chosen) if found["count"] <= MAX_BROADCAST_PIECES else chosen, PIECE)
+        joined = lines.join(F.broadcast(chosen) if found.n_pieces <= MAX_BROADCAST_PIECES else chosen, PIECE)
         return joined.where("_counter >= first_counter")
 
-    # In a plain piece every line is one record. Those lines are numbered as they lie, without a shuffle.
-    if found["all_plain"] is not False:
-        pieces = _number_pieces(pieces)
-    else:
+    if found.any_irregular:
         counts = _mark_starts(lines_of(pieces.where("NOT plain"))).groupBy(PIECE).agg(F.max("nth").alias("n"))
         counted = pieces.join(counts, PIECE, "left").withColumn("records", F.coalesce("n", "records"))
-        pieces = _number_pieces(counted.drop("n"))
+        pieces = materialize(counted, "csv_pieces")
+    pieces = _number_pieces(pieces)
+
+    # In a plain piece every line is one record. Those lines are numbered as they lie, without a shuffle.
     line_no = F.expr("records_before + _counter - first_counter + 1 AS line_no")
     records = lines_of(pieces.where("plain")).select(line_no, "file_name", *fields)
-    if found["all_plain"] is False:
+    if found.any_irregular:
         joined = _split_fields(_join_lines(lines_of(pieces.where("NOT plain")), fields), len(header))
-        joined, faults = _observed(joined, records.columns, overlong=_first_overlong("value", len(header)))
-        _refuse(faults["overlong"], "A record has too many fields:")
-        records = records.union(joined)
+        overlong = _if_overlong("value", len(header)).alias("overlong")
+        joined = materialize(joined.select(*records.columns, overlong), "csv_records")
+        _refuse(joined.agg(F.min("overlong")).first()[0], _TOO_MANY_FIELDS)
+        records = records.union(joined.drop("overlong"))
     return records.toDF("line_no", "file_name", *(names or header))
 
 
@@ -133,7 +135,7 @@ def _describe_pieces(lines: DataFrame, width: int) -> DataFrame:
         F.expr(f"max_by({_FORCED}, IF({_FORCED} IS NULL, NULL, _counter)) AS forced"),
         F.expr(f"max(IF({_FORCED} IS NULL, -1, _counter)) AS forced_at"),
         F.expr(f"collect_list(IF({_FLIPS}, _counter, NULL)) AS flips_at"),
-        _first_overlong("_text", width).alias("overlong"),
+        F.min(_if_overlong("_text", width)).alias("overlong"),
     )
     flips = F.expr("size(filter(flips_at, at -> at > forced_at)) % 2 = 1")
     effects = summaries.withColumns({"forced": F.col("forced") != flips, "flips": flips})
@@ -189,15 +191,8 @@ def _join_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     return records.agg(F.array_join(in_order["value"], "\n").alias("value"))
 
 
-def _first_overlong(text: str, width: int) -> Column:
-    return F.min(F.when(F.col("_width") > width, F.col(text)))
-
-
-def _observed(rows: DataFrame, columns: Sequence[str] = ("*",), **figures: Column) -> tuple[DataFrame, dict]:
-    """Store `columns` of `rows`, and evaluate the aggregates in `figures` on the way."""
-    observation = Observation()
-    watched = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-    return materialize(watched.select(*columns), "csv"), observation.get
+def _if_overlong(text: str, width: int) -> Column:
+    return F.when(F.col("_width") > width, F.col(text))
 
 
 def _refuse(culprit: str | None, complaint: str) -> None:

@@ -15,7 +15,9 @@ from tallyhouse.models.demand import forecast_demand
 from tallyhouse.models.payment_risk import score_payments
 from tallyhouse.models.recommendations import recommend_products
 from tallyhouse.models.segments import MEASURES, segment_customers
+from tallyhouse.sources.deliveries import read_delivery
 from tallyhouse.sources.tables import literal_table, read_table, read_tables
+from tests.deliveries import csv_delivery
 from tests.support import assert_rows, rows_of, sample_data, sql_rows, table
 
 
@@ -65,6 +67,11 @@ def test_risk_from_one_outcome_or_none(spark, status, risk):
     assert_rows(score_payments(payments).select("risk"), [(risk,)] * 2)
 
 
+def test_a_model_can_be_applied_after_the_session_has_read_a_delivery(spark, tmp_path):
+    read_delivery(spark, csv_delivery(tmp_path / "in"))
+    assert queries.payment_failure_risk(spark, sample_data("sf0.001")).where("risk > 0").count()
+
+
 def test_segments_are_compact_and_numbered_by_spend(spark, shop_data):
     rows = queries.customer_segments(spark, shop_data).toArrow().to_pandas()
     points = np.log1p(rows[MEASURES].astype(float).clip(lower=0))
