@@ -41,10 +41,13 @@ from tallyhouse.llm.corpus import deal_evenly, document_id, join_numbers, shard_
 from tallyhouse.llm.words import hash_ranges, shingles, split_words
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.scratch import materialize
 
-# The shingles in one block of the last step. A node counts as at least so many, which bounds the nodes.
+# The shingles in one block of the last step: at most, and at least when there is little to share out.
 BLOCK_WEIGHT = 2**18
+SMALLEST_BLOCK_WEIGHT = 2**14
+# In a block a node counts as at least this many, which bounds the number of nodes too.
 LEAST_WEIGHT = 2**8
 MATRIX_COLUMNS = 2**11
 SHARD_BYTES = 8 * 2**20
@@ -195,8 +198,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 def _verify(candidates: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of `node` and `pivot` whose bags overlap enough."""
     pairs = materialize(candidates.select("node", "pivot").distinct(), "candidates")
-    # A node meets a bounded number of pivots, but a pivot may meet a third of all nodes.
     with_one = join_numbers(bags, pairs, "node")
+    # A node meets at most one pivot per band, but a pivot may meet a third of all nodes.
     with_both = lookup_join(with_one, bags.toDF("pivot", "others"), "pivot", keys_from=pairs)
     overlap = F.size(F.array_intersect("shingles", "others"))
     similar = with_both.where(similarity.reached(overlap, F.size("shingles"), F.size("others")))
@@ -243,10 +246,13 @@ def _with_possible_partner(members: DataFrame, bags: DataFrame, similarity: Simi
 def _compare_in_blocks(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of classes to link, from comparing all members with those outside their largest class."""
     load = F.sum(F.greatest("weight", F.lit(LEAST_WEIGHT))).alias("load")
-    plans = members.groupBy("pivot", "class_id").agg(load).groupBy("pivot").agg(
+    fair_share = (members.agg(load).first().load or 0) // shuffle_partitions(members)
+    block_weight = min(max(fair_share, SMALLEST_BLOCK_WEIGHT), BLOCK_WEIGHT)
+    class_loads = members.groupBy("pivot", "class_id").agg(load)
+    plans = class_loads.groupBy("pivot").agg(
         F.expr("max_by(class_id, (load, class_id)) AS largest"),
-        F.ceil((F.sum("load") - F.max("load")) / BLOCK_WEIGHT).alias("n_left"),
-        F.ceil(F.sum("load") / BLOCK_WEIGHT).alias("n_right"),
+        F.ceil((F.sum("load") - F.max("load")) / block_weight).alias("n_left"),
+        F.ceil(F.sum("load") / block_weight).alias("n_right"),
     )
     planned = materialize(lookup_join(members, plans.where("n_left > 0"), "pivot"), "planned")
     placed = join_numbers(bags, planned, "node").withColumn("draw", F.xxhash64("node"))
