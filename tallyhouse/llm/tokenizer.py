@@ -29,9 +29,12 @@ from tallyhouse.sources.files import SharedPath
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# How much text to give `Encoder.encode` at once: every call hashes the remembered pieces again.
-ENCODE_BYTES = 8 * 2**20
-MAX_REMEMBERED_BYTES = 32 * 2**20
+# How much text to give `Encoder.encode` at once. A call needs some twenty times that in memory, and
+# goes through all the remembered pieces.
+ENCODE_BYTES = 2 * 2**20
+MAX_REMEMBERED_BYTES = 24 * 2**20
+# New pieces become Python objects this many bytes at a time.
+LIBRARY_BYTES = 2**16
 
 # Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
 LETTER = re.compile("[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]")
@@ -90,11 +93,13 @@ class Encoder:
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         """A list of ids for each of these distinct pieces."""
-        places = pc.index_in(pieces, value_set=self._pieces).fill_null(-1).to_numpy().copy()
+        wanted_at = pc.index_in(self._pieces, value_set=pieces)
+        places = np.full(len(pieces), -1)
+        places[wanted_at.drop_null()] = pc.indices_nonzero(wanted_at.is_valid())
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._pieces) + np.arange(len(unseen))
         new = pieces.take(unseen)
-        asked = (self._ask_library(new[first:end]) for first, end in text_cuts(new))
+        asked = (self._ask_library(new[first:end]) for first, end in text_cuts(new, LIBRARY_BYTES))
         ids = pa.concat_arrays([self._ids, *asked])
         if self._pieces.nbytes + self._ids.nbytes < MAX_REMEMBERED_BYTES:
             self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
