@@ -33,7 +33,7 @@ def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Sort a collection's suffixes by prefix doubling. Each round sorts only those that still tie."""
+    """Sort a collection's suffixes by prefix doubling. Each pass sorts only those that still tie."""
     size = len(symbols)
     if size > MAX_SYMBOLS:
         raise ValueError(f"A collection holds at most {MAX_SYMBOLS} symbols; merge smaller ones")

@@ -196,13 +196,11 @@ def _collisions(hashes: np.ndarray, offsets: np.ndarray, partition: Partition) -
     """The documents and items, packed in one number, of which a block and the item share a MinHash value."""
     n_blocks = -(-np.diff(offsets) // partition.block)
     docs = owners_of(n_blocks)
-    # One column per block. A document's last block is filled up with its last shingle.
-    places = offsets[docs] + ranges(0, n_blocks) * partition.block + np.arange(partition.block)[:, None]
-    blocks = hashes.astype(np.uint32)[np.minimum(places, offsets[docs + 1] - 1)]
+    short, starts = hashes.astype(np.uint32), offsets[docs] + ranges(0, n_blocks) * partition.block
 
     found = []
     for function, factor in enumerate(_factors(partition.n_functions)):
-        minima = (blocks * factor).min(axis=0)
+        minima = np.minimum.reduceat(short * factor, starts)
         flagged = np.flatnonzero(partition.flags.take(minima & (len(partition.flags) - 1)))
         asking, values = np.divmod(np.unique(docs[flagged] << 32 | minima[flagged]), 2**32)
         probes, entries = find_sorted(partition.keys, function << 32 | values)

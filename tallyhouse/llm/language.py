@@ -38,7 +38,10 @@ WORD = 0
 LONGEST_GRAM = 5
 # A feature that a language lacks counts as seen this often in the largest language.
 UNSEEN_COUNT = 0.1
+# How much text is worked on at once. Scoring takes less when there are many languages, as it holds a
+# number for every language and distinct word.
 WORK_BYTES = 4 * 2**20
+WORK_BYTES_TIMES_LANGUAGES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -51,10 +54,11 @@ class LanguageModel:
     def predict(self) -> Column:
         """A struct of `lang_pred` and `score` for the `text` column; see `identify_languages`."""
         names, features = [*self.languages, UNDETERMINED], self.features
+        work_bytes = min(WORK_BYTES, WORK_BYTES_TIMES_LANGUAGES // len(names))
 
         @F.arrow_udf("struct<lang_pred: string, score: double>")
         def predict(texts: pa.Array) -> pa.Array:
-            parts = (texts[first:end] for first, end in text_cuts(texts, WORK_BYTES))
+            parts = (texts[first:end] for first, end in text_cuts(texts, work_bytes))
             results = [_classify(part, features.value, len(names) - 1) for part in parts]
             best, score = map(np.concatenate, zip(*results))
             predicted = {"lang_pred": pa.array(names).take(best), "score": score}

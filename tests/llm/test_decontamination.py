@@ -60,6 +60,11 @@ def test_odd_documents_and_items(spark):
     assert found == sorted(brute_force(odd_rows(), items, 0.8), key=repr)
 
 
+def test_a_very_long_item_among_many_short_documents(spark):
+    rows = [(0, prose(0, 90_000)), *((nth, prose(nth, 6)) for nth in range(1, 3000))]
+    assert [found for found in matches(spark, rows, [(1, rows[0][1])]) if found[1]] == [(0, [(1, 1.0)])]
+
+
 def test_empty_tables(spark):
     assert matches(spark, [], [(1, "a b c")]) == []
     assert matches(spark, [(1, "a b c")], []) == [(1, [])]
