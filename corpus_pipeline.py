@@ -3,10 +3,14 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but
 the last return whole input rows with their columns unchanged, extra ones included, and no rows give no
 rows. A null text is an empty one, and texts of any length are read whole.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.decontamination import decontaminate
@@ -16,6 +20,7 @@ from tallyhouse.llm.near_dedup import drop_near_duplicates
 from tallyhouse.llm.packing import count_tokens, plan_batches
 from tallyhouse.llm.queries import read_corpus
 from tallyhouse.scratch import materialize
+from tallyhouse.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the plan of batches")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
