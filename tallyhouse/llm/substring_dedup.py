@@ -204,7 +204,8 @@ class Shard:
             lengths = np.full(len(starts), self.min_bytes)
             parts.append(Fragments(starts, lengths, hash_ranges(self.data, starts, lengths)))
         candidates = Fragments(*map(np.concatenate, zip(*parts)))
-        candidates = candidates.take(np.argsort(candidates.keys))
+        # Replies come in this order, so ties must fall alike on every machine.
+        candidates = candidates.take(np.argsort(candidates.keys, kind="stable"))
 
         widest = np.arange(2 * self.min_bytes)
         windows = sliding_window_view(np.pad(self.data, (0, len(widest))), len(widest))
