@@ -5,6 +5,9 @@ import re
 import pytest
 
 from tallyhouse.cli import named_queries
+from tallyhouse.plans.warehouse_load import load_warehouse
+from tallyhouse.schemas import WAREHOUSE
+from tests.deliveries import csv_delivery
 from tests.support import recorded_plans, sample_data
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -72,3 +75,9 @@ def test_inputs_are_not_read_again_and_again(spark, name, table, most):
 
 def test_the_audit_reads_each_table_once(plan_of):
     assert plan_of("constraint_audit").count("_raw.parquet") == 3
+
+
+def test_a_load_reads_each_file_once(spark, tmp_path, store):
+    with recorded_plans(spark) as plans:
+        load_warehouse(csv_delivery(tmp_path / "in"), store)
+    assert sum("Scan text" in plan for plan in plans) == len(WAREHOUSE)
