@@ -77,6 +77,13 @@ def join_numbers(rows: DataFrame, numbers: DataFrame, key: str, how: str = "inne
     return lookup_join(rows, numbers, key, how)
 
 
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The whole rows of `docs` whose `doc_id` is not in `dropped`."""
+    rows = docs.select(document_id(), F.struct("*").alias("row"))
+    ids = materialize(dropped.select("doc_id"), "dropped")
+    return join_numbers(rows, ids, "doc_id", "left_anti").select("row.*")
+
+
 def broadcast_blocks(rows: DataFrame, row_bytes: Column, block_bytes: int) -> Iterator[pa.Table]:
     """All of `rows`, fetched in turn as tables small enough to broadcast. There is at least one.
 

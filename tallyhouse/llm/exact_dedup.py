@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import deal_evenly, document_id, shard_number, text_shards, whole_text
+from tallyhouse.llm.arrays import chunks
+from tallyhouse.llm.corpus import deal_evenly, document_id, shard_number, text_shards, whole_text, without_ids
 from tallyhouse.llm.cuckoo import CuckooFilter, FilterFull
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.scratch import materialize
@@ -26,8 +27,9 @@ from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import literal_table
 
 BUCKET_BYTES = 8 * 2**20
-# How much repeated text a task holds back, to fold later copies into.
-HELD_BYTES = 16 * 2**20
+# How much text a task folds at once, and how much repeated text it holds back to fold later copies into.
+FOLD_BYTES = 8 * 2**20
+HELD_BYTES = 4 * 2**20
 
 # A bucket as rows: one per key, and one that holds only the filter's `slots`.
 BUCKET_ROWS = "bucket int, digest binary, keep_id bigint, copies bigint, text binary, slots binary"
@@ -45,7 +47,9 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
     n_buckets = text_shards(docs, bucket_bytes)
     arrivals = deal_evenly(_arrivals(docs, n_buckets), "bucket", n_buckets)
     indexed = arrivals.applyInArrow(lambda key, rows: Bucket(key).admit(rows).to_table(), BUCKET_ROWS)
-    keys = materialize(indexed.where(F.isnotnull("digest")).select("digest", "keep_id", "copies"), "keys")
+    keys = indexed.where(F.isnotnull("digest")).select("digest", "keep_id", "copies")
+    # A bucket's keys are far smaller than its texts, and would make a tiny file each.
+    keys = materialize(keys.hint("rebalance"), "keys")
     members = materialize(docs.select(document_id(), _digest()), "digests")
     return lookup_join(members, keys, "digest").select(
         "doc_id",
@@ -58,7 +62,12 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One whole row of `docs` for each text: the one with the largest id, even if that row is repeated."""
-    keepers = exact_duplicates(docs).where("kept").select(F.struct("doc_id", "digest").alias("key"))
+    verdicts = materialize(exact_duplicates(docs), "verdicts")
+    if verdicts.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return without_ids(docs, verdicts.where("NOT kept"))
+
+    # Where ids do not tell the rows apart, equal rows have to meet.
+    keepers = verdicts.where("kept").select(F.struct("doc_id", "digest").alias("key"))
     rows = docs.select(F.struct(document_id(), _digest()).alias("key"), F.struct("*").alias("row"))
     turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     distinct = rows.withColumn("turn", turn).where("turn = 1")
@@ -198,7 +207,7 @@ def _arrivals(docs: DataFrame, n_buckets: int) -> DataFrame:
 def _fold_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass single texts on, and hold the most repeated ones back until the task ends."""
     held = []
-    for batch in batches:
+    for batch in chunks(batches, FOLD_BYTES):
         rows = pa.Table.from_batches([*held, batch])
         groups = rows.group_by(["bucket", "digest", "text"], use_threads=False)
         folded = groups.aggregate([("keep_id", "max"), ("copies", "sum")])

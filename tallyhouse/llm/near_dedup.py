@@ -37,7 +37,7 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.bag_minhash import signatures
 from tallyhouse.llm.census import answers, census
-from tallyhouse.llm.corpus import deal_evenly, document_id, join_numbers, shard_number, shards_for, text_rows
+from tallyhouse.llm.corpus import deal_evenly, join_numbers, shard_number, shards_for, text_rows, without_ids
 from tallyhouse.llm.words import hash_ranges, shingles, split_words
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join
@@ -103,9 +103,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The whole rows of `docs` that `near_duplicates` keeps."""
-    dropped = materialize(near_duplicates(docs, similarity).where("NOT kept").select("doc_id"), "dropped")
-    rows = docs.select(document_id(), F.struct("*").alias("row"))
-    return join_numbers(rows, dropped, "doc_id", "left_anti").select("row.*")
+    return without_ids(docs, near_duplicates(docs, similarity).where("NOT kept"))
 
 
 def shingle_bags(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

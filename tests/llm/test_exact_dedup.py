@@ -5,6 +5,7 @@ import pytest
 
 from tallyhouse.llm.cuckoo import CuckooFilter, FilterFull
 from tallyhouse.llm.exact_dedup import Bucket, DigestIndex, drop_exact_duplicates, exact_duplicates
+from tallyhouse.scratch import materialize
 from tests.llm.corpora import documents, odd_rows
 from tests.support import Stopped, assert_rows, stopping_at
 
@@ -70,6 +71,12 @@ def test_one_whole_row_stays_per_text(spark):
     assert_rows(kept.select("doc_id", "text"), [(2, "a"), (3, "b"), (None, "c"), (5, "")])
 
 
+def test_rows_with_distinct_ids_are_dropped_without_a_shuffle(spark):
+    kept = drop_exact_duplicates(materialize(documents(spark, [(1, "a"), (2, "a"), (3, "b")]), "docs"))
+    assert_rows(kept.select("doc_id", "text"), [(2, "a"), (3, "b")])
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
 
