@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -120,3 +121,11 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
     for batch in batches:
         for first, end in text_cuts(batch["text"], limit):
             yield batch[first:end]
+    release_free_memory()
+
+
+def release_free_memory() -> None:
+    """Hand freed pages back to the system. A reused worker would otherwise stay at its largest size."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
