@@ -22,32 +22,41 @@ from tallyhouse.llm.queries import read_corpus
 from tallyhouse.scratch import materialize
 from tallyhouse.session import build_session
 
+# Spark's default of 10,000 rows makes batches of whole documents so large that their buffers, outside
+# the heap and in the Python workers, crowd a small executor.
+ARROW_BATCH_BYTES = "4m"
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those that fit none of the labelled languages better than the rest.
 
     The model is learned from the rows that have a `lang`, and judges the others alike.
     """
+    _limit_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row per text: the one with the largest id, once even if it is repeated."""
+    _limit_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows with the least id in each class of near copies, and any row without an id."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row whose own text contains an item of the data folder's `benchmark`."""
+    _limit_batches(spark)
     return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every token of every row, and an end token for each, a place in a batch."""
+    _limit_batches(spark)
     return plan_batches(count_tokens(docs))
 
 
@@ -68,6 +77,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """The setting stays in the session, since a stage's result is computed after the stage has returned."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 def main() -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
