@@ -1,7 +1,8 @@
 """Deleting runs of lines that occurred earlier, found by winnowing. Built-in Spark functions only.
 
 After Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting" (2003).
-In every window of `min_lines` line hashes the least is a fingerprint, so two equal runs of that length
+A *window* is `min_lines` consecutive lines, or fewer that hold `min_bytes`, since a whole paragraph is
+often one line. In every window the least line hash is a fingerprint, so two equal runs that fill a window
 are sure to share one. Positions are joined on the fingerprints that occur more than once. Each is then
 extended backward and forward over every window that chose it. Equal extensions are a match, and the
 overlapping matches of successive fingerprints add up to the whole repeated run.
@@ -20,28 +21,31 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.scratch import materialize
 
 PADDING = " \t\r"
+# A short paragraph. Headings and stock sentences, which recur without being copied, stay below it.
+MIN_BYTES = 200
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete every line in a run of `min_lines` that also starts earlier, by `doc_id` and then by line.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """Delete every run of `min_lines` or `min_bytes` that also starts earlier, by `doc_id` and then by line.
 
     Returns a row for each row of `docs`: `doc_id`, the remaining `text`, `n_lines`, and the sorted
-    `removed_lines`, numbered from 0. Runs are judged on the input. Lines compare by a 64-bit hash,
-    without the spaces, tabs and carriage returns around them. Blank lines stay and do not break a run.
+    `removed_lines`, numbered from 0. Runs are judged on the input. Lines are measured, and compared by a
+    64-bit hash, without the spaces, tabs and carriage returns around them. Blank lines stay and do not
+    break a run.
 
     A null text is empty and has one blank line; texts of any length are read whole. A null id is the
     first. Different texts with one id are ordered by hash, and a repeated row is one document that is
     returned as often as it came. Other columns are ignored, and no rows give no rows.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be positive")
+    if min_lines < 1 or min_bytes < 1:
+        raise ValueError("min_lines and min_bytes must be positive")
     rows = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    fingerprints = materialize(winnow(rows, min_lines), "fingerprints")
+    fingerprints = materialize(winnow(rows, min_lines, min_bytes), "fingerprints")
     counts = fingerprints.groupBy("fingerprint").count()
     repeated = materialize(counts.where("count > 1").select("fingerprint"), "repeated_fingerprints")
     seeds = lookup_join(fingerprints, repeated, "fingerprint", "left_semi")
 
-    runs = materialize(_extend(seeds, min_lines), "line_runs")
+    runs = materialize(_extend(seeds, min_lines, min_bytes), "line_runs")
     origins = runs.groupBy("run").agg(F.min("place").alias("origin"), F.max("place").alias("last"))
     origins = materialize(origins.where("origin < last").drop("last"), "line_origins")
     later = lookup_join(runs, origins, "run").where("place > origin")
@@ -56,34 +60,55 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     return lines.select("doc_id", text.alias("text"), n_lines, "removed_lines")
 
 
-def winnow(rows: DataFrame, window: int) -> DataFrame:
+def winnow(rows: DataFrame, min_lines: int, min_bytes: int = MIN_BYTES) -> DataFrame:
     """The fingerprints of each `key` and `text`: the rightmost least line hash of every window.
 
-    With each come the `hashes` and `numbers` of the lines that its windows cover, itself among them.
+    With each come the `stretch` of lines that its windows cover, and where it is `at` in those, from 1.
     """
 
     def describe(line, number):
         content = F.btrim(line, F.lit(PADDING))
-        return F.when(content != "", F.struct(F.xxhash64(content).alias("hash"), number.alias("number")))
+        traits = F.xxhash64(content).alias("hash"), F.octet_length(content).alias("bytes")
+        return F.when(content != "", F.struct(*traits, number.alias("number")))
 
-    def least(first):
-        backward = F.reverse(F.slice("hashes", first, window))
-        return (first + window - F.array_position(backward, F.array_min(backward))).cast("int")
+    def reach(place, direction, gives_way):
+        """How many lines in a row, on one side and within a window's length, give way to this one."""
+        neighbors = (F.get("lines", place + direction * step).hash for step in range(1, min_lines))
+        stops = (F.when(other.isNull() | ~gives_way(other), passed) for passed, other in enumerate(neighbors))
+        return F.coalesce(*stops, F.lit(min_lines - 1))
 
-    def fingerprint(chosen, before):
-        # The windows that choose one line are consecutive. The first of them speaks for all.
-        n_windows = F.size(F.filter(F.slice("minima", before + 1, window), lambda other: other == chosen))
-        covered = (F.slice(name, before + 1, window + n_windows - 1).alias(name) for name in arrays)
-        found = F.struct(F.element_at("hashes", chosen).alias("fingerprint"), *covered)
-        return F.when(~chosen.eqNullSafe(F.get("minima", before - 1)), found)
+    def candidate(line, place):
+        back = reach(place, -1, lambda other: other >= line.hash)
+        ahead = reach(place, 1, lambda other: other > line.hash)
+        stretch = F.slice("lines", place - back + 1, back + ahead + 1)
+        return F.struct(line.hash.alias("fingerprint"), stretch.alias("stretch"), (back + 1).alias("at"))
 
-    arrays = {"hashes": F.col("lines.hash"), "numbers": F.col("lines.number")}
     lines = rows.select("key", _once(F.array_compact(F.transform(_lines(), describe))).alias("lines"))
-    lines = lines.where(F.size("lines") >= window).withColumns(arrays)
-    minima = F.transform(F.sequence(F.lit(1), F.size("hashes") - window + 1), least)
-    lines = lines.withColumn("minima", _once(minima))
-    fingerprints = _once(F.array_compact(F.transform("minima", fingerprint))).alias("fingerprints")
-    return lines.select("key", fingerprints).select("key", F.inline("fingerprints"))
+    candidates = F.transform("lines", candidate)
+    chosen = F.filter(candidates, lambda each: _fills_window(each.stretch, min_lines, min_bytes))
+    return lines.select("key", _once(chosen).alias("chosen")).select("key", F.inline("chosen"))
+
+
+def _extend(seeds: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
+    """Each way to extend a fingerprint to a window: the `run`, its `place` and its line `numbers`."""
+    at, first, last = F.col("at"), F.col("first"), F.col("last")
+    farthest = F.least(F.size("stretch"), first + min_lines - 1)
+    windows = (
+        seeds.withColumn("first", F.explode(F.sequence(F.lit(1), at)))
+        .withColumn("last", F.explode(F.sequence(at, farthest)))
+        .withColumn("lines", F.slice("stretch", first, last - first + 1))
+        .where(_fills_window(F.col("lines"), min_lines, min_bytes))
+    )
+    return windows.select(
+        F.struct("fingerprint", F.xxhash64("lines.hash").alias("lines")).alias("run"),
+        F.struct("key", F.get("lines", 0).number.alias("number")).alias("place"),
+        F.col("lines.number").alias("numbers"),
+    )
+
+
+def _fills_window(lines: Column, min_lines: int, min_bytes: int) -> Column:
+    n_bytes = F.aggregate(lines, F.lit(0), lambda so_far, line: so_far + line.bytes)
+    return (F.size(lines) >= min_lines) | (n_bytes >= min_bytes)
 
 
 def _once(value: Column) -> Column:
@@ -91,14 +116,5 @@ def _once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def _extend(seeds: DataFrame, length: int) -> DataFrame:
-    """Each way to extend a fingerprint to `length` lines: the `run`, its `place` and its line `numbers`."""
-    first = F.explode(F.sequence(F.lit(1), F.size("hashes") - length + 1)).alias("first")
-    run = F.struct("fingerprint", F.xxhash64(F.slice("hashes", F.col("first"), length)).alias("lines"))
-    place = F.struct("key", F.element_at("numbers", F.col("first")).alias("number"))
-    numbers = F.slice("numbers", F.col("first"), length)
-    return seeds.select("*", first).select(run.alias("run"), place.alias("place"), numbers.alias("numbers"))
-
-
 def _lines() -> Column:
     return F.split("text", "\n")

@@ -106,7 +106,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occurred earlier."""
+    """Each document without the runs of three lines, or of a paragraph's size, that occurred earlier."""
     return remove_repeated_lines(read_corpus(spark, data_dir), 3).select(
         "doc_id", "n_lines", F.size("removed_lines").cast("bigint").alias("n_removed"), "text"
     )

@@ -4,29 +4,30 @@ import re
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.line_dedup import remove_repeated_lines, winnow
-from tests.llm.corpora import documents, sample_rows
+from tallyhouse.llm.line_dedup import MIN_BYTES, remove_repeated_lines, winnow
+from tests.llm.corpora import documents, prose, sample_rows
 from tests.support import assert_rows, recorded_plans, sample_data
 
 
-def brute_force(rows, length):
+def brute_force(rows, length, min_bytes=MIN_BYTES):
     seen = set()
     for doc_id, text in sorted(rows):
         lines = (text or "").split("\n")
         filled = [(number, content) for number, line in enumerate(lines) if (content := line.strip(" \t\r"))]
         removed = set()
-        for first in range(len(filled) - length + 1):
-            numbers, run = zip(*filled[first : first + length])
-            if run in seen:
-                removed.update(numbers)
-            seen.add(run)
-        yield doc_id, "\n".join(
-            line for n, line in enumerate(lines) if n not in removed
-        ), len(lines), sorted(removed)
+        for size in range(1, length + 1):
+            for first in range(len(filled) - size + 1):
+                numbers, run = zip(*filled[first : first + size])
+                if run in seen and (size == length or len("".join(run).encode()) >= min_bytes):
+                    removed.update(numbers)
+                seen.add(run)
+        staying = (line for number, line in enumerate(lines) if number not in removed)
+        yield doc_id, "\n".join(staying), len(lines), sorted(removed)
 
 
-def deduplicated(spark, rows, length=3):
-    return sorted(map(tuple, remove_repeated_lines(documents(spark, rows), length).collect()), key=repr)
+def deduplicated(spark, rows, length=3, min_bytes=MIN_BYTES):
+    result = remove_repeated_lines(documents(spark, rows), length, min_bytes)
+    return sorted(map(tuple, result.collect()), key=repr)
 
 
 def test_runs_and_odd_rows_by_hand(spark):
@@ -47,15 +48,31 @@ def test_runs_and_odd_rows_by_hand(spark):
     ]
 
 
-@pytest.mark.parametrize("length", [1, 3, 6])
-def test_texts_of_few_distinct_lines_match_brute_force_without_python_tasks(spark, as_if_large, length):
+def test_a_repeated_paragraph_goes_with_the_lines_that_repeat_around_it(spark):
+    paragraph, just_enough, too_short = prose(1, 51), "é" * 100, "x" * 199
+    rows = [
+        (1, f"title\n{paragraph}\nend\n{just_enough}\nrule\n{too_short}"),
+        (2, f"one\n{paragraph}\ntwo"),
+        (3, f"title\n{paragraph}\nthree\nend"),
+        (4, f"  {too_short}  \nfour\n{just_enough}"),
+    ]
+    assert deduplicated(spark, rows) == [
+        (*rows[0], 6, []),
+        (2, "one\ntwo", 3, [1]),
+        (3, "three\nend", 4, [0, 1]),
+        (4, f"  {too_short}  \nfour", 3, [2]),
+    ]
+
+
+@pytest.mark.parametrize(("length", "size"), [(1, MIN_BYTES), (3, MIN_BYTES), (6, MIN_BYTES), (5, 8)])
+def test_texts_of_few_distinct_lines_match_brute_force_without_python_tasks(spark, as_if_large, length, size):
     draw = random.Random(length)
     lines = ["a", "a ", "b", "c", "d", "é😀", "", "footer 1\nfooter 2\nfooter 3"]
     rows = [
         (n, "\n".join(draw.choices(lines, k=draw.randrange(25)))) for n in draw.sample(range(10**12), 300)
     ]
     with recorded_plans(spark) as plans:
-        assert deduplicated(spark, rows, length) == sorted(brute_force(rows, length), key=repr)
+        assert deduplicated(spark, rows, length, size) == sorted(brute_force(rows, length, size), key=repr)
     assert not re.search("Python|Pandas|InArrow", "".join(plans))
 
 
