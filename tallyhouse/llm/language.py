@@ -104,10 +104,13 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's `doc_id`, `lang_pred` and `score`, from its whole text alone.
 
-    The score is the winner's share, from 0 to 1, of the evidence for all the model's languages. Ties go
-    to the first in alphabetical order. A null text, one without a letter, and any text for a model that
-    learned nothing are `und` with score 0. Repeated rows and null ids get their rows like any other.
-    Other columns are ignored, and no rows give no rows.
+    The score, from 0 to 1, is the winner's share of the evidence for all the model's languages, times the
+    share of the words, by their bytes, that gave any evidence. So a script that the model never saw scores
+    0, however few languages it knows. Ties go to the first language in alphabetical order.
+
+    A null text, one without a letter, and any text for a model that learned nothing are `und` with score 0.
+    Repeated rows and null ids get their rows like any other. Other columns are ignored, and no rows give
+    no rows.
     """
     return docs.select(document_id(), model.predict().alias("found")).select("doc_id", "found.*")
 
@@ -157,10 +160,13 @@ def _classify(texts: pa.Array, features: list[tuple], n_languages: int) -> tuple
     if n_languages and len(worded):
         kinds, hashes, examples = _distinct_words(words)
         gains = _word_gains(words, hashes, examples, features, n_languages)
-        totals = np.stack([np.add.reduceat(row[kinds], words.offsets[worded]) for row in gains])
+        firsts = words.offsets[worded]
+        totals = np.stack([np.add.reduceat(row[kinds], firsts) for row in gains])
+        known_bytes = np.add.reduceat(words.lengths * gains.any(axis=0)[kinds], firsts)
+        coverage = known_bytes / np.add.reduceat(words.lengths, firsts)
         # Words are not independent evidence, so certainty grows only with the root of their number.
         odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(n_words[worded]))
-        best[worded], score[worded] = totals.argmax(axis=0), 1 / odds.sum(axis=0)
+        best[worded], score[worded] = totals.argmax(axis=0), coverage / odds.sum(axis=0)
     return best, score
 
 

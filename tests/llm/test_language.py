@@ -39,18 +39,20 @@ def brute_force(text):
                 counts[order][lang].update(features_of(word, order))
 
     words, totals = re.findall(r"[^\W\d_]+", text.lower()), dict.fromkeys(sorted(counts[0]), 0.0)
+    recognised = []
     for word in words:
         for order in (0, *range(LONGEST_GRAM, 0, -1)):
             anywhere = set().union(*counts[order].values())
             if known := [part for part in features_of(word, order) if part in anywhere]:
                 floor = UNSEEN_COUNT / max(seen.total() for seen in counts[order].values())
                 for lang, seen in counts[order].items():
-                    totals[lang] += sum(
-                        math.log(seen[part] / seen.total() or floor) for part in known
-                    ) / len(known)
+                    frequencies = (seen[part] / seen.total() or floor for part in known)
+                    totals[lang] += sum(map(math.log, frequencies)) / len(known)
+                recognised.append(word)
                 break
     best = max(totals, key=totals.get)
-    return best, 1 / sum(math.exp((total - totals[best]) / len(words) ** 0.5) for total in totals.values())
+    odds = (math.exp((total - totals[best]) / len(words) ** 0.5) for total in totals.values())
+    return best, len("".join(recognised).encode()) / len("".join(words).encode()) / sum(odds)
 
 
 @pytest.fixture(scope="module")
@@ -60,12 +62,11 @@ def model(spark):
 
 
 def test_known_words_come_first_and_unknown_ones_back_off(spark, model):
-    texts = [
-        "THE", "die", "Hoffnung", "gâteau", "evening", "ö", "漢字", "le the die 12", "Wetter-thing; cadeau!"
-    ]
+    texts = ["THE", "die", "Hoffnung", "gâteau", "evening", "ö", "漢字"]
+    texts += ["le the die 12", "Wetter-thing; cadeau!", "the morning καλημέρα"]
     found = identify_languages(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
     assert [row.lang_pred for row in found[:7]] == ["en", "de", "de", "fr", "en", "de", "de"]
-    assert found[6].score == pytest.approx(1 / 3)
+    assert found[6].score == 0
     for row, (lang, score) in zip(found, map(brute_force, texts)):
         assert (row.lang_pred, row.score) == (lang, pytest.approx(score, rel=1e-5))
 
@@ -87,10 +88,16 @@ def test_rows_without_a_clear_language_go(spark, model):
     assert_rows(kept.select("doc_id"), [(1,), (None,)])
 
 
+@pytest.mark.parametrize("n_languages", [1, 2])
+def test_a_model_of_few_languages_rejects_unknown_scripts(spark, n_languages):
+    narrow = train_language_model(documents(spark, LESSONS[:n_languages], LABELLED))
+    texts = ["the weather is nothing 漢", "καλημέρα κόσμε", "the 今日はとても良い天気ですね"]
+    assert_rows(keep_identified(documents(spark, list(enumerate(texts))), narrow).select("doc_id"), [(0,)])
+
+
 def test_empty_tables(spark, model):
-    ignorant, docs = train_language_model(
-        documents(spark, [], LABELLED)
-    ), documents(spark, [(1, "the"), (2, "3")])
+    ignorant = train_language_model(documents(spark, [], LABELLED))
+    docs = documents(spark, [(1, "the"), (2, "3")])
     assert_rows(identify_languages(docs, ignorant), [(1, "und", 0.0), (2, "und", 0.0)])
     assert_rows(keep_identified(docs, ignorant).select("doc_id"), [(1,)])
     assert identify_languages(documents(spark, []), model).count() == 0
