@@ -92,8 +92,10 @@ def write_tokens(
             written += len(ids)
 
     # Texts are sorted before they are encoded, as they are smaller than their ids in a shuffle.
+    # Copies of one row differ in the task that read them, so that many of them can fill several shards.
     order = ["doc_id", F.xxhash64("text")]
-    ordered = text_rows(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = text_rows(docs).withColumn("task", F.spark_partition_id())
+    ordered = rows.repartitionByRange(*order, "task").sortWithinPartitions(*order).drop("task")
     ordered.mapInArrow(encode, TOKENS).write.options(**layout.writer_options()).parquet(f"{path}/tokens")
 
     files = TokenFiles(spark, path)

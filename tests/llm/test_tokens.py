@@ -14,7 +14,6 @@ from tokenizers import Tokenizer
 from tallyhouse.llm import queries
 from tallyhouse.llm.token_files import Layout, write_tokens
 from tallyhouse.llm.tokenizer import DEFAULT_FILE, FOLDER_VARIABLE, Encoder
-from tallyhouse.session import session_settings
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 from tests.support import assert_rows, sample_data
 
@@ -36,12 +35,6 @@ def library_ids(texts):
     return [[*encoding.ids, 2] for encoding in encodings]
 
 
-@pytest.fixture
-def several_shards(spark):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
-
-
 @pytest.mark.parametrize("name", [DEFAULT_FILE, "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_the_library(name):
     encoder, library = Encoder(definition(name)), Tokenizer.from_str(definition(name))
@@ -92,6 +85,13 @@ def test_the_layout_allows_selective_reads(spark, tmp_path, several_shards, enco
         assert [token for part in parts for token in part.ids] == stream[start:end]
 
 
+def test_a_flood_of_one_row_fills_several_shards(spark, tmp_path, several_shards, flood):
+    files = write_tokens(flood, str(tmp_path), 2)
+    [ids] = library_ids([flood.first().text])
+    assert_rows(files.documents().drop("ids"), [(min(n, 1), n * len(ids), len(ids)) for n in range(3001)])
+    assert max(n_rows for _, n_rows in files.stored().groupBy("shard").count().collect()) < 1000
+
+
 def test_no_rows_and_no_overwriting(spark, tmp_path):
     assert write_tokens(documents(spark, []), str(tmp_path), 2).checksums().count() == 0
     with pytest.raises(Exception, match="already exists"):
