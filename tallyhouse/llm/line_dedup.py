@@ -53,7 +53,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
     removals = doomed.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("removed"))
 
     removed = F.coalesce("removed", F.array()).alias("removed_lines")
-    lines = rows.join(removals, "key", "left").select("key.doc_id", _lines().alias("lines"), removed)
+    lines = lookup_join(rows, removals, "key", "left").select("key.doc_id", _lines().alias("lines"), removed)
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     text = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
     n_lines = F.size("lines").cast("bigint").alias("n_lines")

@@ -1,7 +1,9 @@
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.line_dedup import MIN_BYTES, remove_repeated_lines, winnow
@@ -87,6 +89,12 @@ def test_winnowing_keeps_about_two_lines_in_every_window_and_one(spark):
     assert winnow(rows, 5).count() == pytest.approx(2000, rel=0.05)
 
 
+def test_a_flood_of_one_row_is_spread_over_tasks(as_if_large, several_shards, flood):
+    result = remove_repeated_lines(flood).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.doc_id, row.text) for row in result) == {(0, "one\ntwo\nthree"): 1, (1, ""): 3000}
+    assert max(Counter(row.task for row in result).values()) < 1500
+
+
 def test_no_rows(spark):
     assert deduplicated(spark, []) == []
 
