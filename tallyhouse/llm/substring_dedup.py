@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
     GOLDEN,
@@ -43,8 +44,17 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.bwt import collection, repeated_intervals, transform
 from tallyhouse.llm.census import address, answers, census, reply, unpack
-from tallyhouse.llm.corpus import deal_evenly, document_id, shard_number, text_shards, whole_text
+from tallyhouse.llm.corpus import (
+    ROW_OVERHEAD_BYTES,
+    deal_evenly,
+    document_id,
+    shard_number,
+    shards_for,
+    whole_text,
+)
 from tallyhouse.llm.words import hash_ranges
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.scratch import materialize
 
 SHARD_BYTES = 8 * 2**20
 CROWDED_FRAGMENTS = 4096
@@ -59,7 +69,7 @@ LAST_ID = np.iinfo(np.int64).max
 
 FRAGMENTS = "shard int, bucket int, data binary, lengths binary, lanes binary, doc_ids binary"
 REPEATS = "shard int, bucket int, starts binary, ends binary"
-RESULT = """doc_id bigint, n_bytes bigint, n_removed bigint,
+RESULT = """key binary, doc_id bigint, n_bytes bigint, n_removed bigint,
     removed array<struct<start: bigint, end: bigint>>, kept binary"""
 
 
@@ -82,11 +92,31 @@ def remove_repeated_substrings(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    n_shards = text_shards(docs, shard_bytes)
-    text = whole_text().cast("binary")
-    shard = shard_number(n_shards, document_id(), text).alias("shard")
+    texts = docs.select(document_id(), whole_text().cast("binary").alias("text"))
+    if not _copies_may_exceed(texts, shard_bytes):
+        unkeyed = texts.withColumn("key", F.lit(None).cast("binary"))
+        return _remove_repeats(unkeyed, min_bytes, shard_bytes, crowded_fragments).drop("key")
+
+    # Identical rows would overfill their shard. One is worked on, and its result goes to them all.
+    identity = F.concat(F.format_string("%s ", "doc_id").cast("binary"), "text")
+    keyed = texts.withColumn("key", F.unhex(F.sha2(identity, 256)))
+    distinct = materialize(keyed.distinct(), "distinct_texts")
+    results = _remove_repeats(distinct, min_bytes, shard_bytes, crowded_fragments)
+    return lookup_join(keyed.select("key"), materialize(results, "kept_texts"), "key").drop("key")
+
+
+def _copies_may_exceed(texts: DataFrame, limit: int) -> bool:
+    """Whether the rows that repeat one id and length hold more than `limit` bytes."""
+    sizes = texts.groupBy("doc_id", F.octet_length("text").alias("length")).count()
+    return not sizes.where((F.col("count") - 1) * (F.col("length") + ROW_OVERHEAD_BYTES) > limit).isEmpty()
+
+
+def _remove_repeats(texts: DataFrame, min_bytes: int, shard_bytes: int, crowded_fragments: int) -> DataFrame:
+    """The `RESULT` for each `doc_id` and binary `text`. Its `key` is only passed on."""
+    n_shards = shards_for(texts, F.octet_length("text"), shard_bytes)
+    dealt = texts.withColumn("shard", shard_number(n_shards, "doc_id", "text"))
     # All three readers below share this one shuffle of the texts.
-    shards = deal_evenly(docs.select(shard, document_id(), text.alias("text")), "shard", n_shards)
+    shards = deal_evenly(dealt, "shard", n_shards)
 
     def describe(rows):
         return Shard(rows, min_bytes).tally_anchors()
@@ -170,6 +200,7 @@ class Shard:
         spans = pa.record_batch({"start": starts - self.offsets[rows], "end": ends - self.offsets[rows]})
         return pa.table(
             {
+                "key": self.rows["key"],
                 "doc_id": self.rows["doc_id"],
                 "n_bytes": np.diff(self.offsets),
                 "n_removed": np.diff(removed_before),

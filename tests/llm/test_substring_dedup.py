@@ -2,11 +2,13 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import bwt, queries
 from tallyhouse.llm.arrays import offsets_of
@@ -85,9 +87,8 @@ def test_patchwork_texts_match_brute_force(spark, length, crowded):
 
     def patch():
         source, start = draw.choice(sources), draw.randrange(150)
-        return source[
-            start : start + draw.choice([24, 25, 49, 50, 51, 130, 300])
-        ] + draw.choice(["", "x", "yz"])
+        end = start + draw.choice([24, 25, 49, 50, 51, 130, 300])
+        return source[start:end] + draw.choice(["", "x", "yz"])
 
     rows = [(draw.randrange(10**6), "".join(patch() for _ in range(draw.randrange(5)))) for _ in range(250)]
     found = deduplicated(spark, rows, length, shard_bytes=9000, crowded_fragments=crowded)
@@ -101,6 +102,19 @@ def test_odd_rows_and_a_hot_passage(spark):
     assert deduplicated(spark, rows, 50) == sorted(brute_force(rows, 50), key=repr)
 
 
+def test_identical_rows_that_would_overfill_a_shard_all_get_their_result(spark):
+    passage = prose(3, 40)
+    rows = [(5, passage), (5, f"{passage}!"), (7, passage), (None, passage), (None, None), (None, "")] * 40
+    assert deduplicated(spark, rows, 50, shard_bytes=2000) == sorted(brute_force(rows, 50), key=repr)
+
+
+def test_a_flood_of_one_row_is_spread_over_tasks(as_if_large, several_shards, flood):
+    result = remove_repeated_substrings(flood, 5, shard_bytes=2000)
+    rows = result.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.doc_id, row.n_removed) for row in rows) == {(0, 0): 1, (1, 13): 3000}
+    assert max(Counter(row.task for row in rows).values()) < 1500
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, prose(1, 50))]], ids=["empty", "null", "unique"])
 def test_nothing_to_remove(spark, rows):
     assert deduplicated(spark, rows, 50) == list(brute_force(rows, 50))
