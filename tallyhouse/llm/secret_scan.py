@@ -28,7 +28,8 @@ STRONG, WEAK = True, False
 class Detector:
     """Matches `context` and then `value`, leftmost and without overlap. The span is that of the value.
 
-    Neither pattern may have a capturing group. A match whose value is too short is dropped.
+    Neither pattern may have a capturing group. A match whose value is too short is dropped. With
+    `whole_match` the span takes in the context too; length and nearness still go by the value.
     """
 
     kind: str
@@ -37,6 +38,7 @@ class Detector:
     context: str
     value: str
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def pattern(self) -> str:
@@ -73,7 +75,7 @@ def find_secrets(docs: DataFrame, reach: int = 200, detectors: Sequence[Detector
 
     A span has `kind`, `role`, `start` and `end` (code points, end exclusive), `strong`, and `linked`:
     whether a complementary part is at most `reach` code points away, with no blank line between. A weak
-    match gives way to a strong one with the same start.
+    match gives way to a strong one whose value has the same start.
 
     Null and empty texts have no spans, and texts of any length are read whole. Rows that repeat an id or
     lack one are judged each by its own text. Other columns are ignored, and no rows give no rows.
@@ -85,7 +87,7 @@ def find_secrets(docs: DataFrame, reach: int = 200, detectors: Sequence[Detector
     scanned = materialize(docs.select(document_key().alias("key"), matches), "secret_matches")
     parts = materialize(_locate_parts(scanned, everything), "secret_parts")
 
-    reported = _link(parts, reach).where("strong OR linked")
+    reported = _link(parts, reach).where("strong OR linked").withColumn("start", F.expr("start - lead_in"))
     span = F.struct("kind", "role", "start", "end", "strong", "linked").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct("start", "detector", span))).span
     found = reported.groupBy("key").agg(in_order.alias("spans"))
@@ -94,7 +96,9 @@ def find_secrets(docs: DataFrame, reach: int = 200, detectors: Sequence[Detector
 
 
 def _match_lengths(detector: Detector) -> Column:
-    """For each match, how far it ends after the one before, and its value's length. Null if there is none."""
+    """For each match: how far it ends after the one before, its value's length, and how much earlier
+    than the value its span starts. Null if there is none.
+    """
     text, pattern = whole_text(), F.lit(detector.pattern)
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -104,7 +108,9 @@ def _match_lengths(detector: Detector) -> Column:
 
     def measure(piece):
         advance = F.length(piece.gap) + F.length(piece.match)
-        return F.struct(advance.alias("advance"), F.length(piece.value).alias("length"))
+        length = F.length(piece.value)
+        lead_in = F.length(piece.match) - length if detector.whole_match else F.lit(0)
+        return F.struct(advance.alias("advance"), length.alias("length"), lead_in.alias("lead_in"))
 
     return F.when(text.rlike(detector.pattern), F.transform(pieces, measure))
 
@@ -120,9 +126,9 @@ def _locate_parts(scanned: DataFrame, detectors: Sequence[Detector]) -> DataFram
     by_detector = documents.select("key", F.posexplode("matches").alias("detector", "all"))
     each = by_detector.select("key", "detector", F.posexplode("all").alias("nth", "match"))
     end = F.sum("match.advance").over(Window.partitionBy("key", "detector").orderBy("nth"))
-    located = each.select("key", "detector", "match.length", end.alias("end"))
+    located = each.select("key", "detector", "match.length", "match.lead_in", end.alias("end"))
     located = located.where(F.col("length") >= trait("min_length"))
-    located = located.select("key", "detector", *map(trait, ("kind", "role", "strong")), "end", "length")
+    located = located.select("*", *map(trait, ("kind", "role", "strong")))
     located = located.withColumn("start", F.col("end") - F.col("length"))
 
     is_break = F.col("kind") == PARAGRAPH_BREAK.kind

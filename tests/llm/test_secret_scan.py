@@ -25,7 +25,7 @@ PIECES += [
 def strong_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     spans = [
-        ("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6
+        ("assign", *match.span()) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6
     ]
     spans += [
         ("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20
@@ -113,3 +113,12 @@ def test_the_query_digests_the_strong_spans(spark, tmp_path):
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert_rows(queries.secret_scan(spark, str(tmp_path)).drop("spans"), expected)
+
+
+def test_the_query_spans_an_assignment_from_its_name(spark, tmp_path):
+    texts = [f"😀 token = '{HEX}'", "user=ann PASSWORD: abcdef", "password=abcde"]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(
+        queries.secret_scan(spark, str(tmp_path)).select("doc_id", "n_assign", "spans"),
+        [(0, 1, "assign:2:43,hex:11:43"), (1, 1, "account:5:8,assign:9:25"), (2, 0, "")],
+    )
