@@ -71,7 +71,7 @@ class TableStore:
         self,
         *,
         replace: Mapping[str, DataFrame | Draft] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame | Draft] | None = None,
         batch_id: int | None = None,
     ) -> None:
         """Write the given tables in order, then make all the changes visible at once.
@@ -83,12 +83,13 @@ class TableStore:
         for name, rows in (replace or {}).items():
             draft = rows if isinstance(rows, Draft) else self.draft(name, rows)
             tables[name] = {"schema": draft.rows.schema.jsonValue(), "folders": [draft.folder]}
-        for name, rows in (append or {}).items():
+        for name, added in (append or {}).items():
+            rows = added.rows if isinstance(added, Draft) else added
             table = tables.setdefault(name, {"schema": rows.schema.jsonValue(), "folders": []})
             stored = StructType.fromJson(table["schema"]).simpleString()
             if rows.schema.simpleString() != stored:
                 raise ValueError(f"Cannot append {rows.schema.simpleString()} to {name}: {stored}")
-            table["folders"].append(self.stage(name, rows))
+            table["folders"].append(added.folder if isinstance(added, Draft) else self.stage(name, rows))
         if batch_id is not None:
             release["batch_id"] = batch_id
         release["number"] += 1

@@ -1,20 +1,31 @@
-"""Matching a stream of payments to a stream of orders."""
+"""Matching a stream of payments to a stream of orders.
+
+Rows wait for their partners in a stored table, and each batch is joined to the days of it that it can
+match. A join of the two streams themselves would have to fix its keys before it knows which orders
+draw many payments, and so keep several copies of every order in its state.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions.dates import SECONDS_PER_DAY
-from tallyhouse.operators.joins import SALT
-from tallyhouse.sources.files import SharedPath
+from tallyhouse.operators.joins import SALT, SALT_COUNT, copy_to_salts, hot_keys, salt_rows
+from tallyhouse.operators.merge import stack
+from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming.runtime import start
+from tallyhouse.sources.tables import literal_table
+from tallyhouse.streaming.runtime import append_batch, read_batches, start
 
+MATCHES = "payment_matches"
 MATCH_SCHEMA = """payment_id bigint, order_id bigint, customer_id bigint, order_date date,
     payment_date date, amount int, days_to_pay int"""
 
+# Holds orders, which have only an `order_date`, and payments, which have only a `payment_date`.
+WAITING = "waiting"
+
 
 def follow_payment_matches(
     orders: DataFrame,
@@ -23,64 +34,80 @@ def follow_payment_matches(
     within_days: int = 30,
     interval: str | None = None,
     salts: int = 8,
+    batches_per_rewrite: int = 32,
 ) -> StreamingQuery:
-    """Append each payment that is made from its order's date to `within_days` after it.
+    """Append, exactly once, each payment that is made from its order's date to `within_days` after it.
 
-    Each stream must arrive in order of its own date, but either may run ahead. A row is forgotten
-    only when the slower stream has passed the last day on which it could match.
+    Each stream must arrive in order of its own date, but either may run ahead. Every so often the waiting
+    rows are rewritten without those whose last day to match the slower stream has passed.
 
-    Any order, such as a clearing order, may come to draw a large share of all payments. So every order's
-    payments are dealt among `salts` keys by their ids, and the order waits under each. The join's state
-    depends on that number, so the first run's is kept.
+    Any order, such as a clearing order, may come to draw a large share of all payments. Such orders are
+    found anew in each batch, and their payments are dealt among at least `salts` keys.
     """
-    salts = _first_choice(store, salts)
-    each_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias(SALT)
-    own_salt = F.pmod(F.hash("payment_id"), F.lit(salts)).alias(SALT)
-    orders = orders.select("order_id", "customer_id", "order_date", each_salt)
-    payments = payments.select("payment_id", "order_id", "payment_date", "amount", own_salt)
-    placed = _with_event_time(orders, "order_date", "placed_at")
-    paid = _with_event_time(payments, "payment_date", "paid_at")
-    # The dates decide. The looser bounds on event time tell Spark when it may forget a row, and have
-    # a day to spare because adding days to a timestamp follows daylight saving time.
-    on_time = f"""placed.order_id = paid.order_id AND placed.{SALT} = paid.{SALT}
-        AND date_diff(payment_date, order_date) <= {within_days}
-        AND paid_at >= placed_at AND paid_at <= placed_at + INTERVAL {within_days + 1} DAYS"""
-    matches = placed.alias("placed").join(paid.alias("paid"), F.expr(on_time))
-    matches = matches.select(
-        "payment_id",
-        "paid.order_id",
-        "customer_id",
-        "order_date",
-        "payment_date",
-        "amount",
-        F.date_diff("payment_date", "order_date").alias("days_to_pay"),
-    )
-    writer = matches.writeStream.format("parquet").option("path", _matches_path(store))
-    return start(writer, store, interval)
 
+    def match(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= store.last_batch():
+            return
+        arrived = store.draft(WAITING, batch)
+        earlier = store.read(WAITING) if WAITING in store else arrived.rows.limit(0)
+        matches = _new_matches(arrived.rows, earlier, within_days, salts)
+        append_batch(store, {MATCHES: matches}, batch_id, along={WAITING: arrived})
+        if len(store.folders(WAITING)) > batches_per_rewrite:
+            store.publish(replace={WAITING: _still_open(store.read(WAITING), within_days)})
 
-def payment_matches(store: TableStore) -> DataFrame:
-    """The matches so far. Spark's file sink lists only the files of finished batches."""
-    return store.spark.read.schema(MATCH_SCHEMA).parquet(_matches_path(store))
+    placed = orders.select("order_id", "customer_id", "order_date")
+    paid = payments.select("payment_id", "order_id", "payment_date", "amount")
+    dated = stack([placed.dropna(subset="order_date"), paid.dropna(subset="payment_date")])
+    return start(dated.dropna(subset="order_id").writeStream.foreachBatch(match), store, interval)
 
 
-def _matches_path(store: TableStore) -> str:
-    return f"{store.root}/payment_matches"
+def payment_matches(store: TableStore) -> DataFrame:
+    """The matches of the batches that are finished."""
+    if store.last_batch() < 0:
+        return literal_table(store.spark, [], MATCH_SCHEMA)
+    return read_batches(store, MATCHES).drop("batch_id")
+
+
+def _new_matches(arrived: DataFrame, earlier: DataFrame, within_days: int, salts: int) -> DataFrame:
+    """The matches whose order or payment has just arrived."""
+    first_order, last_order, first_payment, last_payment = _date_limits(arrived)
+
+    def side(date: str, first: Column, last: Column, *columns: str) -> DataFrame:
+        new = arrived.where(F.isnotnull(date)).withColumn("is_new", F.lit(True))
+        in_reach = earlier.where(F.col(date).between(first, last)).withColumn("is_new", F.lit(False))
+        return stack([new, in_reach]).select("order_id", date, *columns, F.col("is_new").alias(f"new_{date}"))
+
+    orders = side("order_date", F.date_sub(first_payment, within_days), last_payment, "customer_id")
+    payments = side("payment_date", first_order, F.date_add(last_order, within_days), "payment_id", "amount")
+    return (
+        _join_evenly(payments, orders, salts)
+        .withColumn("days_to_pay", F.date_diff("payment_date", "order_date"))
+        .where(F.col("days_to_pay").between(0, within_days) & F.expr("new_order_date OR new_payment_date"))
+        .select(StructType.fromDDL(MATCH_SCHEMA).names)
+    )
 
 
-def _with_event_time(rows: DataFrame, date: str, name: str) -> DataFrame:
-    """Drop rows that can never match, and watermark the rest by their date.
+def _join_evenly(payments: DataFrame, orders: DataFrame, salts: int) -> DataFrame:
+    """Share the payments among all tasks, copying only the orders that have many.
 
-    Days count from the start of the calendar, because a watermark starts at 1970 and would drop
-    anything older. It trails by a day, since one day's rows may come in two batches.
+    Those few are collected, so that both sides see the same ones. The hint keeps Spark from broadcasting
+    the payments, which would bring an order's share together again.
     """
-    day = F.expr(f"date_diff({date}, DATE '0001-01-01') + 1L")
-    dated = rows.dropna(subset=["order_id", date])
-    return dated.withColumn(name, F.timestamp_seconds(day * SECONDS_PER_DAY)).withWatermark(name, "1 day")
+    hot = hot_keys(payments, "order_id").withColumn(SALT_COUNT, F.greatest(SALT_COUNT, F.lit(salts)))
+    hot = hot.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
+    dealt = salt_rows(payments, hot, "order_id").repartition(shuffle_partitions(payments), "order_id", SALT)
+    return dealt.join(copy_to_salts(orders, hot, "order_id").hint("merge"), ["order_id", SALT])
+
+
+def _still_open(waiting: DataFrame, within_days: int) -> DataFrame:
+    """The rows that a later one may yet match: all of them until both streams have begun."""
+    _, last_order, _, last_payment = _date_limits(waiting)
+    last_chance = F.coalesce(F.date_add("order_date", within_days), "payment_date")
+    passed = (last_chance < last_order) & (last_chance < last_payment)
+    return waiting.where(~passed.eqNullSafe(True))
 
 
-def _first_choice(store: TableStore, salts: int) -> int:
-    saved = SharedPath(store.spark, f"{store.root}/salts.txt")
-    if not saved.exists():
-        saved.create(str(salts).encode())
-    return int(saved.read_bytes())
+def _date_limits(rows: DataFrame) -> list[Column]:
+    """The first and last order date, then the first and last payment date. Null where there is none."""
+    limits = (F.unix_date(edge(date)) for date in ("order_date", "payment_date") for edge in (F.min, F.max))
+    return [F.date_from_unix_date(F.lit(day)) for day in rows.agg(*limits).first()]

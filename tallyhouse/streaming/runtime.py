@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyhouse.operators.selection import last_per_key
 from tallyhouse.schemas import DATA_FOLDER
 from tallyhouse.session import session_settings
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Draft, TableStore
 from tallyhouse.sources.tables import write_table
 
 FILES_PER_BATCH = 1000
@@ -26,8 +26,6 @@ _STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join then keeps one store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
     # No job here waits for a watermark to emit rows, so a batch without data has nothing to add.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -66,15 +64,21 @@ def start(writer: DataStreamWriter, store: TableStore, interval: str | None) ->
         return writer.trigger(**trigger).start(checkpointLocation=f"{store.root}/progress")
 
 
-def append_batch(store: TableStore, outputs: Mapping[str, DataFrame], batch_id: int) -> None:
+def append_batch(
+    store: TableStore,
+    outputs: Mapping[str, DataFrame],
+    batch_id: int,
+    along: Mapping[str, Draft] | None = None,
+) -> None:
     """Add one batch to several tables at once. A batch that is run again takes its own place.
 
     The tables have a folder per batch and the store records only the last finished one, so the
-    cost stays the same however many batches came before.
+    cost stays the same however many batches came before. Drafts that go `along` are appended to
+    the store's own tables in the same release.
     """
     for name, rows in outputs.items():
         write_table(rows, f"{store.root}/{name}/batch_id={batch_id}")
-    store.publish(batch_id=batch_id)
+    store.publish(append=along, batch_id=batch_id)
 
 
 def read_batches(store: TableStore, name: str) -> DataFrame:

@@ -194,3 +194,32 @@ def test_thirty_days_are_calendar_days_in_any_time_zone(spark, inbox, store):
     with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         run(job, store)
     assert_rows(payment_matches(store).select("payment_id", "days_to_pay"), [(1, 30)])
+
+
+def test_rows_wait_once_and_match_once_across_crashes(inbox, store):
+    orders, payments = inbox("shop_orders"), inbox("shop_payments")
+    job = partial(follow_payment_matches, orders.stream, payments.stream)
+    run(job, store)
+    assert_rows(payment_matches(store), [])
+    orders.receive(*((key, None, None, None, date(2026, 1, 1), None, None) for key in range(50)))
+    payments.receive((1, 1, 5, date(2026, 1, 1), None), (2, 50, 5, date(2026, 1, 31), None))
+    run_with_a_crash(job, store)
+    orders.receive((50, None, None, None, date(2026, 1, 1), None, None))
+    payments.receive((3, 1, 5, date(2026, 1, 31), None))
+    run_with_a_crash(job, store)
+    assert_rows(payment_matches(store).select("payment_id", "days_to_pay"), [(1, 0), (2, 30), (3, 30)])
+    assert store.read("waiting").count() == 54
+
+
+def test_rows_are_forgotten_only_when_both_streams_have_passed_them(inbox, store):
+    orders, payments = inbox("shop_orders"), inbox("shop_payments")
+    job = partial(follow_payment_matches, orders.stream, payments.stream, batches_per_rewrite=0)
+    days = {1: date(2025, 12, 31), 2: date(2026, 1, 1), 3: date(2026, 6, 1)}
+    orders.receive(*((key, None, None, None, day, None, None) for key, day in days.items()))
+    run(job, store)
+    for key in (1, 2):
+        payments.receive((key, 2, 5, date(2026, 1, 31), None))
+        run(job, store)
+    assert_rows(payment_matches(store).select("payment_id", "days_to_pay"), [(1, 30), (2, 30)])
+    waiting = store.read("waiting").select("order_id", "payment_id")
+    assert_rows(waiting, [(2, None), (3, None), (2, 1), (2, 2)])
