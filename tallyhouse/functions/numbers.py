@@ -10,6 +10,8 @@ any length. Each function first tries the plain spelling that nearly every row h
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tallyhouse.schemas import MONEY
 
 NUMBER_PATTERN = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 _WITHOUT_EXPONENT = r"^\s*[+-]?\d+(?:\.\d*)?\s*\z"
+_PLAINLY_WHOLE = r"^\s*[+-]?\d+(?:\.0*)?\s*\z"
 
 # A whole number with this many digits fits no column, so no more are ever written out.
 _TOO_MANY_DIGITS = 20
@@ -37,17 +40,31 @@ def to_integer(column: str, sql_type: str = "bigint") -> Column:
     return F.expr(
         f"""try_cast(CASE
             WHEN {_matches(column, _WITHOUT_EXPONENT)} THEN substring_index(`{column}`, '.', 1)
-            WHEN {_matches(column, NUMBER_PATTERN)} THEN {_scaled(column, 0)}
+            ELSE {_any_spelling(column, lambda text: _scaled(text, 0))}
         END AS {sql_type})"""
     )
 
 
+def to_exact_integer(column: str) -> Column:
+    """The number as a bigint. Null if it is unreadable, too large or not whole: `7.0` is and `7.5` is not."""
+
+    def if_whole(text: str) -> str:
+        return f"IF({_key(text, whole=False)} = {_key(text, whole=True)}, {_scaled(text, 0)}, NULL)"
+
+    return F.expr(
+        f"""try_cast(CASE
+            WHEN {_matches(column, _PLAINLY_WHOLE)} THEN substring_index(`{column}`, '.', 1)
+            ELSE {_any_spelling(column, if_whole)}
+        END AS bigint)"""
+    )
+
+
 def to_money(column: str) -> Column:
     """The number rounded to cents, half away from zero. Null if it is unreadable or too large."""
     return F.expr(
         f"""try_cast(CASE
             WHEN {_matches(column, _WITHOUT_EXPONENT)} THEN `{column}`
-            WHEN {_matches(column, NUMBER_PATTERN)} THEN concat({_scaled(column, 3)}, 'e-3')
+            ELSE concat({_any_spelling(column, lambda text: _scaled(text, 3))}, 'e-3')
         END AS {MONEY})"""
     )
 
@@ -58,20 +75,34 @@ def number_key(column: str, *, whole: bool = False) -> Column:
     `7`, `007` and `0.7e1` share a key. With `whole` the number is first cut toward zero, so that
     `7.5` shares it too. A number whose exponent alone has over 37 digits equals only its own spelling.
     """
-    digits = _digits(column)
-    if whole:
-        digits = f"substr({digits}, 1, {_whole_digits(column, 0, f'length(`{column}`)')})"
-    point = f"coalesce(string({_point(column, 'decimal(37,0)')}), `{column}`)"
-    key = f"concat({_sign(column)}, trim(TRAILING '0' FROM {digits}), 'e', {point})"
     return F.expr(
         rf"""CASE
             WHEN `{column}` RLIKE r'^[1-9]\d*\z'
                 THEN concat(trim(TRAILING '0' FROM `{column}`), 'e', octet_length(`{column}`))
-            WHEN {_matches(column, NUMBER_PATTERN)} THEN regexp_replace({key}, '(?s)^-?e.*', '0')
+            ELSE {_any_spelling(column, lambda text: _key(text, whole=whole))}
         END"""
     )
 
 
+def _any_spelling(column: str, read: Callable[[str], str]) -> str:
+    """What `read` makes of a number, however it is spelt. Null if it is unreadable.
+
+    Spark generates no code for a lambda. Written inline, a few of these long and seldom needed
+    expressions make the method that handles every row too large for the JVM to compile.
+    """
+    reading = f"IF({_matches('_spelling', NUMBER_PATTERN)}, {read('_spelling')}, NULL)"
+    return f"get(transform(array(`{column}`), _spelling -> {reading}), 0)"
+
+
+def _key(column: str, *, whole: bool) -> str:
+    digits = _digits(column)
+    if whole:
+        digits = f"substr({digits}, 1, {_whole_digits(column, 0, f'length(`{column}`)')})"
+    point = f"coalesce(string({_point(column, 'decimal(37,0)')}), `{column}`)"
+    key = f"concat({_sign(column)}, trim(TRAILING '0' FROM {digits}), 'e', {point})"
+    return f"regexp_replace({key}, '(?s)^-?e.*', '0')"
+
+
 def _matches(column: str, pattern: str) -> str:
     return f"`{column}` RLIKE r'{pattern}'"
 

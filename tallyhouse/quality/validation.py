@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import to_date
-from tallyhouse.functions.numbers import number_key, to_integer, to_money
+from tallyhouse.functions.numbers import number_key, to_exact_integer, to_integer, to_money
 from tallyhouse.functions.text import null_if_missing
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.selection import first_per_key
@@ -20,12 +20,14 @@ from tallyhouse.operators.sizing import Sampler, shared_sampler
 from tallyhouse.operators.windows import ordered_groups
 from tallyhouse.quality.rules import RULES, first_failure, parent_marker, repeat_marker
 from tallyhouse.schemas import MONEY, ORDERS, WAREHOUSE, TableSpec
-from tallyhouse.scratch import scratch_path
+from tallyhouse.scratch import materialize, scratch_path
 from tallyhouse.session import run_together
 from tallyhouse.sources.files import replacing_writer
 
 # The helper column on which raw ids are grouped and joined.
 KEY = "_key"
+# In a key set, one bit for each of the 64 consecutive ids that share a `KEY`.
+_MEMBERS = "_members"
 
 _READERS = {
     "string": F.col,
@@ -136,21 +138,33 @@ def id_key(column: str) -> Column:
 
 
 def key_set(rows: DataFrame, column: str) -> DataFrame:
-    """The distinct ids in a text or integer column, cut toward zero as loading cuts them."""
+    """The ids in a text or integer column, cut toward zero as loading cuts them, as a stored bitmap.
+
+    Ids that lie close together share a row, so that even many millions of them may be small enough
+    to broadcast. Scattered ids take a row each, and are then joined by a shuffle.
+    """
     text = rows.select(F.col(column).cast("string"))
-    return text.select(number_key(column, whole=True).alias(KEY)).distinct()
+    block = _block(F.col("_id"), number_key(column, whole=True))
+    blocks = text.withColumn("_id", to_integer(column)).withColumn(KEY, block).groupBy(KEY)
+    return materialize(blocks.agg(F.bit_or(_bit("_id")).alias(_MEMBERS)), "key_set")
 
 
 def mark_parents(
     rows: DataFrame, spec: TableSpec, parent_keys: Mapping[str, DataFrame], sampler: Sampler
 ) -> DataFrame:
     """Mark, for each foreign key, the rows whose number is in the parent's key set."""
+    ids = {f"_id_{column}": to_exact_integer(column) for column in spec.references}
+    blocks = {
+        f"_block_{column}": _block(F.col(f"_id_{column}"), number_key(column)) for column in spec.references
+    }
+    rows = rows.withColumns(ids).withColumns(blocks)
     for column, parent in spec.references.items():
-        key = number_key(column)
-        known = parent_keys[parent].withColumn(parent_marker(column), F.lit(True))
-        marked = lookup_join(rows.withColumn(KEY, key), known, KEY, "left", keys_from=_keyed(sampler, key))
-        rows = marked.drop(KEY)
-    return rows
+        sample = _keyed(sampler, _block(to_exact_integer(column), number_key(column)))
+        keyed = rows.withColumn(KEY, F.col(f"_block_{column}"))
+        joined = lookup_join(keyed, parent_keys[parent], KEY, "left", keys_from=sample)
+        is_member = F.col(_MEMBERS).bitwiseAND(_bit(f"_id_{column}")) != 0
+        rows = joined.withColumn(parent_marker(column), F.when(is_member, True)).drop(KEY, _MEMBERS)
+    return rows.drop(*ids, *blocks)
 
 
 def apply_rules(marked: DataFrame, spec: TableSpec) -> Verdicts:
@@ -179,5 +193,15 @@ def one_per_id(typed: DataFrame, spec: TableSpec) -> DataFrame:
     return first_per_key(typed.where(F.isnotnull(spec.key)), [spec.key], ["line_no"]).drop("line_no")
 
 
+def _block(integer: Column, other_key: Column) -> Column:
+    """The `KEY` under which a key set holds an id. A number that is no bigint has one to itself."""
+    return F.coalesce(F.shiftright(integer, 6).cast("string"), other_key)
+
+
+def _bit(integer: str) -> Column:
+    """The id's bit among the `_MEMBERS` of its block."""
+    return F.expr(f"shiftleft(1L, int(zeroifnull(`{integer}`) & 63))")
+
+
 def _keyed(sampler: Sampler, key: Column) -> Sampler:
     return lambda: sampler().withColumn(KEY, key)
