@@ -78,7 +78,7 @@ def refresh_preview(raw: Mapping[str, DataFrame], current: Mapping[str, DataFram
 def _new_letters(letters: DataFrame, warehouse: TableStore) -> dict[str, DataFrame]:
     """What to append to the dead letters: all but those that merging the same delivery stored before."""
     if DEAD_LETTERS.name in warehouse:
-        letters = match_letters(letters, warehouse.read(DEAD_LETTERS.name), "left_anti")
+        letters = match_letters(letters, warehouse.read(DEAD_LETTERS.name)).where("NOT matched").drop("matched")
     return {DEAD_LETTERS.name: letters}
 
 

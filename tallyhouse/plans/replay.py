@@ -46,8 +46,9 @@ def replay_orphans(
     is_orphan = F.col("rejection_reason").isin([rule.reason for rule in ORPHAN_RULES])
     orphans, others = letters.where(is_orphan), letters.where(~is_orphan)
     if latest is not None:
-        others = others.union(match_letters(orphans, latest, "left_anti"))
-        orphans = materialize(match_letters(orphans, latest, "left_semi"), "orphans")
+        marked = materialize(match_letters(orphans, latest), "orphans")
+        others = others.union(marked.where("NOT matched").drop("matched"))
+        orphans = marked.where("matched").drop("matched")
     keys = {name: key_set(rows, WAREHOUSE[name].key) for name, rows in parents.items()}
     replayed = (
         mark_parents(orphans, ORDERS, keys, key_sampler(orphans, ORDERS))

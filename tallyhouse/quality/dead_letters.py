@@ -32,10 +32,18 @@ def as_dead_letters(rejects: DataFrame) -> DataFrame:
     return filled.select(*DEAD_LETTERS.columns, "line_no")
 
 
-def match_letters(letters: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on everything but the reason, which a replay may have changed."""
-    record = F.struct(*letters.drop("rejection_reason").columns).alias("record")
-    return letters.select("*", record).join(others.select(record), "record", how).drop("record")
+def match_letters(letters: DataFrame, others: DataFrame) -> DataFrame:
+    """Add `matched`: whether one of `others` is equal in all but the reason, which a replay may have changed.
+
+    The join sorts by a hash first, so whole records are compared only where that agrees.
+    """
+    columns = letters.drop("rejection_reason").columns
+    keys = F.xxhash64(*columns), F.struct(*columns)
+    own = letters.select(*keys, "rejection_reason").toDF("digest", "record", "rejection_reason")
+    twins = others.select(*keys).toDF("other_digest", "other_record")
+    digests, records = (F.col(f"other_{key}") == F.col(key).outer() for key in ("digest", "record"))
+    marked = own.withColumn("matched", twins.where(digests & records).exists())
+    return marked.select("record.*", "rejection_reason", "matched").select(*letters.columns, "matched")
 
 
 def export_dead_letters(letters: DataFrame, path: str) -> None:
